@@ -4,11 +4,12 @@ Expressions are written as SQL text throughout the library. Each one crosses to
 single call, which keeps planning cheap for the services that build a whole pass per micro-batch.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
@@ -26,6 +27,17 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def empty(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimiser removes from any plan that uses it."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
+def one_row(spark: SparkSession, numbers: Mapping[str, float]) -> DataFrame:
+    """A table of a single row with the named finite numbers."""
+    return spark.sql(f"SELECT {', '.join(f'{value}D AS {name}' for name, value in numbers.items())}")
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
     """Raise ``ValueError`` unless ``frame``, described as ``what``, has all the named columns."""
     missing = [name for name in names if name not in frame.columns]

@@ -31,7 +31,12 @@ def merge_windows(children: DataFrame, tier: Tier) -> DataFrame:
 
 def as_summaries(windows: DataFrame, code: int, *extra: str) -> DataFrame:
     """Shape windows as summaries of type ``code``, dated by their start, plus ``extra`` columns."""
-    return windows.selectExpr("window_start AS datetime", "id", *STATISTICS, f"{type_literal(code)} AS type", *extra)
+    return windows.selectExpr(*_summary_columns(code), *extra)
+
+
+def as_stored_summaries(windows: DataFrame, tier: Tier) -> DataFrame:
+    """Shape windows that have a ``reference`` as rows of the summary table."""
+    return windows.selectExpr("reference", *_summary_columns(tier.code))
 
 
 def rollup_readings(readings: DataFrame, tier: Tier = FIVE_MINUTES) -> DataFrame:
@@ -52,3 +57,7 @@ def rollup_cascade(readings: DataFrame, policy: Policy = STANDARD_POLICY) -> Dat
         finished.append(materialise(level))
         level = rollup_summaries(finished[-1], parent)
     return union([*finished, level])
+
+
+def _summary_columns(code: int) -> list[str]:
+    return ["window_start AS datetime", "id", *STATISTICS, f"{type_literal(code)} AS type"]

@@ -8,8 +8,8 @@ close and never reads the permanent record.
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfold import schemas
-from tierfold.plans.passes import Pass, run_pass
-from tierfold.policy import STANDARD_POLICY, Policy, Tier
+from tierfold.plans.passes import Pass, TierRun, run_pass, run_tier
+from tierfold.policy import FIVE_MINUTES, STANDARD_POLICY, Policy, Tier
 from tierfold.sources.store import Change, TableStore
 from tierfold.sources.tables import open_table
 
@@ -19,6 +19,18 @@ def part_of(tier: Tier) -> str:
     return f"tier-{tier.code}"
 
 
+def has_run(store: TableStore) -> bool:
+    """Whether any pass has been committed to ``store``."""
+    return "last_key" in store.progress
+
+
+def stage_first_tier(store: TableStore, readings: DataFrame, tier: Tier = FIVE_MINUTES) -> tuple[TierRun, Change]:
+    """Add ``readings`` to those waiting in ``store`` and run one tier. The caller commits the change."""
+    run = run_tier(_with_waiting(store, readings), tier, last_key=store.progress.get("last_key", 0))
+    change = store.begin().append("summaries", run.summaries, part_of(tier)).replace("readings", run.retained)
+    return run, change.record(last_key=run.last_key)
+
+
 def stage_pass(
     store: TableStore, readings: DataFrame, summaries: DataFrame | None = None, policy: Policy = STANDARD_POLICY
 ) -> tuple[Pass, Change]:
@@ -26,16 +38,13 @@ def stage_pass(
 
     ``summaries`` is the history that an empty store starts from.
     """
-    if "summaries" in store:
-        if summaries is not None:
-            raise ValueError(f"the store at {store.folder.location} has summaries already")
+    store.declare(summaries=schemas.SUMMARIES)
+    if summaries is None:
         summaries = store.read("summaries", [part_of(child) for child, _ in policy.steps])
-    elif summaries is None:
-        summaries = store.spark.createDataFrame([], schemas.SUMMARIES).limit(0)
-
-    waiting = store.with_stored("readings", readings.select(*schemas.READING_COLUMNS))
-    result = run_pass(waiting, summaries, policy, store.progress.get("last_key"))
+    elif has_run(store):
+        raise ValueError(f"the store at {store.folder.location} has its own summaries already")
 
+    result = run_pass(_with_waiting(store, readings), summaries, policy, store.progress.get("last_key"))
     change = store.begin().record(last_key=result.last_key)
     change.replace("readings", result.readings).append("audit", result.audit)
     for child, consumer in zip(policy.tiers[:-1], result.runs[1:], strict=True):
@@ -62,3 +71,8 @@ def compact(
     result, change = stage_pass(store, readings, summaries, policy)
     change.replace("report", result.report).commit()
     return store
+
+
+def _with_waiting(store: TableStore, readings: DataFrame) -> DataFrame:
+    waiting = store.declare(readings=schemas.READINGS).read("readings")
+    return waiting.unionByName(readings.select(*schemas.READING_COLUMNS))

@@ -16,11 +16,11 @@ from tierfold.frames import aggregate, derive, union
 from tierfold.functions.tiers import type_literal
 from tierfold.operators import retention
 from tierfold.operators.audit import audit_windows
-from tierfold.operators.rollup import as_summaries, merge_windows, summarise_windows
+from tierfold.operators.rollup import as_stored_summaries, merge_windows, summarise_windows
 from tierfold.operators.row_keys import highest_key, with_row_keys
 from tierfold.operators.windows import count_windows, of_tier
 from tierfold.policy import FIVE_MINUTES, STANDARD_POLICY, Policy, Tier
-from tierfold.schemas import CUTOFFS, STATISTICS, SUMMARIES
+from tierfold.schemas import CUTOFFS, STATISTICS
 from tierfold.workspace import Measured, row_bytes
 
 WindowBuilder = Callable[[DataFrame, Tier], DataFrame]
@@ -39,7 +39,7 @@ class TierRun:
     @cached_property
     def summaries(self) -> DataFrame:
         """The summaries that the tier appends, each with a new ``reference``."""
-        return as_summaries(self.windows.where("accepted"), self.tier.code, "reference").select(*SUMMARIES.names)
+        return as_stored_summaries(self.windows.where("accepted"), self.tier)
 
     @cached_property
     def retained(self) -> DataFrame:

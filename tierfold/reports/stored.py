@@ -15,10 +15,22 @@ from tierfold.schemas import QUARTILES, STATISTICS, SUMMARY_KEY
 # Rounding to one decimal may move a statistic this far beyond the unrounded extremes.
 ROUNDING_SLACK = 0.051
 
+EXTENT = {"n": "count(*)", "earliest": "min(datetime)", "latest": "max(datetime)"}
+
 
 def extents(rows: DataFrame, *keys: str) -> DataFrame:
     """The number of usable rows and their earliest and latest time, per series and further ``keys``."""
-    return aggregate(usable(rows), ["id", *keys], n="count(*)", earliest="min(datetime)", latest="max(datetime)")
+    return aggregate(usable(rows), ["id", *keys], **EXTENT)
+
+
+def inventory(readings: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The extent of each id and type in both tables, unusable rows included. Readings have type 0."""
+    return aggregate(_all_keys(readings, summaries), ["id", "type"], **EXTENT)
+
+
+def _all_keys(readings: DataFrame, summaries: DataFrame) -> DataFrame:
+    raw = readings.selectExpr("id", f"{type_literal(RAW_TYPE)} AS type", "datetime")
+    return raw.unionByName(summaries.select(*SUMMARY_KEY))
 
 
 def pending_work(readings: DataFrame, summaries: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
@@ -26,8 +38,7 @@ def pending_work(readings: DataFrame, summaries: DataFrame, policy: Policy = STA
 
     Readings have type 0. ``cutoff`` is the end of the last of those windows, if there is one.
     """
-    rows = readings.selectExpr("id", f"{type_literal(RAW_TYPE)} AS type", "datetime")
-    spans = extents(rows.unionByName(summaries.select(*SUMMARY_KEY)), "type")
+    spans = extents(_all_keys(readings, summaries), "type")
 
     def awaiting(tier: Tier) -> str:
         first = floor_time("earliest", tier.width)

@@ -22,25 +22,27 @@ SUMMARY_KEY = ("id", "type", "datetime")
 WINDOW_KEY = ("id", "window_start")
 
 
-def _schema(**columns: DataType) -> StructType:
-    return StructType([StructField(name, kind) for name, kind in columns.items()])
+def schema_of(*fields: StructField, **columns: DataType) -> StructType:
+    """A schema of the given ``fields`` followed by the named ``columns``."""
+    return StructType([*fields, *(StructField(name, kind) for name, kind in columns.items())])
 
 
-READINGS = _schema(reference=LongType(), id=StringType(), datetime=TimestampNTZType(), temperature=DoubleType())
-ARRIVALS = StructType([*READINGS, StructField("poll", IntegerType())])
-SUMMARIES = _schema(
+READINGS = schema_of(reference=LongType(), id=StringType(), datetime=TimestampNTZType(), temperature=DoubleType())
+ARRIVALS = schema_of(*READINGS, poll=IntegerType())
+SUMMARIES = schema_of(
     reference=LongType(),
     datetime=TimestampNTZType(),
     id=StringType(),
     **dict.fromkeys(STATISTICS, DoubleType()),
     type=ByteType(),
 )
-READING_LINES = _schema(line_id=LongType(), file_name=StringType(), line=StringType())
-LOOKUPS = _schema(
+SUMMARY_FIELDS = tuple(SUMMARIES[name] for name in SUMMARY_COLUMNS)
+READING_LINES = schema_of(line_id=LongType(), file_name=StringType(), line=StringType())
+LOOKUPS = schema_of(
     lookup_id=LongType(),
     id=StringType(),
     type=ByteType(),
     range_start=TimestampNTZType(),
     range_end=TimestampNTZType(),
 )
-CUTOFFS = _schema(id=StringType(), cutoff=TimestampNTZType())
+CUTOFFS = schema_of(id=StringType(), cutoff=TimestampNTZType())

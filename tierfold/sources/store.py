@@ -16,9 +16,10 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tierfold.frames import empty
 from tierfold.sources.files import Folder
 
 WHOLE_TABLE = "all"
@@ -38,26 +39,28 @@ class TableStore:
         if self.version:
             self._state = json.loads(self.folder.read_text(_commit_name(self.version)))
 
-    def __contains__(self, table: str) -> bool:
-        return table in self._state["tables"]
-
     @property
     def progress(self) -> dict[str, Any]:
         """What the writing job has recorded about how far it got."""
         return dict(self._state["progress"])
 
+    def declare(self, **schemas: StructType) -> TableStore:
+        """Let the named tables read as empty until something is written to them."""
+        for table, schema in schemas.items():
+            self._state["tables"].setdefault(table, _empty_table(schema))
+        return self
+
     def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
         """A committed table, or only some of its parts."""
-        if table not in self:
+        if table not in self._state["tables"]:
             raise ValueError(f"the store at {self.folder.location} has no table {table}")
         entry = self._state["tables"][table]
+        schema = StructType.fromJson(entry["schema"])
         chosen = entry["parts"] if parts is None else parts
         paths = [self.folder.path(name) for part in chosen for name in entry["parts"].get(part, [])]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
-
-    def with_stored(self, table: str, rows: DataFrame) -> DataFrame:
-        """``rows`` together with whatever ``table`` holds so far."""
-        return self.read(table).unionByName(rows) if table in self else rows
+        if not paths:
+            return empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def begin(self) -> Change:
         """Start a change to the current state."""
@@ -87,14 +90,15 @@ class Change:
         self._store = store
         self._state = state
         self._version = store.version + 1
-        self._unwritten: list[tuple[DataFrame, str]] = []
+        self._unwritten: list[tuple[DataFrameWriter, str]] = []
 
-    def append(self, table: str, rows: DataFrame, part: str = WHOLE_TABLE) -> Change:
-        """Add ``rows`` to a table."""
-        entry = self._state["tables"].setdefault(table, {"schema": rows.schema.jsonValue(), "parts": {}})
+    def append(self, table: str, rows: DataFrame, part: str = WHOLE_TABLE, partition_by: Sequence[str] = ()) -> Change:
+        """Add ``rows`` to a table. The ``partition_by`` columns become folders instead of columns."""
+        schema = StructType([field for field in rows.schema if field.name not in partition_by])
+        entry = self._state["tables"].setdefault(table, _empty_table(schema))
         name = f"{table}/{part}/{self._version:010d}-{uuid.uuid4().hex[:8]}"
         entry["parts"].setdefault(part, []).append(name)
-        self._unwritten.append((rows, self._store.folder.path(name)))
+        self._unwritten.append((rows.write.partitionBy(*partition_by), self._store.folder.path(name)))
         return self
 
     def replace(self, table: str, rows: DataFrame, part: str = WHOLE_TABLE) -> Change:
@@ -111,14 +115,11 @@ class Change:
     def write(self) -> Change:
         """Run the outstanding writes side by side. Readers do not see them yet."""
         unwritten, self._unwritten = self._unwritten, []
-
-        @inheritable_thread_target(self._store.spark)
-        def save(rows: DataFrame, path: str) -> None:
-            rows.write.parquet(path)
-
+        spark = self._store.spark
         with ThreadPoolExecutor() as pool:
-            for job in [pool.submit(save, rows, path) for rows, path in unwritten]:
-                job.result()
+            jobs = [pool.submit(inheritable_thread_target(spark)(writer.parquet), path) for writer, path in unwritten]
+        for job in jobs:
+            job.result()
         return self
 
     def commit(self, **progress: Any) -> None:
@@ -127,5 +128,9 @@ class Change:
         self._store._publish(self._state, self._version)
 
 
+def _empty_table(schema: StructType) -> dict[str, Any]:
+    return {"schema": schema.jsonValue(), "parts": {}}
+
+
 def _commit_name(version: int) -> str:
     return f"_commits/{version:010d}.json"
