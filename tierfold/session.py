@@ -15,6 +15,11 @@ RECOMMENDED_CONFIG = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The services take checkpoints in every pass; Spark removes those that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state grows with the feed, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column costs more than planning a small pass.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
