@@ -51,7 +51,7 @@ ODD_LINES = {
     "a;2024-01-01 00:00:00;+1": "bad_temperature",
     "a;2024-01-01 00:00:00;1.": "bad_temperature",
     "a;2024-01-01 00:00:00;1234567890": "bad_temperature",
-    "a;2024-01-01 00:00:00;٣": "bad_temperature",
+    "a;2024-01-01 00:00:00;\u0663": "bad_temperature",
     "a;2024-01-01 00:00:00;1 ": "bad_temperature",
     "a;2024-01-01 00:00:00;": "ok",
     " A ;2024-02-29 23:59:59.999999;-0.5": "ok",

@@ -84,11 +84,11 @@ def _database(spark: SparkSession, arguments: argparse.Namespace) -> None:
     password = os.environ.get(PASSWORD_VARIABLE) or getpass()
     database = Database(arguments.address, arguments.name, arguments.user, password, arguments.timeout)
     compactor = DatabaseCompactor(spark, database, arguments.readings_table, arguments.summaries_table)
-    if arguments.every is None:
-        log.info("%s", compactor.run_pass())
-        return
-    for applied in compactor.poll(_stop_on_signal(), timedelta(seconds=arguments.every)):
-        log.info("%s", applied)
+    # The first pass is not retried, so that a wrong login or table name ends the command.
+    log.info("%s", compactor.run_pass())
+    if arguments.every is not None:
+        for applied in compactor.poll(_stop_on_signal(), timedelta(seconds=arguments.every)):
+            log.info("%s", applied)
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
