@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows, rows_of, table_rows
 from tests.rows import MIDNIGHT, Reading, at, frame, reading
 from tierfold import FIVE_MINUTES, Tables, rollup_readings
 from tierfold.operators.clipping import clip_windows
-from tierfold.operators.distributions import describe, split_by_group_size
+from tierfold.operators.distributions import check_groups, describe
 from tierfold.operators.joins import attach
 from tierfold.operators.ranges import time_slice
 from tierfold.operators.sampling import sample_hours
@@ -63,8 +63,9 @@ def test_quartiles_of_oversized_groups_are_exact(strained):
         for name, values in groups.items()
         for known in [[value for value in values if value is not None]]
     ]
-    assert_same_rows(describe(rows.repartition(7), ["id"], "temperature").select("id", *QUARTILES), expected)
-    assert rows_of(split_by_group_size(rows, ["id"]).ordinary.select("id").distinct()) == [("at the limit",)]
+    checked = check_groups(rows, ["id"])
+    assert_same_rows(checked.oversized.frame.select("id"), [(name,) for name in groups if name != "at the limit"])
+    assert_same_rows(describe(rows.repartition(7), checked, "temperature").select("id", *QUARTILES), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tierfold.frames import aggregate, derive, union
 from tierfold.functions.statistics import moments, rounded
-from tierfold.operators.distributions import split_by_group_size
+from tierfold.operators.distributions import check_groups
 from tierfold.operators.joins import attach
 from tierfold.operators.rollup import MEMBER_TEMPERATURE
 from tierfold.operators.windows import WINDOW_COUNTS, close_windows, locate
@@ -29,10 +29,13 @@ def clip_windows(readings: DataFrame, tier: Tier = FIVE_MINUTES, sigmas: float =
     """
     if sigmas < 1:
         raise ValueError("clipping at less than one standard deviation could remove every value")
-    split = split_by_group_size(derive(locate(readings, tier), value=MEMBER_TEMPERATURE), WINDOW_KEY)
-    clipped = _clip_in_memory(split.ordinary, sigmas)
-    if split.oversized is not None:
-        clipped = clipped.unionByName(_clip_by_scanning(split.oversized, sigmas))
+    rows = derive(locate(readings, tier), value=MEMBER_TEMPERATURE)
+    oversized = check_groups(rows, WINDOW_KEY).oversized
+    if oversized is None:
+        clipped = _clip_in_memory(rows, sigmas)
+    else:
+        clipped = _clip_in_memory(attach(rows, oversized, WINDOW_KEY, "left_anti"), sigmas)
+        clipped = clipped.unionByName(_clip_by_scanning(attach(rows, oversized, WINDOW_KEY, "left_semi"), sigmas))
     return (
         close_windows(clipped, tier)
         .where("accepted")
@@ -53,15 +56,25 @@ def _reach(variance: str, sigmas: float) -> str:
     return f"({sigmas}D * sqrt({variance}) + {TOLERANCE}D)"
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once and lets ``body`` refer to it as ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _state(values: str, steps: str) -> str:
-    """SQL for a struct of an array of values, their mean and variance, and the steps taken."""
-    mean = f"try_divide(total, size({values}))"
-    squares = f"aggregate({values}, 0D, (squares, x) -> squares + pow(x - mean, 2))"
-    variance = f"IF(size({values}) > 1, {squares} / (size({values}) - 1), NULL)"
-    described = f"named_struct('values', {values}, 'steps', {steps}, 'mean', mean, 'variance', {variance})"
-    return (
-        f"aggregate({values}, 0D, (total, x) -> total + x, total -> transform(array({mean}), mean -> {described})[0])"
-    )
+    """SQL for a struct of the statistics of a sorted array, and the steps taken to arrive at it."""
+    squares = "aggregate(kept, 0D, (total, x) -> total + (x - mean) * (x - mean))"
+    figures = {
+        "steps": steps,
+        "kept": "bigint(size(kept))",
+        "average": "mean",
+        "variance": f"IF(size(kept) > 1, {squares} / (size(kept) - 1), NULL)",
+        "minimum": "get(kept, 0)",
+        "maximum": "get(kept, size(kept) - 1)",
+    }
+    described = f"struct({', '.join(f'{value} AS {name}' for name, value in figures.items())})"
+    mean = "try_divide(aggregate(kept, 0D, (total, x) -> total + x), size(kept))"
+    return _let("kept", values, _let("mean", mean, described))
 
 
 def _clip_in_memory(rows: DataFrame, sigmas: float) -> DataFrame:
@@ -70,20 +83,12 @@ def _clip_in_memory(rows: DataFrame, sigmas: float) -> DataFrame:
         rows, WINDOW_KEY, **WINDOW_COUNTS, n_values="count(value)", sorted="sort_array(collect_list(value))"
     )
     reach = _reach("state.variance", sigmas)
-    furthest = "greatest(state.mean - get(state.values, 0), try_element_at(state.values, -1) - state.mean)"
-    survivors = f"filter(state.values, x -> abs(x - state.mean) <= {reach})"
-    after_step = f"transform(array({survivors}), rest -> {_state('rest', 'state.steps + 1')})[0]"
-    # No window needs more steps than it has values, so the array itself serves as the loop counter.
-    final = f"aggregate(sorted, {_state('sorted', '0')}, (state, _) -> IF({furthest} > {reach}, {after_step}, state))"
-    return derive(gathered, final=final).selectExpr(
-        "* EXCEPT (sorted, final)",
-        "final.steps",
-        "bigint(size(final.values)) AS kept",
-        "final.mean AS average",
-        "final.variance",
-        "get(final.values, 0) AS minimum",
-        "try_element_at(final.values, -1) AS maximum",
-    )
+    furthest = "greatest(state.average - state.minimum, state.maximum - state.average)"
+    survivors = f"filter(sorted, x -> x >= state.minimum AND x <= state.maximum AND abs(x - state.average) <= {reach})"
+    step = f"IF({furthest} > {reach}, {_state(survivors, 'state.steps + 1')}, state)"
+    # Every step removes a distinct value, so those serve as the loop counter.
+    final = f"aggregate(array_distinct(sorted), {_state('sorted', '0')}, (state, _) -> {step})"
+    return gathered.selectExpr("* EXCEPT (sorted)", f"inline(array({final}))")
 
 
 def _clip_by_scanning(rows: DataFrame, sigmas: float) -> DataFrame:

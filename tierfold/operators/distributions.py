@@ -1,4 +1,11 @@
-"""Exact mean, variance, extremes and quartiles of groups of any size."""
+"""Exact mean, variance, extremes and quartiles of groups of any size.
+
+An ordinary group's values are gathered and sorted in one task. An oversized group is never
+gathered. A sketch with a guaranteed rank error brackets each of its quartiles, and a second scan
+clamps its values to the bracket. That leaves the quartile as it is, but only the few distinct
+values inside remain to be counted. Both scans aggregate before they shuffle, and their state is
+about the square root of the group's size.
+"""
 
 from collections.abc import Sequence
 from math import isqrt
@@ -7,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tierfold.frames import aggregate, derive
-from tierfold.functions.statistics import moments, quantile_of_sorted
+from tierfold.functions.statistics import fractions_array, moments, quantile_of_sorted, unpacked
 from tierfold.operators.joins import attach
 from tierfold.schemas import QUARTILES
 from tierfold.settings import GROUP_ROWS
@@ -16,74 +23,65 @@ from tierfold.workspace import Measured, materialise, materialise_with_metrics,
 MIN_SKETCH_ACCURACY = 10_000
 
 
-class SizeSplit(NamedTuple):
-    """Rows divided by the size of their group. ``oversized`` is None where no group is."""
+class Groups(NamedTuple):
+    """Grouping keys, the key values whose groups are too large for one task, and the largest size."""
 
-    ordinary: DataFrame
-    oversized: DataFrame | None
-    largest_group: int | None
+    keys: Sequence[str]
+    oversized: Measured | None
+    largest: int | None
 
 
-def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> SizeSplit:
-    """Set apart the groups that are too large to gather in one task. Keys must not be null.
+def check_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
+    """Count the rows per non-null key. The result holds for any subset of ``rows`` as well.
 
     The check reads only the key columns and is aggregated before it is shuffled.
     """
     sizes = aggregate(rows, keys, _rows="count(*)").where(f"_rows > {GROUP_ROWS.of(rows.sparkSession)}")
-    sizes, metrics = materialise_with_metrics(sizes, size=f"sum({row_bytes(sizes.schema)})", largest="max(_rows)")
-    if not metrics["size"]:
-        return SizeSplit(rows, None, None)
-    oversized = Measured(sizes.drop("_rows"), metrics["size"])
-    return SizeSplit(
-        attach(rows, oversized, keys, "left_anti"), attach(rows, oversized, keys, "left_semi"), metrics["largest"]
-    )
+    sizes, seen = materialise_with_metrics(sizes, size=f"sum({row_bytes(sizes.schema)})", largest="max(_rows)")
+    return Groups(keys, Measured(sizes, seen["size"]) if seen["size"] else None, seen["largest"])
 
 
-def describe(rows: DataFrame, keys: Sequence[str], value: str, /, **extra: str) -> DataFrame:
+def describe(rows: DataFrame, groups: Groups, value: str, /, **extra: str) -> DataFrame:
     """One row per group with the seven statistics of the non-null ``value``, exact and unrounded.
 
-    The result also has ``n_values``, their number, and any ``extra`` aggregates. Ordinary groups
-    are sorted in memory. Oversized ones are never gathered: see ``_describe_by_narrowing``.
+    The result also has ``n_values``, their number, and any ``extra`` aggregates.
     """
+    valued = derive(rows, _value=value)
     aggregates = {"n_values": "count(_value)", **moments("_value"), **extra}
-    split = split_by_group_size(derive(rows, _value=value), keys)
-    described = _describe_in_memory(split.ordinary, keys, aggregates)
-    if split.oversized is None:
-        return described
-    return described.unionByName(_describe_by_narrowing(split.oversized, keys, aggregates, split.largest_group))
+    if groups.oversized is None:
+        return _gather(valued, groups.keys, "_value", aggregates)
+
+    accuracy, edges = _bracket_edges(groups.largest, GROUP_ROWS.of(rows.sparkSession))
+    sketch = f"percentile_approx(_value, {fractions_array(edges)}, {accuracy}) FILTER (WHERE _rows IS NOT NULL)"
+    marked = attach(valued, groups.oversized, groups.keys, "left")
+    sketched = _gather(marked, groups.keys, "IF(_rows IS NULL, _value, NULL)", aggregates | {"_edges": sketch})
+    return _narrow(valued, groups.keys, materialise(sketched), list(edges))
 
 
-def _describe_in_memory(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, str]) -> DataFrame:
-    gathered = aggregate(rows, keys, **aggregates, _sorted="sort_array(collect_list(_value))")
+def _gather(rows: DataFrame, keys: Sequence[str], value: str, aggregates: dict[str, str]) -> DataFrame:
+    gathered = aggregate(rows, keys, **aggregates, _sorted=f"sort_array(collect_list({value}))")
     quartiles = (f"{quantile_of_sorted('_sorted', fraction)} AS {name}" for name, fraction in QUARTILES.items())
     return gathered.selectExpr("* EXCEPT (_sorted)", *quartiles)
 
 
-def _describe_by_narrowing(
-    rows: DataFrame, keys: Sequence[str], aggregates: dict[str, str], largest_group: int
-) -> DataFrame:
-    """Find exact quartiles in two scans, with state of about the square root of a group's size.
-
-    A sketch with a guaranteed rank error first brackets each quartile. Clamping all values to
-    that bracket leaves the quartile as it is, but only the few distinct values inside remain to
-    be counted by the exact percentile. Both scans aggregate before they shuffle.
-    """
-    group_rows = GROUP_ROWS.of(rows.sparkSession)
+def _bracket_edges(largest_group: int, group_rows: int) -> tuple[int, dict[str, float]]:
+    """A sketch accuracy, and percentiles whose estimates must enclose each quartile of over ``group_rows`` values."""
     accuracy = max(MIN_SKETCH_ACCURACY, isqrt(largest_group))
     margin = 2 / accuracy + 2 / group_rows
-    edges = [min(max(fraction + side, 0.0), 1.0) for fraction in QUARTILES.values() for side in (-margin, margin)]
-    sketch = f"percentile_approx(_value, array({', '.join(f'{edge}D' for edge in edges)}), {accuracy})"
-    sketched = materialise(aggregate(rows, keys, **aggregates, _edges=sketch))
-
-    # The margin presumes more than ``group_rows`` values. A group that is mostly nulls needs none.
-    bounds = (
-        f"IF(n_values > {group_rows}, _edges[{2 * position + side}], NULL) AS {name}_{label}"
-        for position, name in enumerate(QUARTILES)
-        for side, label in enumerate(("low", "high"))
-    )
-    bracketed = attach(rows.where("_value IS NOT NULL"), sketched.selectExpr(*keys, *bounds), keys)
+    lower = {f"{name}_low": max(fraction - margin, 0.0) for name, fraction in QUARTILES.items()}
+    upper = {f"{name}_high": min(fraction + margin, 1.0) for name, fraction in QUARTILES.items()}
+    return accuracy, lower | upper
+
+
+def _narrow(rows: DataFrame, keys: Sequence[str], sketched: DataFrame, edges: Sequence[str]) -> DataFrame:
+    """Fill in the exact quartiles of the groups that have ``_edges``."""
+    # A group that is mostly nulls has too few values for its brackets to hold, and needs none.
+    trusted = f"IF(n_values > {GROUP_ROWS.of(rows.sparkSession)}, _edges, NULL)"
+    brackets = derive(sketched.where("_edges IS NOT NULL"), **unpacked(trusted, edges)).select(*keys, *edges)
     quartiles = {
-        name: f"percentile(least(greatest(_value, {name}_low), {name}_high), {fraction}D)"
+        f"_{name}": f"percentile(least(greatest(_value, {name}_low), {name}_high), {fraction}D)"
         for name, fraction in QUARTILES.items()
     }
-    return sketched.drop("_edges").join(aggregate(bracketed, keys, **quartiles), list(keys), "left")
+    exact = aggregate(attach(rows.where("_value IS NOT NULL"), brackets, keys), keys, **quartiles)
+    completed = attach(sketched.drop("_edges"), exact, keys, "left")
+    return derive(completed, **{name: f"coalesce({name}, _{name})" for name in QUARTILES}).drop(*quartiles)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierfold.frames import aggregate, derive
-from tierfold.functions.time import epoch_micros, time_literal
+from tierfold.functions.time import MICROSECOND, epoch_micros, from_epoch_micros, period, time_literal
 from tierfold.operators.joins import attach
 from tierfold.workspace import Measured, materialise_with_metrics, measure, row_bytes
 
@@ -22,7 +22,8 @@ JOIN_BUCKETS_PER_RANGE = 32
 # The aggregation tree has nodes of 1 microsecond, 1 millisecond, 1 second, 18 minutes, 13 days
 # and 36 years, roughly. Each has at most 1024 children.
 TREE_STEP_BITS = 10
-TREE_NODE_BITS = (0, 10, 20, 30, 40, 50)
+FINE_NODE_BITS = (0, 10, 20)
+COARSE_NODE_BITS = (30, 40, 50)
 
 
 def time_slice(rows: DataFrame, series: str, start: datetime, end: datetime) -> DataFrame:
@@ -65,20 +66,37 @@ def range_aggregate(rows: DataFrame, ranges: DataFrame, keys: Sequence[str], mer
     are aggregated only into the children of those parents, and a range meets a bounded number of
     nodes however many rows it covers.
     """
-    levels = ", ".join(map(str, TREE_NODE_BITS))
+    levels = ", ".join(map(str, FINE_NODE_BITS + COARSE_NODE_BITS))
     parents = f"array_distinct(array({_parent('shiftright(_first, _bits)')}, {_parent('shiftright(_last, _bits)')}))"
     edges = derive(_valid_ranges(ranges, keys), _bits=f"explode(array({levels}))")
-    edges = measure(derive(edges, _parent=f"explode({parents})"))
+    edges = derive(edges, _parent=f"explode({parents})")
 
     family = [*keys, "_bits", "_parent"]
-    candidates = derive(_in_buckets(rows, keys, TREE_NODE_BITS), _parent=_parent("_bucket"))
     aggregates = {name: f"{function}({name})" for name, function in merges.items()}
-    wanted = Measured(edges.frame.select(*family).distinct(), edges.size)
+    wanted = measure(edges.select(*family).distinct())
+    candidates = derive(_node_shares(rows, wanted, keys, aggregates), _parent=_parent("_bucket"))
     nodes = aggregate(attach(candidates, wanted, family, "left_semi"), [*family, "_bucket"], **aggregates)
 
-    is_root = f"_bits = {TREE_NODE_BITS[-1]}"
+    is_root = f"_bits = {COARSE_NODE_BITS[-1]}"
     covers = f"{_inside('_bucket', '_bits')} AND ({is_root} OR NOT {_inside('_parent', f'_bits + {TREE_STEP_BITS}')})"
-    return aggregate(nodes.join(edges.frame, family).where(covers), ranges.columns, **aggregates)
+    return aggregate(nodes.join(edges, family).where(covers), ranges.columns, **aggregates)
+
+
+def _node_shares(rows: DataFrame, wanted: Measured, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    """What ``rows`` contribute to each level of the tree.
+
+    The coarse levels are built from totals per block, the smallest coarse node. The fine levels
+    need single rows, but only from the blocks that hold a range's bound.
+    """
+    block_bits = COARSE_NODE_BITS[0]
+    block = period("datetime", MICROSECOND * 2**block_bits)
+    placed = rows.selectExpr(*keys, "datetime", *aggregates, f"{block}.start AS _block")
+    totals = aggregate(placed, [*keys, "_block"], **aggregates).withColumnRenamed("_block", "datetime")
+
+    cut_blocks = wanted.frame.where(f"_bits = {FINE_NODE_BITS[-1]}")
+    cut_blocks = cut_blocks.selectExpr(*keys, f"{from_epoch_micros(f'shiftleft(_parent, {block_bits})')} AS _block")
+    near_bounds = attach(placed, Measured(cut_blocks, wanted.size), [*keys, "_block"], "left_semi").drop("_block")
+    return _in_buckets(totals, keys, COARSE_NODE_BITS).unionByName(_in_buckets(near_bounds, keys, FINE_NODE_BITS))
 
 
 def _valid_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,7 +114,7 @@ def _in_buckets(rows: DataFrame, keys: Sequence[str], sizes: Sequence[int]) -> D
 
 
 def _parent(node: str) -> str:
-    return f"IF(_bits = {TREE_NODE_BITS[-1]}, 0L, shiftright({node}, {TREE_STEP_BITS}))"
+    return f"IF(_bits = {COARSE_NODE_BITS[-1]}, 0L, shiftright({node}, {TREE_STEP_BITS}))"
 
 
 def _inside(node: str, bits: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tierfold.frames import derive, union
 from tierfold.functions.statistics import merged_statistics, rounded_statistics
 from tierfold.functions.tiers import type_literal
-from tierfold.operators.distributions import describe
+from tierfold.operators.distributions import Groups, check_groups, describe
 from tierfold.operators.windows import WINDOW_COUNTS, close_windows, count_windows, locate
 from tierfold.policy import FIVE_MINUTES, STANDARD_POLICY, Policy, Tier
 from tierfold.schemas import STATISTICS, WINDOW_KEY
@@ -14,14 +14,23 @@ from tierfold.workspace import materialise
 MEMBER_TEMPERATURE = "IF(is_member, temperature, NULL)"
 
 
-def describe_windows(readings: DataFrame, tier: Tier, /, **extra: str) -> DataFrame:
-    """Counts and unrounded temperature statistics of every window, whether closed or not."""
-    return describe(locate(readings, tier), WINDOW_KEY, MEMBER_TEMPERATURE, **WINDOW_COUNTS, **extra)
+def check_windows(readings: DataFrame, tier: Tier) -> Groups:
+    """Find the windows that are too large for one task."""
+    return check_groups(locate(readings, tier), WINDOW_KEY)
 
 
-def summarise_windows(readings: DataFrame, tier: Tier, /, **extra: str) -> DataFrame:
+def describe_windows(readings: DataFrame, tier: Tier, groups: Groups | None = None, /, **extra: str) -> DataFrame:
+    """Counts and unrounded temperature statistics of every window, whether closed or not.
+
+    Pass ``groups`` if ``readings`` is costly to compute and a superset is cheaper to check.
+    """
+    located = locate(readings, tier)
+    return describe(located, groups or check_groups(located, WINDOW_KEY), MEMBER_TEMPERATURE, **WINDOW_COUNTS, **extra)
+
+
+def summarise_windows(readings: DataFrame, tier: Tier, groups: Groups | None = None, /, **extra: str) -> DataFrame:
     """The window table of ``readings``, with each window's statistics as a summary stores them."""
-    return close_windows(derive(describe_windows(readings, tier, **extra), **rounded_statistics()), tier)
+    return close_windows(derive(describe_windows(readings, tier, groups, **extra), **rounded_statistics()), tier)
 
 
 def merge_windows(children: DataFrame, tier: Tier) -> DataFrame:

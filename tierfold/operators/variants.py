@@ -7,8 +7,8 @@ from tierfold.functions.statistics import merged_statistics, zero_if_negligible
 from tierfold.functions.text import folded
 from tierfold.functions.time import period
 from tierfold.operators.repeats import last_written, latest_measurements
-from tierfold.operators.rollup import as_summaries, rollup_readings, summarise_windows
-from tierfold.operators.windows import of_tier
+from tierfold.operators.rollup import as_summaries, check_windows, summarise_windows
+from tierfold.operators.windows import of_tier, usable
 from tierfold.policy import DAY, FIVE_MINUTES, HOUR, Tier
 
 MONTH_TYPE = 4
@@ -16,12 +16,15 @@ MONTH_TYPE = 4
 
 def rollup_without_repeats(readings: DataFrame, tier: Tier = FIVE_MINUTES) -> DataFrame:
     """Summarise after dropping re-sent measurements, so they neither pass the gate nor add weight."""
-    return rollup_readings(latest_measurements(readings), tier)
+    windows = summarise_windows(latest_measurements(readings), tier, check_windows(readings, tier))
+    return as_summaries(windows.where("accepted"), tier.code)
 
 
 def rollup_folded_ids(readings: DataFrame, tier: Tier = FIVE_MINUTES) -> DataFrame:
     """Summarise as a case-insensitive database would; ``spellings`` counts each window's original ids."""
-    respelt = readings.selectExpr("id AS spelling", f"{folded('id')} AS id", "datetime", "temperature")
+    # With ``coalesce`` Spark knows the folded id is not null, and does not fold again to find out.
+    respelt = derive(usable(readings), spelling="id")
+    respelt = derive(respelt, id=f"coalesce({folded('spelling')}, '')")
     windows = summarise_windows(respelt, tier, spellings="count(DISTINCT IF(is_member, spelling, NULL))")
     return as_summaries(windows.where("accepted"), tier.code, "spellings")
 

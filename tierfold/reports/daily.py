@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tierfold.frames import aggregate, derive
 from tierfold.functions.statistics import quantile_of_sorted, rounded, rounded_statistics
-from tierfold.operators.distributions import describe
+from tierfold.operators.distributions import check_groups, describe
 from tierfold.operators.repeats import daily_record, present_days
 from tierfold.schemas import STATISTICS
 from tierfold.workspace import materialise
@@ -46,7 +46,7 @@ def coverage(summaries: DataFrame) -> DataFrame:
 def fleet_days(summaries: DataFrame) -> DataFrame:
     """Per day, the distribution of all series' averages and the outermost extremes of any series."""
     record = materialise(daily_record(summaries).select("day", "average", "minimum", "maximum"))
-    days = describe(record, ["day"], "average", coldest="min(minimum)", hottest="max(maximum)")
+    days = describe(record, check_groups(record, ["day"]), "average", coldest="min(minimum)", hottest="max(maximum)")
     finished = derive(days, **rounded_statistics(), minimum="coldest", maximum="hottest", series="n_values")
     return finished.select("day", "series", *STATISTICS)
 

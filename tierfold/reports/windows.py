@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame
 from tierfold.frames import aggregate, derive, union
 from tierfold.functions.statistics import rounded, rounded_statistics
 from tierfold.functions.tiers import type_literal
-from tierfold.functions.time import MICROSECOND, floor_time, interval
-from tierfold.operators.distributions import describe
+from tierfold.functions.time import MICROSECOND, interval, period
+from tierfold.operators.distributions import check_groups, describe
 from tierfold.operators.joins import attach
-from tierfold.operators.rollup import describe_windows, rollup_readings, rollup_summaries, summarise_windows
+from tierfold.operators.rollup import describe_windows, rollup_summaries, summarise_windows
 from tierfold.operators.sequences import EARLIER_ROWS
 from tierfold.operators.windows import IN_SERIES_ORDER, close_windows, count_windows, locate, of_tier, usable
-from tierfold.plans.passes import dry_run
+from tierfold.plans.passes import dry_run, run_tier
 from tierfold.policy import FIVE_MINUTES, HOUR, STANDARD_POLICY, Policy, Tier, gate_for
 from tierfold.schemas import READING_COLUMNS, STATISTICS, WINDOW_KEY
-from tierfold.workspace import Measured, measure
 
 GATE_PERCENTS = (50, 60, 70, 80, 90, 95, 100)
 COMPARED_STATISTICS = ("average", "variance", "median")
@@ -145,15 +144,13 @@ def _compare_tier_gates(rows: DataFrame, tier: Tier, percents: Sequence[int]) ->
 
 def tiering_error(readings: DataFrame) -> DataFrame:
     """Each hourly summary beside the true statistics of the readings in its accepted windows."""
-    children = measure(rollup_readings(readings, FIVE_MINUTES))
-    tiered = rollup_summaries(children.frame, HOUR).selectExpr(
+    keys = ["id", "hour_start"]
+    first_tier = run_tier(readings, FIVE_MINUTES)
+    tiered = rollup_summaries(first_tier.summaries, HOUR).selectExpr(
         "id", "datetime AS hour_start", *(f"{name} AS tiered_{name}" for name in COMPARED_STATISTICS)
     )
-    accepted = children.frame.selectExpr(
-        "id", "datetime AS window_start", f"{floor_time('datetime', HOUR.width)} AS hour_start"
-    )
-    members = attach(locate(readings, FIVE_MINUTES).where("is_member"), Measured(accepted, children.size), WINDOW_KEY)
-    exact = describe(members, ["id", "hour_start"], "temperature").selectExpr(
-        "id", "hour_start", *(f"{rounded(name)} AS true_{name}" for name in COMPARED_STATISTICS)
-    )
-    return tiered.join(exact, ["id", "hour_start"])
+    members = derive(locate(readings, FIVE_MINUTES), hour_start=f"{period('datetime', HOUR.width)}.start")
+    members = members.where("is_member")
+    summarised = attach(members, first_tier.windows.where("NOT accepted").select(*WINDOW_KEY), WINDOW_KEY, "left_anti")
+    exact = describe(summarised, check_groups(members, keys), "temperature")
+    return tiered.join(exact.selectExpr(*keys, *(f"{rounded(name)} AS true_{name}" for name in COMPARED_STATISTICS)), keys)
