@@ -95,7 +95,10 @@ def summarise(outcomes: list[Outcome], tier: Tier = FIVE_MINUTES) -> list[Summar
     def figures(rows: list) -> list:
         return merge(rows) if isinstance(rows[0], Summary) else describe(present(rows, "temperature"))
 
-    return [Summary(None, window.start, window.id, *figures(window.members), tier.code) for window in accepted(outcomes, tier)]
+    return [
+        Summary(None, window.start, window.id, *figures(window.members), tier.code)
+        for window in accepted(outcomes, tier)
+    ]
 
 
 def run_pass(readings: list[Reading], summaries: list[Summary]) -> Tables:

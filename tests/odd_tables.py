@@ -98,8 +98,10 @@ def _readings(rng: random.Random) -> list[Reading]:
     rows = [row for series in (*IDS, None) for row in _sensor(rng, series, 3000, rng.randint(200, 1800))]
     rows += ramp("long", range(12 * 60 * 8 + 7), _after(-7 * 3600))
     rows += ramp("dead", range(117), _after(-40 * 3600)) + ramp("dead thin", range(70), _after(-30 * 3600))
-    rows += [reading("gap only", _after(-50 * 3600 + 297)), reading("midnight", _after(-3602)), reading("midnight", START)]
-    rows += [reading("edges", _after(second)) for second in (0, 295, 295.000001, 299.999999, 300, 595, 4195, 7795.000001)]
+    rows += [reading("gap only", _after(-50 * 3600 + 297))]
+    rows += [reading("midnight", _after(-3602)), reading("midnight", START)]
+    edges = (0, 295, 295.000001, 299.999999, 300, 595, 4195, 7795.000001)
+    rows += [reading("edges", _after(second)) for second in edges]
     rows += [reading("probe", _after(-36 * 86400)), reading("null", _after(5 * 3600)), reading("probe", None)]
     rows += [row._replace(temperature=None) for row in ramp("blank", range(125), START)]
     rows += [reading("slow", _after(60 * step), 0.0 if step % 2 else -0.0) for step in range(9)]
@@ -171,4 +173,5 @@ def _lookups(rng: random.Random, readings: list[Reading]) -> list[tuple]:
 def _events(rng: random.Random) -> list[tuple]:
     values = (None, math.nan, math.inf, -math.inf, 0.25, 1.5, 2.05, 123456789.25)
     seconds = (-3605, -3604, 0, 5400, 82795, 82796, 90000, 200000)
-    return [(n % 50, _after(rng.choice(seconds)), rng.choice(("view", "View", None)), rng.choice(values)) for n in range(200)]
+    kinds = ("view", "View", None)
+    return [(n % 50, _after(rng.choice(seconds)), rng.choice(kinds), rng.choice(values)) for n in range(200)]

@@ -38,16 +38,22 @@ def ramp(series: str | None, slots: Iterable[int] = range(60), start: datetime =
     return [reading(series, start + timedelta(seconds=5 * slot), 20 + slot % 60 / 10) for slot in slots]
 
 
-def summary(series: str, time: datetime, code: int, average: float | None = 20.0, **statistics: float | None) -> Summary:
+def summary(
+    series: str, time: datetime, code: int, average: float | None = 20.0, **statistics: float | None
+) -> Summary:
     """A summary whose other statistics lie around ``average`` unless they are given."""
-    around = [None] * 7 if average is None else [average, 0.5, *(round(average + step, 1) for step in (-3, -1, 0, 1, 3))]
+    around = [None] * 7
+    if average is not None:
+        around = [average, 0.5, *(round(average + step, 1) for step in (-3, -1, 0, 1, 3))]
     return Summary(next(_keys), time, series, *around, code)._replace(**statistics)
 
 
 def children(series: str, tier: Tier, slots: Iterable[int], start: datetime = MIDNIGHT) -> list[Summary]:
     """Summaries of ``tier`` in the given slots, each a tenth of a degree warmer than the one before."""
     return [
-        summary(series, start + n * tier.width, tier.code, 20 + n / 10, variance=n / 10, minimum=10.0 + n, maximum=30.0 + n)
+        summary(
+            series, start + n * tier.width, tier.code, 20 + n / 10, variance=n / 10, minimum=10.0 + n, maximum=30.0 + n
+        )
         for n in slots
     ]
 

@@ -73,7 +73,9 @@ def test_merged_digests_keep_the_quartiles_of_the_raw_readings(spark, folder, re
 
 
 def test_a_digest_stays_small(spark):
-    readings = spark.range(500_000).selectExpr("'hot' AS id", "TIMESTAMP_NTZ '2024-01-01' AS datetime", "sin(id) AS temperature")
+    readings = spark.range(500_000).selectExpr(
+        "sin(id) AS temperature", "'hot' AS id", "TIMESTAMP_NTZ '2024-01-01' AS datetime"
+    )
     (row,) = sketches.digest_readings(readings).collect()
     assert row.n == 500_000 and len(row.digest) < 12_000
 

@@ -32,7 +32,8 @@ def summaries(folder):
 
 def records(summaries, tier=DAY):
     """Per series, its (period, average) pairs in order, each from the last written row."""
-    current = {(row.id, floor(row.datetime, tier.width)): row.average for row in sorted(summaries) if row.type == tier.code}
+    written = [row for row in sorted(summaries) if row.type == tier.code]
+    current = {(row.id, floor(row.datetime, tier.width)): row.average for row in written}
     known = sorted((*key, average) for key, average in current.items() if average is not None)
     return {series: [row[1:] for row in rows] for series, rows in grouped(known, lambda row: row[0]).items()}
 
@@ -43,7 +44,8 @@ def mean_squared_error(pairs):
 
 def segments_of(record):
     values = np.array([average for _, average in record])
-    errors = {cut: values[:cut].var() * cut + values[cut:].var() * len(values[cut:]) for cut in range(7, len(values) - 6)}
+    cuts = range(7, len(values) - 6)
+    errors = {cut: sum(side.var() * len(side) for side in np.split(values, [cut])) for cut in cuts}
     best = next((cut for cut, error in errors.items() if error <= min(errors.values()) + 1e-6), None)
     if best and abs(values[:best].mean() - values[best:].mean()) > 1.999999:
         return segments_of(record[:best]) + segments_of(record[best:])
@@ -86,7 +88,8 @@ def test_the_daily_cycle_is_the_least_squares_fit(spark, folder, summaries):
             design = np.column_stack([np.ones(len(record)), np.cos(angles), np.sin(angles)])
             weights = np.linalg.lstsq(design, values)[0]
             error = math.sqrt(np.mean((design @ weights - values) ** 2))
-            assert fits.pop(series)[1:] == pytest.approx((len(record), *weights, math.hypot(*weights[1:]), error), abs=1e-5)
+            expected = (len(record), *weights, math.hypot(*weights[1:]), error)
+            assert fits.pop(series)[1:] == pytest.approx(expected, abs=1e-5)
     assert not fits
 
 
@@ -102,7 +105,8 @@ def test_forecasts_cover_the_last_four_weeks(spark, folder, summaries):
     ]
     result = models.daily_forecast(spark, folder).collect()
     assert_same_rows([row[:4] for row in result], expected)
-    model, naive = (mean_squared_error((row[guess], row.actual) for row in result) for guess in ("predicted", "previous"))
+    model = mean_squared_error((row.predicted, row.actual) for row in result)
+    naive = mean_squared_error((row.previous, row.actual) for row in result)
     assert model < 0.9 * naive
 
 
@@ -112,7 +116,8 @@ def test_a_forecast_cannot_see_its_own_day_or_later(spark, store):
     changed_from = MIDNIGHT + timedelta(days=45)
     altered = [row._replace(average=-50.0) if row.datetime >= changed_from else row for row in rows]
     before, after = (forecast_averages(frame(spark, table, SUMMARIES)) for table in (rows, altered))
-    assert_same_rows(*(run.predictions.where(f"day <= '{changed_from.date()}'").drop("actual") for run in (before, after)))
+    unaffected = f"day <= '{changed_from.date()}'"
+    assert_same_rows(*(run.predictions.where(unaffected).drop("actual") for run in (before, after)))
 
     before.save(store)
     assert store.read("model").first().asDict() == before.weights
@@ -143,10 +148,12 @@ def test_the_risk_model_learns_that_outages_last(spark):
             down = rng.random() < (0.7 if down else 0.04)
             yield None if down else 20
 
-    backtest = predict_missing_days(frame(spark, [row for n in range(80) for row in daily(str(n), outages())], SUMMARIES))
+    rows = [row for series in range(80) for row in daily(str(series), outages())]
+    backtest = predict_missing_days(frame(spark, rows, SUMMARIES))
     errors = backtest.errors.first()
     assert backtest.weights["after_missing"] == pytest.approx(0.7, abs=0.07)
-    assert errors.model_mse == pytest.approx(mean_squared_error((row.risk, row.missing) for row in backtest.predictions.collect()))
+    measured = mean_squared_error((row.risk, row.missing) for row in backtest.predictions.collect())
+    assert errors.model_mse == pytest.approx(measured)
     assert errors.model_mse < 0.8 * errors.constant_mse
 
 

@@ -21,7 +21,9 @@ from tierfold.queries.targets import reopened
 from tierfold.schemas import READING_COLUMNS, SUMMARIES
 
 TINY = Tier(1, timedelta(seconds=20), timedelta(seconds=5), 3)
-MEASUREMENTS = st.tuples(st.none() | st.integers(-45, 45).map(at), st.none() | st.integers(-999, 999).map(lambda n: n / 20))
+TIMES = st.none() | st.integers(-45, 45).map(at)
+TEMPERATURES = st.none() | st.integers(-999, 999).map(lambda twentieths: twentieths / 20)
+MEASUREMENTS = st.tuples(TIMES, TEMPERATURES)
 
 
 def commit_pass(store, readings, summaries=None):
@@ -36,7 +38,8 @@ def assert_holds(store, expected):
 
 def backfilled(readings, summaries):
     tables, appended = brute_force.Tables([], summaries, []), []
-    for day, rows in sorted(grouped([row for row in readings if row.datetime], lambda row: row.datetime.date()).items()):
+    days = grouped([row for row in readings if row.datetime], lambda row: row.datetime.date())
+    for day, rows in sorted(days.items()):
         tables = brute_force.run_pass(tables.readings + rows, tables.summaries)
         appended += [(day, *row) for row in without_keys(tables.appended)]
     return tables._replace(readings=tables.readings + [row for row in readings if not row.datetime], appended=appended)

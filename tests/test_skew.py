@@ -14,7 +14,8 @@ from tests.comparing import assert_same_rows, rows_of, table_rows
 from tests.rows import MIDNIGHT, Reading, at, frame, reading
 from tierfold import FIVE_MINUTES, Tables, rollup_readings
 from tierfold.operators.clipping import clip_windows
-from tierfold.operators.distributions import check_groups, describe
+from tierfold.operators.distributions import describe
+from tierfold.operators.groups import check_groups
 from tierfold.operators.joins import attach
 from tierfold.operators.ranges import time_slice
 from tierfold.operators.sampling import sample_hours
@@ -103,7 +104,12 @@ def test_sigma_clipping(spark, odd_dir):
 
 def test_sigma_clipping_of_oversized_windows(strained):
     steady = [20 + n % 7 / 10 for n in range(150)]
-    windows = {"three steps": [*steady, 5000.0, -99.9, 25.0], "clean": steady, "blank": [None] * 150, "small": [*steady[:60], 199.9]}
+    windows = {
+        "three steps": [*steady, 5000.0, -99.9, 25.0],
+        "clean": steady,
+        "blank": [None] * 150,
+        "small": [*steady[:60], 199.9],
+    }
     rows = [reading(name, at(295), value) for name, values in windows.items() for value in values]
     assert_same_rows(clip_windows(frame(strained, rows)), clipped(rows))
 
@@ -121,6 +127,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, capsys):
 
 
 def test_a_time_slice_is_inclusive_and_reaches_the_scan(spark, sample_dir, capsys):
-    rows = [reading(series, at(second)) for series in ("o'brien", "O'Brien") for second in (-0.000001, 0, 295, 295.000001)]
+    seconds = (-0.000001, 0, 295, 295.000001)
+    rows = [reading(series, at(second)) for series in ("o'brien", "O'Brien") for second in seconds]
     assert_same_rows(time_slice(frame(spark, rows), "o'brien", MIDNIGHT, at(295)), rows[1:3])
     assert "EqualTo(id,x)" in plan_of(time_slice(Tables(spark, sample_dir).readings, "x", MIDNIGHT, at(295)), capsys)

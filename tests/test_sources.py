@@ -10,14 +10,14 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import IDS, ODD_LINES
-from tests.rows import MIDNIGHT, at, frame, ramp, summary
+from tests.rows import MIDNIGHT, at, delivered, frame, ramp, summary
 from tierfold import Tables, as_readings, rollup_readings
-from tierfold.operators.repeats import merge_feed
-from tierfold.plans.ingest import stage_lines, summarise_dumps
+from tierfold.plans.ingest import merge_into, stage_lines, summarise_dumps
 from tierfold.plans.summary_table import append_to_table, upsert_into_copy
 from tierfold.queries.targets import reopened
-from tierfold.schemas import READING_COLUMNS, READING_LINES, SUMMARIES, SUMMARY_COLUMNS
+from tierfold.schemas import ARRIVALS, READING_COLUMNS, READING_LINES, SUMMARIES, SUMMARY_COLUMNS
 from tierfold.sources.csv_export import export_rows, read_export, write_export
+from tierfold.sources.store import KEPT_VERSIONS
 from tierfold.sources.tables import write_table
 from tierfold.workspace import new_folder
 
@@ -40,6 +40,19 @@ def test_a_part_is_replaced_without_touching_the_others(spark, store):
         store.read("letters")
 
 
+def test_a_job_frees_only_its_own_outdated_folders(spark, store):
+    store.begin().replace("state", spark.range(1)).commit()
+    job = reopened(store)
+    for step in range(KEPT_VERSIONS + 3):
+        job.begin().replace("state", spark.range(step)).append("log", spark.range(1)).commit()
+    assert len(job.folder.names("state/all")) == 1 + KEPT_VERSIONS
+    assert job.read("log").count() == KEPT_VERSIONS + 3
+
+    job.consolidate(["log"])
+    assert job.read("log").count() == KEPT_VERSIONS + 3
+    assert len({Path(name).parent for name in job.read("log").inputFiles()}) == 1
+
+
 def test_the_latest_commit_is_found_and_a_second_writer_is_refused(store):
     for step in range(1, 12):
         outdated = reopened(store)
@@ -74,14 +87,20 @@ def test_repeating_an_upsert_changes_no_summary(spark, odd_dir, tmp_path):
     assert_same_rows(twice.select(*SUMMARY_COLUMNS), once.select(*SUMMARY_COLUMNS))
 
 
-def test_repeating_a_merge_changes_no_reading(spark, odd_dir):
-    tables = Tables(spark, odd_dir)
-    once = merge_feed(tables.readings, tables.arrivals).select(*READING_COLUMNS)
-    assert_same_rows(merge_feed(once, tables.arrivals).select(*READING_COLUMNS), once)
+def test_repeating_a_merge_leaves_the_table_as_it_is(spark, store):
+    stored, new = ramp("room", range(2)), ramp("room", range(2, 4))
+    first = delivered([stored[0]._replace(temperature=0.0), new[0], new[0]], 1)
+    for _ in range(2):
+        merged = merge_into(store, frame(spark, first, ARRIVALS), frame(spark, stored))
+        assert_same_rows(merged, [(*stored[0], None, 1), (*stored[1], None, 0), (*new[0], 1, 2)])
+    assert store.version == 1
+    merged = merge_into(store, frame(spark, delivered(new, 2), ARRIVALS), frame(spark, stored))
+    assert_same_rows(merged.select(*READING_COLUMNS), stored + new)
 
 
 def test_any_table_can_be_mapped_to_readings(spark):
-    table = spark.createDataFrame([(7, "2024-01-01 00:00:05", value) for value in (1.5, math.nan, -math.inf)], ["a.b", "`t`", "id"])
+    rows = [(7, "2024-01-01 00:00:05", value) for value in (1.5, math.nan, -math.inf)]
+    table = spark.createDataFrame(rows, ["a.b", "`t`", "id"])
     mapped = as_readings(table, series="a.b", time="`t`", value="id")
     assert_same_rows(mapped, [(None, "7", at(5), value) for value in (1.5, None, None)])
     with pytest.raises(ValueError, match="no column celsius"):
@@ -91,13 +110,17 @@ def test_any_table_can_be_mapped_to_readings(spark):
 def test_every_line_is_a_reading_or_is_quarantined_with_its_first_fault(spark, store):
     lines = [(number, "dump.txt", line) for number, line in enumerate(ODD_LINES)]
     stage_lines(store, frame(spark, lines, READING_LINES))[1].commit()
-    assert_same_rows(store.read("quarantine"), [(*row, ODD_LINES[row[2]]) for row in lines if ODD_LINES[row[2]] != "ok"])
-    assert_same_rows(store.read("readings").select("reference"), [row[:1] for row in lines if ODD_LINES[row[2]] == "ok"])
+    judged = [(*row, ODD_LINES[row[2]]) for row in lines]
+    assert_same_rows(store.read("quarantine"), [row for row in judged if row[-1] != "ok"])
+    assert_same_rows(store.read("readings").select("reference"), [row[:1] for row in judged if row[-1] == "ok"])
 
 
 def test_a_window_may_span_files_and_deliveries(store, tmp_path):
     lines = [f"kühl;{row.datetime}.0;{row.temperature}" for row in ramp("kühl", range(62))]
-    deliveries = {"monday": {"a.txt": ["id;datetime;temperature", *lines[:20]], "b.txt": lines[20:40]}, "tuesday": {"c.txt": lines[40:]}}
+    deliveries = {
+        "monday": {"a.txt": ["id;datetime;temperature", *lines[:20]], "b.txt": lines[20:40]},
+        "tuesday": {"c.txt": lines[40:]},
+    }
     for folder, files in deliveries.items():
         (tmp_path / folder).mkdir()
         for name, content in files.items():
@@ -112,7 +135,7 @@ def test_a_window_may_span_files_and_deliveries(store, tmp_path):
 def test_any_id_survives_the_export(spark):
     ids = [*IDS, "\t", "\ufeffx", "\\N", "x" * 5000]
     ids += ["".join(letters) for length in range(1, 5) for letters in product(' ,"\\\r\n\x00#aé', repeat=length)]
-    rows = [summary(series, at(n % 100 * 86_400.5), 1 + n % 3, None if n % 4 else 1 / 3) for n, series in enumerate(ids)]
+    rows = [summary(name, at(n % 100 * 86_400.5), 1 + n % 3, None if n % 4 else 1 / 3) for n, name in enumerate(ids)]
     summaries, folder = frame(spark, rows, SUMMARIES), new_folder(spark, "export")
     write_export(summaries, folder)
     assert_same_rows(read_export(spark, folder), export_rows(summaries))

@@ -102,7 +102,8 @@ def test_dead_letters_carry_their_reason(spark, odd_dir, arrivals):
         if row.datetime < window.start:
             return "gap"
         end = window.start + FIVE_MINUTES.span
-        return "late" if any(other.poll < row.poll and other.datetime >= end for other in by_series[row.id]) else "short"
+        overtaken = any(other.poll < row.poll and other.datetime >= end for other in by_series[row.id])
+        return "late" if overtaken else "short"
 
     expected = [
         (*row, poll, reason(row, window))

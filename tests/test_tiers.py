@@ -34,7 +34,7 @@ READING_CASES = {
     "outage": (ramp("", [*range(60), *range(180, 240)]), FULL, 0),
     "repeats": (ramp("", [*range(33, 60)] * 2), (24.6, 0.6, 23.3, 23.9, 24.6, 25.3, 25.9), 0),
     "negative": (with_temperatures(lambda row: -row.temperature), (-23.0, 3.1, -25.9, -24.4, -23.0, -21.5, -20.0), 0),
-    "one value": (with_temperatures(lambda row: 20.0 if row.datetime == MIDNIGHT else None), (20.0, None, *[20.0] * 5), 0),
+    "one value": (with_temperatures(lambda row: {MIDNIGHT: 20.0}.get(row.datetime)), (20.0, None, *[20.0] * 5), 0),
     "no value": (with_temperatures(lambda row: None), (None,) * 7, 0),
     "no time": ([*ramp(""), reading("", None)], FULL, 1),
     None: (ramp(""), None, 60),
@@ -56,7 +56,8 @@ DAY_CASES = [
 
 
 def first_summaries(run):
-    return {row[0]: row[1:] for row in rows_of(run.summaries.where(f"datetime = '{MIDNIGHT}'").select("id", *STATISTICS))}
+    first = run.summaries.where(f"datetime = '{MIDNIGHT}'").select("id", *STATISTICS)
+    return {row[0]: row[1:] for row in rows_of(first)}
 
 
 def retained_counts(run):
@@ -65,7 +66,8 @@ def retained_counts(run):
 
 @pytest.fixture(scope="module")
 def first_tier(spark):
-    return run_tier(frame(spark, [row._replace(id=name) for name, (rows, _, _) in READING_CASES.items() for row in rows]))
+    readings = [row._replace(id=name) for name, (rows, _, _) in READING_CASES.items() for row in rows]
+    return run_tier(frame(spark, readings))
 
 
 def test_first_tier_summaries(first_tier):

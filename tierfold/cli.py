@@ -101,6 +101,11 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     write_export(TableStore(spark, arguments.store).read("summaries"), arguments.output)
 
 
+def _consolidate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Rewrite the many small appends of a compacted store as a few large files. Stop its service first."""
+    TableStore(spark, arguments.store).consolidate(["summaries", "audit"])
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables, and save or preview its result."""
     result = catalogue()[arguments.name](spark, arguments.data)
@@ -128,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierfold", description="Tiered rollups and retention of sensor readings.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument(
-        "--conf", action="append", default=[], type=lambda text: text.split("=", 1), help="a Spark setting, as KEY=VALUE"
+        "--conf", action="append", default=[], type=lambda text: text.split("=", 1), help="Spark setting as KEY=VALUE"
     )
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -166,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("ingest", _ingest, dumps="folder of text files", target=target)
     command("export", _export, store=target, output="new folder for the CSV files")
+    command("consolidate", _consolidate, store=target)
 
     options = command("query", _query, data="folder with readings.parquet, summaries.parquet and so on")
     options.add_argument("name", choices=sorted(catalogue()), metavar="name", help="one of: %(choices)s")

@@ -61,7 +61,8 @@ def forecast_averages(summaries: DataFrame, least_training_days: int = 14) -> Ba
     Medians let the forecast ignore a single odd day and still follow a lasting change of level.
     The errors compare it with simply repeating the previous day.
     """
-    recent = f"collect_list(average) OVER ({BY_DAY} ROWS BETWEEN {max(RECENT_MEDIANS.values())} PRECEDING AND 1 PRECEDING)"
+    longest = max(RECENT_MEDIANS.values())
+    recent = f"collect_list(average) OVER ({BY_DAY} ROWS BETWEEN {longest} PRECEDING AND 1 PRECEDING)"
     days = daily_record(summaries).selectExpr(
         "id",
         "day",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tierfold.frames import aggregate, derive, union
 from tierfold.functions.statistics import moments, rounded
-from tierfold.operators.distributions import check_groups
+from tierfold.operators.groups import check_groups
 from tierfold.operators.joins import attach
 from tierfold.operators.rollup import MEMBER_TEMPERATURE
 from tierfold.operators.windows import WINDOW_COUNTS, close_windows, locate

@@ -9,38 +9,20 @@ about the square root of the group's size.
 
 from collections.abc import Sequence
 from math import isqrt
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tierfold.frames import aggregate, derive
 from tierfold.functions.statistics import fractions_array, moments, quantile_of_sorted, unpacked
+from tierfold.operators.groups import Groups
 from tierfold.operators.joins import attach
 from tierfold.schemas import QUARTILES
 from tierfold.settings import GROUP_ROWS
-from tierfold.workspace import Measured, materialise, materialise_with_metrics, row_bytes
+from tierfold.workspace import materialise
 
 MIN_SKETCH_ACCURACY = 10_000
 
 
-class Groups(NamedTuple):
-    """Grouping keys, the key values whose groups are too large for one task, and the largest size."""
-
-    keys: Sequence[str]
-    oversized: Measured | None
-    largest: int | None
-
-
-def check_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
-    """Count the rows per non-null key. The result holds for any subset of ``rows`` as well.
-
-    The check reads only the key columns and is aggregated before it is shuffled.
-    """
-    sizes = aggregate(rows, keys, _rows="count(*)").where(f"_rows > {GROUP_ROWS.of(rows.sparkSession)}")
-    sizes, seen = materialise_with_metrics(sizes, size=f"sum({row_bytes(sizes.schema)})", largest="max(_rows)")
-    return Groups(keys, Measured(sizes, seen["size"]) if seen["size"] else None, seen["largest"])
-
-
 def describe(rows: DataFrame, groups: Groups, value: str, /, **extra: str) -> DataFrame:
     """One row per group with the seven statistics of the non-null ``value``, exact and unrounded.
 

@@ -21,19 +21,21 @@ def attach(rows: DataFrame, facts: DataFrame | Measured, keys: Sequence[str], ho
     all. Otherwise both sides are shuffled, with each frequent key split over as many tasks as
     its size calls for. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    measured = facts if isinstance(facts, Measured) else measure(facts)
-    if _fits_broadcast(measured):
+    measured = measure(facts)
+    if fits_broadcast(measured):
         return rows.join(F.broadcast(measured.frame), list(keys), how)
-    return _salted_join(rows, measured.frame, keys, how)
+    return salted_join(rows, measured.frame, keys, how)
 
 
-def _fits_broadcast(facts: Measured) -> bool:
+def fits_broadcast(facts: Measured) -> bool:
+    """Whether ``facts`` is within the broadcast limit and the session allows broadcast joins."""
     spark = facts.frame.sparkSession
     disabled = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return not disabled and facts.size <= BROADCAST_BYTES.of(spark)
 
 
-def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Shuffle both sides, splitting each frequent key of ``rows`` and copying its ``facts`` to every shard."""
     key_hash = f"xxhash64({', '.join(keys)})"
     shard_rows = SHARD_ROWS.of(rows.sparkSession)
     sizes = aggregate(derive(rows, _key=key_hash), ["_key"], _shards=f"ceil(count(*) / {shard_rows})")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierfold.frames import aggregate, derive
 from tierfold.functions.time import MICROSECOND, epoch_micros, from_epoch_micros, period, time_literal
-from tierfold.operators.joins import attach
+from tierfold.operators.joins import attach, salted_join
 from tierfold.workspace import Measured, materialise_with_metrics, measure, row_bytes
 
 # Buckets are powers of two of microseconds: 2**28 is about 4.5 minutes and 2**58 some 9,000 years.
@@ -79,7 +79,7 @@ def range_aggregate(rows: DataFrame, ranges: DataFrame, keys: Sequence[str], mer
 
     is_root = f"_bits = {COARSE_NODE_BITS[-1]}"
     covers = f"{_inside('_bucket', '_bits')} AND ({is_root} OR NOT {_inside('_parent', f'_bits + {TREE_STEP_BITS}')})"
-    return aggregate(nodes.join(edges, family).where(covers), ranges.columns, **aggregates)
+    return aggregate(salted_join(edges, nodes, family).where(covers), ranges.columns, **aggregates)
 
 
 def _node_shares(rows: DataFrame, wanted: Measured, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:

@@ -4,14 +4,18 @@ A series' *cutoff* is the end of its last closed window. Everything at or before
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierfold.frames import aggregate
+from tierfold.frames import aggregate, derive
 from tierfold.functions.tiers import last_closed_end
-from tierfold.operators.joins import attach
+from tierfold.operators.joins import attach, fits_broadcast
 from tierfold.operators.windows import locate, usable
 from tierfold.policy import Tier
 from tierfold.schemas import WINDOW_KEY
-from tierfold.workspace import Measured
+from tierfold.workspace import Measured, measure
+
+# Too many cutoffs to broadcast are condensed to the earliest in each of this many buckets of series.
+CUTOFF_BUCKETS = 2**20
 
 
 def cutoffs_of_rows(rows: DataFrame, tier: Tier) -> DataFrame:
@@ -27,8 +31,17 @@ def cutoffs_of_windows(windows: DataFrame, tier: Tier) -> DataFrame:
 
 def retained(rows: DataFrame, cutoffs: DataFrame | Measured) -> DataFrame:
     """The rows that survive: those after their series' cutoff and those without an id or a time."""
-    with_cutoff = attach(rows, cutoffs, ["id"], "left")
-    return with_cutoff.where("(datetime <= cutoff) IS NOT TRUE").select(*rows.columns)
+    measured = measure(cutoffs)
+    candidates = rows if fits_broadcast(measured) else _possible_survivors(rows, measured.frame)
+    return attach(candidates, measured, ["id"], "left").where("(datetime <= cutoff) IS NOT TRUE").select(*rows.columns)
+
+
+def _possible_survivors(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Drop, before any shuffle, the rows that precede the cutoff of every series in their bucket."""
+    bucket = f"pmod(xxhash64(id), {CUTOFF_BUCKETS})"
+    earliest = aggregate(derive(cutoffs, _bucket=bucket), ["_bucket"], _earliest="min(cutoff)")
+    compared = derive(rows, _bucket=bucket).join(F.broadcast(earliest), "_bucket", "left")
+    return compared.where("id IS NULL OR (datetime <= _earliest) IS NOT TRUE").select(*rows.columns)
 
 
 def purged(rows: DataFrame, cutoffs: DataFrame | Measured) -> DataFrame:

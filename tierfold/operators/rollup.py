@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from tierfold.frames import derive, union
 from tierfold.functions.statistics import merged_statistics, rounded_statistics
 from tierfold.functions.tiers import type_literal
-from tierfold.operators.distributions import Groups, check_groups, describe
+from tierfold.operators.distributions import describe
+from tierfold.operators.groups import Groups, check_groups
 from tierfold.operators.windows import WINDOW_COUNTS, close_windows, count_windows, locate
 from tierfold.policy import FIVE_MINUTES, STANDARD_POLICY, Policy, Tier
 from tierfold.schemas import STATISTICS, WINDOW_KEY

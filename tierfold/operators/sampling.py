@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tierfold.frames import aggregate, derive
 from tierfold.functions.statistics import rounded
 from tierfold.functions.time import MICROSECOND, epoch_micros, from_epoch_micros, period
+from tierfold.operators.groups import colocate
 from tierfold.operators.windows import usable
 from tierfold.policy import FIVE_MINUTES, HOUR
 
@@ -42,14 +43,14 @@ def resample(
     step, gap = slot // MICROSECOND, longest_gap // MICROSECOND
     chunk = max(gap, step) * GAPS_PER_CHUNK
     measured = usable(readings).where("temperature IS NOT NULL")
-    points = aggregate(measured, ["id", "datetime"], value="avg(temperature)")
-    points = points.selectExpr("id", f"{epoch_micros('datetime')} AS at", "value")
+    timed = measured.selectExpr("id", f"{epoch_micros('datetime')} AS at", "temperature")
 
     # A point near a chunk's end also enters the next chunk, there only to be interpolated from.
     own, reached = f"at - pmod(at, {chunk})", f"at + {gap} - pmod(at + {gap}, {chunk})"
-    chunked = points.selectExpr("*", f"explode(sequence({own}, {reached}, {chunk}L)) AS chunk")
+    chunked = timed.selectExpr("*", f"explode(sequence({own}, {reached}, {chunk}L)) AS chunk")
+    points = aggregate(colocate(chunked, ["id", "chunk"]), ["id", "chunk", "at"], value="avg(temperature)")
     before = "lag({}) OVER (PARTITION BY id, chunk ORDER BY at)"
-    pairs = derive(chunked, at_before=before.format("at"), value_before=before.format("value")).where("at >= chunk")
+    pairs = derive(points, at_before=before.format("at"), value_before=before.format("value")).where("at >= chunk")
 
     covered_from = f"IF(at - at_before <= {gap}, at_before + 1, at)"
     slots = (

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 
 from tierfold.frames import aggregate, derive
 from tierfold.functions.time import interval, period
+from tierfold.operators.groups import colocate
 from tierfold.operators.windows import usable
 
 TIME_CHUNK = timedelta(minutes=5)
 
-# Dropping this many bits twice divides a 64-bit key into three levels of at most 2**22 entries.
-CHUNK_BITS = 21
-KEY_LEVELS = 3
+# Dropping these bits in turn divides a 64-bit key into levels of at most 2**16, 2**24 and 2**24 entries.
+CHUNK_BITS = (16, 24)
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -24,7 +24,8 @@ EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 def steps_between_times(rows: DataFrame) -> DataFrame:
     """One row of ``id``, ``previous`` and ``datetime`` per pair of a series' consecutive distinct times."""
     chunked = usable(rows).selectExpr("id", f"{period('datetime', TIME_CHUNK)}.start AS chunk", "datetime")
-    within = chunked.distinct().selectExpr(
+    instants = colocate(chunked, ["id", "chunk"]).distinct()
+    within = instants.selectExpr(
         "id", "lag(datetime) OVER (PARTITION BY id, chunk ORDER BY datetime) AS previous", "datetime"
     )
     across = spans(rows, TIME_CHUNK).selectExpr(
@@ -40,17 +41,17 @@ def with_earlier_maximum(rows: DataFrame, order: str, value: str) -> DataFrame:
     has ``id``, the two named columns and the new one.
     """
     entries = rows.selectExpr("id", f"{order} AS position", f"{value} AS value")
-    return _earlier_maximum(entries, KEY_LEVELS).toDF("id", order, value, "earlier_maximum")
+    return _earlier_maximum(entries, CHUNK_BITS).toDF("id", order, value, "earlier_maximum")
 
 
-def _earlier_maximum(entries: DataFrame, levels: int) -> DataFrame:
-    if levels == 1:
+def _earlier_maximum(entries: DataFrame, chunk_bits: tuple[int, ...]) -> DataFrame:
+    if not chunk_bits:
         return derive(entries, earlier=f"max(value) OVER (PARTITION BY id ORDER BY position {EARLIER_ROWS})")
 
-    chunked = derive(entries, chunk=f"shiftright(position, {CHUNK_BITS})")
+    chunked = derive(entries, chunk=f"shiftright(position, {chunk_bits[0]})")
     chunk_maxima = aggregate(chunked, ["id", "chunk"], value="max(value)").toDF("id", "position", "value")
     # What precedes a chunk enters it as an extra row, which a null position sorts to the front.
-    carried = _earlier_maximum(chunk_maxima, levels - 1).selectExpr(
+    carried = _earlier_maximum(chunk_maxima, chunk_bits[1:]).selectExpr(
         "id", "bigint(NULL) AS position", "earlier AS value", "position AS chunk"
     )
     running = f"max(value) OVER (PARTITION BY id, chunk ORDER BY position NULLS FIRST {EARLIER_ROWS})"

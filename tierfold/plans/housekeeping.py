@@ -81,7 +81,8 @@ def flush_stale(
     leftovers = materialise(marked.where("stranded").select(*READING_COLUMNS))
     windows = with_row_keys(summarise_windows(leftovers, tier), store.progress.get("last_key", 0))
     passes_gate = f"n >= {tier.gate}"
-    change = store.begin().append("summaries", as_stored_summaries(windows.frame.where(passes_gate), tier), part_of(tier))
+    summaries = as_stored_summaries(windows.frame.where(passes_gate), tier)
+    change = store.begin().append("summaries", summaries, part_of(tier))
     change.replace("readings", marked.where("NOT stranded").select(*READING_COLUMNS)).commit(last_key=windows.last_key)
     return windows.frame.selectExpr(
         *WINDOW_KEY,

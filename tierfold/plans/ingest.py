@@ -1,18 +1,20 @@
-"""From loggers' text lines to stored readings and summaries."""
+"""Bringing loggers' text lines and the recorded feed into a store."""
 
 from pyspark.sql import DataFrame
 
+from tierfold.frames import derive
+from tierfold.operators.repeats import merge_feed
 from tierfold.operators.row_keys import with_row_keys
 from tierfold.plans.compaction import stage_first_tier
 from tierfold.policy import FIVE_MINUTES, Tier
-from tierfold.sources.lines import parse_lines, read_dumps, rejected_lines, valid_readings
+from tierfold.sources.lines import IS_VALID, parse_lines, read_dumps, rejected_lines, valid_readings
 from tierfold.sources.store import Change, TableStore
 from tierfold.workspace import materialise
 
 
 def stage_lines(store: TableStore, lines: DataFrame) -> tuple[DataFrame, Change]:
     """Parse ``lines`` once. Return them with a change that appends to ``readings`` and ``quarantine``."""
-    parsed = materialise(parse_lines(lines))
+    parsed = materialise(_parse_and_shed(lines))
     return parsed, store.begin().append("readings", valid_readings(parsed)).append("quarantine", rejected_lines(parsed))
 
 
@@ -22,7 +24,26 @@ def summarise_dumps(store: TableStore, dumps_folder: str, tier: Tier = FIVE_MINU
     The readings of windows that are still open stay in the store's ``readings`` table, where the
     next folder's lines can complete them.
     """
-    keyed = with_row_keys(parse_lines(read_dumps(store.spark, dumps_folder)), store.progress.get("last_line", 0))
+    keyed = with_row_keys(_parse_and_shed(read_dumps(store.spark, dumps_folder)), store.progress.get("last_line", 0))
     parsed = keyed.frame.withColumnRenamed("reference", "line_id")
     _, change = stage_first_tier(store, valid_readings(parsed), tier)
     change.append("quarantine", rejected_lines(parsed)).commit(last_line=keyed.last_key)
+
+
+def merge_into(store: TableStore, arrivals: DataFrame, readings: DataFrame) -> DataFrame:
+    """Merge a feed by row key into the store's ``readings``, and return that table.
+
+    ``readings`` is what a new store starts from. A feed that brings no new key, such as one that
+    was merged before, leaves the table as it is.
+    """
+    if store.version:
+        readings = store.read("readings")
+        if arrivals.select("reference").distinct().join(readings, "reference", "left_anti").isEmpty():
+            return readings
+    store.begin().replace("readings", merge_feed(readings, arrivals)).commit()
+    return store.read("readings")
+
+
+def _parse_and_shed(lines: DataFrame) -> DataFrame:
+    """Only invalid lines need their raw text, which is most of a row's size."""
+    return derive(parse_lines(lines), line=f"IF({IS_VALID}, NULL, line)")

@@ -28,7 +28,21 @@ from tierfold.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (compaction, rollups, loading, lookups, windows, sensors, feed, stored, daily, streams, estimates, models, steps)
+TOPICS = (
+    compaction,
+    rollups,
+    loading,
+    lookups,
+    windows,
+    sensors,
+    feed,
+    stored,
+    daily,
+    streams,
+    estimates,
+    models,
+    steps,
+)
 
 
 def catalogue() -> dict[str, Query]:

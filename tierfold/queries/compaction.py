@@ -135,7 +135,8 @@ def audit_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUDIT_LOG_EXPORT_SQL = f"""{sql.PASS}
     SELECT id, type, window_start, unnest(['outcome', 'deletion']) AS kind,
-           unnest([if(status = 'inserted', 'Inserted summary', 'Not enough data'), 'Deleted ' || deleted || ' readings'])
+           unnest([if(status = 'inserted', 'Inserted summary', 'Not enough data'),
+                   'Deleted ' || deleted || ' readings'])
                || ' from ' || id || ' for [ ' || {sql.iso("window_start")} || '; ' || {sql.iso("window_end")}
                || ' ] (' || {sql.LABEL_OF_TYPE} || ')' AS line
     FROM ({_AUDIT})"""

@@ -33,7 +33,8 @@ def fleet_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 FLEET_DAILY_SUMMARY_SQL = f"""
     SELECT * EXCLUDE (coldest, hottest) REPLACE (coldest AS minimum, hottest AS maximum)
     FROM (
-        SELECT day, count(*) AS series, {sql.described("d.average")}, min(d.minimum) AS coldest, max(d.maximum) AS hottest
+        SELECT day, count(*) AS series, {sql.described("d.average")},
+               min(d.minimum) AS coldest, max(d.maximum) AS hottest
         FROM {sql.DAILY} d GROUP BY day)"""
 
 

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierfold.operators.repeats import merge_feed
 from tierfold.operators.rollup import rollup_readings
-from tierfold.plans.ingest import stage_lines
+from tierfold.plans.ingest import merge_into, stage_lines
 from tierfold.plans.summary_table import upsert_into_copy
 from tierfold.queries import fragments as sql
-from tierfold.queries.targets import new_store, saved
+from tierfold.queries.targets import new_store
 from tierfold.sources.csv_export import read_export, write_export
 from tierfold.sources.tables import Tables
 from tierfold.workspace import new_folder
@@ -26,7 +25,7 @@ INGEST_READING_LINES_SQL = f"SELECT * FROM {sql.PARSED_LINES}"
 def merge_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table with the feed merged in by row key, so that no redelivery counts twice."""
     tables = Tables(spark, data_dir)
-    return saved(merge_feed(tables.readings, tables.arrivals), "readings")
+    return merge_into(new_store(spark, "merged"), tables.arrivals, tables.readings)
 
 
 MERGE_ARRIVALS_SQL = f"""

@@ -85,7 +85,8 @@ def rollup_mapped_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROLLUP_MAPPED_EVENTS_SQL = f"""
-    WITH mapped AS (SELECT event_type AS id, ts AS datetime, if(isfinite(value), value, NULL) AS temperature FROM events)
+    WITH mapped AS (
+        SELECT event_type AS id, ts AS datetime, if(isfinite(value), value, NULL) AS temperature FROM events)
     SELECT * FROM {sql.rolled_up("mapped", sql.Grid(1, 86400, 86395, 3))}"""
 
 

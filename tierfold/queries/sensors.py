@@ -69,7 +69,8 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STUCK_SENSOR_RUNS_SQL = f"""
     WITH marked AS (
-        SELECT *, temperature <> lag(temperature) OVER own OR datetime > lag(datetime) OVER own + to_seconds(60) AS breaks
+        SELECT *, temperature <> lag(temperature) OVER own
+                  OR datetime > lag(datetime) OVER own + to_seconds(60) AS breaks
         FROM readings WHERE {sql.USABLE} AND temperature IS NOT NULL
         WINDOW own AS (PARTITION BY id ORDER BY datetime, reference))
     SELECT id, min(datetime) AS run_start, max(datetime) AS run_end, min(temperature) AS temperature, count(*) AS n
@@ -87,7 +88,8 @@ RESAMPLE_TO_SLOTS_SQL = f"""
         SELECT id, epoch_us(datetime) AS t0, avg(temperature) AS v0
         FROM readings WHERE {sql.USABLE} AND temperature IS NOT NULL GROUP BY 1, 2),
     pairs AS (
-        SELECT *, lead(t0) OVER own AS t1, lead(v0) OVER own AS v1 FROM points WINDOW own AS (PARTITION BY id ORDER BY t0))
+        SELECT *, lead(t0) OVER own AS t1, lead(v0) OVER own AS v1
+        FROM points WINDOW own AS (PARTITION BY id ORDER BY t0))
     SELECT id, make_timestamp(t0) AS slot, {sql.half_up("v0", 2)} AS temperature, true AS observed
     FROM points WHERE t0 % 5000000 = 0
     UNION ALL

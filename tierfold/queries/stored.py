@@ -76,7 +76,7 @@ STITCHED_TIMELINE_SQL = f"""
         SELECT *, {_PERIOD_START} AS period_start, period_start + {sql.WIDTH_OF_TYPE} AS period_end FROM summaries
         QUALIFY row_number() OVER (PARTITION BY id, type, period_start ORDER BY reference DESC) = 1)
     SELECT id, period_start, period_end, type, average, minimum, maximum,
-           date_diff('second', lag(period_end) OVER (PARTITION BY id ORDER BY period_start), period_start) AS gap_seconds
+           epoch(period_start - lag(period_end) OVER (PARTITION BY id ORDER BY period_start))::BIGINT AS gap_seconds
     FROM periods p
     WHERE NOT EXISTS (
         FROM periods o

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from tierfold.frames import aggregate, derive
 from tierfold.functions.statistics import quantile_of_sorted, rounded, rounded_statistics
-from tierfold.operators.distributions import check_groups, describe
+from tierfold.operators.distributions import describe
+from tierfold.operators.groups import check_groups
 from tierfold.operators.repeats import daily_record, present_days
 from tierfold.schemas import STATISTICS
 from tierfold.workspace import materialise

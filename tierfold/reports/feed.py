@@ -80,7 +80,8 @@ def outdated_summaries(summaries: DataFrame, arrivals: DataFrame, policy: Policy
         first_poll="min(poll)",
         valued="sum(IF(temperature IS NULL, 0L, copies))",
     )
-    outdated = materialise(attach(summaries.select("reference", *SUMMARY_KEY, "minimum", "maximum"), totals, SUMMARY_KEY))
+    stored = summaries.select("reference", *SUMMARY_KEY, "minimum", "maximum")
+    outdated = materialise(attach(stored, totals, SUMMARY_KEY))
 
     extremes = outdated.selectExpr(*SUMMARY_KEY, "explode(array(minimum, maximum)) AS temperature", "0L AS copies")
     marks = late.drop("poll").unionByName(extremes).where("temperature IS NOT NULL")
@@ -102,7 +103,9 @@ def _late_temperatures(summaries: DataFrame, arrivals: DataFrame, policy: Policy
     """Per stored period and temperature, the ``copies`` that have arrived and their first ``poll``."""
     periods = derive(summaries.select(*SUMMARY_KEY), until=period_end("datetime", policy))
     horizons = aggregate(periods, ["id"], horizon="max(until)")
-    behind = attach(usable(first_deliveries(arrivals)), horizons, ["id"]).where("datetime < horizon")
+    # Few readings are late, so only their keys are traced back to the first delivery.
+    suspects = attach(arrivals, horizons, ["id"]).where("datetime < horizon").select("reference").distinct()
+    behind = usable(first_deliveries(attach(arrivals, suspects, ["reference"], "left_semi")))
 
     cells = ", ".join(f"{type_literal(tier.code)}, {floor_time('datetime', tier.width)}" for tier in policy)
     readings = behind.selectExpr(

@@ -8,7 +8,8 @@ from tierfold.frames import aggregate, derive, union
 from tierfold.functions.statistics import rounded, rounded_statistics
 from tierfold.functions.tiers import type_literal
 from tierfold.functions.time import MICROSECOND, interval, period
-from tierfold.operators.distributions import check_groups, describe
+from tierfold.operators.distributions import describe
+from tierfold.operators.groups import check_groups
 from tierfold.operators.joins import attach
 from tierfold.operators.rollup import describe_windows, rollup_summaries, summarise_windows
 from tierfold.operators.sequences import EARLIER_ROWS
@@ -153,4 +154,5 @@ def tiering_error(readings: DataFrame) -> DataFrame:
     members = members.where("is_member")
     summarised = attach(members, first_tier.windows.where("NOT accepted").select(*WINDOW_KEY), WINDOW_KEY, "left_anti")
     exact = describe(summarised, check_groups(members, keys), "temperature")
-    return tiered.join(exact.selectExpr(*keys, *(f"{rounded(name)} AS true_{name}" for name in COMPARED_STATISTICS)), keys)
+    exact = exact.selectExpr(*keys, *(f"{rounded(name)} AS true_{name}" for name in COMPARED_STATISTICS))
+    return tiered.join(exact, keys)

@@ -37,6 +37,10 @@ class Folder:
         if self.exists(target) or not self._system.rename(self._resolve(source), self._resolve(target)):
             raise FileExistsError(f"cannot move {self.path(source)} to {self.path(target)}")
 
+    def remove(self, name: str) -> None:
+        """Delete the folder ``name`` with all that it holds."""
+        self._system.delete(self._resolve(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._resolve(name))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections import deque
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -24,6 +25,12 @@ from tierfold.sources.files import Folder
 
 WHOLE_TABLE = "all"
 
+# A running job frees the folders that it wrote and has since replaced. It leaves the latest
+# versions whole, so that someone who is reading one can finish.
+KEPT_VERSIONS = 10
+
+State = dict[str, Any]
+
 
 class TableStore:
     """The latest committed state of the tables under ``location``.
@@ -35,9 +42,11 @@ class TableStore:
         self.spark = spark
         self.folder = Folder(spark, location)
         self.version = self._latest_version()
-        self._state: dict[str, Any] = {"tables": {}, "progress": {}}
+        self._state: State = {"tables": {}, "progress": {}}
         if self.version:
             self._state = json.loads(self.folder.read_text(_commit_name(self.version)))
+        self._own_folders: set[str] = set()
+        self._replaced_own_folders: deque[set[str]] = deque()
 
     @property
     def progress(self) -> dict[str, Any]:
@@ -52,9 +61,7 @@ class TableStore:
 
     def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
         """A committed table, or only some of its parts."""
-        if table not in self._state["tables"]:
-            raise ValueError(f"the store at {self.folder.location} has no table {table}")
-        entry = self._state["tables"][table]
+        entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"])
         chosen = entry["parts"] if parts is None else parts
         paths = [self.folder.path(name) for part in chosen for name in entry["parts"].get(part, [])]
@@ -66,11 +73,36 @@ class TableStore:
         """Start a change to the current state."""
         return Change(self, copy.deepcopy(self._state))
 
-    def _publish(self, state: dict[str, Any], version: int) -> None:
+    def consolidate(self, tables: Sequence[str]) -> None:
+        """Rewrite those parts of ``tables`` that have grown by many small appends. No row changes."""
+        change = self.begin()
+        for table in tables:
+            for part, folders in self._entry(table)["parts"].items():
+                if len(folders) > 1:
+                    change.replace(table, self.read(table, [part]).hint("rebalance"), part)
+        change.commit()
+
+    def _entry(self, table: str) -> State:
+        if table not in self._state["tables"]:
+            raise ValueError(f"the store at {self.folder.location} has no table {table}")
+        return self._state["tables"][table]
+
+    def _publish(self, state: State, version: int, written: set[str]) -> None:
         draft = f"_commits/draft-{uuid.uuid4().hex}"
         self.folder.write_text(draft, json.dumps(state))
         self.folder.move(draft, _commit_name(version))
         self._state, self.version = state, version
+        self._own_folders |= written
+        self._free_own_folders()
+
+    def _free_own_folders(self) -> None:
+        parts = (folders for table in self._state["tables"].values() for folders in table["parts"].values())
+        replaced = self._own_folders.difference(*parts)
+        self._own_folders -= replaced
+        self._replaced_own_folders.append(replaced)
+        if len(self._replaced_own_folders) == KEPT_VERSIONS:
+            for name in self._replaced_own_folders.popleft():
+                self.folder.remove(name)
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last without a listing."""
@@ -86,11 +118,12 @@ class TableStore:
 class Change:
     """Writes that become visible together, at ``commit``."""
 
-    def __init__(self, store: TableStore, state: dict[str, Any]) -> None:
+    def __init__(self, store: TableStore, state: State) -> None:
         self._store = store
         self._state = state
         self._version = store.version + 1
-        self._unwritten: list[tuple[DataFrameWriter, str]] = []
+        self._unwritten: dict[str, DataFrameWriter] = {}
+        self._written: set[str] = set()
 
     def append(self, table: str, rows: DataFrame, part: str = WHOLE_TABLE, partition_by: Sequence[str] = ()) -> Change:
         """Add ``rows`` to a table. The ``partition_by`` columns become folders instead of columns."""
@@ -98,7 +131,7 @@ class Change:
         entry = self._state["tables"].setdefault(table, _empty_table(schema))
         name = f"{table}/{part}/{self._version:010d}-{uuid.uuid4().hex[:8]}"
         entry["parts"].setdefault(part, []).append(name)
-        self._unwritten.append((rows.write.partitionBy(*partition_by), self._store.folder.path(name)))
+        self._unwritten[name] = rows.write.partitionBy(*partition_by)
         return self
 
     def replace(self, table: str, rows: DataFrame, part: str = WHOLE_TABLE) -> Change:
@@ -114,21 +147,25 @@ class Change:
 
     def write(self) -> Change:
         """Run the outstanding writes side by side. Readers do not see them yet."""
-        unwritten, self._unwritten = self._unwritten, []
-        spark = self._store.spark
+        spark, folder = self._store.spark, self._store.folder
         with ThreadPoolExecutor() as pool:
-            jobs = [pool.submit(inheritable_thread_target(spark)(writer.parquet), path) for writer, path in unwritten]
+            jobs = [
+                pool.submit(inheritable_thread_target(spark)(writer.parquet), folder.path(name))
+                for name, writer in self._unwritten.items()
+            ]
         for job in jobs:
             job.result()
+        self._written.update(self._unwritten)
+        self._unwritten.clear()
         return self
 
     def commit(self, **progress: Any) -> None:
         """Finish the writes, then make all of them and the ``progress`` visible in one step."""
         self.record(**progress).write()
-        self._store._publish(self._state, self._version)
+        self._store._publish(self._state, self._version, self._written)
 
 
-def _empty_table(schema: StructType) -> dict[str, Any]:
+def _empty_table(schema: StructType) -> State:
     return {"schema": schema.jsonValue(), "parts": {}}
 
 

@@ -59,7 +59,9 @@ def row_bytes(schema: StructType) -> str:
     return " + ".join([str(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(schema)), *lengths])
 
 
-def measure(frame: DataFrame) -> Measured:
-    """Materialise ``frame`` and find its size."""
+def measure(frame: DataFrame | Measured) -> Measured:
+    """Materialise ``frame`` and find its size, unless that has been done."""
+    if isinstance(frame, Measured):
+        return frame
     stored, metrics = materialise_with_metrics(frame, size=f"sum({row_bytes(frame.schema)})")
     return Measured(stored, metrics["size"] or 0)
