@@ -1,18 +1,36 @@
-"""Every query that has a plain SQL statement returns exactly what DuckDB makes of that statement."""
+"""Every query that has a plain SQL statement returns exactly what DuckDB makes of that statement.
+
+Each runs on the sample tables, and on the odd tables with the plans meant for huge ones.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_matches_sql
 from tierfold.queries import catalogue, plain_sql
 
-STATED = [pytest.param(query, id=name) for name, query in catalogue().items() if plain_sql(query)]
+STATED = {name: query for name, query in catalogue().items() if plain_sql(query)}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, strained, sample_dir, odd_dir):
+    """All selected comparisons, running a few at a time, since one small job leaves most cores idle."""
+    setups = {"sample": (spark, sample_dir), "odd": (strained, odd_dir)}
 
+    def compare(name, tables):
+        session, folder = setups[tables]
+        return assert_matches_sql(STATED[name](session, folder), plain_sql(STATED[name]), folder)
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), plain_sql(query), sample_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_odd_tables_with_the_plans_for_huge_ones(strained, odd_dir, query):
-    assert assert_matches_sql(query(strained, odd_dir), plain_sql(query), odd_dir) > 0
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_query_matches_its_statement(comparisons, name, tables):
+    rows = comparisons[name, tables].result()
+    # Two empty results would match as well, so the odd tables give every query something to find.
+    assert rows > 0 or tables == "sample"

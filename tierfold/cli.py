@@ -103,7 +103,7 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _consolidate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rewrite the many small appends of a compacted store as a few large files. Stop its service first."""
-    TableStore(spark, arguments.store).consolidate(["summaries", "audit"])
+    TableStore(spark, arguments.store).consolidate(["readings", "summaries", "audit"])
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:

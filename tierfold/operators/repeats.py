@@ -48,15 +48,19 @@ def merge_feed(readings: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Merge an at-least-once feed into ``readings`` by row key. A stored reading always wins.
 
     Adds ``first_poll``, which is null for stored readings, and ``deliveries``. Merging the same
-    feed into the result changes no reading.
+    feed into the result changes no reading. Keys rise with arrival, so most stored readings lie
+    below all of the feed's, and those bypass the join.
     """
-    stored = readings.selectExpr(*READING_COLUMNS, "true AS is_stored").alias("stored")
-    return stored.join(first_deliveries(arrivals).alias("fed"), "reference", "full").selectExpr(
+    lowest_fed = aggregate(arrivals, [], key="coalesce(min(reference), 0L)").first()["key"]
+    older = derive(readings.where(f"reference < {lowest_fed}"), first_poll="int(NULL)", deliveries="0L")
+    recent = readings.where(f"reference >= {lowest_fed}").selectExpr(*READING_COLUMNS, "true AS is_stored")
+    merged = recent.alias("stored").join(first_deliveries(arrivals).alias("fed"), "reference", "full")
+    return merged.selectExpr(
         "reference",
         *(f"IF(is_stored, stored.{name}, fed.{name}) AS {name}" for name in MEASUREMENT),
         "IF(is_stored, NULL, poll) AS first_poll",
         "coalesce(deliveries, 0L) AS deliveries",
-    )
+    ).unionByName(older)
 
 
 def upsert(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -27,14 +27,18 @@ from tierfold.functions.time import EPOCH, MICROSECOND, period, periods_between
 from tierfold.policy import DAY, FIVE_MINUTES, HOUR, Tier
 from tierfold.schemas import WINDOW_KEY
 
-IS_USABLE = "id IS NOT NULL AND datetime IS NOT NULL"
 IN_SERIES_ORDER = "PARTITION BY id ORDER BY window_start"
 WINDOW_COUNTS = {"n": "count_if(is_member)", "consumed": "count(*)", "last_seen": "max(datetime)"}
 
 
 def usable(rows: DataFrame) -> DataFrame:
     """The rows that have both a series and a time. No job summarises or deletes the others."""
-    return rows.where(IS_USABLE)
+    return rows.where("id IS NOT NULL AND datetime IS NOT NULL")
+
+
+def unusable(rows: DataFrame) -> DataFrame:
+    """The rows that lack a series or a time."""
+    return rows.where("id IS NULL OR datetime IS NULL")
 
 
 def of_tier(summaries: DataFrame, tier: Tier) -> DataFrame:

@@ -30,11 +30,10 @@ def backfill_days(
     store.declare(appended=APPENDED)
     backlog = Folder(store.spark, new_folder(store.spark, "backlog"))
     by_day = derive(readings, day=f"coalesce(string(date(datetime)), '{UNDATED}')")
-    by_day.write.partitionBy("day").parquet(backlog.location)
+    by_day.where(by_day["day"] > store.progress.get("load_day", "")).write.partitionBy("day").parquet(backlog.location)
 
     present = set(backlog.partition_values("", "day"))
-    finished = store.progress.get("load_day", "")
-    for day in sorted(day for day in present - {UNDATED} if day > finished):
+    for day in sorted(present - {UNDATED}):
         is_first = not has_run(store)
         # Readings without a time are never consumed, but they belong in the stored table.
         shares = present & {day, UNDATED} if is_first else {day}

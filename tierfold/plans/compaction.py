@@ -8,11 +8,16 @@ close and never reads the permanent record.
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfold import schemas
+from tierfold.operators.windows import unusable, usable
 from tierfold.plans.passes import Pass, TierRun, run_pass, run_tier
 from tierfold.policy import FIVE_MINUTES, STANDARD_POLICY, Policy, Tier
 from tierfold.sources.store import Change, TableStore
 from tierfold.sources.tables import open_table
 
+# The parts of the ``readings`` table.
+WAITING = "waiting"
+UNUSABLE = "unusable"
+
 
 def part_of(tier: Tier) -> str:
     """The part of the ``summaries`` table that holds one tier's rows."""
@@ -26,8 +31,9 @@ def has_run(store: TableStore) -> bool:
 
 def stage_first_tier(store: TableStore, readings: DataFrame, tier: Tier = FIVE_MINUTES) -> tuple[TierRun, Change]:
     """Add ``readings`` to those waiting in ``store`` and run one tier. The caller commits the change."""
-    run = run_tier(_with_waiting(store, readings), tier, last_key=store.progress.get("last_key", 0))
-    change = store.begin().append("summaries", run.summaries, part_of(tier)).replace("readings", run.retained)
+    inputs, change = _begin(store, readings)
+    run = run_tier(inputs, tier, last_key=store.progress.get("last_key", 0))
+    change.append("summaries", run.summaries, part_of(tier)).replace("readings", run.retained, WAITING)
     return run, change.record(last_key=run.last_key)
 
 
@@ -44,13 +50,13 @@ def stage_pass(
     elif has_run(store):
         raise ValueError(f"the store at {store.folder.location} has its own summaries already")
 
-    result = run_pass(_with_waiting(store, readings), summaries, policy, store.progress.get("last_key"))
-    change = store.begin().record(last_key=result.last_key)
-    change.replace("readings", result.readings).append("audit", result.audit)
+    inputs, change = _begin(store, readings)
+    result = run_pass(inputs, summaries, policy, store.progress.get("last_key"))
+    change.replace("readings", result.readings, WAITING).append("audit", result.audit)
     for child, consumer in zip(policy.tiers[:-1], result.runs[1:], strict=True):
         change.replace("summaries", consumer.retained, part_of(child))
     change.append("summaries", result.permanent.unionByName(result.runs[-1].summaries), part_of(policy.last))
-    return result, change
+    return result, change.record(last_key=result.last_key)
 
 
 def compact(
@@ -73,6 +79,14 @@ def compact(
     return store
 
 
-def _with_waiting(store: TableStore, readings: DataFrame) -> DataFrame:
-    waiting = store.declare(readings=schemas.READINGS).read("readings")
-    return waiting.unionByName(readings.select(*schemas.READING_COLUMNS))
+def _begin(store: TableStore, readings: DataFrame) -> tuple[DataFrame, Change]:
+    """The first tier's input, and a change to add its results to.
+
+    Readings without an id or a time stay for ever. Those that the last pass left are set aside, or
+    every later pass would rewrite a growing heap of them.
+    """
+    new = readings.select(*schemas.READING_COLUMNS)
+    if not has_run(store):
+        return new, store.begin()
+    left = store.read("readings", [WAITING])
+    return usable(left).unionByName(new), store.begin().append("readings", unusable(left), UNUSABLE)

@@ -13,7 +13,7 @@ from tierfold.operators.rollup import as_stored_summaries, summarise_windows
 from tierfold.operators.row_keys import with_row_keys
 from tierfold.operators.sketches import digest_readings, merge_digests
 from tierfold.operators.windows import count_windows, usable
-from tierfold.plans.compaction import part_of, stage_first_tier
+from tierfold.plans.compaction import WAITING, part_of, stage_first_tier
 from tierfold.plans.passes import TierRun, run_tier
 from tierfold.policy import FIVE_MINUTES, STANDARD_POLICY, Policy, Tier
 from tierfold.schemas import READING_COLUMNS, STATISTICS, SUMMARY_COLUMNS, WINDOW_KEY
@@ -29,7 +29,8 @@ def archive_purged(store: TableStore, readings: DataFrame, tier: Tier = FIVE_MIN
     """
     run = run_tier(readings, tier, count_windows)
     archived = derive(with_fate(readings, run.windows, tier), day="date(datetime)")
-    store.begin().append("archive", archived, partition_by=["day"]).replace("readings", run.retained).commit()
+    change = store.begin().append("archive", archived, partition_by=["day"])
+    change.replace("readings", run.retained, WAITING).commit()
 
 
 def summarise_late_arrivals(
@@ -67,8 +68,9 @@ def flush_stale(
     """Close the open window of each series that is more than ``stale_after`` behind the newest one.
 
     Only a later reading of its own closes a window, so the last one of a dead sensor would wait
-    for ever. Windows that pass the gate are appended to the store's ``summaries``, its ``readings``
-    become all those not flushed, and the outcome per series is returned.
+    for ever. Windows that pass the gate are appended to the store's ``summaries``, the ``readings``
+    that are not flushed become its waiting ones, and the outcome per series is returned. To flush a
+    compacted store, pass the ``WAITING`` part of its own readings.
     """
     series, fleet = materialise_with_metrics(
         aggregate(usable(readings), ["id"], last_seen="max(datetime)"), newest=epoch_micros("max(last_seen)")
@@ -83,7 +85,8 @@ def flush_stale(
     passes_gate = f"n >= {tier.gate}"
     summaries = as_stored_summaries(windows.frame.where(passes_gate), tier)
     change = store.begin().append("summaries", summaries, part_of(tier))
-    change.replace("readings", marked.where("NOT stranded").select(*READING_COLUMNS)).commit(last_key=windows.last_key)
+    change.replace("readings", marked.where("NOT stranded").select(*READING_COLUMNS), WAITING)
+    change.commit(last_key=windows.last_key)
     return windows.frame.selectExpr(
         *WINDOW_KEY,
         "n",

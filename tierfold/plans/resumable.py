@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tierfold.operators.rollup import merge_windows, summarise_windows
 from tierfold.operators.row_keys import highest_key
 from tierfold.operators.windows import of_tier
-from tierfold.plans.compaction import has_run, part_of
+from tierfold.plans.compaction import WAITING, has_run, part_of
 from tierfold.plans.passes import TierRun, permanent_summaries, run_tier
 from tierfold.policy import STANDARD_POLICY, Policy, Tier
 from tierfold.sources.store import Change, TableStore
@@ -37,7 +37,7 @@ def begin_pass(store: TableStore, readings: DataFrame, summaries: DataFrame, pol
         return
     last_stored = highest_key(summaries)
     run = run_tier(readings, policy.first, summarise_windows, last_stored)
-    change = _append(store, run).replace("readings", run.retained)
+    change = _append(store, run).replace("readings", run.retained, WAITING)
     for child, _ in policy.steps:
         change.append("summaries", of_tier(summaries, child), part_of(child))
     change.append("summaries", permanent_summaries(summaries, policy), part_of(policy.last))

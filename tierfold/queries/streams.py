@@ -1,6 +1,7 @@
 """The streaming jobs, run to completion on a replay of a stored table."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tierfold.queries import fragments as sql
 from tierfold.queries.targets import new_store, reopened
 from tierfold.reports.stored import inventory
-from tierfold.schemas import SUMMARY_COLUMNS
-from tierfold.sources.feeds import Replay
+from tierfold.schemas import SUMMARY_COLUMNS, SUMMARY_FIELDS, schema_of
+from tierfold.sources.feeds import Replay, StreamingJob
 from tierfold.sources.store import TableStore
 from tierfold.sources.tables import Tables, read_table
 from tierfold.streaming import activity, compaction, deliveries, ingest, series_clock, shared_clock
@@ -23,8 +24,7 @@ def stream_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table after the compaction service has run a pass for every poll of the feed."""
     tables, store = Tables(spark, data_dir), new_store(spark, "service")
     compaction.seed(store, tables.readings, tables.summaries)
-    replay = Replay.by_poll(tables.arrivals)
-    replay.play(compaction.start_compaction(replay.stream, store, every=WITHOUT_PAUSE))
+    Replay.by_poll(tables.arrivals).play(_job(compaction.start_compaction, store=store))
     return store.read("summaries").select(*SUMMARY_COLUMNS)
 
 
@@ -84,8 +84,8 @@ def stream_dedup_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement of the feed once. Rows without an id or a time are quarantined."""
     replay, store = Replay.by_poll(Tables(spark, data_dir).arrivals), new_store(spark, "deduplicated")
     replay.play(
-        deliveries.start_deduplication(replay.stream, store, WITHOUT_PAUSE),
-        deliveries.start_quarantine(replay.stream, new_folder(spark, "quarantine"), WITHOUT_PAUSE),
+        _job(deliveries.start_deduplication, store=store),
+        _job(deliveries.start_quarantine, location=new_folder(spark, "quarantine")),
     )
     return store.read("readings")
 
@@ -107,10 +107,8 @@ STREAM_REVISED_SUMMARIES_SQL = f"""
 
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's readings that leave the range of their series' latest stored daily summary."""
-    tables, store = Tables(spark, data_dir), new_store(spark, "alerts")
-    replay = Replay.by_poll(tables.arrivals)
-    replay.play(deliveries.start_range_alerts(replay.stream, tables.summaries, store, WITHOUT_PAUSE))
-    return store.read("alerts")
+    start = partial(deliveries.start_range_alerts, summaries=Tables(spark, data_dir).summaries)
+    return _play_feed(spark, data_dir, start).read("alerts")
 
 
 STREAM_RANGE_ALERTS_SQL = f"""
@@ -149,21 +147,24 @@ STREAM_INGEST_LINES_SQL = f"""
     FROM {sql.PARSED_LINES} GROUP BY file_name"""
 
 
+def _job(start: Callable[..., StreamingQuery], **target: TableStore | str) -> StreamingJob:
+    return partial(start, **target, every=WITHOUT_PAUSE)
+
+
 def _play_feed(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> TableStore:
-    replay, store = Replay.by_poll(Tables(spark, data_dir).arrivals), new_store(spark, "stream")
-    replay.play(start(replay.stream, store, every=WITHOUT_PAUSE))
+    store = new_store(spark, "stream")
+    Replay.by_poll(Tables(spark, data_dir).arrivals).play(_job(start, store=store))
     return store
 
 
 def _play_with_restart(replay: Replay, store: TableStore, start: Callable[..., StreamingQuery]) -> TableStore:
-    replay.play(start(replay.stream, store, every=WITHOUT_PAUSE), deliveries=replay.remaining // 2)
+    replay.play(_job(start, store=store), deliveries=replay.remaining // 2)
     restarted = reopened(store)
-    replay.play(start(replay.stream, restarted, every=WITHOUT_PAUSE))
+    replay.play(_job(start, store=restarted))
     return restarted
 
 
-def _append_in_time_order(spark: SparkSession, data_dir: str, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _append_in_time_order(spark: SparkSession, data_dir: str, rollup: Callable[[DataFrame], DataFrame]) -> DataFrame:
     replay, location = Replay.in_time_order(Tables(spark, data_dir).readings), new_folder(spark, "summaries")
-    summaries = job(replay.stream)
-    replay.play(start_appending(summaries, location, WITHOUT_PAUSE))
-    return read_table(spark, location, summaries.schema)
+    replay.play(lambda readings: start_appending(rollup(readings), location, WITHOUT_PAUSE))
+    return read_table(spark, location, schema_of(*SUMMARY_FIELDS))

@@ -1,6 +1,8 @@
 """Folders of Parquet files as streams, and stored tables played back as such a folder."""
 
 from collections import deque
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,10 @@ from tierfold.sources.files import Folder
 from tierfold.workspace import new_folder
 
 CUT_ACCURACY = 100
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+RECORDED_BYTES_PER_PARTITION = 4 * 1024 * 1024
+
+StreamingJob = Callable[[DataFrame], StreamingQuery]
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -58,14 +64,29 @@ class Replay:
         """The number of deliveries still to come."""
         return len(self._pending)
 
-    def play(self, *queries: StreamingQuery, deliveries: int | None = None) -> None:
-        """Make the next ``deliveries``, by default all, and then stop the ``queries`` that read them."""
-        try:
+    def play(self, *jobs: StreamingJob, deliveries: int | None = None) -> None:
+        """Start ``jobs`` on the stream, make the next ``deliveries``, by default all, and stop them."""
+        with ExitStack() as running:
+            queries = []
+            for job in jobs:
+                queries.append(self._start(job))
+                running.callback(queries[-1].stop)
             for _ in range(self.remaining if deliveries is None else deliveries):
                 number = self._pending.popleft()
                 self._folder.move(f"recorded/delivery={number}", f"feed/{number}")
                 for query in queries:
                     query.processAllAvailable()
+
+    def _start(self, job: StreamingJob) -> StreamingQuery:
+        """Start ``job`` with no more state partitions than the cluster or the recording can use.
+
+        A stream keeps the number that it starts with and saves every partition in every batch.
+        """
+        spark = self.stream.sparkSession
+        configured = spark.conf.get(SHUFFLE_PARTITIONS)
+        useful = max(spark.sparkContext.defaultParallelism, self._folder.size() // RECORDED_BYTES_PER_PARTITION)
+        spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), useful))
+        try:
+            return job(self.stream)
         finally:
-            for query in queries:
-                query.stop()
+            spark.conf.set(SHUFFLE_PARTITIONS, configured)

@@ -19,6 +19,10 @@ class Folder:
         """Whether ``name``, or the folder itself, exists."""
         return self._system.exists(self._resolve(name))
 
+    def size(self) -> int:
+        """The bytes in all files in and below the folder."""
+        return self._system.getContentSummary(self._resolve("")).getLength()
+
     def make(self, name: str = "") -> None:
         """Create the folder ``name`` and its parents, unless they exist."""
         self._system.mkdirs(self._resolve(name))

@@ -15,7 +15,7 @@ from tierfold.frames import aggregate, derive
 from tierfold.functions.statistics import fractions_array, moments, rounded_statistics, unpacked
 from tierfold.operators.joins import attach
 from tierfold.operators.rollup import as_summaries
-from tierfold.operators.windows import IS_USABLE, locate, of_tier, usable
+from tierfold.operators.windows import locate, of_tier, unusable, usable
 from tierfold.policy import DAY, FIVE_MINUTES, Tier
 from tierfold.schemas import ARRIVALS, QUARTILES, SUMMARY_FIELDS, WINDOW_KEY, schema_of
 from tierfold.sources.store import Change, TableStore
@@ -52,7 +52,7 @@ def start_deduplication(arrivals: DataFrame, store: TableStore, every: timedelta
 
 def start_quarantine(arrivals: DataFrame, location: str, every: timedelta = EVERY_SECOND) -> StreamingQuery:
     """Append the rows that have no id or no time, which the other jobs ignore, to a Parquet table."""
-    return start_appending(arrivals.where(f"NOT ({IS_USABLE})"), location, every)
+    return start_appending(unusable(arrivals), location, every)
 
 
 def latest_ranges(summaries: DataFrame) -> DataFrame:
