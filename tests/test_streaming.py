@@ -1,7 +1,7 @@
 """Streaming jobs against the brute-force rules, through restarts, replays and catching up."""
 
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -184,6 +184,13 @@ def test_the_cascade_emits_each_tier_once_across_a_restart(spark, feed, tmp_path
     assert counts() == {1: 288, 2: 24, 3: 1}
 
 
+def test_readings_from_before_1970_are_not_late(spark, feed, tmp_path):
+    reset = datetime(1969, 12, 31, 19)
+    feed.deliver(1, [*ramp("reset clock", start=reset), reading("room", MIDNIGHT)])
+    drain(start_appending(shared_clock.stream_rollup(feed.stream), str(tmp_path / "tier"), WITHOUT_PAUSE))
+    assert rows_of(spark.read.parquet(str(tmp_path / "tier")).select("datetime")) == [(reset,)]
+
+
 def test_silence_is_noticed_on_the_wall_clock_even_if_the_whole_feed_stops(spark, feed):
     feed.deliver(1, [*ramp("room", range(3)), reading(None, MIDNIGHT)])
     alerts = activity.silence_alerts(activity.with_wall_clock(feed.stream), timedelta(seconds=2))

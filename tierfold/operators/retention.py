@@ -50,18 +50,17 @@ def purged(rows: DataFrame, cutoffs: DataFrame | Measured) -> DataFrame:
 
 
 def with_fate(rows: DataFrame, windows: DataFrame, tier: Tier) -> DataFrame:
-    """The deleted rows, each with the ``window_start`` that consumes it and its ``fate``.
+    """The usable rows, each with the ``window_start`` that consumes it and its ``fate``.
 
-    The fate is ``summarised``, ``short`` if the window failed the gate, or ``gap`` if the row lay
-    between two windows. Most windows are accepted, so only the others are joined.
+    A row is ``waiting`` while that window is open. Otherwise it is deleted: as ``gap`` if it lay
+    between two windows, as ``short`` if its window failed the gate, or else as ``summarised``.
+    Most windows are accepted, so only the others are joined.
     """
     exceptions = windows.where("NOT accepted").select(*WINDOW_KEY, "closed")
-    return (
-        attach(locate(rows, tier), exceptions, WINDOW_KEY, "left")
-        .where("closed IS NOT FALSE")
-        .selectExpr(
-            *rows.columns,
-            "window_start",
-            "CASE WHEN NOT is_member THEN 'gap' WHEN closed THEN 'short' ELSE 'summarised' END AS fate",
-        )
-    )
+    fate = """CASE
+        WHEN NOT closed THEN 'waiting'
+        WHEN NOT is_member THEN 'gap'
+        WHEN closed THEN 'short'
+        ELSE 'summarised' END"""
+    judged = attach(locate(rows, tier), exceptions, WINDOW_KEY, "left")
+    return judged.selectExpr(*rows.columns, "window_start", f"{fate} AS fate")

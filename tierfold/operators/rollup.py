@@ -1,15 +1,17 @@
 """Condensing readings into summaries, and summaries into coarser ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tierfold.frames import derive, union
-from tierfold.functions.statistics import merged_statistics, rounded_statistics
+from tierfold.frames import aggregate, derive, union
+from tierfold.functions.statistics import fractions_array, merged_statistics, moments, rounded_statistics, unpacked
 from tierfold.functions.tiers import type_literal
 from tierfold.operators.distributions import describe
 from tierfold.operators.groups import Groups, check_groups
 from tierfold.operators.windows import WINDOW_COUNTS, close_windows, count_windows, locate
 from tierfold.policy import FIVE_MINUTES, STANDARD_POLICY, Policy, Tier
-from tierfold.schemas import STATISTICS, WINDOW_KEY
+from tierfold.schemas import QUARTILES, STATISTICS, WINDOW_KEY
 from tierfold.workspace import materialise
 
 MEMBER_TEMPERATURE = "IF(is_member, temperature, NULL)"
@@ -34,6 +36,19 @@ def summarise_windows(readings: DataFrame, tier: Tier, groups: Groups | None = N
     return close_windows(derive(describe_windows(readings, tier, groups, **extra), **rounded_statistics()), tier)
 
 
+def running_summaries(members: DataFrame, keys: Sequence[str], tier: Tier, /, **extra: str) -> DataFrame:
+    """The size ``n`` and the statistics of the windows that pass the gate, as a single aggregate.
+
+    This is the form for streams, where sizes cannot be checked beforehand. Its state is a count
+    per distinct temperature, combined before the shuffle, so a window's state is bounded by the
+    sensors' resolution and not by its number of readings.
+    """
+    quartiles = f"percentile(temperature, {fractions_array(QUARTILES)})"
+    windows = aggregate(members, keys, n="count(*)", **moments("temperature"), quartiles=quartiles, **extra)
+    accepted = derive(windows.where(f"n >= {tier.gate}"), **unpacked("quartiles", QUARTILES))
+    return derive(accepted, **rounded_statistics()).drop("quartiles")
+
+
 def merge_windows(children: DataFrame, tier: Tier) -> DataFrame:
     """The window table of the summaries of the tier below, with each window's merged statistics."""
     return count_windows(children, tier, **merged_statistics("is_member"))

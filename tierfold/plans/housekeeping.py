@@ -28,7 +28,7 @@ def archive_purged(store: TableStore, readings: DataFrame, tier: Tier = FIVE_MIN
     both tables, so every reading is in exactly one of them.
     """
     run = run_tier(readings, tier, count_windows)
-    archived = derive(with_fate(readings, run.windows, tier), day="date(datetime)")
+    archived = derive(with_fate(readings, run.windows, tier).where("fate <> 'waiting'"), day="date(datetime)")
     change = store.begin().append("archive", archived, partition_by=["day"])
     change.replace("readings", run.retained, WAITING).commit()
 

@@ -6,15 +6,18 @@ from tierfold.frames import aggregate, derive
 from tierfold.functions.statistics import moments, rounded
 from tierfold.functions.time import iso_text
 from tierfold.operators.joins import attach
-from tierfold.operators.retention import cutoffs_of_rows, retained
+from tierfold.operators.retention import cutoffs_of_rows, purged, retained, with_fate
 from tierfold.operators.rollup import as_summaries, merge_windows, rollup_readings, summarise_windows
 from tierfold.operators.windows import count_windows, label_windows, locate, of_tier
-from tierfold.plans.passes import TierRun, run_tier
+from tierfold.plans.passes import TierRun, dry_run, run_tier
 from tierfold.plans.summary_table import append_to_copy
 from tierfold.policy import DAY, FIVE_MINUTES, HOUR, Tier
 from tierfold.queries import fragments as sql
+from tierfold.queries.compaction import COMPACT_PASS_SQL
+from tierfold.queries.lookups import SLICE_SUMMARIES_SQL
 from tierfold.queries.windows import ASSIGN_WINDOWS_SQL, WINDOW_STATS_PREVIEW_SQL
-from tierfold.reports.stored import extents
+from tierfold.reports.lookups import requested_summaries
+from tierfold.reports.stored import extents, inventory
 from tierfold.reports.windows import preview_windows
 from tierfold.schemas import QUARTILES, READINGS, ROUNDED_STATISTICS, STATISTICS, SUMMARIES, WINDOW_KEY
 from tierfold.sources.lines import parse_lines
@@ -43,6 +46,14 @@ def scan_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 SCAN_TIER_SQL = f"SELECT * FROM {sql.stored_of_type(1)}"
 
 
+def slice_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of that tier that each request for it selects, both ends of its range included."""
+    return requested_summaries(Tables(spark, data_dir).lookups, scan_tier(spark, data_dir))
+
+
+SLICE_TIER_SQL = f"SELECT * FROM ({SLICE_SUMMARIES_SQL}) WHERE type = 1"
+
+
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zoneless time that each logger line yields; null where the line is invalid."""
     return parse_lines(Tables(spark, data_dir).reading_lines).select("line_id", "datetime")
@@ -251,6 +262,38 @@ def retain_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 RETAIN_HOURLY_SQL = f"FROM summaries WHERE type <> 2 UNION ALL {sql.survivors(sql.stored_of_type(2), sql.DAYS)}"
 
 
+def compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would be left of each series at every resolution after all stages; type 0 means readings."""
+    tables = Tables(spark, data_dir)
+    result = dry_run(tables.readings, tables.summaries)
+    return inventory(result.readings, result.summaries)
+
+
+COMPACT_SQL = f"""
+    SELECT id, type, {_EXTENT}
+    FROM (({COMPACT_PASS_SQL}) UNION ALL BY NAME SELECT *, 0::TINYINT AS type FROM {sql.survivors("readings")})
+    GROUP BY id, type"""
+
+
+def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's rows for windows that the stored readings have closed, and what the next pass does to each."""
+    tables = Tables(spark, data_dir)
+    first = _counted(spark, data_dir)
+    second = run_tier(first.retained.unionByName(tables.arrivals.drop("poll")), FIVE_MINUTES, count_windows)
+    return with_fate(purged(tables.arrivals, first.cutoffs), second.windows, FIVE_MINUTES)
+
+
+LATE_READINGS_SQL = f"""
+    WITH second_inputs AS ({sql.survivors("readings")} UNION ALL BY NAME FROM arrivals)
+    SELECT reference, id, datetime, temperature, poll, consumer AS window_start,
+           CASE WHEN consumer + to_seconds(295) > latest THEN 'waiting' WHEN NOT is_member THEN 'gap'
+                WHEN members >= 54 THEN 'summarised' ELSE 'short' END AS fate
+    FROM (
+        SELECT *, if(is_member, window_start, window_start + to_seconds(300)) AS consumer
+        FROM {sql.placed("second_inputs")}) a
+    WHERE poll IS NOT NULL AND datetime <= (SELECT {sql.cutoff("max(r.datetime)")} FROM readings r WHERE r.id = a.id)"""
+
+
 def _occupied(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_windows(Tables(spark, data_dir).readings, FIVE_MINUTES).where("n > 0")
 

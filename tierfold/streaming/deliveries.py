@@ -12,12 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
 from tierfold.frames import aggregate, derive
-from tierfold.functions.statistics import fractions_array, moments, rounded_statistics, unpacked
 from tierfold.operators.joins import attach
-from tierfold.operators.rollup import as_summaries
+from tierfold.operators.rollup import as_summaries, running_summaries
 from tierfold.operators.windows import locate, of_tier, unusable, usable
 from tierfold.policy import DAY, FIVE_MINUTES, Tier
-from tierfold.schemas import ARRIVALS, QUARTILES, SUMMARY_FIELDS, WINDOW_KEY, schema_of
+from tierfold.schemas import ARRIVALS, SUMMARY_FIELDS, WINDOW_KEY, schema_of
 from tierfold.sources.store import Change, TableStore
 from tierfold.streaming.sinks import EVERY_SECOND, start_appending, start_committing
 from tierfold.workspace import materialise, measure
@@ -79,18 +78,14 @@ def start_range_alerts(
 
 
 def revisions(arrivals: DataFrame, tier: Tier = FIVE_MINUTES) -> DataFrame:
-    """A stream, for update mode, of a window's summary each time it changes, from the gate onwards."""
+    """A stream, for update mode, of a window's summary each time it changes, from the gate onwards.
+
+    Each ``reference`` counts once, from the first micro-batch that has it. If a job catches up on
+    several polls at once, ``last_poll`` may therefore name a poll that only repeated a reading.
+    """
     members = locate(arrivals.dropDuplicates(["reference"]), tier).where("is_member")
-    windows = aggregate(
-        members,
-        WINDOW_KEY,
-        n="count(*)",
-        last_poll="max(poll)",
-        **moments("temperature"),
-        quartiles=f"percentile(temperature, {fractions_array(QUARTILES)})",
-    )
-    accepted = derive(windows.where(f"n >= {tier.gate}"), **unpacked("quartiles", QUARTILES))
-    return as_summaries(derive(accepted, **rounded_statistics()), tier.code, "n", "last_poll")
+    windows = running_summaries(members, WINDOW_KEY, tier, last_poll="max(poll)")
+    return as_summaries(windows, tier.code, "n", "last_poll")
 
 
 def start_revising(

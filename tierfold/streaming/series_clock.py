@@ -77,7 +77,7 @@ def start_dead_letters(
         progress, held = store.read("progress"), store.read("held")
         delivered = usable(rows)
         run = run_tier(held.unionByName(attach(delivered, progress, ["id"], "left")), tier, count_windows)
-        discarded = with_fate(run.inputs, run.windows, tier).where("fate <> 'summarised'")
+        discarded = with_fate(run.inputs, run.windows, tier).where("fate IN ('gap', 'short')")
         discarded = derive(discarded, dropped_poll=str(poll), reason=f"IF(fate = 'short' AND {is_late}, 'late', fate)")
         times = progress.unionByName(delivered.selectExpr("id", "datetime AS reached"))
 

@@ -1,7 +1,7 @@
 """Streaming rollups under Spark's own watermark, for fleets whose clocks agree.
 
 A window is emitted once the newest reading of any series is ``delay`` past its full width. Rows
-that come later than that are dropped, as are rows from before 1970, where watermarks begin.
+that come later than that are dropped.
 """
 
 from datetime import timedelta
@@ -9,18 +9,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tierfold.frames import aggregate, derive
-from tierfold.functions.statistics import fractions_array, merged_statistics, moments, rounded_statistics, unpacked
+from tierfold.functions.statistics import merged_statistics
 from tierfold.functions.tiers import type_literal
 from tierfold.functions.time import MICROSECOND, duration_text, epoch_micros, from_epoch_micros
+from tierfold.operators.rollup import running_summaries
 from tierfold.operators.windows import usable
 from tierfold.policy import FIVE_MINUTES, STANDARD_POLICY, Policy, Tier
-from tierfold.schemas import QUARTILES, STATISTICS
+from tierfold.schemas import STATISTICS
 
 DEFAULT_DELAY = timedelta(minutes=10)
 
 # ``start`` is a window's start in microseconds. ``due`` is the event time at which it is complete.
 STATE_KEY = ("id", "type", "start", "due")
 
+# Watermarks begin in 1970 and would drop anything earlier as late, so event time runs exactly 2,000
+# years ahead. A watermark that a progress report shows in the year 4024 is that instant in 2024.
+EVENT_TIME_LEAD = timedelta(days=730_485) // MICROSECOND
+
 
 def stream_rollup(readings: DataFrame, tier: Tier = FIVE_MINUTES, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
     """A stream of the first-tier summaries of a stream of readings, for append mode."""
@@ -35,7 +40,7 @@ def stream_tiers(readings: DataFrame, policy: Policy = STANDARD_POLICY, delay: t
     tier thus reaches the sink, and none is computed more than once.
     """
     # Watermarks need zoned timestamps. Going through microseconds keeps the session's zone out of it.
-    timed = derive(usable(readings), due=f"timestamp_micros({epoch_micros('datetime')})")
+    timed = derive(usable(readings), due=_event_time(epoch_micros("datetime")))
     level = _summarise(timed.withWatermark("due", duration_text(delay)), policy.first)
     for child, parent in policy.steps:
         level = _merge_and_pass_on(level, child, parent)
@@ -43,14 +48,12 @@ def stream_tiers(readings: DataFrame, policy: Policy = STANDARD_POLICY, delay: t
 
 
 def _summarise(timed: DataFrame, tier: Tier) -> DataFrame:
-    """The exact percentile keeps a count per distinct temperature, combined before the shuffle."""
-    members = timed.where(f"pmod(unix_micros(due), {tier.width // MICROSECOND}) <= {tier.span // MICROSECOND}")
-    start, due = _window_of("unix_micros(due)", tier)
+    micros = f"(unix_micros(due) - {EVENT_TIME_LEAD})"
+    # A filter on the event time stays above the watermark, so rows between windows still advance it.
+    members = timed.where(f"pmod({micros}, {tier.width // MICROSECOND}) <= {tier.span // MICROSECOND}")
+    start, due = _window_of(micros, tier)
     placed = _keep_event_time(derive(members, type=type_literal(tier.code), start=start, due=due), timed)
-    quartiles = f"percentile(temperature, {fractions_array(QUARTILES)})"
-    windows = aggregate(placed, STATE_KEY, n="count(*)", **moments("temperature"), quartiles=quartiles)
-    accepted = derive(windows.where(f"n >= {tier.gate}"), **unpacked("quartiles", QUARTILES))
-    return derive(accepted, **rounded_statistics())
+    return running_summaries(placed, STATE_KEY, tier)
 
 
 def _merge_and_pass_on(level: DataFrame, child: Tier, parent: Tier) -> DataFrame:
@@ -69,7 +72,11 @@ def _merge_and_pass_on(level: DataFrame, child: Tier, parent: Tier) -> DataFrame
 def _window_of(micros: str, tier: Tier) -> tuple[str, str]:
     width = tier.width // MICROSECOND
     start = f"({micros} - pmod({micros}, {width}))"
-    return start, f"timestamp_micros({start} + {width})"
+    return start, _event_time(f"{start} + {width}")
+
+
+def _event_time(micros: str) -> str:
+    return f"timestamp_micros({micros} + {EVENT_TIME_LEAD})"
 
 
 def _keep_event_time(recomputed: DataFrame, source: DataFrame) -> DataFrame:
