@@ -3,6 +3,7 @@
 import math
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -66,6 +67,12 @@ def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert new_folder(spark, "scratch").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "scratch")
+
+
 def test_an_existing_table_is_never_overwritten(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path / "table"))
     with pytest.raises(AnalysisException):

@@ -14,6 +14,11 @@ from tierfold.sources.files import Folder
 from tierfold.workspace import new_folder
 
 CUT_ACCURACY = 100
+
+# A recording is cut into enough files for each of its deliveries to be read by the whole cluster.
+FILES_PER_CORE = 8
+LEAST_FILE_ROWS = 50_000
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RECORDED_BYTES_PER_PARTITION = 4 * 1024 * 1024
 
@@ -40,7 +45,9 @@ class Replay:
     def __init__(self, rows: DataFrame, delivery: str) -> None:
         spark = rows.sparkSession
         self._folder = Folder(spark, new_folder(spark, "replay"))
-        derive(rows, delivery=delivery).write.partitionBy("delivery").parquet(self._folder.path("recorded"))
+        file_rows = max(LEAST_FILE_ROWS, rows.count() // (FILES_PER_CORE * spark.sparkContext.defaultParallelism))
+        writer = derive(rows, delivery=delivery).write.option("maxRecordsPerFile", file_rows)
+        writer.partitionBy("delivery").parquet(self._folder.path("recorded"))
         self._pending = deque(sorted(map(int, self._folder.partition_values("recorded", "delivery"))))
         self._folder.make("feed")
         self.stream = read_feed(spark, self._folder.path("feed"), rows.schema)
