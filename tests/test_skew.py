@@ -72,7 +72,7 @@ def test_quartiles_of_oversized_groups_are_exact(strained):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(strained, how):
     rows = strained.range(6_000).selectExpr("id AS number", "IF(id % 3 = 0, 0, IF(id % 3 = 1, NULL, id % 50)) AS key")
-    facts = strained.range(60).selectExpr("id % 30 AS key", "id AS fact")
+    facts = strained.range(60).selectExpr("int(id % 30) AS key", "id AS fact")
     assert_same_rows(attach(rows, facts, ["key"], how), rows.join(facts, ["key"], how))
 
 
@@ -87,13 +87,22 @@ def test_a_frequent_key_is_spread_over_tasks(strained):
     assert sum(sizes) == 12_000 and max(sizes) < 4_000
 
 
+def test_rows_that_match_nothing_are_dropped_before_the_shuffle(strained, capsys):
+    joined = attach(strained.range(5_000), strained.range(0, 5_000, 500), ["id"])
+    plan = plan_of(joined, capsys)
+    assert plan.index("_present") < plan.index("hashpartitioning(id")
+    assert joined.count() == 10
+
+
 def test_facts_are_broadcast_only_while_they_are_small(spark, capsys):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES.key, "10000")
     rows = session.range(10)
-    assert "Broadcast" in plan_of(attach(rows, session.range(10), ["id"]), capsys)
-    assert "Broadcast" not in plan_of(attach(rows, session.range(1_000), ["id"]), capsys)
-    assert "Broadcast" not in plan_of(attach(rows, rows.selectExpr("id", "repeat('x', 2000) AS text"), ["id"]), capsys)
+    few_but_wide = rows.selectExpr("id", "repeat('x', 2000) AS text")
+    for facts, shuffled in ((session.range(10), False), (session.range(1_000), True), (few_but_wide, True)):
+        plan = plan_of(attach(rows, facts, ["id"], "left"), capsys)
+        assert ("SortMergeJoin" in plan, "Broadcast" in plan) == (shuffled, not shuffled)
+        assert ("SortMergeJoin" in plan_of(attach(rows, facts, ["id"]), capsys)) == shuffled
 
 
 def test_sigma_clipping(spark, odd_dir):

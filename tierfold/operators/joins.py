@@ -13,6 +13,9 @@ from tierfold.workspace import Measured, measure
 # joined in full, by one task.
 SPLIT_KEYS = 10_000
 
+# The 64-bit words of the bitmap that stands in for keys too many to broadcast.
+BITMAP_WORDS = 2**20
+
 
 def attach(rows: DataFrame, facts: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``facts`` to a much larger table in which some keys may be very frequent.
@@ -24,7 +27,8 @@ def attach(rows: DataFrame, facts: DataFrame | Measured, keys: Sequence[str], ho
     measured = measure(facts)
     if fits_broadcast(measured):
         return rows.join(F.broadcast(measured.frame), list(keys), how)
-    return salted_join(rows, measured.frame, keys, how)
+    needed = _possible_matches(rows, measured.frame, keys) if how in ("inner", "left_semi") else rows
+    return salted_join(needed, measured.frame, keys, how)
 
 
 def fits_broadcast(facts: Measured) -> bool:
@@ -36,10 +40,11 @@ def fits_broadcast(facts: Measured) -> bool:
 
 def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle both sides, splitting each frequent key of ``rows`` and copying its ``facts`` to every shard."""
-    key_hash = f"xxhash64({', '.join(keys)})"
+    key_hash = _hash_of(keys, rows)
     shard_rows = SHARD_ROWS.of(rows.sparkSession)
     sizes = aggregate(derive(rows, _key=key_hash), ["_key"], _shards=f"ceil(count(*) / {shard_rows})")
     frequent = measure(sizes.where("_shards > 1").orderBy(F.desc("_shards")).limit(SPLIT_KEYS))
+    # Without the hint Spark might broadcast ``facts`` on the strength of a mere estimate.
     if not frequent.size:
         return rows.join(facts.hint("merge"), list(keys), how)
 
@@ -47,7 +52,21 @@ def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
         sized = derive(frame, _key=key_hash).join(F.broadcast(frequent.frame), "_key", "left")
         return sized.fillna({"_shards": 1})
 
-    row_hash = f"xxhash64({', '.join(f'`{name}`' for name in rows.columns)})"
-    spread = derive(with_shards(rows), _shard=f"pmod({row_hash}, _shards)").drop("_key", "_shards")
+    spread = derive(with_shards(rows), _shard=f"pmod({_hash_of(rows.columns, rows)}, _shards)").drop("_key", "_shards")
     copied = derive(with_shards(facts), _shard="explode(sequence(0L, _shards - 1))").drop("_key", "_shards")
     return spread.join(copied.hint("merge"), [*keys, "_shard"], how).drop("_shard")
+
+
+def _possible_matches(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows that match nothing before they are shuffled, by a fixed-size bitmap of key hashes."""
+    key_hash = _hash_of(keys, rows)
+    word, bit = f"pmod(shiftright({key_hash}, 6), {BITMAP_WORDS})", f"shiftleft(1L, int({key_hash} & 63))"
+    bitmap = aggregate(derive(facts, _word=word), ["_word"], _present=f"bit_or({bit})")
+    looked_up = derive(rows, _word=word).join(F.broadcast(bitmap), "_word")
+    return looked_up.where(f"(_present & {bit}) <> 0").drop("_word", "_present")
+
+
+def _hash_of(columns: Sequence[str], typed_like: DataFrame) -> str:
+    """A hash that is equal on both sides of a join even if one holds its numbers in a wider type."""
+    types = dict(typed_like.dtypes)
+    return f"xxhash64({', '.join(f'try_cast(`{name}` AS {types[name]})' for name in columns)})"

@@ -92,7 +92,9 @@ class Replay:
         spark = self.stream.sparkSession
         configured = spark.conf.get(SHUFFLE_PARTITIONS)
         useful = max(spark.sparkContext.defaultParallelism, self._folder.size() // RECORDED_BYTES_PER_PARTITION)
-        spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), useful))
+        if int(configured) <= useful:
+            return job(self.stream)
+        spark.conf.set(SHUFFLE_PARTITIONS, useful)
         try:
             return job(self.stream)
         finally:
