@@ -29,6 +29,7 @@ class Tables(NamedTuple):
 
 
 def grouped[Row](rows: Iterable[Row], key: Callable[[Row], Hashable]) -> dict:
+    """The rows of each key, in their order."""
     groups = defaultdict(list)
     for row in rows:
         groups[key(row)].append(row)
@@ -36,14 +37,17 @@ def grouped[Row](rows: Iterable[Row], key: Callable[[Row], Hashable]) -> dict:
 
 
 def usable(rows: Iterable) -> list:
+    """The rows that have a series and a time."""
     return [row for row in rows if row.id is not None and row.datetime is not None]
 
 
 def floor(time: datetime, width: timedelta) -> datetime:
+    """The start of the clock period that holds ``time``."""
     return time - (time - datetime(1970, 1, 1)) % width
 
 
 def half_up(value: float | Decimal | None, step: str = "0.1") -> float | None:
+    """Round to nine decimals and then to ``step``, with halves away from zero."""
     if value is None:
         return None
     return float(Decimal(value).quantize(Decimal("1e-9"), ROUND_HALF_UP).quantize(Decimal(step), ROUND_HALF_UP))
@@ -55,6 +59,7 @@ def present(rows: Iterable, column: str) -> list[Decimal]:
 
 
 def describe(values: list[Decimal]) -> list[float | None]:
+    """The seven statistics of a window's temperatures."""
     if not values:
         return [None] * 7
     quartiles = statistics.quantiles(values, method="inclusive") if len(values) > 1 else values * 3
@@ -64,6 +69,7 @@ def describe(values: list[Decimal]) -> list[float | None]:
 
 
 def merge(rows: list[Summary]) -> list[float | None]:
+    """The seven statistics of a window's child summaries."""
     rules = {"minimum": lambda values: float(min(values)), "maximum": lambda values: float(max(values))}
     columns = {name: present(rows, name) for name in Summary._fields[3:-1]}
     return [
@@ -88,10 +94,12 @@ def close(rows: list, tier: Tier) -> tuple[list[Outcome], list]:
 
 
 def accepted(outcomes: list[Outcome], tier: Tier = FIVE_MINUTES) -> list[Outcome]:
+    """The windows that pass the gate."""
     return [outcome for outcome in outcomes if len(outcome.members) >= tier.gate]
 
 
 def summarise(outcomes: list[Outcome], tier: Tier = FIVE_MINUTES) -> list[Summary]:
+    """A summary, without a key, for each window that passes the gate."""
     def figures(rows: list) -> list:
         return merge(rows) if isinstance(rows[0], Summary) else describe(present(rows, "temperature"))
 
@@ -102,6 +110,7 @@ def summarise(outcomes: list[Outcome], tier: Tier = FIVE_MINUTES) -> list[Summar
 
 
 def run_pass(readings: list[Reading], summaries: list[Summary]) -> Tables:
+    """One pass under the standard policy."""
     by_type = grouped(summaries, lambda row: row.type)
     by_type[0] = readings
     appended = []
@@ -114,10 +123,12 @@ def run_pass(readings: list[Reading], summaries: list[Summary]) -> Tables:
 
 
 def polls(arrivals: list[Arrival]) -> list[tuple[int, list[Arrival]]]:
+    """Each poll with its rows, lowest first."""
     return sorted(grouped(arrivals, lambda row: row.poll).items())
 
 
 def run_service(readings: list[Reading], summaries: list[Summary], arrivals: list[Arrival]) -> Tables:
+    """A pass over the stored tables and another after every poll."""
     tables = run_pass(readings, summaries)
     for _, rows in polls(arrivals):
         tables = run_pass(tables.readings + [Reading(*row[:-1]) for row in rows], tables.summaries)
@@ -125,6 +136,7 @@ def run_service(readings: list[Reading], summaries: list[Summary], arrivals: lis
 
 
 def close_poll_by_poll(arrivals: list[Arrival]) -> Iterator[tuple[int, list[Outcome]]]:
+    """The 5-minute windows that each poll closes, starting with nothing held."""
     held = []
     for poll, rows in polls(arrivals):
         outcomes, held = close(held + usable(rows), FIVE_MINUTES)
@@ -132,4 +144,5 @@ def close_poll_by_poll(arrivals: list[Arrival]) -> Iterator[tuple[int, list[Outc
 
 
 def without_keys(summaries: Iterable[Summary]) -> list[tuple]:
+    """Summaries without their ``reference``."""
     return [row[1:] for row in summaries]

@@ -87,8 +87,19 @@ def test_a_second_pass_changes_nothing_and_new_keys_exceed_old_ones(store, odd_d
     new_keys = {row[0] for row in after_first} - {row.reference for row in summaries}
     assert len(new_keys) == sum(row.reference is None for row in expected.summaries)
     assert min(new_keys) > max(row.reference for row in summaries)
-    with pytest.raises(ValueError, match="already"):
-        commit_pass(store, readings, summaries)
+
+
+def test_a_store_refuses_a_second_history_and_other_tiers(spark, store):
+    commit_pass(store, ramp("room"))
+    readings, summaries = frame(spark, ramp("room")), frame(spark, [], SUMMARIES)
+    with pytest.raises(ValueError, match="summaries already"):
+        stage_pass(store, readings, summaries)
+    with pytest.raises(ValueError, match="summaries already"):
+        backfill(store, readings, summaries)
+    with pytest.raises(ValueError, match="another job"):
+        resumable.begin_pass(store, readings, summaries)
+    with pytest.raises(ValueError, match="other tiers"):
+        stage_pass(store, readings, policy=Policy((TINY,)))
 
 
 def test_a_policy_of_one_tier_keeps_all_stored_summaries(spark):

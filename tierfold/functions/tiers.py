@@ -1,6 +1,6 @@
 """Expressions that depend on a tier or on the ``type`` of a summary."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from tierfold.functions.time import floor_time, interval
 from tierfold.policy import Policy, Tier
@@ -11,9 +11,9 @@ def type_literal(code: int) -> str:
     return f"tinyint({code})"
 
 
-def by_type(policy: Policy, expression: Callable[[Tier], str]) -> str:
+def by_type(tiers: Iterable[Tier], expression: Callable[[Tier], str]) -> str:
     """``expression`` of the tier that a row's ``type`` names; null for any other type."""
-    branches = " ".join(f"WHEN {tier.code} THEN {expression(tier)}" for tier in policy)
+    branches = " ".join(f"WHEN {tier.code} THEN {expression(tier)}" for tier in tiers)
     return f"CASE type {branches} END"
 
 

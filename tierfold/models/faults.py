@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tierfold.frames import aggregate, derive, one_row
 from tierfold.functions.statistics import moments
@@ -47,19 +47,7 @@ def score_faults(readings: DataFrame, summaries: DataFrame, tier: Tier = FIVE_MI
     ``main_symptom`` is the series' most frequent one, if any.
     """
     windows = materialise(_window_features(readings, summaries, tier))
-    low, high = (f"percentile({{}}, {fraction}D)" for fraction in (0.25, 0.75))
-
-    def fence(feature: str, quartile: str, sign: str) -> str:
-        spread = f"greatest({high.format(feature)} - {low.format(feature)}, {LEAST_RANGE}D)"
-        return f"coalesce({quartile.format(feature)} {sign} {FENCE}D * {spread}, 0D)"
-
-    learnt = aggregate(
-        windows,
-        [],
-        least_range=fence("log_range", low, "-"),
-        most_range=fence("log_range", high, "+"),
-        most_jump=fence("log_jump", high, "+"),
-    ).first()
+    learnt = _learn_fences(windows)
     symptoms = {
         "blank": "average IS NULL",
         "flat": f"minimum = maximum OR log_range < {learnt.least_range}D",
@@ -93,6 +81,22 @@ def _window_features(readings: DataFrame, summaries: DataFrame, tier: Tier) -> D
     return derive(windows, log_range=_logarithm("maximum - minimum"), log_jump=_logarithm(f"average - {previous}"))
 
 
+def _learn_fences(windows: DataFrame) -> Row:
+    quartiles = aggregate(
+        windows, [], **{feature: f"percentile({feature}, array(0.25D, 0.75D))" for feature in ("log_range", "log_jump")}
+    )
+
+    def margin(feature: str) -> str:
+        return f"{FENCE}D * greatest({feature}[1] - {feature}[0], {LEAST_RANGE}D)"
+
+    fences = quartiles.selectExpr(
+        f"log_range[0] - {margin('log_range')} AS least_range",
+        f"log_range[1] + {margin('log_range')} AS most_range",
+        f"log_jump[1] + {margin('log_jump')} AS most_jump",
+    )
+    return fences.fillna(0.0).first()
+
+
 def _logarithm(difference: str) -> str:
     return f"rint(ln(abs({difference}) + {RESOLUTION}D) / {FEATURE_STEP}D) * {FEATURE_STEP}D"
 

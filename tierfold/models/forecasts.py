@@ -4,6 +4,7 @@ A day's features come only from earlier days of its series, and the weights only
 the test period.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,12 +13,13 @@ from pyspark.sql import DataFrame
 
 from tierfold.frames import aggregate, derive, one_row
 from tierfold.functions.statistics import quantile_of_sorted
-from tierfold.operators.repeats import daily_record, present_days
+from tierfold.operators.days import BY_DAY, daily_record, present_days
 from tierfold.sources.store import TableStore
 from tierfold.workspace import materialise_with_metrics
 
+log = logging.getLogger(__name__)
+
 TEST_DAYS = 28
-BY_DAY = "PARTITION BY id ORDER BY day"
 
 # Forecast features: how far the median of this many recent days lies from the previous day.
 RECENT_MEDIANS = {"towards_3_days": 3, "towards_14_days": 14}
@@ -41,9 +43,10 @@ class Backtest:
     errors: DataFrame
 
     def save(self, store: TableStore) -> None:
-        """Store the weights as the one-row table ``model``, and the errors as ``test_errors``."""
+        """Store the weights as the one-row table ``model``, and store and log the ``test_errors``."""
         model = one_row(store.spark, self.weights)
         store.begin().replace("model", model).replace("test_errors", self.errors).commit()
+        log.info("saved the model in %s; test errors: %s", store.folder.location, store.read("test_errors").first())
 
 
 def fit_weights(examples: DataFrame, features: Sequence[str], target: str) -> dict[str, float]:
@@ -91,10 +94,7 @@ def predict_missing_days(summaries: DataFrame) -> Backtest:
     day before is missing and otherwise on the series' share of missing days so far. The errors
     compare it with giving every day the training period's share.
     """
-    present = derive(
-        present_days(summaries),
-        hole=f"coalesce(datediff(lead(day) OVER ({BY_DAY}), day) - 1, 0)",
-    )
+    present = derive(present_days(summaries), hole=f"coalesce(datediff(lead(day) OVER ({BY_DAY}), day) - 1, 0)")
     calendar = present.selectExpr("id", "day", "explode(sequence(0, hole)) AS offset").selectExpr(
         "id", "date_add(day, offset) AS day", "offset > 0 AS missing", "double(offset > 0) AS outcome"
     )

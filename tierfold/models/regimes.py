@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tierfold.frames import aggregate, derive
 from tierfold.functions.statistics import rounded
-from tierfold.operators.repeats import daily_record
+from tierfold.operators.days import daily_record
 from tierfold.workspace import materialise_with_metrics
 
 Point = tuple[float, float]

@@ -9,7 +9,7 @@ from pyspark.sql.functions import pandas_udf
 
 from tierfold.frames import aggregate
 from tierfold.functions.statistics import rounded
-from tierfold.operators.repeats import daily_record
+from tierfold.operators.days import daily_record
 
 # Gains and shifts closer together than this are equal but for floating-point noise.
 TOLERANCE = 1e-6

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from tierfold.frames import aggregate, derive
 from tierfold.functions.statistics import zero_if_negligible
 from tierfold.functions.time import period
-from tierfold.operators.repeats import daily_record, last_written
+from tierfold.operators.days import daily_record
+from tierfold.operators.repeats import last_written
 from tierfold.operators.windows import of_tier
 from tierfold.policy import HOUR
 

@@ -1,53 +1,54 @@
 """The outcome of every closed window, as a table and as log lines."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from tierfold.frames import union
 from tierfold.functions.text import text_literal
-from tierfold.functions.tiers import by_type, gate_status, type_literal, window_end
+from tierfold.functions.tiers import by_type, gate_status, type_literal
 from tierfold.functions.time import interval, iso_text
 from tierfold.policy import STANDARD_POLICY, Policy, Tier
+from tierfold.schemas import WINDOW_KEY
 
 # One stray timestamp can put millions of empty windows before a series' next row. Stretches longer
 # than this are listed in blocks that are spread over the cluster.
 BLOCK_WINDOWS = 10_000
 
 
-def window_grid(windows: DataFrame, tier: Tier) -> DataFrame:
-    """Every closed window of a materialised window table, empty ones included.
+def audit_windows(window_tables: Mapping[Tier, DataFrame]) -> DataFrame:
+    """For every closed window: its rows, whether it was summarised and how many rows it deleted.
 
-    Columns: ``id``, ``window_start``, ``n`` and ``consumed``.
+    ``window_tables`` holds a materialised window table for each tier to be audited.
     """
-    nearest = windows.selectExpr("id", "window_start", "n", "consumed", "closed", "empty_before", "0L AS block")
-    further = (
-        nearest.where(f"empty_before >= {BLOCK_WINDOWS}")
-        .selectExpr("* EXCEPT (block)", f"explode(sequence({BLOCK_WINDOWS}L, empty_before, {BLOCK_WINDOWS}L)) AS block")
-        .repartition(windows.sparkSession.sparkContext.defaultParallelism, "id", "window_start", "block")
-    )
-    steps_back = f"explode(sequence(block, least(block + {BLOCK_WINDOWS - 1}, empty_before)))"
-    return (
-        nearest.unionByName(further)
-        .selectExpr("*", f"{steps_back} AS back")
-        .where("closed OR back > 0")
-        .selectExpr(
-            "id",
-            f"window_start - {interval(tier.width)} * back AS window_start",
-            "IF(back = 0, n, 0L) AS n",
-            "IF(back = 0, consumed, 0L) AS consumed",
+    occupied = union(
+        windows.selectExpr(
+            *WINDOW_KEY, f"{type_literal(tier.code)} AS type", "n", "consumed", "closed", "empty_before", "0L AS block"
         )
+        for tier, windows in window_tables.items()
+    )
+    start = f"window_start - {by_type(window_tables, lambda tier: interval(tier.width))} * back"
+    rows = "IF(back = 0, n, 0L)"
+    return _with_empty_windows(occupied).selectExpr(
+        "id",
+        "type",
+        f"{start} AS window_start",
+        f"{start} + {by_type(window_tables, lambda tier: interval(tier.span))} AS window_end",
+        f"{rows} AS n",
+        f"{by_type(window_tables, lambda tier: gate_status(rows, tier))} AS status",
+        "IF(back = 0, consumed, 0L) AS deleted",
     )
 
 
-def audit_windows(windows: DataFrame, tier: Tier) -> DataFrame:
-    """For every closed window: its rows, whether it was summarised and how many rows it deleted."""
-    return window_grid(windows, tier).selectExpr(
-        "id",
-        f"{type_literal(tier.code)} AS type",
-        "window_start",
-        f"{window_end('window_start', tier)} AS window_end",
-        "n",
-        f"{gate_status('n', tier)} AS status",
-        "consumed AS deleted",
+def _with_empty_windows(occupied: DataFrame) -> DataFrame:
+    """One row per closed window, lying ``back`` windows before an occupied one or being it."""
+    further = (
+        occupied.where(f"empty_before >= {BLOCK_WINDOWS}")
+        .selectExpr("* EXCEPT (block)", f"explode(sequence({BLOCK_WINDOWS}L, empty_before, {BLOCK_WINDOWS}L)) AS block")
+        .repartition(occupied.sparkSession.sparkContext.defaultParallelism, *WINDOW_KEY, "block")
     )
+    steps_back = f"explode(sequence(block, least(block + {BLOCK_WINDOWS - 1}, empty_before)))"
+    return occupied.unionByName(further).selectExpr("*", f"{steps_back} AS back").where("closed OR back > 0")
 
 
 def log_lines(audit: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:

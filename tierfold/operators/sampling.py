@@ -24,12 +24,11 @@ def sample_hours(readings: DataFrame, size: int = 20, seed: int = 0) -> DataFram
     """
     keys = ["id", "hour_start"]
     placed = derive(usable(readings), hour_start=f"{period('datetime', HOUR.width)}.start")
-    numbering = "row_number() OVER (PARTITION BY id, hour_start ORDER BY {})"
-    drawn = derive(placed, draw=numbering.format(f"xxhash64(reference, {seed}), reference")).where(f"draw <= {size}")
+    shuffled = f"row_number() OVER (PARTITION BY id, hour_start ORDER BY xxhash64(reference, {seed}), reference)"
+    drawn = derive(placed, draw=shuffled).where(f"draw <= {size}")
     sized = drawn.join(aggregate(placed, keys, population="count(*)"), keys)
-    return sized.selectExpr(
-        *keys, f"{numbering.format('reference')} AS pick", "population", "reference", "datetime", "temperature"
-    )
+    numbered = derive(sized, pick="row_number() OVER (PARTITION BY id, hour_start ORDER BY reference)")
+    return numbered.select(*keys, "pick", "population", "reference", "datetime", "temperature")
 
 
 def resample(
@@ -49,8 +48,8 @@ def resample(
     own, reached = f"at - pmod(at, {chunk})", f"at + {gap} - pmod(at + {gap}, {chunk})"
     chunked = timed.selectExpr("*", f"explode(sequence({own}, {reached}, {chunk}L)) AS chunk")
     points = aggregate(colocate(chunked, ["id", "chunk"]), ["id", "chunk", "at"], value="avg(temperature)")
-    before = "lag({}) OVER (PARTITION BY id, chunk ORDER BY at)"
-    pairs = derive(points, at_before=before.format("at"), value_before=before.format("value")).where("at >= chunk")
+    in_order = "OVER (PARTITION BY id, chunk ORDER BY at)"
+    pairs = derive(points, at_before=f"lag(at) {in_order}", value_before=f"lag(value) {in_order}").where("at >= chunk")
 
     covered_from = f"IF(at - at_before <= {gap}, at_before + 1, at)"
     slots = (

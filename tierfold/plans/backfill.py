@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType
 
 from tierfold import schemas
 from tierfold.frames import derive
-from tierfold.plans.compaction import has_run, stage_pass
+from tierfold.plans.compaction import stage_pass
 from tierfold.policy import STANDARD_POLICY, Policy
 from tierfold.sources.files import Folder
 from tierfold.sources.store import TableStore
@@ -34,7 +34,7 @@ def backfill_days(
 
     present = set(backlog.partition_values("", "day"))
     for day in sorted(present - {UNDATED}):
-        is_first = not has_run(store)
+        is_first = "load_day" not in store.progress
         # Readings without a time are never consumed, but they belong in the stored table.
         shares = present & {day, UNDATED} if is_first else {day}
         rows = store.spark.read.schema(schemas.READINGS).parquet(*(backlog.path(f"day={name}") for name in shares))

@@ -44,6 +44,9 @@ def stage_pass(
 
     ``summaries`` is the history that an empty store starts from.
     """
+    widths = [[tier.code, str(tier.width)] for tier in policy]
+    if store.progress.get("widths", widths) != widths:
+        raise ValueError(f"the store at {store.folder.location} holds other tiers: {store.progress['widths']}")
     store.declare(summaries=schemas.SUMMARIES)
     if summaries is None:
         summaries = store.read("summaries", [part_of(child) for child, _ in policy.steps])
@@ -56,7 +59,7 @@ def stage_pass(
     for child, consumer in zip(policy.tiers[:-1], result.runs[1:], strict=True):
         change.replace("summaries", consumer.retained, part_of(child))
     change.append("summaries", result.permanent.unionByName(result.runs[-1].summaries), part_of(policy.last))
-    return result, change.record(last_key=result.last_key)
+    return result, change.record(last_key=result.last_key, widths=widths)
 
 
 def compact(

@@ -54,7 +54,7 @@ class TierRun:
     @cached_property
     def audit(self) -> DataFrame:
         """The outcome of every closed window."""
-        return audit_windows(self.windows, self.tier)
+        return audit_windows({self.tier: self.windows})
 
     @cached_property
     def report(self) -> DataFrame:
@@ -104,7 +104,7 @@ class Pass:
     @property
     def audit(self) -> DataFrame:
         """The outcome of every closed window of every tier."""
-        return union(run.audit for run in self.runs)
+        return audit_windows({run.tier: run.windows for run in self.runs})
 
     @property
     def report(self) -> DataFrame:

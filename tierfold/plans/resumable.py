@@ -33,8 +33,10 @@ class AppendedTier:
 
 def begin_pass(store: TableStore, readings: DataFrame, summaries: DataFrame, policy: Policy = STANDARD_POLICY) -> None:
     """Run the first tier, unless it has been committed. From then on the sources are not needed."""
-    if has_run(store):
+    if "finished_tier" in store.progress:
         return
+    if has_run(store):
+        raise ValueError(f"the store at {store.folder.location} was written by another job")
     last_stored = highest_key(summaries)
     run = run_tier(readings, policy.first, summarise_windows, last_stored)
     change = _append(store, run).replace("readings", run.retained, WAITING)

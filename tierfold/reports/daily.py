@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame
 
 from tierfold.frames import aggregate, derive
 from tierfold.functions.statistics import quantile_of_sorted, rounded, rounded_statistics
+from tierfold.operators.days import BY_DAY, daily_record, present_days
 from tierfold.operators.distributions import describe
 from tierfold.operators.groups import check_groups
-from tierfold.operators.repeats import daily_record, present_days
 from tierfold.schemas import STATISTICS
 from tierfold.workspace import materialise
 
-BY_DAY = "PARTITION BY id ORDER BY day"
-
 # The median absolute deviation of a normal distribution, in standard deviations.
 NORMAL_MAD = 0.6745
 LEAST_SPREAD = 1e-6

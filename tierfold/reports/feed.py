@@ -55,12 +55,12 @@ def compare_delays(
     shared = polls.selectExpr("poll", f"max(latest) OVER ({earlier_polls}) AS shared_clock")
 
     def outcome(minutes: int) -> str:
-        dropped = f"coalesce(sum(IF(due + {interval(timedelta(minutes=minutes))} <= {{}}, size, 0L)), 0L)"
-        return (
-            f"struct({minutes} AS delay_minutes, coalesce(sum(size), 0L) AS n, "
-            f"{dropped.format('shared_clock')} AS dropped_shared, "
-            f"{dropped.format('series_clock')} AS dropped_per_series)"
-        )
+        deadline = f"due + {interval(timedelta(minutes=minutes))}"
+        return f"""struct(
+            {minutes} AS delay_minutes,
+            coalesce(sum(size), 0L) AS n,
+            coalesce(sum(size) FILTER (WHERE {deadline} <= shared_clock), 0L) AS dropped_shared,
+            coalesce(sum(size) FILTER (WHERE {deadline} <= series_clock), 0L) AS dropped_per_series)"""
 
     totals = aggregate(attach(groups, shared, ["poll"]), [], rows=f"array({', '.join(map(outcome, delay_minutes))})")
     return totals.selectExpr("inline(rows)")
