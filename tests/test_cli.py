@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.rows import children, delivered, ramp, write_parquet
+from tests.rows import at, children, delivered, ramp, write_parquet
 from tierfold import HOUR, TableStore, cli
 from tierfold.cli import main
 from tierfold.schemas import ARRIVALS, READINGS, SUMMARIES
@@ -44,6 +44,23 @@ def test_compact_reports_each_tier_and_leaves_the_sources_alone(spark, locations
     assert {path.name for path in (tmp_path / "csv").glob("resolution=*")} == {"resolution=5 min", "resolution=day"}
 
 
+def test_a_store_can_be_fed_from_dumps_flushed_and_consolidated(spark, locations, tmp_path):
+    (tmp_path / "dumps").mkdir()
+    lines = [f"cellar;{row.datetime};4.5" for row in ramp("cellar", range(55), at(-2 * 86_400))]
+    (tmp_path / "dumps" / "cellar.txt").write_text("\n".join(lines))
+    target = locations["--target"]
+
+    assert run(spark, "compact", locations) == 0
+    assert run(spark, "ingest", {"--dumps": str(tmp_path / "dumps"), "--target": target}) == 0
+    assert run(spark, "flush", {"--store": target}) == 0
+    assert run(spark, "consolidate", {"--store": target}) == 0
+
+    store = TableStore(spark, target)
+    assert_same_rows(stored_types(spark, locations), [("room", 1), ("room", 1), ("hall", 3), ("cellar", 1)])
+    assert store.read("summaries").select("reference").distinct().count() == 4
+    assert rows_of(store.read("readings").groupBy("id").count()) == [("room", 5)]
+
+
 @pytest.mark.parametrize("command", ["compact-by-tier", "backfill"])
 def test_resumable_commands_can_be_run_again(spark, locations, command):
     assert [run(spark, command, locations) for _ in range(2)] == [0, 0]

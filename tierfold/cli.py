@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tierfold import schemas
 from tierfold.plans import resumable
 from tierfold.plans.backfill import backfill_days
-from tierfold.plans.compaction import compact
+from tierfold.plans.compaction import WAITING, compact
 from tierfold.plans.database import DatabaseCompactor
+from tierfold.plans.housekeeping import flush_stale
 from tierfold.plans.ingest import summarise_dumps
 from tierfold.queries import catalogue
 from tierfold.session import build_session
@@ -83,7 +84,9 @@ def _database(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Compact the tables of a SQL database in place, once or until interrupted."""
     password = os.environ.get(PASSWORD_VARIABLE) or getpass()
     database = Database(arguments.address, arguments.name, arguments.user, password, arguments.timeout)
-    compactor = DatabaseCompactor(spark, database, arguments.readings_table, arguments.summaries_table)
+    compactor = DatabaseCompactor(
+        spark, database, arguments.readings_table, arguments.summaries_table, log_folder=arguments.log
+    )
     # The first pass is not retried, so that a wrong login or table name ends the command.
     log.info("%s", compactor.run_pass())
     if arguments.every is not None:
@@ -101,6 +104,13 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     write_export(TableStore(spark, arguments.store).read("summaries"), arguments.output)
 
 
+def _flush(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Close the last window of a store's series that have stopped reporting. Stop its service first."""
+    store = TableStore(spark, arguments.store)
+    outcomes = flush_stale(store, store.read("readings", [WAITING]), timedelta(hours=arguments.hours))
+    outcomes.groupBy("status").count().show()
+
+
 def _consolidate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rewrite the many small appends of a compacted store as a few large files. Stop its service first."""
     TableStore(spark, arguments.store).consolidate(["readings", "summaries", "audit"])
@@ -166,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     options.add_argument("--readings-table", default=DatabaseCompactor.readings_table)
     options.add_argument("--summaries-table", default=DatabaseCompactor.summaries_table)
+    options.add_argument("--log", help="folder to which the outcome of every window is appended as text")
     options.add_argument("--timeout", type=int, default=Database.timeout_seconds, help="seconds per login or statement")
     options.add_argument("--every", type=float, nargs="?", const=1, help="keep polling, this many seconds apart")
 
@@ -173,6 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, store=target, output="new folder for the CSV files")
     command("consolidate", _consolidate, store=target)
 
+    options = command("flush", _flush, store=target)
+    options.add_argument("--hours", type=float, default=24, help="how far a series must lag behind the newest")
+
     options = command("query", _query, data="folder with readings.parquet, summaries.parquet and so on")
     options.add_argument("name", choices=sorted(catalogue()), metavar="name", help="one of: %(choices)s")
     options.add_argument("--output", help="new folder for the result, as Parquet")
