@@ -154,13 +154,20 @@ def test_unusable_rows_are_quarantined(spark, feed, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "odd")), delivered(odd, 1))
 
 
-def test_a_late_reading_revises_its_summary_after_a_restart(feed, store):
-    window = ramp("room")
+def test_a_late_reading_revises_its_summary_once_across_restarts(spark, feed, store, tmp_path):
+    once = Feed(spark, tmp_path / "once")
+
+    def catch_up():
+        drain(deliveries.start_dropping_redeliveries(feed.stream, str(once.folder), WITHOUT_PAUSE))
+        return once.catch_up(deliveries.start_revising, store).read("summaries")
+
+    window, late = ramp("room"), reading("room", at(7), 99.0)
     feed.deliver(1, [*window, *ramp("hall"), *ramp("room", start=at(86_400))])
-    feed.catch_up(deliveries.start_revising, store)
-    feed.deliver(2, [window[0], reading("room", at(7), 99.0)])
+    catch_up()
+    feed.deliver(3, [late._replace(temperature=150.0), *window])
+    feed.deliver(2, [window[0], late])
     assert_same_rows(
-        feed.catch_up(deliveries.start_revising, store).read("summaries").select("id", "maximum", "n", "last_poll"),
+        catch_up().select("id", "maximum", "n", "last_poll"),
         [("room", 99.0, 61, 2), ("hall", 25.9, 60, 1), ("room", 25.9, 60, 1)],
     )
 

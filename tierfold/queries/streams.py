@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tierfold.queries import fragments as sql
 from tierfold.queries.targets import new_store, reopened
 from tierfold.reports.stored import inventory
-from tierfold.schemas import SUMMARY_COLUMNS, SUMMARY_FIELDS, schema_of
-from tierfold.sources.feeds import Replay, StreamingJob
+from tierfold.schemas import ARRIVALS, SUMMARY_COLUMNS, SUMMARY_FIELDS, schema_of
+from tierfold.sources.feeds import Replay, StreamingJob, read_feed
 from tierfold.sources.store import TableStore
 from tierfold.sources.tables import Tables, read_table
 from tierfold.streaming import activity, compaction, deliveries, ingest, series_clock, shared_clock
@@ -97,7 +97,12 @@ STREAM_DEDUP_ARRIVALS_SQL = f"""
 
 def stream_revised_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's 5-minute summaries, revised whenever late readings came instead of discarding those."""
-    return _play_feed(spark, data_dir, deliveries.start_revising).read("summaries")
+    once, store = new_folder(spark, "feed"), new_store(spark, "revised")
+    Replay.by_poll(Tables(spark, data_dir).arrivals).play(
+        _job(deliveries.start_dropping_redeliveries, feed_folder=once),
+        lambda _: deliveries.start_revising(read_feed(spark, once, ARRIVALS), store, every=WITHOUT_PAUSE),
+    )
+    return store.read("summaries")
 
 
 STREAM_REVISED_SUMMARIES_SQL = f"""

@@ -18,7 +18,7 @@ from tierfold.operators.windows import locate, of_tier, unusable, usable
 from tierfold.policy import DAY, FIVE_MINUTES, Tier
 from tierfold.schemas import ARRIVALS, SUMMARY_FIELDS, WINDOW_KEY, schema_of
 from tierfold.sources.store import Change, TableStore
-from tierfold.streaming.sinks import EVERY_SECOND, start_appending, start_committing
+from tierfold.streaming.sinks import EVERY_SECOND, start_appending, start_committing, start_relaying
 from tierfold.workspace import materialise, measure
 
 ALERTS = schema_of(*ARRIVALS, baseline_day=DateType(), side=StringType(), bound=DoubleType())
@@ -77,21 +77,27 @@ def start_range_alerts(
     return start_committing(first_arrivals(arrivals, ["reference"]), store, stage, every, "update")
 
 
-def revisions(arrivals: DataFrame, tier: Tier = FIVE_MINUTES) -> DataFrame:
-    """A stream, for update mode, of a window's summary each time it changes, from the gate onwards.
+def start_dropping_redeliveries(
+    arrivals: DataFrame, feed_folder: str, every: timedelta = EVERY_SECOND
+) -> StreamingQuery:
+    """Turn an at-least-once feed into one, in ``feed_folder``, that has each ``reference`` exactly once."""
+    return start_relaying(first_arrivals(arrivals, ["reference"]), feed_folder, every, "update")
 
-    Each ``reference`` counts once, from the first micro-batch that has it. If a job catches up on
-    several polls at once, ``last_poll`` may therefore name a poll that only repeated a reading.
-    """
-    members = locate(arrivals.dropDuplicates(["reference"]), tier).where("is_member")
-    windows = running_summaries(members, WINDOW_KEY, tier, last_poll="max(poll)")
+
+def revisions(arrivals: DataFrame, tier: Tier = FIVE_MINUTES) -> DataFrame:
+    """A stream, for update mode, of a window's summary each time it changes, from the gate onwards."""
+    windows = running_summaries(locate(arrivals, tier).where("is_member"), WINDOW_KEY, tier, last_poll="max(poll)")
     return as_summaries(windows, tier.code, "n", "last_poll")
 
 
 def start_revising(
     arrivals: DataFrame, store: TableStore, tier: Tier = FIVE_MINUTES, every: timedelta = EVERY_SECOND
 ) -> StreamingQuery:
-    """Upsert ``revisions`` into ``summaries``. The table has a part per day; only touched days are rewritten."""
+    """Upsert ``revisions`` into ``summaries``. The table has a part per day; only touched days are rewritten.
+
+    Every row of ``arrivals`` counts, so read them from the feed of ``start_dropping_redeliveries``.
+    The two are separate jobs because Spark cannot chain aggregates in update mode.
+    """
     store.declare(summaries=REVISED)
 
     def stage(batch: DataFrame) -> Change:

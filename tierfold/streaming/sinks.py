@@ -1,5 +1,6 @@
 """Sinks that apply every micro-batch exactly once."""
 
+import uuid
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierfold.functions.time import duration_text
+from tierfold.sources.files import Folder
 from tierfold.sources.store import Change, TableStore
 
 EVERY_SECOND = timedelta(seconds=1)
@@ -34,8 +36,7 @@ def start_committing(
         if number > store.progress.get("batch", -1):
             stage(batch).commit(batch=number)
         else:
-            # Stateful operators upstream save their state only if the batch is computed.
-            batch.write.save(format="noop", mode="append")
+            _discard(batch)
 
     return _writer(stream, store.folder.location, every).outputMode(output_mode).foreachBatch(apply).start()
 
@@ -57,6 +58,30 @@ def start_poll_by_poll(
     return _writer(arrivals, store.folder.location, every).foreachBatch(apply).start()
 
 
+def start_relaying(
+    stream: DataFrame, feed_folder: str, every: timedelta = EVERY_SECOND, output_mode: str = "append"
+) -> StreamingQuery:
+    """Deliver each micro-batch to ``feed_folder`` in one step, for another job to ``read_feed`` from."""
+    feed = Folder(stream.sparkSession, feed_folder)
+    feed.make()
+
+    def apply(batch: DataFrame, number: int) -> None:
+        if feed.exists(str(number)):
+            _discard(batch)
+        else:
+            # Readers skip names that begin with an underscore.
+            draft = f"_draft-{uuid.uuid4().hex}"
+            batch.write.parquet(feed.path(draft))
+            feed.move(draft, str(number))
+
+    return _writer(stream, feed_folder, every).outputMode(output_mode).foreachBatch(apply).start()
+
+
+def _discard(batch: DataFrame) -> None:
+    """A batch that is done must still be computed, or stateful operators would not save their state."""
+    batch.write.save(format="noop", mode="append")
+
+
 def _writer(stream: DataFrame, location: str, every: timedelta) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{location}/_progress")
     return writer.trigger(processingTime=duration_text(every))
