@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.brute_force import grouped, usable, without_keys
 from tests.comparing import assert_same_rows, rows_of, table_rows
 from tests.rows import MIDNIGHT, Arrival, Reading, Summary, at, delivered, ramp, reading, write_parquet
-from tierfold import FIVE_MINUTES
+from tierfold import FIVE_MINUTES, TableStore
 from tierfold.queries import streams
 from tierfold.queries.targets import reopened
 from tierfold.schemas import ARRIVALS
@@ -147,6 +147,15 @@ def test_a_poll_that_is_processed_again_takes_effect_once(feed, store, monkeypat
     assert feed.catch_up(start, store).read(table).count() == rows
 
 
+def test_held_rows_do_not_need_adaptive_execution(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    feed = Feed(session, tmp_path / "feed")
+    feed.deliver(1, ramp("room", range(62)))
+    store = feed.catch_up(series_clock.start_series_rollup, TableStore(session, str(tmp_path / "store")))
+    assert (store.read("summaries").count(), store.read("held").count()) == (1, 2)
+
+
 def test_unusable_rows_are_quarantined(spark, feed, tmp_path):
     odd = [reading(None, MIDNIGHT), reading("room", None)]
     feed.deliver(1, [*odd, reading("room", MIDNIGHT, None)])

@@ -39,7 +39,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # New column identities, without which Spark may fail to join the result back to its own input.
+    return frame.checkpoint().toDF(*frame.columns)
 
 
 def materialise_with_metrics(frame: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
