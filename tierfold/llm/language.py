@@ -1,0 +1,105 @@
+"""Language identification by compression: a text is in the language whose dictionary shrinks it most."""
+
+from collections import defaultdict
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import DataFrame
+
+from tierfold.frames import derive
+from tierfold.llm.corpus import identified, readable_text
+from tierfold.llm.tasks import with_computed
+from tierfold.llm.words import as_bytes
+
+UNDETERMINED = "und"
+MAX_LANGUAGES = 1000
+EXCERPT_CHARS = 256
+
+# Texts are compressed in pieces, since in a long one its own past soon outweighs any dictionary.
+PIECE_BYTES = 2048
+
+# The relative margin at which the score is about 0.63.
+MARGIN_SCALE = 0.1
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A zstandard raw-content dictionary per language: plain text, which serves as the past of every piece."""
+
+    dictionaries: dict[str, bytes]
+    min_margin: float
+
+    def classify(self, texts: pa.Array) -> pa.RecordBatch:
+        """``lang_pred``, ``score`` and ``rejected`` of each text."""
+        names = np.array([*self.dictionaries, UNDETERMINED], object)
+        choice, margin = np.full(len(texts), -1), np.zeros(len(texts))
+        lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        if self.dictionaries:
+            folded = as_bytes(pc.utf8_lower(texts.filter(lettered)))
+            # A sole language has no rival, so it is measured against compression without a dictionary.
+            contents = [*self.dictionaries.values(), b""][: max(2, len(self.dictionaries))]
+            sizes = np.array([compressed_sizes(folded, content) for content in contents])
+            choice[lettered] = sizes[: len(self.dictionaries)].argmin(axis=0)
+            best, second = sizes if len(self.dictionaries) == 1 else np.sort(sizes, axis=0)[:2]
+            margin[lettered] = np.maximum(second - best, 0) / best
+        return pa.record_batch(
+            {
+                "lang_pred": pa.array(names[choice], pa.string()),
+                "score": 1 - np.exp(-margin / MARGIN_SCALE),
+                "rejected": (choice < 0) | (margin < self.min_margin),
+            }
+        )
+
+
+def compressed_sizes(texts: list[bytes], content: bytes) -> list[int]:
+    """The bytes that each whole text takes when every piece of it may refer to ``content``."""
+    parameters = zstandard.ZstdCompressionParameters.from_level(
+        3, dict_size=len(content), min_match=4, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=parameters)
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
+    return [
+        sum(len(compress(text[at : at + PIECE_BYTES])) for at in range(0, len(text), PIECE_BYTES)) for text in texts
+    ]
+
+
+def train_language_model(docs: DataFrame, excerpts: int = 512, min_margin: float = 0.005) -> LanguageModel:
+    """Build the dictionary of each ``lang`` from a sample of at most ``excerpts`` of its documents.
+
+    Each sampled document gives one excerpt from a random place. Rows without an id, a language or
+    a letter teach nothing, and equal excerpts count once. With no such rows the model knows no
+    language. A text will be rejected if the second-best dictionary needs less than ``min_margin``
+    more bytes, as a share, than the best.
+    """
+    usable = identified(docs).select("doc_id", "lang", readable_text().alias("text"))
+    start = f"1 + pmod(xxhash64(doc_id, 'place'), greatest(1, length(text) - {EXCERPT_CHARS} + 1))"
+    drawn = usable.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'").selectExpr(
+        "string(lang) AS lang", "xxhash64(doc_id) AS lot", f"substring(text, int({start}), {EXCERPT_CHARS}) AS text"
+    )
+    # Spark applies this limit in every partition before the shuffle, so a dominant language stays small.
+    ranked = derive(drawn, place="row_number() OVER (PARTITION BY lang ORDER BY lot, text)")
+    sample = ranked.where(f"place <= {excerpts}").limit(MAX_LANGUAGES * excerpts + 1).toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("place", "ascending")])
+
+    by_language = defaultdict(dict)
+    for language, excerpt in zip(sample["lang"].to_pylist(), pc.utf8_lower(sample["text"]).to_pylist(), strict=True):
+        by_language[language][excerpt] = None
+    if len(by_language) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values; every text would be compressed once for each")
+    return LanguageModel({language: " ".join(found).encode() for language, found in by_language.items()}, min_margin)
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with ``lang_pred``, a ``score`` from 0 to 1 that rises with the margin, and ``rejected``.
+
+    Nothing is shuffled, and texts of any length are compressed whole. A text that is null or has
+    no letter is ``und``, scores 0 and is rejected, as is every text if the model knows no language.
+    A narrow margin rejects a text but still names its best language; of tied ones, the first by
+    name. Every row gets its result, repeated or without an id. Other columns stay, unless they
+    have one of the new names. An empty table gives an empty result.
+    """
+    return with_computed(docs, readable_text(), model.classify, "lang_pred string, score double, rejected boolean")
