@@ -10,6 +10,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from tierfold.frames import derive
+from tierfold.llm.arrays import binary_rows, flat_bytes, offsets_of, row_sums
 from tierfold.llm.corpus import identified, readable_text
 from tierfold.llm.tasks import with_computed
 from tierfold.llm.words import as_bytes
@@ -21,12 +22,15 @@ EXCERPT_CHARS = 256
 # Texts are compressed in pieces, since in a long one its own past soon outweighs any dictionary.
 PIECE_BYTES = 2048
 
+# Without a run to compress, zstandard stores a very short piece as it is, whatever the dictionary.
+PADDING = b" " * 48
+
 # The relative margin at which the score is about 0.63.
 MARGIN_SCALE = 0.1
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageDictionaries:
     """A zstandard raw-content dictionary per language: plain text, which serves as the past of every piece."""
 
     dictionaries: dict[str, bytes]
@@ -38,7 +42,7 @@ class LanguageModel:
         choice, margin = np.full(len(texts), -1), np.zeros(len(texts))
         lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         if self.dictionaries:
-            folded = as_bytes(pc.utf8_lower(texts.filter(lettered)))
+            folded = _letters_only(texts.filter(lettered))
             # A sole language has no rival, so it is measured against compression without a dictionary.
             contents = [*self.dictionaries.values(), b""][: max(2, len(self.dictionaries))]
             sizes = np.array([compressed_sizes(folded, content) for content in contents])
@@ -57,17 +61,18 @@ class LanguageModel:
 def compressed_sizes(texts: list[bytes], content: bytes) -> list[int]:
     """The bytes that each whole text takes when every piece of it may refer to ``content``."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        3, dict_size=len(content), min_match=4, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False
+        5, dict_size=len(content), min_match=4, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
     return [
-        sum(len(compress(text[at : at + PIECE_BYTES])) for at in range(0, len(text), PIECE_BYTES)) for text in texts
+        sum(len(compress(text[at : at + PIECE_BYTES] + PADDING)) for at in range(0, len(text), PIECE_BYTES))
+        for text in texts
     ]
 
 
-def train_language_model(docs: DataFrame, excerpts: int = 512, min_margin: float = 0.005) -> LanguageModel:
+def build_dictionaries(docs: DataFrame, excerpts: int = 384, min_margin: float = 0.005) -> LanguageDictionaries:
     """Build the dictionary of each ``lang`` from a sample of at most ``excerpts`` of its documents.
 
     Each sampled document gives one excerpt from a random place. Rows without an id, a language or
@@ -86,14 +91,14 @@ def train_language_model(docs: DataFrame, excerpts: int = 512, min_margin: float
     sample = sample.sort_by([("lang", "ascending"), ("place", "ascending")])
 
     by_language = defaultdict(dict)
-    for language, excerpt in zip(sample["lang"].to_pylist(), pc.utf8_lower(sample["text"]).to_pylist(), strict=True):
+    for language, excerpt in zip(sample["lang"].to_pylist(), _letters_only(sample["text"]), strict=True):
         by_language[language][excerpt] = None
     if len(by_language) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values; every text would be compressed once for each")
-    return LanguageModel({language: " ".join(found).encode() for language, found in by_language.items()}, min_margin)
+    return LanguageDictionaries({language: b" ".join(found) for language, found in by_language.items()}, min_margin)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageDictionaries) -> DataFrame:
     """``docs`` with ``lang_pred``, a ``score`` from 0 to 1 that rises with the margin, and ``rejected``.
 
     Nothing is shuffled, and texts of any length are compressed whole. A text that is null or has
@@ -103,3 +108,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     have one of the new names. An empty table gives an empty result.
     """
     return with_computed(docs, readable_text(), model.classify, "lang_pred string, score double, rejected boolean")
+
+
+def _letters_only(texts: pa.Array) -> list[bytes]:
+    """Lower-cased texts that begin with a space, and have one for each run of ASCII other than letters."""
+    data, offsets = flat_bytes(pc.utf8_lower(texts))
+    letter = (data - np.uint8(ord("a")) < 26) | (data >= 0x80)
+    follows_letter = np.append(False, letter)
+    follows_letter[offsets] = False
+    kept = letter | follows_letter[:-1]
+    spaced = np.where(letter, data, np.uint8(ord(" ")))[kept]
+    return [b" " + text for text in as_bytes(binary_rows(spaced, offsets_of(row_sums(kept, np.diff(offsets)))))]

@@ -8,13 +8,20 @@ plain SQL can state a result, a constant ``<NAME>_SQL`` does so for DuckDB, and
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfold.frames import derive
+from tierfold.llm.corpus import VERSION, texts_of
 from tierfold.llm.decontamination import contamination_report
 from tierfold.llm.exact_dedup import exact_duplicates
-from tierfold.llm.language import LanguageModel, identify_languages, train_language_model
+from tierfold.llm.jaccard_join import near_duplicate_groups
+from tierfold.llm.language_id import LanguageDictionaries, build_dictionaries, identify_languages
+from tierfold.llm.language_model import score_with_attention, train_attention_model, with_subwords
 from tierfold.llm.mixing import Recipe, mix_sources
+from tierfold.llm.quality import score_quality, train_quality_model
+from tierfold.llm.substring_dedup import remove_repeated_substrings
 from tierfold.llm.subwords import SubwordEncoder, tokenizer_file
 from tierfold.llm.token_files import read_token_files, write_token_files
-from tierfold.workspace import new_folder
+from tierfold.llm.toxicity import score_toxicity, train_toxicity_model
+from tierfold.llm.unigram import unigram_scores
+from tierfold.workspace import materialise, new_folder
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
@@ -26,7 +33,10 @@ def in_fold(remainder: int, folds: int) -> str:
     return f"coalesce(crc32(string(doc_id)) % {folds} = {remainder}, true)"
 
 
+TOXICITY_HELD_OUT = in_fold(0, 5)
+QUALITY_HELD_OUT = in_fold(1, 3)
 LANGUAGE_HELD_OUT = in_fold(2, 4)
+LIKELIHOOD_HELD_OUT = in_fold(2, 7)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,9 +44,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def standard_language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
+def standard_dictionaries(spark: SparkSession, data_dir: str) -> LanguageDictionaries:
     """Dictionaries of the languages in which the documents outside the held-out fold are said to be."""
-    return train_language_model(table(spark, data_dir, "documents").where(f"NOT {LANGUAGE_HELD_OUT}"))
+    return build_dictionaries(table(spark, data_dir, "documents").where(f"NOT {LANGUAGE_HELD_OUT}"))
 
 
 def token_file_digests(docs: DataFrame) -> DataFrame:
@@ -47,23 +57,64 @@ def token_file_digests(docs: DataFrame) -> DataFrame:
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled ``toxic``."""
+    docs = derive(table(spark, data_dir, "documents"), held_out=TOXICITY_HELD_OUT)
+    labels = table(spark, data_dir, "labels").where(f"NOT {TOXICITY_HELD_OUT}").selectExpr("doc_id", "toxic AS label")
+    return score_toxicity(docs, train_toxicity_model(docs, labels)).select("doc_id", "held_out", "score", "predicted")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, and the digest of what is left."""
+    return remove_repeated_substrings(table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's ids lie in the token files, how many they are, and their checksum as read back."""
     return token_file_digests(table(spark, data_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if their five-word shingles are at least 80% alike."""
+    return near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus, and at most two epochs, takes of each document."""
     return mix_sources(table(spark, data_dir, "documents"), STANDARD_RECIPE).documents
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled as of good ``quality``."""
+    docs = derive(table(spark, data_dir, "documents"), held_out=QUALITY_HELD_OUT)
+    labels = table(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}").selectExpr("doc_id", "quality AS label")
+    return score_quality(docs, train_quality_model(docs, labels)).select("doc_id", "held_out", "score", "predicted")
+
+
 def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, and whether the margin is too narrow to rely on."""
     docs = derive(table(spark, data_dir, "documents"), held_out=LANGUAGE_HELD_OUT)
-    labelled = identify_languages(docs, standard_language_model(spark, data_dir))
+    labelled = identify_languages(docs, standard_dictionaries(spark, data_dir))
     return labelled.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a self-attention model of subwords, and under a unigram model of words."""
+    docs, encoder = table(spark, data_dir, "documents"), SubwordEncoder.from_file(tokenizer_file(VOCABULARY))
+    texts = texts_of(docs, f"{LIKELIHOOD_HELD_OUT} AS held_out").selectExpr("*", VERSION)
+    encoded = materialise(with_subwords(texts, encoder).drop("text"))
+    scored = score_with_attention(encoded, train_attention_model(encoded.where("NOT held_out"), encoder))
+    baseline = unigram_scores(docs, f"NOT {LIKELIHOOD_HELD_OUT}")
+    both = baseline.join(scored.drop("subwords").dropDuplicates(["doc_id", "version"]).hint("merge"), ["doc_id", "version"])
+    return both.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds 11 of 13 consecutive tokens of a benchmark item."""
     return contamination_report(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
