@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tierfold.frames import aggregate, derive
 from tierfold.settings import BROADCAST_BYTES, SHARD_ROWS
-from tierfold.workspace import Measured, measure
+from tierfold.workspace import Measured, materialise_with_metrics, measure
 
 # A key that is not among this many largest holds under a ten-thousandth of the rows. It is still
 # joined in full, by one task.
 SPLIT_KEYS = 10_000
 
+# A key with no more rows than this is not worth splitting, however many tasks there are.
+LEAST_SHARD_ROWS = 32
+
 # The 64-bit words of the bitmap that stands in for keys too many to broadcast.
 BITMAP_WORDS = 2**20
 
@@ -41,22 +44,36 @@ def fits_broadcast(facts: Measured) -> bool:
 def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle both sides, splitting each frequent key of ``rows`` and copying its ``facts`` to every shard."""
     key_hash = _hash_of(keys, rows)
-    shard_rows = SHARD_ROWS.of(rows.sparkSession)
-    sizes = aggregate(derive(rows, _key=key_hash), ["_key"], _shards=f"ceil(count(*) / {shard_rows})")
-    frequent = measure(sizes.where("_shards > 1").orderBy(F.desc("_shards")).limit(SPLIT_KEYS))
+    frequent = _frequent_keys(derive(rows, _key=key_hash))
     # Without the hint Spark might broadcast ``facts`` on the strength of a mere estimate.
-    if not frequent.size:
+    if frequent is None:
         return rows.join(facts.hint("merge"), list(keys), how)
 
     def with_shards(frame: DataFrame) -> DataFrame:
-        sized = derive(frame, _key=key_hash).join(F.broadcast(frequent.frame), "_key", "left")
-        return sized.fillna({"_shards": 1})
+        return derive(frame, _key=key_hash).join(F.broadcast(frequent), "_key", "left").fillna({"_shards": 1})
 
-    spread = derive(with_shards(rows), _shard=f"pmod({_hash_of(rows.columns, rows)}, _shards)").drop("_key", "_shards")
+    # Salting by position spreads even equal rows. Sorting first makes a repeated task deal them alike.
+    ordered = with_shards(rows).sortWithinPartitions(F.expr(f"IF(_shards > 1, {_hash_of(rows.columns, rows)}, NULL)"))
+    spread = derive(ordered, _shard="pmod(xxhash64(monotonically_increasing_id()), _shards)").drop("_key", "_shards")
     copied = derive(with_shards(facts), _shard="explode(sequence(0L, _shards - 1))").drop("_key", "_shards")
     return spread.join(copied.hint("merge"), [*keys, "_shard"], how).drop("_shard")
 
 
+def _frequent_keys(rows: DataFrame) -> DataFrame | None:
+    """The ``_shards`` of each ``_key`` that exceeds a shard or a task's even share of the rows, if any does."""
+    spark = rows.sparkSession
+    most = SHARD_ROWS.of(spark)
+    least = min(LEAST_SHARD_ROWS, most)
+    # The rollup adds a row without a key, which counts all rows.
+    sizes = rows.rollup("_key").count().where(f"count > {least}").orderBy(F.desc("count")).limit(SPLIT_KEYS)
+    sizes, seen = materialise_with_metrics(sizes, total="max(count)", largest="max(IF(_key IS NULL, 0, count))")
+    even_share = (seen["total"] or 0) // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shard_rows = min(max(least, even_share), most)
+    if (seen["largest"] or 0) <= shard_rows:
+        return None
+    return sizes.where(f"count > {shard_rows}").selectExpr("_key", f"ceil(count / {shard_rows}) AS _shards")
+
+
 def _possible_matches(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop most rows that match nothing before they are shuffled, by a fixed-size bitmap of key hashes."""
     key_hash = _hash_of(keys, rows)
