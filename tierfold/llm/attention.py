@@ -8,7 +8,7 @@ with one head a key matrix folds into the query matrix.
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from math import prod
+from math import log, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -92,8 +92,9 @@ class Network:
         slopes.value[:] = seen.context.T @ d_hidden
 
         d_context = d_hidden @ weights.value.T
-        d_scores = d_context.reshape(batch) @ seen.inputs.mT
-        d_scores -= _sums(d_context * seen.context).reshape(batch)
+        per_bit = d_context * log(2)
+        d_scores = per_bit.reshape(batch) @ seen.inputs.mT
+        d_scores -= _sums(per_bit * seen.context).reshape(batch)
         d_scores *= seen.attention
         per_place = _sums(d_scores.reshape(len(windows), -1).T)
         slopes.distance[:] = np.bincount(self._distances.clip(0).ravel(), per_place, self.window)

@@ -1,7 +1,7 @@
 """The gap-weighted subsequence kernel of Lodhi et al. (2002) between words, and its Nyström features.
 
-Two words are alike if they share subsequences of three characters. Each character that an occurrence
-skips lowers its weight, so ``idxiot`` is still close to ``idiot``. The word's ends count as characters.
+Two words are alike if they share subsequences of four characters. Each character that an occurrence
+skips lowers its weight, so ``idxiot`` is still close to ``idiot``.
 """
 
 from dataclasses import dataclass
@@ -10,19 +10,21 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from tierfold.llm.arrays import ranges, rows_of, run_starts
+from tierfold.llm.arrays import ranges, rows_of, run_starts, scramble
 
+LENGTH = 4
 DECAY = 0.7
 
+# Marks for the ends of a word. Its beginning says most about its stem, and so counts most.
+OPENING, CLOSING = "^^^", "$"
+
 # Occurrences that skip more characters are not counted, which makes the cost linear in a word's length.
-MAX_SKIPPED = 3
+MAX_SKIPPED = 2
 
 # The normalised kernel is raised to this power, so that the many slightly similar words of a sentence add up to little.
 DEGREE = 2
 
-_PLACES = list(combinations(range(1, MAX_SKIPPED + 3), 2))
-_WEIGHTS = np.array([DECAY ** (third - 2) for _, third in _PLACES], np.float32)
-_CODE_BITS, _PLACE_BITS = 40, 4
+_CODE_BITS, _SKIP_BITS = 40, 4
 
 
 class Subsequences(NamedTuple):
@@ -34,20 +36,23 @@ class Subsequences(NamedTuple):
 
 
 def subsequences(words: list[bytes]) -> Subsequences:
-    """The kernel's feature vectors of up to a million UTF-8 words, ordered by row."""
-    marked = [f"^{word.decode()}$" for word in words]
-    characters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
+    """The kernel's feature vectors of up to half a million UTF-8 words, ordered by row."""
+    marked = [OPENING + word.decode() + CLOSING for word in words]
+    characters = scramble(np.frombuffer("".join(marked).encode("utf-32-le"), "<u4"))
     rows = rows_of(np.fromiter(map(len, marked), np.int64)).astype(np.uint64)
     keys = []
-    for number, (second, third) in enumerate(_PLACES):
-        at = np.flatnonzero(rows[:-third] == rows[third:])
-        spelled = characters[at] << 42 | characters[at + second] << 21 | characters[at + third]
-        codes = spelled * np.uint64(0x9E3779B97F4A7C15) >> (64 - _CODE_BITS)
-        keys.append((rows[at] << _CODE_BITS | codes) << _PLACE_BITS | number)
-    entries, places = np.divmod(np.sort(np.concatenate(keys)), np.uint64(2**_PLACE_BITS))
+    for places in combinations(range(1, LENGTH + MAX_SKIPPED), LENGTH - 1):
+        span = places[-1]
+        codes = characters[:-span]
+        for place in places:
+            codes = codes * np.uint64(0x9E3779B97F4A7C15) + characters[place : place + len(codes)]
+        entries = rows[:-span] << _CODE_BITS | codes >> (64 - _CODE_BITS)
+        keys.append(entries[rows[:-span] == rows[span:]] << _SKIP_BITS | span + 1 - LENGTH)
+    keys = np.sort(np.concatenate(keys)).view(np.int64)
+    entries = keys >> _SKIP_BITS
     starts = run_starts(entries)
-    weights = np.bincount(np.cumsum(starts) - 1, _WEIGHTS[places])
-    rows, codes = np.divmod(entries[starts].view(np.int64), 2**_CODE_BITS)
+    weights = np.bincount(np.cumsum(starts) - 1, (DECAY ** np.arange(MAX_SKIPPED + 1))[keys & (2**_SKIP_BITS - 1)])
+    rows, codes = entries[starts] >> _CODE_BITS, entries[starts] & (2**_CODE_BITS - 1)
     return Subsequences(rows, codes, (weights / np.sqrt(np.bincount(rows, weights**2))[rows]).astype(np.float32))
 
 

@@ -5,7 +5,7 @@ explicit features, so a sentence's margin is a sum over its words, and each dist
 once. A text is as toxic as its worst sentence.
 
 Labels may be given for single sentences or for longer texts. Every sentence of a clean text is
-clean. Of a toxic text, the sentence that looks worst so far is taken to be the toxic one, and
+clean. Of a toxic text, the sentences that look worst so far are taken to be the toxic ones, and
 that choice is revised as the model improves.
 """
 
@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierfold.frames import aggregate, derive
 from tierfold.llm.arrays import binary_rows, distinct, flat_bytes, offsets_of, ranges, row_sums, rows_of
@@ -29,10 +30,14 @@ from tierfold.llm.string_kernel import Landmarks, subsequences
 from tierfold.llm.svm import VERDICT_SCHEMA, Example, fit_hyperplane, verdicts
 from tierfold.llm.tasks import map_chunks, share, with_computed
 from tierfold.llm.words import WordMemo, as_bytes, split_words
+from tierfold.workspace import materialise_with_metrics
 
 # Longer sentences are cut into several.
 SENTENCE_WORDS = 32
 
+# The most sentences of one text that a round learns from.
+WITNESSES = 4
+
 _SUSPICION_BINS = 2**20
 
 
@@ -67,17 +72,19 @@ class ToxicityModel:
         sums = row_sums(self._weights(sentences), sentences.lengths)
         return verdicts(np.maximum.reduceat(sums, offsets_of(sentences.counts)[:-1]) + self.bias)
 
-    def worst_sentences(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """The words of each text's worst sentence, the worst of them first; and that sentence's margin."""
+    def worst_sentences(self, texts: pa.Array) -> pa.RecordBatch:
+        """Each text's few worst sentences: its ``row``, their ``place`` and ``margin``, and ``words``, the worst first."""
         sentences = split_sentences(texts)
-        weights = self._weights(sentences)
-        sums = row_sums(weights, sentences.lengths)
-        worst = np.lexsort((-sums, rows_of(sentences.counts)))[offsets_of(sentences.counts)[:-1]]
+        weights, rows, places = self._weights(sentences), rows_of(sentences.counts), ranges(0, sentences.counts)
+        margins = row_sums(weights, sentences.lengths) + self.bias
+        worst = np.lexsort((-margins, rows))[places < WITNESSES]
         lengths = sentences.lengths[worst]
         at = ranges(offsets_of(sentences.lengths)[worst], lengths)
         at = at[np.lexsort((-weights[at], rows_of(lengths)))]
         words = pa.ListArray.from_arrays(offsets_of(lengths), sentences.vocabulary.take(sentences.ids[at]))
-        return words, sums[worst] + self.bias
+        return pa.record_batch(
+            {"row": rows[worst], "place": places[places < WITNESSES], "margin": margins[worst], "words": words}
+        )
 
     def _weights(self, sentences: Sentences) -> np.ndarray:
         weights = self.memo.look_up(sentences.vocabulary, lambda words: self.weigh(words).tolist())
@@ -106,15 +113,15 @@ def split_sentences(texts: pa.Array) -> Sentences:
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    sample_rows: int = 16_000,
+    sample_rows: int = 12_000,
     sentences: int = 2_000,
     landmarks: int = 512,
-    rounds: int = 3,
-    cost: float = 10.0,
+    rounds: int = 4,
+    cost: float = 3.0,
 ) -> ToxicityModel:
     """Learn from a sample of at most ``sample_rows`` of the texts in ``labels``, which has ``doc_id`` and ``label``.
 
-    In each of ``rounds``, Spark finds the worst sentence of every sampled text. The machine is fitted
+    In each of ``rounds``, Spark finds the worst sentences of every sampled text. The machine is fitted
     here, on at most ``sentences`` toxic ones and as many clean ones from every round so far. Null
     labels are ignored, and the highest of conflicting ones counts. If only one class is left the
     model always predicts it, and with none it predicts 0.
@@ -122,7 +129,7 @@ def train_toxicity_model(
     sample = labelled_sample(docs, labels, sample_rows).withColumn("text", readable_text())
     model, clean = _first_suspicion(sample), []
     for _ in range(rounds):
-        worst_clean, toxic = _worst_sentences(sample, model, sentences)
+        worst_clean, toxic = _training_sentences(sample, model, sentences)
         clean = worst_clean + clean
         model = fit_sentences(toxic, clean, landmarks, cost)
     return model
@@ -211,16 +218,27 @@ def _suspicion_of(suspicion: np.ndarray, words: list[bytes]) -> np.ndarray:
     return np.bincount(rows, weights**2 * suspicion[codes % _SUSPICION_BINS], len(words)) ** 4
 
 
-def _worst_sentences(sample: DataFrame, model: ToxicityModel, most: int) -> list[list[list[bytes]]]:
-    """The worst sentence of the ``most`` clean texts that look worst, and of as many toxic ones taken at random."""
+def _training_sentences(sample: DataFrame, model: ToxicityModel, most: int) -> list[list[list[bytes]]]:
+    """The ``most`` clean sentences that look worst, and as many that seem to make their texts toxic.
+
+    Those are a toxic text's worst sentence, and others that look worse than nearly all clean texts
+    and than a tenth of the toxic ones.
+    """
     shared = share(sample.sparkSession, model)
 
     def pick(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        words, margins = shared.value.worst_sentences(chunk["text"])
-        return pa.record_batch({"doc_id": chunk["doc_id"], "label": chunk["label"], "words": words, "margin": margins})
-
-    picked = map_chunks(sample, pick, "doc_id long, label int, words array<binary>, margin double")
-    place = "row_number() OVER (PARTITION BY label ORDER BY IF(label = 0, -margin, 0), xxhash64(doc_id))"
-    short = f"filter(words, word -> length(word) <= {WordMemo.LONGEST_WORD})"
-    rows = sorted(derive(picked, place=place).where(f"place <= {most}").selectExpr("place", "label", short).collect())
-    return [[[*map(bytes, words)] for _, label, words in rows if label == wanted] for wanted in (0, 1)]
+        worst = shared.value.worst_sentences(chunk["text"])
+        owners = chunk.select(["doc_id", "label"]).take(worst["row"])
+        return pa.record_batch([*owners.columns, *worst.columns], names=[*owners.column_names, *worst.column_names])
+
+    picked, seen = materialise_with_metrics(
+        map_chunks(sample, pick, "doc_id long, label int, row long, place long, margin double, words array<binary>"),
+        bar="""coalesce(greatest(
+            percentile(IF(place = 0 AND label = 0, margin, NULL), 0.99),
+            percentile(IF(place = 0 AND label = 1, margin, NULL), 0.1)), 0)""",
+    )
+    clean = picked.where("label = 0").orderBy(F.desc("margin"), "doc_id", "place")
+    toxic = picked.where(f"label = 1 AND (place = 0 OR margin > {seen['bar']}D)").orderBy(F.xxhash64("doc_id"), "place")
+    short_words = f"filter(words, word -> length(word) <= {WordMemo.LONGEST_WORD})"
+    chosen = (rows.limit(most).selectExpr(short_words).collect() for rows in (clean, toxic))
+    return [[[*map(bytes, words)] for (words,) in rows] for rows in chosen]
