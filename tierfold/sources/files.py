@@ -19,9 +19,9 @@ class Folder:
         """Whether ``name``, or the folder itself, exists."""
         return self._system.exists(self._resolve(name))
 
-    def size(self) -> int:
-        """The bytes in all files in and below the folder."""
-        return self._system.getContentSummary(self._resolve("")).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes in all files in and below ``name``, or the folder itself."""
+        return self._system.getContentSummary(self._resolve(name)).getLength()
 
     def make(self, name: str = "") -> None:
         """Create the folder ``name`` and its parents, unless they exist."""
@@ -42,7 +42,7 @@ class Folder:
             raise FileExistsError(f"cannot move {self.path(source)} to {self.path(target)}")
 
     def remove(self, name: str) -> None:
-        """Delete the folder ``name`` with all that it holds."""
+        """Delete the file or folder ``name`` with all that it holds."""
         self._system.delete(self._resolve(name), True)
 
     def read_text(self, name: str) -> str:

@@ -4,6 +4,9 @@ Parquet cannot delete rows, and a pass must append summaries and delete their in
 So every write goes to a new folder, and a numbered JSON file in ``_commits`` then lists the folders
 that make up each table, along with the job's progress. Until that file appears readers see the old
 state, and a job that fails simply starts again from it. A store takes one writer at a time.
+
+Under a running service the record stays small: empty writes leave nothing, small appends are merged
+as they accumulate, and the job drops its own outdated folders and commit files.
 """
 
 from __future__ import annotations
@@ -11,13 +14,14 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections import deque
-from collections.abc import Sequence
+from collections import defaultdict, deque
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierfold.frames import empty
@@ -25,11 +29,22 @@ from tierfold.sources.files import Folder
 
 WHOLE_TABLE = "all"
 
-# A running job frees the folders that it wrote and has since replaced. It leaves the latest
-# versions whole, so that someone who is reading one can finish.
+# A running job frees the folders and commits that it wrote and has since replaced. It leaves the
+# latest versions whole, so that someone who is reading one can finish.
 KEPT_VERSIONS = 10
 
+# This many appended folders are merged into one of the next generation, until that is large.
+MERGED_FOLDERS = 8
+LARGE_FOLDER_BYTES = 2**30
+
 State = dict[str, Any]
+Fold = Callable[[DataFrame], DataFrame]
+
+
+class _Write(NamedTuple):
+    folders: list[str]
+    rows: DataFrame
+    partition_by: Sequence[str]
 
 
 class TableStore:
@@ -42,11 +57,11 @@ class TableStore:
         self.spark = spark
         self.folder = Folder(spark, location)
         self.version = self._latest_version()
-        self._state: State = {"tables": {}, "progress": {}}
+        self._state: State = {"tables": {}, "progress": {}, "generations": {}}
         if self.version:
-            self._state = json.loads(self.folder.read_text(_commit_name(self.version)))
-        self._own_folders: set[str] = set()
-        self._replaced_own_folders: deque[set[str]] = deque()
+            self._state |= json.loads(self.folder.read_text(_commit_name(self.version)))
+        self._own_names: set[str] = set()
+        self._own_outdated: deque[set[str]] = deque()
 
     @property
     def progress(self) -> dict[str, Any]:
@@ -62,12 +77,12 @@ class TableStore:
     def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
         """A committed table, or only some of its parts."""
         entry = self._entry(table)
-        schema = StructType.fromJson(entry["schema"])
         chosen = entry["parts"] if parts is None else parts
-        paths = [self.folder.path(name) for part in chosen for name in entry["parts"].get(part, [])]
-        if not paths:
-            return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return self._read_folders(entry, [name for part in chosen for name in entry["parts"].get(part, [])])
+
+    def parts(self, table: str) -> list[str]:
+        """The names of the parts of a table that hold rows."""
+        return [part for part, folders in self._entry(table)["parts"].items() if folders]
 
     def begin(self) -> Change:
         """Start a change to the current state."""
@@ -82,37 +97,39 @@ class TableStore:
                     change.replace(table, self.read(table, [part]).hint("rebalance"), part)
         change.commit()
 
+    def _read_folders(self, entry: State, names: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(entry["schema"])
+        if not names:
+            return empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self.folder.path, names), recursiveFileLookup=True)
+
     def _entry(self, table: str) -> State:
         if table not in self._state["tables"]:
             raise ValueError(f"the store at {self.folder.location} has no table {table}")
         return self._state["tables"][table]
 
     def _publish(self, state: State, version: int, written: set[str]) -> None:
+        if self._latest_version() >= version:
+            raise FileExistsError(f"another job has written to the store at {self.folder.location}")
+        live = {name for table in state["tables"].values() for folders in table["parts"].values() for name in folders}
+        state["generations"] = {name: number for name, number in state["generations"].items() if name in live}
         draft = f"_commits/draft-{uuid.uuid4().hex}"
         self.folder.write_text(draft, json.dumps(state))
         self.folder.move(draft, _commit_name(version))
         self._state, self.version = state, version
-        self._own_folders |= written
-        self._free_own_folders()
-
-    def _free_own_folders(self) -> None:
-        parts = (folders for table in self._state["tables"].values() for folders in table["parts"].values())
-        replaced = self._own_folders.difference(*parts)
-        self._own_folders -= replaced
-        self._replaced_own_folders.append(replaced)
-        if len(self._replaced_own_folders) == KEPT_VERSIONS:
-            for name in self._replaced_own_folders.popleft():
+        self._free_own(written | {_commit_name(version)}, live | {_commit_name(version)})
+
+    def _free_own(self, written: set[str], live: set[str]) -> None:
+        self._own_names |= written
+        self._own_outdated.append(self._own_names - live)
+        self._own_names &= live
+        if len(self._own_outdated) == KEPT_VERSIONS:
+            for name in self._own_outdated.popleft():
                 self.folder.remove(name)
 
     def _latest_version(self) -> int:
-        """Commits are numbered without gaps, so a few probes find the last without a listing."""
-        version, step = 0, 1
-        while step:
-            if self.folder.exists(_commit_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
+        names = self.folder.names("_commits") if self.folder.exists("_commits") else []
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
 
 class Change:
@@ -122,16 +139,24 @@ class Change:
         self._store = store
         self._state = state
         self._version = store.version + 1
-        self._unwritten: dict[str, DataFrameWriter] = {}
+        self._unwritten: dict[str, _Write] = {}
+        self._appended: dict[tuple[str, str], Fold | None] = {}
         self._written: set[str] = set()
 
-    def append(self, table: str, rows: DataFrame, part: str = WHOLE_TABLE, partition_by: Sequence[str] = ()) -> Change:
-        """Add ``rows`` to a table. The ``partition_by`` columns become folders instead of columns."""
-        schema = StructType([field for field in rows.schema if field.name not in partition_by])
-        entry = self._state["tables"].setdefault(table, _empty_table(schema))
-        name = f"{table}/{part}/{self._version:010d}-{uuid.uuid4().hex[:8]}"
-        entry["parts"].setdefault(part, []).append(name)
-        self._unwritten[name] = rows.write.partitionBy(*partition_by)
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        part: str = WHOLE_TABLE,
+        partition_by: Sequence[str] = (),
+        fold: Fold | None = None,
+    ) -> Change:
+        """Add ``rows`` to a table. The ``partition_by`` columns become folders instead of columns.
+
+        ``fold`` condenses the rows of small appends when they are merged, as by dropping superseded ones.
+        """
+        self._appended[table, part] = fold
+        self._stage(table, part, rows, partition_by, None if partition_by else 0)
         return self
 
     def replace(self, table: str, rows: DataFrame, part: str = WHOLE_TABLE) -> Change:
@@ -147,23 +172,54 @@ class Change:
 
     def write(self) -> Change:
         """Run the outstanding writes side by side. Readers do not see them yet."""
-        spark, folder = self._store.spark, self._store.folder
         with ThreadPoolExecutor() as pool:
-            jobs = [
-                pool.submit(inheritable_thread_target(spark)(writer.parquet), folder.path(name))
-                for name, writer in self._unwritten.items()
-            ]
+            jobs = [pool.submit(inheritable_thread_target(self._store.spark)(self._write), name) for name in self._unwritten]
         for job in jobs:
             job.result()
-        self._written.update(self._unwritten)
         self._unwritten.clear()
         return self
 
     def commit(self, **progress: Any) -> None:
         """Finish the writes, then make all of them and the ``progress`` visible in one step."""
         self.record(**progress).write()
+        while any([self._merge_small_folders(*place, fold) for place, fold in self._appended.items()]):
+            self.write()
         self._store._publish(self._state, self._version, self._written)
 
+    def _stage(self, table: str, part: str, rows: DataFrame, partition_by: Sequence[str], generation: int | None) -> None:
+        schema = StructType([field for field in rows.schema if field.name not in partition_by])
+        folders = self._state["tables"].setdefault(table, _empty_table(schema))["parts"].setdefault(part, [])
+        name = f"{table}/{part}/{self._version:010d}-{uuid.uuid4().hex[:8]}"
+        folders.append(name)
+        self._unwritten[name] = _Write(folders, rows, partition_by)
+        if generation is not None:
+            self._state["generations"][name] = generation
+
+    def _write(self, name: str) -> None:
+        (folders, rows, partition_by), seen = self._unwritten[name], Observation()
+        root = self._store.folder
+        rows.observe(seen, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(root.path(name))
+        if not seen.get["rows"]:
+            root.remove(name)
+            folders.remove(name)
+            return
+        self._written.add(name)
+        if root.size(name) >= LARGE_FOLDER_BYTES:
+            self._state["generations"].pop(name, None)
+
+    def _merge_small_folders(self, table: str, part: str, fold: Fold | None) -> bool:
+        """Stage a merge if a generation is full. A row is thus rewritten only a logarithmic number of times."""
+        entry, by_generation = self._state["tables"][table], defaultdict(list)
+        for name in entry["parts"][part]:
+            by_generation[self._state["generations"].get(name)].append(name)
+        for generation, names in by_generation.items():
+            if generation is not None and len(names) >= MERGED_FOLDERS:
+                rows = self._store._read_folders(entry, names)
+                entry["parts"][part] = [name for name in entry["parts"][part] if name not in names]
+                self._stage(table, part, fold(rows) if fold else rows.hint("rebalance"), (), generation + 1)
+                return True
+        return False
+
 
 def _empty_table(schema: StructType) -> State:
     return {"schema": schema.jsonValue(), "parts": {}}
