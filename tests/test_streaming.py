@@ -15,7 +15,7 @@ from tierfold import FIVE_MINUTES, TableStore
 from tierfold.queries import streams
 from tierfold.queries.targets import reopened
 from tierfold.schemas import ARRIVALS
-from tierfold.sources.feeds import read_feed
+from tierfold.sources.feeds import Replay, read_feed
 from tierfold.sources.store import Change
 from tierfold.streaming import activity, deliveries, series_clock, shared_clock
 from tierfold.streaming.compaction import start_compaction
@@ -168,17 +168,19 @@ def test_a_late_reading_revises_its_summary_once_across_restarts(spark, feed, st
 
     def catch_up():
         drain(deliveries.start_dropping_redeliveries(feed.stream, str(once.folder), WITHOUT_PAUSE))
-        return once.catch_up(deliveries.start_revising, store).read("summaries")
+        return deliveries.revised_summaries(once.catch_up(deliveries.start_revising, store))
 
     window, late = ramp("room"), reading("room", at(7), 99.0)
     feed.deliver(1, [*window, *ramp("hall"), *ramp("room", start=at(86_400))])
-    catch_up()
+    first_files = set(catch_up().inputFiles())
     feed.deliver(3, [late._replace(temperature=150.0), *window])
     feed.deliver(2, [window[0], late])
     assert_same_rows(
         catch_up().select("id", "maximum", "n", "last_poll"),
         [("room", 99.0, 61, 2), ("hall", 25.9, 60, 1), ("room", 25.9, 60, 1)],
     )
+    stored = reopened(store).read("revisions")
+    assert first_files < set(stored.inputFiles()) and stored.count() == 4
 
 
 def test_a_late_reading_joins_two_sessions(feed, store):
@@ -189,6 +191,36 @@ def test_a_late_reading_joins_two_sessions(feed, store):
     assert_same_rows(sessions, [("room", at(0), at(120), 3), ("room", at(180.000001), at(180.000001), 1)])
 
 
+def test_a_poll_rewrites_only_the_days_whose_sessions_it_changes(feed, store):
+    def files_by_day():
+        current = feed.catch_up(activity.start_session_tracking, store)
+        return {day: set(current.read("sessions", [day]).inputFiles()) for day in current.parts("sessions")}
+
+    feed.deliver(1, [reading("room", at(0)), reading("room", at(2 * 86_400 - 1)), reading("hall", at(4 * 86_400))])
+    before = files_by_day()
+    feed.deliver(2, [reading("hall", at(0)), reading("room", at(2 * 86_400 + 59))])
+    after = files_by_day()
+    assert after.keys() == {"2024-01-01", "2024-01-03", "2024-01-05"}
+    assert after["2024-01-01"] > before["2024-01-01"] and after["2024-01-05"] == before["2024-01-05"]
+    assert sorted(row.n for row in reopened(store).read("sessions").collect()) == [1, 1, 1, 2]
+
+
+def test_a_poll_is_read_from_the_feed_once(feed, store):
+    feed.deliver(1, ramp("room", range(70)))
+    query = series_clock.start_series_rollup(feed.stream, store, every=WITHOUT_PAUSE)
+    drain(query)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 70
+
+
+def test_a_replay_leaves_the_callers_session_as_it_is(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    own = Replay(session.range(3), "1").stream.sparkSession.conf
+    assert int(own.get("spark.sql.shuffle.partitions")) < int(session.conf.get("spark.sql.shuffle.partitions")) == 5000
+    assert own.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_the_cascade_emits_each_tier_once_across_a_restart(spark, feed, tmp_path):
     def counts():
         drain(start_appending(shared_clock.stream_tiers(feed.stream), str(tmp_path / "tiers"), WITHOUT_PAUSE))

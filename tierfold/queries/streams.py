@@ -102,7 +102,7 @@ def stream_revised_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         _job(deliveries.start_dropping_redeliveries, feed_folder=once),
         lambda _: deliveries.start_revising(read_feed(spark, once, ARRIVALS), store, every=WITHOUT_PAUSE),
     )
-    return store.read("summaries")
+    return deliveries.revised_summaries(store)
 
 
 STREAM_REVISED_SUMMARIES_SQL = f"""
@@ -141,8 +141,8 @@ STREAM_ACTIVITY_SESSIONS_SQL = f"""
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger per file after the dumps have landed in two deliveries, with a restart between them."""
-    replay = Replay(Tables(spark, data_dir).reading_lines, "IF(xxhash64(file_name) < 0, 1, 2)")
+    """The ledger per file after the lines have landed in two deliveries that split every file, with a restart between."""
+    replay = Replay(Tables(spark, data_dir).reading_lines, "IF(xxhash64(line_id) < 0, 1, 2)")
     return ingest.file_ledger(_play_with_restart(replay, new_store(spark, "ingested"), ingest.start_ingestion))
 
 

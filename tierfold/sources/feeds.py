@@ -50,7 +50,7 @@ class Replay:
         writer.partitionBy("delivery").parquet(self._folder.path("recorded"))
         self._pending = deque(sorted(map(int, self._folder.partition_values("recorded", "delivery"))))
         self._folder.make("feed")
-        self.stream = read_feed(spark, self._folder.path("feed"), rows.schema)
+        self.stream = read_feed(_session_for(spark, self._folder.size()), self._folder.path("feed"), rows.schema)
 
     @classmethod
     def by_poll(cls, arrivals: DataFrame) -> "Replay":
@@ -76,7 +76,7 @@ class Replay:
         with ExitStack() as running:
             queries = []
             for job in jobs:
-                queries.append(self._start(job))
+                queries.append(job(self.stream))
                 running.callback(queries[-1].stop)
             for _ in range(self.remaining if deliveries is None else deliveries):
                 number = self._pending.popleft()
@@ -84,18 +84,17 @@ class Replay:
                 for query in queries:
                     query.processAllAvailable()
 
-    def _start(self, job: StreamingJob) -> StreamingQuery:
-        """Start ``job`` with no more state partitions than the cluster or the recording can use.
-
-        A stream keeps the number that it starts with and saves every partition in every batch.
-        """
-        spark = self.stream.sparkSession
-        configured = spark.conf.get(SHUFFLE_PARTITIONS)
-        useful = max(spark.sparkContext.defaultParallelism, self._folder.size() // RECORDED_BYTES_PER_PARTITION)
-        if int(configured) <= useful:
-            return job(self.stream)
-        spark.conf.set(SHUFFLE_PARTITIONS, useful)
-        try:
-            return job(self.stream)
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+def _session_for(spark: SparkSession, recorded_bytes: int) -> SparkSession:
+    """A session like ``spark`` with no more state partitions than the cluster or the recording can use.
+
+    A stream keeps the number that it starts with and saves every partition in every batch.
+    """
+    useful = max(spark.sparkContext.defaultParallelism, recorded_bytes // RECORDED_BYTES_PER_PARTITION)
+    if int(spark.conf.get(SHUFFLE_PARTITIONS)) <= useful:
+        return spark
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set(SHUFFLE_PARTITIONS, useful)
+    return session

@@ -8,32 +8,63 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from tierfold.frames import derive
-from tierfold.functions.time import duration_text
-from tierfold.operators.sequences import merge_spans, spans
+from tierfold.functions.time import duration_text, interval
+from tierfold.operators.sequences import merge_spans, sessions
 from tierfold.schemas import schema_of
 from tierfold.sources.store import Change, TableStore
 from tierfold.streaming.sinks import EVERY_SECOND, start_committing
+from tierfold.workspace import materialise_with_metrics
 
 SESSIONS = schema_of(id=StringType(), session_start=TimestampNTZType(), session_end=TimestampNTZType(), n=LongType())
 
+_LAST_DAY = "string(date(session_end))"
+
 
 def start_session_tracking(
     arrivals: DataFrame, store: TableStore, gap: timedelta = timedelta(minutes=1), every: timedelta = EVERY_SECOND
 ) -> StreamingQuery:
     """Keep the table ``sessions`` current: each series' periods without a pause longer than ``gap``.
 
-    A batch is condensed to stretches of time, which are merged with the stored sessions. No row
-    is too late, so a straggler can extend a session or join two.
+    A batch is condensed to stretches of time, which are merged with the stored sessions of the same
+    series that lie within ``gap`` of them. The table has a part per day on which sessions end, and only
+    parts that lose a session are rewritten. No row is too late, so a straggler can extend a session
+    or join two.
     """
     store.declare(sessions=SESSIONS)
+    first_day = f"string(date(min(session_start) - {interval(gap)}))"
 
     def stage(batch: DataFrame) -> Change:
-        stretches = store.read("sessions").unionByName(spans(batch, gap))
-        return store.begin().replace("sessions", merge_spans(stretches, gap))
+        change = store.begin()
+        new, seen = materialise_with_metrics(sessions(batch, gap), first=first_day)
+        if seen["first"] is None:
+            return change
+        stored = store.read("sessions", [day for day in store.parts("sessions") if day >= seen["first"]])
+        touched, old = materialise_with_metrics(_within_reach(stored, new, gap), days=f"collect_set({_LAST_DAY})")
+        merged, seen = materialise_with_metrics(merge_spans(touched.union(new), gap), days=f"collect_set({_LAST_DAY})")
+        for day in {*old["days"], *seen["days"]}:
+            ending = merged.where(f"{_LAST_DAY} = '{day}'")
+            if day in old["days"]:
+                untouched = store.read("sessions", [day]).join(touched, ["id", "session_start"], "left_anti")
+                change.replace("sessions", untouched.unionByName(ending), day)
+            else:
+                change.append("sessions", ending, day)
+        return change
 
     return start_committing(arrivals, store, stage, every)
 
 
+def _within_reach(stored: DataFrame, new: DataFrame, gap: timedelta) -> DataFrame:
+    """The ``stored`` sessions that overlap a ``new`` one of their series or lie at most ``gap`` from it."""
+    order = "PARTITION BY id ORDER BY session_start"
+    marked = derive(
+        derive(stored, is_new="false").unionByName(derive(new, is_new="true")),
+        before=f"max(IF(is_new, session_end, NULL)) OVER ({order})",
+        after=f"min(IF(is_new, session_start, NULL)) OVER ({order} DESC)",
+    )
+    near = f"session_start <= before + {interval(gap)} OR after <= session_end + {interval(gap)}"
+    return marked.where(f"NOT is_new AND ({near})").select(*SESSIONS.names)
+
+
 def with_wall_clock(arrivals: DataFrame) -> DataFrame:
     """Stamp a live stream with the time each row is ``received``.
 

@@ -93,20 +93,28 @@ def revisions(arrivals: DataFrame, tier: Tier = FIVE_MINUTES) -> DataFrame:
 def start_revising(
     arrivals: DataFrame, store: TableStore, tier: Tier = FIVE_MINUTES, every: timedelta = EVERY_SECOND
 ) -> StreamingQuery:
-    """Upsert ``revisions`` into ``summaries``. The table has a part per day; only touched days are rewritten.
+    """Upsert ``revisions`` into the table that ``revised_summaries`` reads.
+
+    A poll appends just the windows that it changed, in one write. Superseded rows are passed over
+    on reading, and dropped when the store merges its small appends.
 
     Every row of ``arrivals`` counts, so read them from the feed of ``start_dropping_redeliveries``.
     The two are separate jobs because Spark cannot chain aggregates in update mode.
     """
-    store.declare(summaries=REVISED)
+    store.declare(revisions=REVISED)
 
     def stage(batch: DataFrame) -> Change:
-        changed = materialise(batch)
-        change = store.begin()
-        for (day,) in changed.selectExpr("string(date(datetime))").distinct().collect():
-            revised = changed.where(f"date(datetime) = DATE '{day}'")
-            untouched = store.read("summaries", [day]).join(revised, ["id", "datetime"], "left_anti")
-            change.replace("summaries", untouched.unionByName(revised), day)
-        return change
+        return store.begin().append("revisions", batch, fold=_latest_revisions)
 
     return start_committing(revisions(arrivals, tier), store, stage, every, "update")
+
+
+def revised_summaries(store: TableStore) -> DataFrame:
+    """The current summary of every window that ``start_revising`` has stored."""
+    return _latest_revisions(store.read("revisions"))
+
+
+def _latest_revisions(rows: DataFrame) -> DataFrame:
+    """A window only ever gains readings, so its latest revision is the one with the highest ``n``."""
+    latest = aggregate(rows, ["id", "datetime"], latest=f"max_by(struct({', '.join(REVISED.names)}), n)")
+    return latest.select("latest.*")

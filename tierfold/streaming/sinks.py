@@ -47,13 +47,16 @@ def start_poll_by_poll(
     """Like ``start_committing``, but with one commit per ``poll``, lower polls first.
 
     A job that catches up on several polls in one micro-batch thus ends in the same state as one
-    that never fell behind.
+    that never fell behind. The batch is read once and cached, as a stage goes over it several times.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        for poll in sorted(row.poll for row in batch.select("poll").distinct().collect()):
-            if [number, poll] > store.progress.get("position", []):
-                stage(batch.where(f"poll = {poll}"), poll).commit(position=[number, poll])
+        try:
+            for poll in sorted(row.poll for row in batch.persist().select("poll").distinct().collect()):
+                if [number, poll] > store.progress.get("position", []):
+                    stage(batch.where(f"poll = {poll}"), poll).commit(position=[number, poll])
+        finally:
+            batch.unpersist()
 
     return _writer(arrivals, store.folder.location, every).foreachBatch(apply).start()
 
