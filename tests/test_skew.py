@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.brute_force import grouped, half_up, present
 from tests.comparing import assert_same_rows, rows_of, table_rows
-from tests.rows import MIDNIGHT, Reading, at, frame, reading
+from tests.rows import MIDNIGHT, Reading, at, frame, ramp, reading, write_parquet
 from tierfold import FIVE_MINUTES, Tables, rollup_readings
 from tierfold.operators.clipping import clip_windows
 from tierfold.operators.distributions import describe
@@ -20,8 +20,9 @@ from tierfold.operators.joins import attach
 from tierfold.operators.ranges import time_slice
 from tierfold.operators.sampling import sample_hours
 from tierfold.queries.daily import hottest_series_per_day
+from tierfold.queries.lookups import range_statistics
 from tierfold.queries.rollups import rollup_sigma_clipped
-from tierfold.schemas import QUARTILES
+from tierfold.schemas import QUARTILES, READINGS
 from tierfold.settings import BROADCAST_BYTES
 
 
@@ -76,12 +77,13 @@ def test_a_salted_join_equals_a_plain_one(strained, how):
     assert_same_rows(attach(rows, facts, ["key"], how), rows.join(facts, ["key"], how))
 
 
-def test_a_frequent_key_is_spread_over_tasks(strained):
+@pytest.mark.parametrize("number", ["id", "7"], ids=["distinct_rows", "equal_rows"])
+def test_a_frequent_key_is_spread_over_tasks(strained, number):
     session = strained.newSession()
     for key, value in {**strained.conf.getAll, "spark.sql.adaptive.enabled": "false"}.items():
         if key.startswith(("spark.tierfold", "spark.sql.a")):
             session.conf.set(key, value)
-    rows = session.range(12_000).selectExpr("id AS number", "0L AS key")
+    rows = session.range(12_000).selectExpr(f"{number} AS number", "0L AS key")
     joined = attach(rows, session.range(5).toDF("key"), ["key"])
     sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 12_000 and max(sizes) < 4_000
@@ -123,13 +125,29 @@ def test_sigma_clipping_of_oversized_windows(strained):
     assert_same_rows(clip_windows(frame(strained, rows)), clipped(rows))
 
 
-def test_the_rollup_scans_three_columns_once_and_shuffles_only_aggregates(spark, sample_dir, capsys):
+def test_after_its_size_check_the_rollup_scans_three_columns_once(spark, sample_dir, capsys):
     plan = plan_of(rollup_readings(Tables(spark, sample_dir).readings), capsys)
     steps = re.findall(r"^\(\d+\) (Scan|\w*Aggregate|Exchange)", plan, re.MULTILINE)
     assert steps == ["Scan", "ObjectHashAggregate", "Exchange", "ObjectHashAggregate", "Exchange"]
     assert "ReadSchema: struct<id:string,datetime:timestamp_ntz,temperature:double>" in plan
 
 
+def test_only_the_rows_of_oversized_windows_are_sketched_and_scanned_again(strained, tmp_path, capsys):
+    rows = [*ramp("room"), *(reading("hot", at(295), float(number)) for number in range(300))]
+    write_parquet(tmp_path / "readings.parquet", rows, READINGS)
+    result = rollup_readings(Tables(strained, str(tmp_path)).readings)
+    plan = plan_of(result, capsys)
+    whole, narrowed = re.findall(r"PushedFilters: (.*)", plan)
+    assert "EqualTo(id,hot)" in narrowed and "GreaterThanOrEqual(datetime" in narrowed and "EqualTo" not in whole
+    assert "percentile_approx" not in plan
+    assert_same_rows(result, brute_force.without_keys(brute_force.run_pass(rows, []).summaries))
+
+
+def test_range_statistics_scan_each_table_once(spark, sample_dir, capsys):
+    plan = plan_of(range_statistics(spark, sample_dir), capsys)
+    assert (plan.count("readings.parquet"), plan.count("summaries.parquet")) == (1, 1)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, capsys):
     for result in (hottest_series_per_day(spark, sample_dir), sample_hours(Tables(spark, sample_dir).readings)):
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(result, capsys))

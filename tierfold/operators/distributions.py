@@ -3,8 +3,8 @@
 An ordinary group's values are gathered and sorted in one task. An oversized group is never
 gathered. A sketch with a guaranteed rank error brackets each of its quartiles, and a second scan
 clamps its values to the bracket. That leaves the quartile as it is, but only the few distinct
-values inside remain to be counted. Both scans aggregate before they shuffle, and their state is
-about the square root of the group's size.
+values inside remain to be counted. Both scans read only the oversized groups' scope and aggregate
+before they shuffle, and their state is about the square root of the group's size.
 """
 
 from collections.abc import Sequence
@@ -31,17 +31,19 @@ def describe(rows: DataFrame, groups: Groups, value: str, /, **extra: str) -> Da
     valued = derive(rows, _value=value)
     aggregates = {"n_values": "count(_value)", **moments("_value"), **extra}
     if groups.oversized is None:
-        return _gather(valued, groups.keys, "_value", aggregates)
+        return _gather(valued, groups.keys, aggregates)
 
+    ordinary = _gather(attach(valued, groups.oversized, groups.keys, "left_anti"), groups.keys, aggregates)
+    in_scope = valued.where(groups.scope)
     accuracy, edges = _bracket_edges(groups.largest, GROUP_ROWS.of(rows.sparkSession))
-    sketch = f"percentile_approx(_value, {fractions_array(edges)}, {accuracy}) FILTER (WHERE _rows IS NOT NULL)"
-    marked = attach(valued, groups.oversized, groups.keys, "left")
-    sketched = _gather(marked, groups.keys, "IF(_rows IS NULL, _value, NULL)", aggregates | {"_edges": sketch})
-    return _narrow(valued, groups.keys, materialise(sketched), list(edges))
+    sketch = f"percentile_approx(_value, {fractions_array(edges)}, {accuracy})"
+    oversized = attach(in_scope, groups.oversized, groups.keys, "left_semi")
+    sketched = materialise(aggregate(oversized, groups.keys, **aggregates, _edges=sketch))
+    return ordinary.unionByName(_narrow(in_scope, groups.keys, sketched, list(edges)))
 
 
-def _gather(rows: DataFrame, keys: Sequence[str], value: str, aggregates: dict[str, str]) -> DataFrame:
-    gathered = aggregate(rows, keys, **aggregates, _sorted=f"sort_array(collect_list({value}))")
+def _gather(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, str]) -> DataFrame:
+    gathered = aggregate(rows, keys, **aggregates, _sorted="sort_array(collect_list(_value))")
     quartiles = (f"{quantile_of_sorted('_sorted', fraction)} AS {name}" for name, fraction in QUARTILES.items())
     return gathered.selectExpr("* EXCEPT (_sorted)", *quartiles)
 
@@ -61,9 +63,8 @@ def _narrow(rows: DataFrame, keys: Sequence[str], sketched: DataFrame, edges: Se
     trusted = f"IF(n_values > {GROUP_ROWS.of(rows.sparkSession)}, _edges, NULL)"
     brackets = derive(sketched.where("_edges IS NOT NULL"), **unpacked(trusted, edges)).select(*keys, *edges)
     quartiles = {
-        f"_{name}": f"percentile(least(greatest(_value, {name}_low), {name}_high), {fraction}D)"
+        name: f"percentile(least(greatest(_value, {name}_low), {name}_high), {fraction}D)"
         for name, fraction in QUARTILES.items()
     }
     exact = aggregate(attach(rows.where("_value IS NOT NULL"), brackets, keys), keys, **quartiles)
-    completed = attach(sketched.drop("_edges"), exact, keys, "left")
-    return derive(completed, **{name: f"coalesce({name}, _{name})" for name in QUARTILES}).drop(*quartiles)
+    return sketched.drop("_edges").join(exact.hint("merge"), list(keys), "left")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tierfold.frames import aggregate
 from tierfold.settings import GROUP_ROWS
@@ -11,11 +11,15 @@ from tierfold.workspace import Measured, materialise_with_metrics, row_bytes
 
 
 class Groups(NamedTuple):
-    """Grouping keys, the groups that are too large with their ``_rows`` if any, and the largest of those."""
+    """Grouping keys, the groups that are too large with their ``_rows`` if any, and the largest of those.
+
+    ``scope`` is a condition that all rows of those groups meet, and that a scan can skip data by.
+    """
 
     keys: Sequence[str]
     oversized: Measured | None
     largest: int | None
+    scope: Column | str = "true"
 
 
 def check_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:

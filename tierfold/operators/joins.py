@@ -30,7 +30,7 @@ def attach(rows: DataFrame, facts: DataFrame | Measured, keys: Sequence[str], ho
     measured = measure(facts)
     if fits_broadcast(measured):
         return rows.join(F.broadcast(measured.frame), list(keys), how)
-    needed = _possible_matches(rows, measured.frame, keys) if how in ("inner", "left_semi") else rows
+    needed = possible_matches(rows, measured.frame, keys) if how in ("inner", "left_semi") else rows
     return salted_join(needed, measured.frame, keys, how)
 
 
@@ -74,13 +74,21 @@ def _frequent_keys(rows: DataFrame) -> DataFrame | None:
     return sizes.where(f"count > {shard_rows}").selectExpr("_key", f"ceil(count / {shard_rows}) AS _shards")
 
 
-def _possible_matches(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop most rows that match nothing before they are shuffled, by a fixed-size bitmap of key hashes."""
+def mark_possible_matches(rows: DataFrame, facts: DataFrame, keys: Sequence[str], mark: str) -> DataFrame:
+    """Add the column ``mark``, true for every row that matches ``facts`` and for few others. ``rows`` is not shuffled.
+
+    A bitmap of key hashes, whose size is fixed, stands in for the keys.
+    """
     key_hash = _hash_of(keys, rows)
     word, bit = f"pmod(shiftright({key_hash}, 6), {BITMAP_WORDS})", f"shiftleft(1L, int({key_hash} & 63))"
     bitmap = aggregate(derive(facts, _word=word), ["_word"], _present=f"bit_or({bit})")
-    looked_up = derive(rows, _word=word).join(F.broadcast(bitmap), "_word")
-    return looked_up.where(f"(_present & {bit}) <> 0").drop("_word", "_present")
+    looked_up = derive(rows, _word=word).join(F.broadcast(bitmap), "_word", "left")
+    return derive(looked_up, **{mark: f"coalesce((_present & {bit}) <> 0, false)"}).drop("_word", "_present")
+
+
+def possible_matches(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows that match nothing before they are shuffled."""
+    return mark_possible_matches(rows, facts, keys, "_possible").where("_possible").drop("_possible")
 
 
 def _hash_of(columns: Sequence[str], typed_like: DataFrame) -> str:

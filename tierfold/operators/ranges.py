@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierfold.frames import aggregate, derive
 from tierfold.functions.time import MICROSECOND, epoch_micros, from_epoch_micros, period, time_literal
-from tierfold.operators.joins import attach, salted_join
+from tierfold.operators.joins import attach, mark_possible_matches, possible_matches, salted_join
 from tierfold.workspace import Measured, materialise_with_metrics, measure, row_bytes
 
 # Buckets are powers of two of microseconds: 2**28 is about 4.5 minutes and 2**58 some 9,000 years.
@@ -48,8 +48,9 @@ def range_join(rows: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataF
         buckets, size=f"sum({row_bytes(buckets.schema)})", sizes_used="bit_or(shiftleft(1L, _bits))"
     )
     used = [bits for bits in JOIN_BUCKET_BITS if (seen["sizes_used"] or 0) >> bits & 1] or JOIN_BUCKET_BITS[:1]
+    requested = _in_buckets(possible_matches(rows, buckets, keys), keys, _array(used))
     return (
-        attach(_in_buckets(rows, keys, used), Measured(buckets, seen["size"] or 0), [*keys, "_bits", "_bucket"])
+        attach(requested, Measured(buckets, seen["size"] or 0), [*keys, "_bits", "_bucket"])
         .where("datetime BETWEEN range_start AND range_end")
         .drop("_bits", "_bucket")
     )
@@ -66,9 +67,8 @@ def range_aggregate(rows: DataFrame, ranges: DataFrame, keys: Sequence[str], mer
     are aggregated only into the children of those parents, and a range meets a bounded number of
     nodes however many rows it covers.
     """
-    levels = ", ".join(map(str, FINE_NODE_BITS + COARSE_NODE_BITS))
     parents = f"array_distinct(array({_parent('shiftright(_first, _bits)')}, {_parent('shiftright(_last, _bits)')}))"
-    edges = derive(_valid_ranges(ranges, keys), _bits=f"explode(array({levels}))")
+    edges = derive(_valid_ranges(ranges, keys), _bits=f"explode({_array(FINE_NODE_BITS + COARSE_NODE_BITS)})")
     edges = derive(edges, _parent=f"explode({parents})")
 
     family = [*keys, "_bits", "_parent"]
@@ -86,17 +86,24 @@ def _node_shares(rows: DataFrame, wanted: Measured, keys: Sequence[str], aggrega
     """What ``rows`` contribute to each level of the tree.
 
     The coarse levels are built from totals per block, the smallest coarse node. The fine levels
-    need single rows, but only from the blocks that hold a range's bound.
+    need single times, but only from the blocks that hold a range's bound. One scan and one
+    aggregate give both, and series that no range asks for are dropped before it.
     """
     block_bits = COARSE_NODE_BITS[0]
-    block = period("datetime", MICROSECOND * 2**block_bits)
-    placed = rows.selectExpr(*keys, "datetime", *aggregates, f"{block}.start AS _block")
-    totals = aggregate(placed, [*keys, "_block"], **aggregates).withColumnRenamed("_block", "datetime")
-
     cut_blocks = wanted.frame.where(f"_bits = {FINE_NODE_BITS[-1]}")
     cut_blocks = cut_blocks.selectExpr(*keys, f"{from_epoch_micros(f'shiftleft(_parent, {block_bits})')} AS _block")
-    near_bounds = attach(placed, Measured(cut_blocks, wanted.size), [*keys, "_block"], "left_semi").drop("_block")
-    return _in_buckets(totals, keys, COARSE_NODE_BITS).unionByName(_in_buckets(near_bounds, keys, FINE_NODE_BITS))
+
+    block = period("datetime", MICROSECOND * 2**block_bits)
+    placed = possible_matches(rows, cut_blocks, keys).selectExpr("*", f"{block}.start AS _block")
+    marked = mark_possible_matches(placed, cut_blocks, [*keys, "_block"], "_is_cut")
+    marked = derive(marked, datetime="IF(_is_cut, datetime, _block)")
+    totals = aggregate(marked, [*keys, "datetime", "_is_cut"], **aggregates)
+    levels = f"IF(_is_cut, {_array(FINE_NODE_BITS + COARSE_NODE_BITS)}, {_array(COARSE_NODE_BITS)})"
+    return _in_buckets(totals, keys, levels).drop("_is_cut")
+
+
+def _array(sizes: Sequence[int]) -> str:
+    return f"array({', '.join(map(str, sizes))})"
 
 
 def _valid_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,11 +111,11 @@ def _valid_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return derive(valid, _first=epoch_micros("range_start"), _last=epoch_micros("range_end"))
 
 
-def _in_buckets(rows: DataFrame, keys: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+def _in_buckets(rows: DataFrame, keys: Sequence[str], sizes: str) -> DataFrame:
     return (
         rows.where(" AND ".join(f"{name} IS NOT NULL" for name in [*keys, "datetime"]))
         .selectExpr("*", f"{epoch_micros('datetime')} AS _micros")
-        .selectExpr("*", f"explode(array({', '.join(map(str, sizes))})) AS _bits")
+        .selectExpr("*", f"explode({sizes}) AS _bits")
         .selectExpr("* EXCEPT (_micros)", "shiftright(_micros, _bits) AS _bucket")
     )
 

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierfold.frames import aggregate, derive, union
 from tierfold.functions.statistics import fractions_array, merged_statistics, moments, rounded_statistics, unpacked
 from tierfold.functions.tiers import type_literal
+from tierfold.functions.time import MICROSECOND, epoch_micros, from_epoch_micros
 from tierfold.operators.distributions import describe
 from tierfold.operators.groups import Groups, check_groups
 from tierfold.operators.windows import WINDOW_COUNTS, close_windows, count_windows, locate
@@ -16,10 +18,24 @@ from tierfold.workspace import materialise
 
 MEMBER_TEMPERATURE = "IF(is_member, temperature, NULL)"
 
+# The most series with oversized windows that are named in a filter on the scan.
+SCOPE_SERIES = 100
+
 
 def check_windows(readings: DataFrame, tier: Tier) -> Groups:
-    """Find the windows that are too large for one task."""
-    return check_groups(locate(readings, tier), WINDOW_KEY)
+    """Find the windows that are too large for one task, and the series and times that they lie within."""
+    groups = check_groups(locate(readings, tier), WINDOW_KEY)
+    if groups.oversized is None:
+        return groups
+    start = epoch_micros("window_start")
+    series = aggregate(groups.oversized.frame, ["id"], first=f"min({start})", last=f"max({start})")
+    found = series.take(SCOPE_SERIES + 1)
+    if len(found) > SCOPE_SERIES:
+        return groups
+    ids, firsts, lasts = zip(*found, strict=True)
+    width = tier.width // MICROSECOND
+    earliest, latest = (from_epoch_micros(f"{micros}L") for micros in (min(firsts) - width, max(lasts) + width))
+    return groups._replace(scope=F.col("id").isin(*ids) & F.expr(f"datetime BETWEEN {earliest} AND {latest}"))
 
 
 def describe_windows(readings: DataFrame, tier: Tier, groups: Groups | None = None, /, **extra: str) -> DataFrame:
@@ -27,8 +43,8 @@ def describe_windows(readings: DataFrame, tier: Tier, groups: Groups | None = No
 
     Pass ``groups`` if ``readings`` is costly to compute and a superset is cheaper to check.
     """
-    located = locate(readings, tier)
-    return describe(located, groups or check_groups(located, WINDOW_KEY), MEMBER_TEMPERATURE, **WINDOW_COUNTS, **extra)
+    groups = groups or check_windows(readings, tier)
+    return describe(locate(readings, tier), groups, MEMBER_TEMPERATURE, **WINDOW_COUNTS, **extra)
 
 
 def summarise_windows(readings: DataFrame, tier: Tier, groups: Groups | None = None, /, **extra: str) -> DataFrame:
@@ -49,9 +65,9 @@ def running_summaries(members: DataFrame, keys: Sequence[str], tier: Tier, /, **
     return derive(accepted, **rounded_statistics()).drop("quartiles")
 
 
-def merge_windows(children: DataFrame, tier: Tier) -> DataFrame:
+def merge_windows(children: DataFrame, tier: Tier, /, **extra: str) -> DataFrame:
     """The window table of the summaries of the tier below, with each window's merged statistics."""
-    return count_windows(children, tier, **merged_statistics("is_member"))
+    return count_windows(children, tier, **merged_statistics("is_member"), **extra)
 
 
 def as_summaries(windows: DataFrame, code: int, *extra: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tierfold.frames import aggregate, derive
 from tierfold.functions.tiers import period_end, period_start, type_literal
 from tierfold.functions.time import MICROSECOND, floor_time, interval, period, seconds_between
 from tierfold.operators.joins import attach
-from tierfold.operators.repeats import first_deliveries
+from tierfold.operators.repeats import MEASUREMENT, first_deliveries
 from tierfold.operators.sequences import EARLIER_ROWS
 from tierfold.operators.windows import usable
 from tierfold.policy import FIVE_MINUTES, STANDARD_POLICY, Policy, Tier
@@ -92,11 +92,9 @@ def outdated_summaries(summaries: DataFrame, arrivals: DataFrame, policy: Policy
     below = ranked.selectExpr(*SUMMARY_KEY, "temperature AS minimum", "up_to - copies AS below_minimum")
     up_to = ranked.selectExpr(*SUMMARY_KEY, "temperature AS maximum", "up_to AS up_to_maximum")
     within = "greatest(coalesce(up_to_maximum, valued) - coalesce(below_minimum, 0L), 0L)"
-    return (
-        outdated.join(below, [*SUMMARY_KEY, "minimum"], "left")
-        .join(up_to, [*SUMMARY_KEY, "maximum"], "left")
-        .selectExpr("reference", *SUMMARY_KEY, "late_rows", "first_poll", f"valued - {within} AS beyond_extremes")
-    )
+    counted = attach(attach(outdated, below, [*SUMMARY_KEY, "minimum"], "left"), up_to, [*SUMMARY_KEY, "maximum"], "left")
+    beyond = f"valued - {within} AS beyond_extremes"
+    return counted.selectExpr("reference", *SUMMARY_KEY, "late_rows", "first_poll", beyond)
 
 
 def _late_temperatures(summaries: DataFrame, arrivals: DataFrame, policy: Policy) -> DataFrame:
@@ -108,11 +106,11 @@ def _late_temperatures(summaries: DataFrame, arrivals: DataFrame, policy: Policy
     behind = usable(first_deliveries(attach(arrivals, suspects, ["reference"], "left_semi")))
 
     cells = ", ".join(f"{type_literal(tier.code)}, {floor_time('datetime', tier.width)}" for tier in policy)
-    readings = behind.selectExpr(
-        "id", "datetime AS measured", "temperature", "poll", f"stack({len(policy.tiers)}, {cells}) AS (type, cell)"
-    )
+    distinct = aggregate(behind, MEASUREMENT, copies="count(*)", poll="min(poll)")
+    readings = distinct.selectExpr("*", f"stack({len(policy.tiers)}, {cells}) AS (type, cell)")
+    readings = readings.withColumnRenamed("datetime", "measured")
     # A summary that is off its clock grid reaches into a second cell.
     touched = f"array({period_start('datetime', policy)}, {period_start(f'until - {interval(MICROSECOND)}', policy)})"
     stored = periods.distinct().selectExpr("*", f"explode(array_distinct({touched})) AS cell")
-    matched = readings.join(stored, ["id", "type", "cell"]).where("measured >= datetime AND measured < until")
-    return aggregate(matched, [*SUMMARY_KEY, "temperature"], copies="count(*)", poll="min(poll)")
+    matched = attach(readings, stored, ["id", "type", "cell"]).where("measured >= datetime AND measured < until")
+    return aggregate(matched, [*SUMMARY_KEY, "temperature"], copies="sum(copies)", poll="min(poll)")
