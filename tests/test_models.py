@@ -8,9 +8,9 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.brute_force import floor, grouped, half_up
+from tests.brute_force import floor, grouped, half_up, usable
 from tests.comparing import assert_same_rows, table_rows
-from tests.rows import MIDNIGHT, Summary, at, daily, frame, reading
+from tests.rows import MIDNIGHT, Reading, Summary, at, daily, frame, ramp, reading, summary
 from tierfold import DAY, HOUR, Tables
 from tierfold.models.faults import score_faults
 from tierfold.models.forecasts import forecast_averages, predict_missing_days
@@ -195,7 +195,18 @@ def test_planted_faults_score_above_all_healthy_probes(spark):
             assert row.main_symptom == row.id and row.score > 0.5
 
 
-def test_fault_scores_are_shares(spark, folder):
+def test_lossy_probes_are_scored_and_a_window_counts_once(spark):
+    rows = [*ramp("lossy", range(0, 720, 2)), *ramp("both"), *ramp("new", range(5)), reading("timeless", None)]
+    stored = [summary("both", MIDNIGHT, 1), summary("both", MIDNIGHT, 1), *daily("retired", [4, 4, 4])]
+    scores = score_faults(frame(spark, rows), frame(spark, stored, SUMMARIES)).scores
+    assert_same_rows(
+        scores.selectExpr("id", "windows", "main_symptom", "score > 0.5"),
+        [("lossy", 10, "thin", True), ("both", 1, None, False), ("new", 0, None, None), ("retired", 3, None, False)],
+    )
+
+
+def test_every_series_has_a_fault_score_that_is_a_share(spark, folder):
     scores = models.sensor_fault_scores(spark, folder).collect()
-    assert len({row.id for row in scores}) == len(scores) > 0
-    assert all(0 <= row.score <= row.abnormal / row.windows for row in scores)
+    rows = table_rows(folder, "readings", Reading) + table_rows(folder, "summaries", Summary)
+    assert sorted(row.id for row in scores) == sorted({row.id for row in usable(rows)})
+    assert all(0 <= row.score <= row.abnormal / row.windows if row.windows else row.score is None for row in scores)

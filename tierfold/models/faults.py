@@ -2,17 +2,17 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from tierfold.frames import aggregate, derive, one_row
+from tierfold.frames import aggregate, derive
 from tierfold.functions.statistics import moments
-from tierfold.functions.time import interval, period
-from tierfold.operators.repeats import last_written
+from tierfold.functions.tiers import period_end, period_start, type_literal
+from tierfold.operators.joins import attach
 from tierfold.operators.rollup import MEMBER_TEMPERATURE
-from tierfold.operators.windows import IN_SERIES_ORDER, locate, of_tier
-from tierfold.policy import FIVE_MINUTES, Tier
+from tierfold.operators.windows import IN_SERIES_ORDER, count_windows
+from tierfold.policy import STANDARD_POLICY, Policy
 from tierfold.schemas import WINDOW_KEY
-from tierfold.workspace import materialise
+from tierfold.workspace import materialise, measure
 
 LEVELS = ("average", "minimum", "maximum")
 
@@ -32,32 +32,36 @@ CONFIDENCE = 1.96
 
 
 class FaultScores(NamedTuple):
-    """One row per series, and the one-row table of ``fences`` that were learnt from the fleet."""
+    """One row per series, and the ``fences`` that were learnt from the fleet, one row per resolution."""
 
     scores: DataFrame
     fences: DataFrame
 
 
-def score_faults(readings: DataFrame, summaries: DataFrame, tier: Tier = FIVE_MINUTES) -> FaultScores:
-    """Score each series by its share of windows that show a symptom, stored or still raw.
+def score_faults(readings: DataFrame, summaries: DataFrame, policy: Policy = STANDARD_POLICY) -> FaultScores:
+    """Score each series by its share of windows that show a symptom, of any resolution, stored or still raw.
 
-    A window is ``blank`` without any temperature, ``flat`` if its range is zero or far below the
-    fleet's, ``noisy`` if that is far above, and ``jumpy`` if its average is abnormally far from the
-    previous window's. ``score`` runs from 0 to 1 and is cautious where windows are few;
-    ``main_symptom`` is the series' most frequent one, if any.
+    A window is ``thin`` if it closed with too few readings, ``blank`` without any temperature, ``flat`` if
+    its range is zero or far below the fleet's, ``noisy`` if that is far above, and ``jumpy`` if its average
+    is abnormally far from the previous window's. ``score`` runs from 0 to 1 and is cautious where
+    windows are few; ``main_symptom`` is the series' most frequent one, if any.
+
+    Every series with a usable row in either table is listed. A first or open window may be short for
+    no fault of the probe, so a series that has no other has 0 ``windows`` and a null score.
     """
-    windows = materialise(_window_features(readings, summaries, tier))
-    learnt = _learn_fences(windows)
+    windows = materialise(_window_features(readings, summaries, policy))
+    fences = measure(_learn_fences(windows))
     symptoms = {
-        "blank": "average IS NULL",
-        "flat": f"minimum = maximum OR log_range < {learnt.least_range}D",
-        "noisy": f"log_range > {learnt.most_range}D",
-        "jumpy": f"log_jump > {learnt.most_jump}D",
+        "thin": "is_thin",
+        "blank": "is_full AND average IS NULL",
+        "flat": "minimum = maximum OR log_range < least_range",
+        "noisy": "log_range > most_range",
+        "jumpy": "log_jump > most_jump",
     }
     series = aggregate(
-        windows,
+        attach(windows, fences, ["type"]),
         ["id"],
-        windows="count(*)",
+        windows="count_if(is_full OR is_thin)",
         abnormal=f"count_if({' OR '.join(symptoms.values())})",
         **{name: f"count_if({condition})" for name, condition in symptoms.items()},
     )
@@ -65,36 +69,49 @@ def score_faults(readings: DataFrame, summaries: DataFrame, tier: Tier = FIVE_MI
     scores = derive(
         series,
         main_symptom=f"IF(abnormal > 0, greatest({most_frequent}).symptom, NULL)",
-        score=_cautious_share("abnormal", "windows"),
+        score=_cautious_share("abnormal", "nullif(windows, 0)"),
+    )
+    return FaultScores(scores, fences.frame)
+
+
+def _window_features(readings: DataFrame, summaries: DataFrame, policy: Policy) -> DataFrame:
+    """One row per series, type and window. A stored summary stands for any readings that its window still has."""
+    tier, figures = policy.first, moments(MEMBER_TEMPERATURE)
+    is_full = f"n >= {tier.gate}"
+    raw = count_windows(readings, tier, **{name: figures[name] for name in LEVELS}).selectExpr(
+        *WINDOW_KEY,
+        f"{type_literal(tier.code)} AS type",
+        "bigint(NULL) AS reference",
+        f"{is_full} AS is_full",
+        f"closed AND NOT {is_full} AND row_number() OVER ({IN_SERIES_ORDER}) > 1 AS is_thin",
+        *(f"IF({is_full}, {name}, NULL) AS {name}" for name in LEVELS),
+    )
+    stored = derive(summaries, window_start=period_start("datetime", policy), is_full="true", is_thin="false")
+    windows = aggregate(
+        raw.unionByName(stored.select(*raw.columns)),
+        ["type", *WINDOW_KEY],
+        **{name: f"max_by({name}, coalesce(reference, {-(2**63)}L))" for name in ("is_full", "is_thin", *LEVELS)},
     )
-    return FaultScores(scores, one_row(readings.sparkSession, learnt.asDict()))
-
-
-def _window_features(readings: DataFrame, summaries: DataFrame, tier: Tier) -> DataFrame:
-    levels = {name: moments(MEMBER_TEMPERATURE)[name] for name in LEVELS}
-    raw = aggregate(locate(readings, tier), WINDOW_KEY, n="count_if(is_member)", **levels)
-    stored = derive(of_tier(summaries, tier), window_start=f"{period('datetime', tier.width)}.start")
-    windows = raw.where(f"n >= {tier.gate}").drop("n").unionByName(last_written(stored, WINDOW_KEY, LEVELS))
 
-    width = interval(tier.width)
-    previous = f"max(average) OVER ({IN_SERIES_ORDER} RANGE BETWEEN {width} PRECEDING AND {width} PRECEDING)"
-    return derive(windows, log_range=_logarithm("maximum - minimum"), log_jump=_logarithm(f"average - {previous}"))
+    in_order = "OVER (PARTITION BY id, type ORDER BY window_start)"
+    is_next = f"{period_end(f'lag(window_start) {in_order}', policy)} = window_start"
+    jump = f"IF({is_next}, average - lag(average) {in_order}, NULL)"
+    return derive(windows, log_range=_logarithm("maximum - minimum"), log_jump=_logarithm(jump))
 
 
-def _learn_fences(windows: DataFrame) -> Row:
-    quartiles = aggregate(
-        windows, [], **{feature: f"percentile({feature}, array(0.25D, 0.75D))" for feature in ("log_range", "log_jump")}
-    )
+def _learn_fences(windows: DataFrame) -> DataFrame:
+    features = ("log_range", "log_jump")
+    quartiles = aggregate(windows, ["type"], **{name: f"percentile({name}, array(0.25D, 0.75D))" for name in features})
 
     def margin(feature: str) -> str:
         return f"{FENCE}D * greatest({feature}[1] - {feature}[0], {LEAST_RANGE}D)"
 
-    fences = quartiles.selectExpr(
+    return quartiles.selectExpr(
+        "type",
         f"log_range[0] - {margin('log_range')} AS least_range",
         f"log_range[1] + {margin('log_range')} AS most_range",
         f"log_jump[1] + {margin('log_jump')} AS most_jump",
     )
-    return fences.fillna(0.0).first()
 
 
 def _logarithm(difference: str) -> str:
