@@ -8,7 +8,7 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = ("readings", "summaries", "arrivals", "reading_lines", "lookups", "events")
+INPUT_TABLES = ("readings", "summaries", "arrivals", "reading_lines", "lookups", "poll_log", "events")
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 

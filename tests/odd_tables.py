@@ -24,6 +24,7 @@ SCHEMAS = {
     "arrivals": schemas.ARRIVALS,
     "reading_lines": schemas.READING_LINES,
     "lookups": schemas.LOOKUPS,
+    "poll_log": schemas.POLL_LOG,
     "events": EVENTS,
 }
 
@@ -72,6 +73,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         "reading_lines": _lines(readings),
         "lookups": _lookups(rng, readings),
         "events": _events(rng),
+        "poll_log": _poll_log(),
     }
     for name, rows in tables.items():
         write_parquet(folder / f"{name}.parquet", rng.sample(rows, len(rows)), SCHEMAS[name])
@@ -170,6 +172,12 @@ def _lookups(rng: random.Random, readings: list[Reading]) -> list[tuple]:
     return [(number, *request) for number, request in enumerate([*requests, *requests[:8]])]
 
 
+def _poll_log() -> list[tuple]:
+    """The first poll has only a failed attempt, and the last has no entry of its own."""
+    entries = [(-1, None), (2, _after(5400)), (2, _after(5460.5)), (2, None), (4, _after(9000)), (7, _after(6000))]
+    return [(number, poll, "gateway", time) for number, (poll, time) in enumerate(entries)]
+
+
 def _events(rng: random.Random) -> list[tuple]:
     values = (None, math.nan, math.inf, -math.inf, 0.25, 1.5, 2.05, 123456789.25)
     seconds = (-3605, -3604, 0, 5400, 82795, 82796, 90000, 200000)

@@ -1,6 +1,7 @@
 """Tables, stores, text dumps and exports."""
 
 import math
+from datetime import datetime
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,13 +13,13 @@ from pyspark.errors import AnalysisException, PySparkException
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import IDS, ODD_LINES
 from tests.rows import MIDNIGHT, at, delivered, frame, ramp, summary
-from tierfold import Tables, as_readings, rollup_readings
-from tierfold.plans.ingest import merge_into, stage_lines, summarise_dumps
+from tierfold import Tables, as_readings, parse_time, rollup_readings, run_pass
+from tierfold.plans.ingest import compact_with_text_times, merge_into, stage_lines, summarise_dumps
 from tierfold.plans.summary_table import append_to_table, upsert_into_copy
 from tierfold.queries.targets import reopened
 from tierfold.schemas import ARRIVALS, READING_COLUMNS, READING_LINES, SUMMARIES, SUMMARY_COLUMNS
 from tierfold.sources.csv_export import export_rows, read_export, write_export
-from tierfold.sources.store import KEPT_VERSIONS
+from tierfold.sources.store import KEPT_VERSIONS, MERGED_FOLDERS
 from tierfold.sources.tables import write_table
 from tierfold.workspace import new_folder
 
@@ -54,6 +55,26 @@ def test_a_job_frees_only_its_own_outdated_folders(spark, store):
     assert len({Path(name).parent for name in job.read("log").inputFiles()}) == 1
 
 
+def test_hundreds_of_commits_leave_a_store_no_larger_than_a_few(spark, store):
+    def footprint():
+        commits = store.folder.names("_commits")
+        folders = store.folder.names("log/all") + store.folder.names("state/all")
+        return len(commits), len(folders), store.folder.size(f"_commits/{max(commits)}")
+
+    seen = []
+    for step in range(200):
+        store.begin().append("log", spark.range(step, step + 1, 1, 1)).replace("state", spark.range(0, 1, 1, 1)).commit()
+        seen.append(footprint())
+    commits, folders, commit_bytes = map(max, zip(*seen, strict=True))
+    assert commits == KEPT_VERSIONS and folders <= 2 * KEPT_VERSIONS + 3 * MERGED_FOLDERS and commit_bytes < 2_000
+    assert_same_rows(reopened(store).read("log"), [(step,) for step in range(200)])
+
+
+def test_an_empty_append_leaves_nothing(spark, store):
+    store.begin().append("log", spark.range(9).where("id > 9")).append("log", spark.range(0)).commit()
+    assert (store.folder.names("log/all"), store.parts("log"), store.read("log").columns) == ([], [], ["id"])
+
+
 def test_the_latest_commit_is_found_and_a_second_writer_is_refused(store):
     for step in range(1, 12):
         outdated = reopened(store)
@@ -114,6 +135,45 @@ def test_any_table_can_be_mapped_to_readings(spark):
         as_readings(table, series="a.b", time="`t`", value="celsius")
 
 
+def test_a_row_with_an_unreadable_time_is_retained(spark):
+    rows = [(row.id, str(row.datetime), "20") for row in ramp("room")] + [("room", "yesterday", "warm")]
+    mapped = as_readings(spark.createDataFrame(rows, ["a", "b", "c"]), series="a", time="b", value="c")
+    assert_same_rows(run_pass(mapped, frame(spark, [], SUMMARIES)).readings, [(None, "room", None, None)])
+
+
+def test_text_times_must_fit_a_format_wholly_in_any_session_zone(strained):
+    fitting = {
+        "2024-03-31 02:30:00.5": datetime(2024, 3, 31, 2, 30, 0, 500_000),
+        "0001-01-01 00:00:00.0": datetime.min,
+        "29/02/2024T23:59": datetime(2024, 2, 29, 23, 59),
+    }
+    odd = [None, "", "29/02/2023T00:00", "1/02/2024T00:00", "01/01/0000T00:00", "01/01/2024T24:00", "01/01/2024T00:0\u0663"]
+    odd += ["2024-01-01 00:00:00", "2024-01-01 00:00:00.12", "2024-01-01 00:00:60.0", "2024-01-01 00:00:00.0\n"]
+    table = strained.createDataFrame([(text,) for text in [*fitting, *odd]], ["a.b"])
+    parsed = parse_time(table, "a.b", ["yyyy-MM-dd HH:mm:ss.S", "dd/MM/yyyy'T'HH:mm"], into="time")
+    assert_same_rows(parsed, (fitting | dict.fromkeys(odd)).items())
+    assert parse_time(table, "a.b").dtypes == [("a.b", "timestamp_ntz")]
+    for pattern in ("yy-MM-dd", "HH:mm", "yyyy-MM-dd z"):
+        with pytest.raises(ValueError, match="time pattern"):
+            parse_time(table, "a.b", pattern)
+
+
+def test_retained_text_is_read_again_under_a_further_format(spark, store):
+    texts = [f"{row.datetime}{'.0' * (slot < 30)}" for slot, row in enumerate(ramp("room"))]
+    rows = spark.createDataFrame([("room", text, 20.0) for text in texts], ["id", "taken", "temperature"])
+    fates = compact_with_text_times(store, rows, "taken").groupBy("fate").count()
+    assert_same_rows(fates, [("waiting", 30), ("unparsed", 30)])
+    assert_same_rows(store.read("text_readings"), rows)
+    compact_with_text_times(store, rows.limit(0), "taken", ["yyyy-MM-dd HH:mm:ss.S", "yyyy-MM-dd HH:mm:ss"])
+    assert (store.read("summaries").count(), store.read("text_readings").count()) == (1, 0)
+
+
+def test_a_summary_table_without_room_for_new_keys_is_refused(spark):
+    full = frame(spark, [summary("hall", MIDNIGHT, 3)._replace(reference=2**63 - 1)], SUMMARIES)
+    with pytest.raises(ValueError, match="no room for new row keys"):
+        run_pass(frame(spark, ramp("room")), full)
+
+
 def test_every_line_is_a_reading_or_is_quarantined_with_its_first_fault(spark, store):
     lines = [(number, "dump.txt", line) for number, line in enumerate(ODD_LINES)]
     stage_lines(store, frame(spark, lines, READING_LINES))[1].commit()

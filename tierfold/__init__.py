@@ -6,7 +6,7 @@ from tierfold.plans.passes import dry_run, run_pass
 from tierfold.policy import DAY, FIVE_MINUTES, HOUR, STANDARD_POLICY, Policy, Tier
 from tierfold.session import build_session
 from tierfold.sources.store import TableStore
-from tierfold.sources.tables import Tables, as_readings
+from tierfold.sources.tables import Tables, as_readings, parse_time
 
 __all__ = [
     "DAY",
@@ -21,6 +21,7 @@ __all__ = [
     "build_session",
     "compact",
     "dry_run",
+    "parse_time",
     "rollup_cascade",
     "rollup_readings",
     "rollup_summaries",

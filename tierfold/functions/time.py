@@ -4,12 +4,26 @@ Spark's ``date_trunc``, ``date_format`` and ``timestampdiff`` pass zoneless time
 session's time zone, which moves those that fall in a daylight-saving gap. Nothing here does.
 """
 
+import re
 from datetime import datetime, timedelta
 
+from tierfold.functions.text import matches
+
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+# The digits that each field of a time pattern accepts. Whether the date exists is checked by parsing it.
+FIELD_DIGITS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MM": "[0-9]{2}",
+    "dd": "[0-9]{2}",
+    "HH": "([01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+    **{"S" * length: "[0-9]" * length for length in range(1, 7)},
+}
+
 
 def interval(duration: timedelta) -> str:
     """A non-negative duration as a literal."""
@@ -64,3 +78,28 @@ def period(time: str, width: timedelta, offset: timedelta = timedelta(0)) -> str
 def iso_text(time: str) -> str:
     """A time as text like ``2024-01-31T09:00:00``, with any fraction of a second cut off."""
     return f"replace(substring_index(CAST({time} AS STRING), '.', 1), ' ', 'T')"
+
+
+def parsed_time(text: str, pattern: str) -> str:
+    """The time that the whole of ``text`` spells in ``pattern``, or null.
+
+    A pattern has ``yyyy``, ``MM`` and ``dd``, may have ``HH``, ``mm``, ``ss`` and one to six ``S``, and between them
+    punctuation or text in single quotes. Each letter stands for exactly one ASCII digit, and only
+    real times of the years 1 to 9999 fit.
+    """
+    expression, fields, position = "", {}, 1
+    for token in re.findall(r"'[^']+'|y+|M+|d+|H+|m+|s+|S+|.", pattern):
+        literal = token.strip("'")
+        if token in FIELD_DIGITS and token[0] not in fields:
+            expression += FIELD_DIGITS[token]
+            fields[token[0]] = f"substring({text}, {position}, {len(token)})"
+        elif token[0].isalpha() or not literal:
+            raise ValueError(f"the time pattern {pattern} cannot have {token} there")
+        else:
+            expression += re.escape(literal)
+        position += len(literal)
+    if not fields.keys() >= set("yMd"):
+        raise ValueError(f"the time pattern {pattern} lacks a year, month or day")
+    digits = dict.fromkeys("HmsS", "'00'") | fields
+    iso = "concat({y}, '-', {M}, '-', {d}, ' ', {H}, ':', {m}, ':', {s}, '.', {S})".format_map(digits)
+    return f"IF({matches(text, expression)}, try_cast({iso} AS TIMESTAMP_NTZ), NULL)"

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from tierfold.frames import aggregate
 from tierfold.workspace import materialise_with_metrics
 
+LARGEST_KEY = 2**63 - 1
+
 # ``monotonically_increasing_id`` keeps a row's position within its partition in the low 33 bits.
 _POSITION = "(_serial & (shiftleft(1L, 33) - 1))"
 _PARTITION = "shiftright(_serial, 33)"
@@ -37,6 +39,9 @@ def with_row_keys(rows: DataFrame, after: int, /, **metrics: str) -> Keyed:
         positions=f"coalesce(max({_POSITION}) + 1, 0L)",
         **metrics,
     )
-    key = f"{after + 1}L + {_POSITION} * {seen['partitions']} + {_PARTITION}"
+    last_key = after + seen["partitions"] * seen["positions"]
+    if last_key > LARGEST_KEY:
+        raise ValueError(f"there is no room for new row keys above the stored reference {after}; renumber the table")
+    key = f"{min(after + 1, LARGEST_KEY)}L + {_POSITION} * {seen['partitions']} + {_PARTITION}"
     keyed = stored.selectExpr(f"{key} AS reference", "* EXCEPT (_serial)")
-    return Keyed(keyed, after + seen["partitions"] * seen["positions"], {name: seen[name] for name in metrics})
+    return Keyed(keyed, last_key, {name: seen[name] for name in metrics})

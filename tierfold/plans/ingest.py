@@ -1,14 +1,20 @@
 """Bringing loggers' text lines and the recorded feed into a store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tierfold.frames import derive
 from tierfold.operators.repeats import merge_feed
+from tierfold.operators.retention import with_fate
 from tierfold.operators.row_keys import with_row_keys
-from tierfold.plans.compaction import stage_first_tier
+from tierfold.operators.windows import unusable
+from tierfold.plans.compaction import part_of, stage_first_tier
+from tierfold.plans.passes import run_tier
 from tierfold.policy import FIVE_MINUTES, Tier
 from tierfold.sources.lines import IS_VALID, parse_lines, read_dumps, rejected_lines, valid_readings
 from tierfold.sources.store import Change, TableStore
+from tierfold.sources.tables import TIME_FORMAT, parse_time
 from tierfold.workspace import materialise
 
 
@@ -30,6 +36,28 @@ def summarise_dumps(store: TableStore, dumps_folder: str, tier: Tier = FIVE_MINU
     change.append("quarantine", rejected_lines(parsed)).commit(last_line=keyed.last_key)
 
 
+def compact_with_text_times(
+    store: TableStore, rows: DataFrame, time: str, formats: str | Sequence[str] = TIME_FORMAT, tier: Tier = FIVE_MINUTES
+) -> DataFrame:
+    """Run the first tier on rows with an ``id``, a ``temperature`` and the text column ``time``.
+
+    Summaries are appended to ``summaries``. Rows that wait, and those whose time fits none of
+    ``formats``, stay in ``text_readings`` with their text, and the next call takes them up again. Returns
+    every row with its ``datetime`` and ``fate``: ``unparsed``, ``waiting``, ``summarised`` or ``discarded``.
+    """
+    if "datetime" in rows.columns:
+        raise ValueError("the name datetime is needed for the parsed time; rename that column")
+    held = store.declare(text_readings=rows.schema).read("text_readings")
+    typed = materialise(parse_time(held.unionByName(rows), time, formats, into="datetime"))
+    run = run_tier(typed, tier, last_key=store.progress.get("last_key", 0))
+    change = store.begin().append("summaries", run.summaries, part_of(tier))
+    change.replace("text_readings", run.retained.select(*rows.columns)).commit(last_key=run.last_key)
+
+    placed = with_fate(typed, run.windows, tier).drop("window_start")
+    judged = derive(placed, fate="IF(fate IN ('gap', 'short'), 'discarded', fate)")
+    return judged.unionByName(derive(unusable(typed), fate="IF(datetime IS NULL, 'unparsed', 'waiting')"))
+
+
 def merge_into(store: TableStore, arrivals: DataFrame, readings: DataFrame) -> DataFrame:
     """Merge a feed by row key into the store's ``readings``, and return that table.
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierfold.operators.clocks import clock_offsets, on_server_clock
 from tierfold.queries import fragments as sql
+from tierfold.queries.targets import saved
 from tierfold.reports import feed
 from tierfold.sources.tables import Tables
 
@@ -60,3 +62,19 @@ STALE_SUMMARIES_SQL = f"""
     FROM summaries s JOIN {sql.FIRST_DELIVERIES} a
       ON a.id = s.id AND a.datetime >= s.datetime AND a.datetime < s.datetime + {sql.WIDTH_OF_TYPE}
     GROUP BY ALL"""
+
+
+def align_sensor_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings on the server's clock, so that series can share windows. They and the offsets are saved."""
+    tables = Tables(spark, data_dir)
+    offsets = saved(clock_offsets(tables.arrivals, tables.poll_log), "clock-offsets")
+    return saved(on_server_clock(tables.readings, offsets), "aligned-readings")
+
+
+ALIGN_SENSOR_CLOCKS_SQL = f"""
+    WITH leads AS (
+        SELECT id, epoch_us(newest) - (SELECT epoch_us(max(delivered_at)) FROM poll_log l WHERE l.poll <= a.poll) AS micros
+        FROM (SELECT id, poll, max(datetime) AS newest FROM {sql.FIRST_DELIVERIES} GROUP BY ALL) a),
+    offsets AS (SELECT id, 15 * round(median(micros) / 900e6)::BIGINT AS offset_minutes FROM leads GROUP BY id)
+    SELECT readings.*, offset_minutes, datetime - to_minutes(offset_minutes) AS server_time
+    FROM readings LEFT JOIN offsets USING (id)"""

@@ -162,3 +162,16 @@ PARSED_LINES = """(
                 THEN 'bad_temperature'
             ELSE 'ok' END AS status
         FROM reading_lines))"""
+
+THREE_FIELDS = """(
+    SELECT line_id, fields[1] AS id, fields[2] AS time_text
+    FROM (SELECT line_id, string_split(line, ';') AS fields FROM reading_lines) WHERE len(fields) = 3)"""
+
+
+def strict_time(text: str, layout: str, padding: str = "") -> str:
+    """The time that, printed in a ``strftime`` layout, is exactly ``text`` and ``padding``; or null."""
+    parsed = f"try_strptime({text} || '{padding}', '{layout}')"
+    return f"if(strftime({parsed}, '{layout}') = {text} || '{padding}' AND year({parsed}) > 0, {parsed}, NULL)"
+
+
+TIME_IN_TENTHS = strict_time("time_text", "%Y-%m-%d %H:%M:%S.%g", "00")

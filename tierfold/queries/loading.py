@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfold.operators.rollup import rollup_readings
-from tierfold.plans.ingest import merge_into, stage_lines
+from tierfold.plans.ingest import compact_with_text_times, merge_into, stage_lines
 from tierfold.plans.summary_table import upsert_into_copy
 from tierfold.queries import fragments as sql
 from tierfold.queries.targets import new_store
 from tierfold.sources.csv_export import read_export, write_export
-from tierfold.sources.tables import Tables
+from tierfold.sources.lines import split_lines
+from tierfold.sources.tables import TIME_FORMAT, Tables
 from tierfold.workspace import new_folder
 
+LOGGER_TIME_FORMATS = (TIME_FORMAT, "yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm")
+
 
 def ingest_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logger line's status and typed fields. Valid lines are stored as readings, others quarantined."""
@@ -22,6 +25,32 @@ def ingest_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_READING_LINES_SQL = f"SELECT * FROM {sql.PARSED_LINES}"
 
 
+def compact_text_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the 5-minute tier does with each logger line once its time is read in any of three formats."""
+    rows, store = split_lines(Tables(spark, data_dir).reading_lines), new_store(spark, "text-times")
+    judged = compact_with_text_times(store, rows, "time_text", LOGGER_TIME_FORMATS)
+    return judged.select("line_id", "id", "time_text", "datetime", "fate")
+
+
+COMPACT_TEXT_TIMES_SQL = f"""
+    WITH typed AS (
+        SELECT *, coalesce(
+            {sql.TIME_IN_TENTHS},
+            {sql.strict_time("time_text", "%Y-%m-%d %H:%M:%S")},
+            {sql.strict_time("time_text", "%d/%m/%Y %H:%M")}) AS datetime
+        FROM {sql.THREE_FIELDS}),
+    placed AS (
+        SELECT *, {sql.floored("datetime", 300)} AS opened, datetime <= opened + to_seconds(295) AS inside,
+               max(datetime) OVER (PARTITION BY id) - to_seconds(295) AS reached
+        FROM typed)
+    SELECT line_id, id, time_text, datetime, CASE
+        WHEN datetime IS NULL THEN 'unparsed'
+        WHEN datetime > {sql.floored("reached", 300)} + to_seconds(295) THEN 'waiting'
+        WHEN inside AND count(*) FILTER (inside) OVER (PARTITION BY id, opened) >= 54 THEN 'summarised'
+        ELSE 'discarded' END AS fate
+    FROM placed"""
+
+
 def merge_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table with the feed merged in by row key, so that no redelivery counts twice."""
     tables = Tables(spark, data_dir)

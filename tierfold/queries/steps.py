@@ -20,8 +20,8 @@ from tierfold.reports.lookups import requested_summaries
 from tierfold.reports.stored import extents, inventory
 from tierfold.reports.windows import preview_windows
 from tierfold.schemas import QUARTILES, READINGS, ROUNDED_STATISTICS, STATISTICS, SUMMARIES, WINDOW_KEY
-from tierfold.sources.lines import parse_lines
-from tierfold.sources.tables import Tables, open_table, read_table
+from tierfold.sources.lines import split_lines
+from tierfold.sources.tables import Tables, open_table, parse_time, read_table
 from tierfold.workspace import new_folder
 
 _HOURS = f"""(
@@ -55,11 +55,12 @@ SLICE_TIER_SQL = f"SELECT * FROM ({SLICE_SUMMARIES_SQL}) WHERE type = 1"
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zoneless time that each logger line yields; null where the line is invalid."""
-    return parse_lines(Tables(spark, data_dir).reading_lines).select("line_id", "datetime")
+    """The time field of each three-field logger line, typed by the loggers' standard format; null if it does not fit."""
+    fields = split_lines(Tables(spark, data_dir).reading_lines)
+    return parse_time(fields, "time_text", into="datetime").select("line_id", "time_text", "datetime")
 
 
-PARSE_TIMESTAMPS_SQL = f"SELECT line_id, datetime FROM {sql.PARSED_LINES}"
+PARSE_TIMESTAMPS_SQL = f"SELECT line_id, time_text, {sql.TIME_IN_TENTHS} AS datetime FROM {sql.THREE_FIELDS}"
 
 
 def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,4 +45,5 @@ LOOKUPS = schema_of(
     range_start=TimestampNTZType(),
     range_end=TimestampNTZType(),
 )
+POLL_LOG = schema_of(entry_id=LongType(), poll=IntegerType(), gateway=StringType(), delivered_at=TimestampNTZType())
 CUTOFFS = schema_of(id=StringType(), cutoff=TimestampNTZType())

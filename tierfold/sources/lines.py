@@ -44,6 +44,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """``line_id``, ``id``, ``time_text`` and ``temperature`` of the lines with three fields, judging nothing else.
+
+    The temperature is null unless it is a finite number.
+    """
+    split = derive(lines, fields=f"split(line, '{FIELD_SEPARATOR}')").where("size(fields) = 3")
+    number = "try_cast(fields[2] AS DOUBLE)"
+    finite = f"IF(abs({number}) < double('inf'), {number}, NULL)"
+    return split.selectExpr("line_id", "fields[0] AS id", "fields[1] AS time_text", f"{finite} AS temperature")
+
+
 def valid_readings(parsed: DataFrame) -> DataFrame:
     """The valid lines as readings, keyed by their ``line_id``."""
     return parsed.where(IS_VALID).selectExpr("line_id AS reference", "id", "datetime", "temperature")

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from tierfold import schemas
 from tierfold.frames import derive, require_columns
+from tierfold.functions.time import parsed_time
+
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.S"
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -38,13 +41,26 @@ def write_table(frame: DataFrame, location: str, partition_by: Sequence[str] = (
     return read_table(frame.sparkSession, location, frame.schema).select(*frame.columns)
 
 
+def parse_time(table: DataFrame, column: str, formats: str | Sequence[str] = TIME_FORMAT, into: str | None = None) -> DataFrame:
+    """Type a text column as zoneless times, in place or ``into`` another, by the first of ``formats`` that fits.
+
+    Text that fits none becomes null, so its row is retained by every pass and never ends a job.
+    """
+    require_columns(table, [column], "the table")
+    attempts = [parsed_time(_quoted(column), pattern) for pattern in ([formats] if isinstance(formats, str) else formats)]
+    return derive(table, **{into or column: f"coalesce({', '.join(attempts)})"})
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def as_readings(table: DataFrame, *, series: str, time: str, value: str, key: str | None = None) -> DataFrame:
-    """View any table as readings by naming its columns. NaN and infinite values become null."""
+    """View any table as readings by naming its columns. Unreadable text, NaN and infinite values become null."""
     require_columns(table, [name for name in (series, time, value, key) if name is not None], "the table")
 
     def column(name: str | None, kind: str) -> Column:
-        source = F.lit(None) if name is None else F.col(f"`{name.replace('`', '``')}`")
-        return source.cast(kind)
+        return (F.lit(None) if name is None else F.col(_quoted(name))).try_cast(kind)
 
     readings = table.select(
         column(key, "bigint"), column(series, "string"), column(time, "timestamp_ntz"), column(value, "double")
@@ -87,3 +103,8 @@ class Tables:
     def lookups(self) -> DataFrame:
         """Requests for one series over a time range."""
         return read_table(self.spark, self.location("lookups"), schemas.LOOKUPS)
+
+    @cached_property
+    def poll_log(self) -> DataFrame:
+        """When each gateway delivered its share of each poll, by the server's clock."""
+        return read_table(self.spark, self.location("poll_log"), schemas.POLL_LOG)

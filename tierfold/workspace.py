@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
+from functools import cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,10 +29,18 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tierfold-"))
+        context.setCheckpointDir(configured or _local_scratch().name)
     return configured or context.getCheckpointDir()
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """A folder for a local session that has none configured. It is removed when the process ends."""
+    scratch = tempfile.TemporaryDirectory(prefix="tierfold-", ignore_cleanup_errors=True)
+    atexit.register(scratch.cleanup)
+    return scratch
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
