@@ -83,14 +83,23 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _database(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Compact the tables of a SQL database in place, once or until interrupted."""
     password = os.environ.get(PASSWORD_VARIABLE) or getpass()
-    database = Database(arguments.address, arguments.name, arguments.user, password, arguments.timeout)
+    database = Database(
+        arguments.address, arguments.name, arguments.user, password, arguments.timeout, arguments.connections
+    )
     compactor = DatabaseCompactor(
-        spark, database, arguments.readings_table, arguments.summaries_table, log_folder=arguments.log
+        spark,
+        database,
+        arguments.readings_table,
+        arguments.summaries_table,
+        log_folder=arguments.log,
+        ledger_table=arguments.ledger,
+        piece_rows=arguments.piece_rows,
     )
+    stop = _stop_on_signal()
     # The first pass is not retried, so that a wrong login or table name ends the command.
-    log.info("%s", compactor.run_pass())
+    log.info("%s", compactor.run_pass(stop))
     if arguments.every is not None:
-        for applied in compactor.poll(_stop_on_signal(), timedelta(seconds=arguments.every)):
+        for applied in filter(any, compactor.poll(stop, timedelta(seconds=arguments.every))):
             log.info("%s", applied)
 
 
@@ -177,6 +186,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--readings-table", default=DatabaseCompactor.readings_table)
     options.add_argument("--summaries-table", default=DatabaseCompactor.summaries_table)
     options.add_argument("--log", help="folder to which the outcome of every window is appended as text")
+    options.add_argument("--ledger", help="table in which every committed window is recorded")
+    options.add_argument("--connections", type=int, default=Database.connections, help="most connections at once")
+    options.add_argument("--piece-rows", type=int, default=DatabaseCompactor.piece_rows, help="rows per transaction")
     options.add_argument("--timeout", type=int, default=Database.timeout_seconds, help="seconds per login or statement")
     options.add_argument("--every", type=float, nargs="?", const=1, help="keep polling, this many seconds apart")
 
