@@ -84,7 +84,8 @@ def test_the_kernel_equals_its_definition_and_nystroem_features_reproduce_it():
 
     words = ["idiot", "idxiot", "a", "aaaaaa", "été", "😀x", "moron"]
     vectors = [features(word) for word in words]
-    expected = np.array([[sum(x[key] * y[key] for key in x) for y in vectors[:5]] for x in vectors]) ** string_kernel.DEGREE
+    products = [[sum(x[key] * y[key] for key in x) for y in vectors[:5]] for x in vectors]
+    expected = np.array(products) ** string_kernel.DEGREE
     landmarks = string_kernel.Landmarks.of([word.encode() for word in words[:5]])
     kernel = landmarks.kernel([word.encode() for word in words])
     assert kernel == pytest.approx(expected, abs=1e-5)
@@ -134,5 +135,5 @@ def test_a_tie_names_the_first_language_and_is_rejected():
 
 def test_without_any_language_everything_is_undetermined(spark):
     nothing = build_dictionaries(frame(spark, []))
-    assert [row.lang_pred for row in identify_languages(frame(spark, [Document(1, "text")]), nothing).collect()] == ["und"]
+    assert identify_languages(frame(spark, [Document(1, "text")]), nothing).first().lang_pred == "und"
     assert identify_languages(frame(spark, []), nothing).collect() == []

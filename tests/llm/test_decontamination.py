@@ -25,7 +25,8 @@ def brute_force(documents):
         found = tokens(text)
         for item_id, wanted in ((item_id, tokens(item)) for item_id, item in ITEMS if len(tokens(item)) >= 7):
             windows = []
-            for shift in {at - place for place, token in enumerate(wanted) for at, own in enumerate(found) if own == token}:
+            shifts = {at - place for place, token in enumerate(wanted) for at, own in enumerate(found) if own == token}
+            for shift in shifts:
                 equal = [at for at, token in enumerate(wanted, shift) if 0 <= at < len(found) and found[at] == token]
                 windows += [[at for at in equal if start <= at < start + 13] for start in equal]
             if good := [window for window in windows if len(window) >= min(11, len(wanted))]:
@@ -34,7 +35,8 @@ def brute_force(documents):
 
 def corpus():
     chance, words = random.Random(10), ITEMS[0][1].split()
-    leaks = [" ".join("x" if at in gaps else word for at, word in enumerate(words)) for gaps in combinations(range(13), 2)]
+    placements = combinations(range(13), 2)
+    leaks = [" ".join("x" if at in gaps else word for at, word in enumerate(words)) for gaps in placements]
     leaks += [edited(chance, text, min(edits, 6 * len(text) // 99)) for _, text in ITEMS[:5] for edits in range(0, 16)]
     leaks += [ITEMS[2][1].upper().replace(" ", " -\n"), " ".join(ITEMS[1][1].split()[5:15])]
     texts = [f"{prose(chance, chance.randint(0, 9))} {leak} {prose(chance, chance.randint(0, 9))}" for leak in leaks]

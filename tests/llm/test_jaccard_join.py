@@ -9,32 +9,47 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import Document, awkward_documents, edited, frame, identified, lowered, prose, sorted_rows, words_of
+from tests.llm.corpora import (
+    Document,
+    awkward_documents,
+    edited,
+    frame,
+    identified,
+    lowered,
+    prose,
+    sorted_rows,
+    words_of,
+)
 from tierfold.llm import signature_tree
 from tierfold.llm.components import connected_components
-from tierfold.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
+from tierfold.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 
 
 def smallest_reachable(nodes, links):
     groups = {node: {node} for node in nodes}
-    for one, other in links:
+    for one, other, *_ in links:
         if groups[one] is not groups[other]:
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
 
 
-def similar_pairs(sets, threshold):
-    return [(a, b) for (a, x), (b, y) in combinations(sets, 2) if x and len(x & y) >= threshold * len(x | y)]
+def linked_pairs(sets, threshold):
+    pairs = ((a, b, len(x & y), len(x | y)) for (a, x), (b, y) in combinations(sets, 2) if x)
+    return [(a, b, common, either) for a, b, common, either in pairs if common >= threshold * either]
 
 
-def brute_force(documents, similarity):
+def shingle_sets(documents, similarity):
     def shingles(text):
         words, width = words_of(lowered(text)), similarity.shingle_words
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+        return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+
+    return [(document.doc_id, shingles(document.text)) for document in identified(documents)]
+
 
-    sets = [(document.doc_id, shingles(document.text)) for document in identified(documents)]
-    components = smallest_reachable(dict(sets), similar_pairs(sets, similarity.threshold))
+def brute_force(documents, similarity):
+    sets = shingle_sets(documents, similarity)
+    components = smallest_reachable(dict(sets), linked_pairs(sets, similarity.threshold))
     return sorted((doc_id, len(found), components[doc_id]) for doc_id, found in sets)
 
 
@@ -54,21 +69,25 @@ def corpus():
 
 @settings(deadline=None)
 @given(st.randoms(use_true_random=True), st.integers(1, 60), st.sampled_from([1, 512]), st.integers(3, 10))
-def test_a_tree_connects_what_all_pairs_would(chance, size, bitmap_words, tenths):
+def test_a_tree_finds_what_all_pairs_would(chance, size, bitmap_words, tenths):
     threshold = Fraction(tenths, 10)
     bases = [chance.sample(range(300), chance.randint(1, 120)) for _ in range(4)]
-    sets = [{token for token in chance.choice(bases) if chance.random() < 0.9} | {chance.randrange(999)} for _ in range(size)]
+    picked = chance.choices(bases, k=size)
+    sets = [{token for token in base if chance.random() < 0.9} | {chance.randrange(999)} for base in picked]
+    arguments = [np.array(sorted(tokens)) for tokens in sets], np.arange(size), threshold
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(signature_tree, "MAX_BITMAP_WORDS", bitmap_words)
-        links = list(signature_tree.spanning_links([np.array(sorted(s)) for s in sets], np.arange(size), threshold))
-    assert smallest_reachable(range(size), links) == smallest_reachable(range(size), similar_pairs(enumerate(sets), threshold))
+        spanning, every = (list(signature_tree.find_links(*arguments, spanning)) for spanning in (True, False))
+    expected = linked_pairs(enumerate(sets), threshold)
+    assert sorted(every) == expected
+    assert smallest_reachable(range(size), spanning) == smallest_reachable(range(size), expected)
 
 
 def test_a_tree_compares_far_fewer_than_all_pairs(monkeypatch):
-    compared, similar = [], signature_tree._similar
-    monkeypatch.setattr(signature_tree, "_similar", lambda *pair: compared.append(1) or similar(*pair))
+    compared, overlap = [], signature_tree._overlap
+    monkeypatch.setattr(signature_tree, "_overlap", lambda *pair: compared.append(1) or overlap(*pair))
     sets = [np.append(np.arange(100) + 1000 * (number % 10), 50_000 + number) for number in range(500)]
-    assert len(list(signature_tree.spanning_links(sets, np.arange(500), Fraction(4, 5)))) == len(compared) == 490
+    assert len(list(signature_tree.find_links(sets, np.arange(500), Fraction(4, 5), True))) == len(compared) == 490
 
 
 def test_components_of_paths_and_stars_that_span_many_tasks(strained):
@@ -89,6 +108,17 @@ def test_groups_equal_brute_force(spark, similarity):
     assert sorted_rows(result, "doc_id", "n_shingles", "component_id") == brute_force(corpus(), similarity)
 
 
+def test_the_whole_join_has_every_link_between_different_sets(spark):
+    documents = [document for document in corpus() if document.doc_id not in (9007, 9010)]
+    sets = sorted(shingle_sets(documents, Similarity()))
+    originals = {found: doc_id for doc_id, found in reversed(sets) if found}
+    expected = linked_pairs([pair for pair in sets if originals.get(pair[1]) == pair[0]], Fraction(4, 5))
+
+    links, copies = similar_pairs(frame(spark, documents), Similarity(part_documents=5))
+    assert sorted_rows(links, "*") == expected
+    assert sorted_rows(copies, "*") == [(at, originals[own]) for at, own in sets if originals.get(own, at) != at]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = frame(spark, corpus())
     kept = drop_near_duplicates(docs)

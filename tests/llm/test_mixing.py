@@ -9,7 +9,7 @@ from math import comb
 import pytest
 
 from tests.llm.corpora import Document, awkward_documents, frame, identified, prose, sorted_rows, words_of
-from tierfold.llm.mixing import Recipe, mix_sources, mixed_documents
+from tierfold.llm.mixing import Recipe, mix_sources, mixed_blocks, mixed_documents
 from tierfold.llm.splitting_tree import hypergeometric, split_quotas
 
 RECIPE = Recipe((3, 1, 2), volume=1.5, max_epochs=2, block_words=50, shard_blocks=16)
@@ -76,6 +76,15 @@ def test_each_source_gets_its_target_in_full_disjoint_blocks(spark):
     assert sum(map(len, blocks.values())) == taken.total()
 
 
+def test_the_blocks_of_two_whole_epochs_hold_every_word_twice(spark):
+    docs = frame(spark, corpus())
+    mix = mix_sources(docs, replace(RECIPE, volume=2))
+    blocks = [words_of(" ".join(row.texts)) for row in mixed_blocks(docs, mix).collect()]
+    assert max(map(len, blocks)) == RECIPE.block_words
+    expected = [word for document in identified(corpus()) for word in words_of(document.text)]
+    assert Counter(word for block in blocks for word in block) == Counter(expected * 2)
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_partitions(spark):
     def layout(docs, recipe):
         return sorted_rows(mix_sources(docs, recipe).layout, "*")

@@ -3,11 +3,14 @@
 import zlib
 from collections import Counter
 
+import duckdb
 import pytest
 
 import corpus_pipeline
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import awkward_documents, frame
 from tierfold.llm import queries
+from tierfold.queries import plain_sql
 
 FOLDS = {
     queries.toxicity_scores: (0, 5),
@@ -21,6 +24,15 @@ def ids_of(docs):
     return Counter(row.doc_id for row in docs.select("doc_id").collect())
 
 
+@pytest.mark.parametrize("query", [queries.near_copies, queries.exact_copies], ids=lambda query: query.__name__)
+def test_a_query_equals_its_sql(spark, sample_dir, query):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected, result = database.sql(plain_sql(query)), query(spark, sample_dir)
+        assert result.columns == expected.columns
+        assert_same_rows(result, expected.fetchall())
+
+
 @pytest.mark.parametrize("query", FOLDS, ids=lambda query: query.__name__)
 def test_held_out_rows_teach_nothing(spark, sample_dir, tmp_path, query):
     remainder, folds = FOLDS[query]

@@ -14,8 +14,9 @@ therefore first dealt to *cells*, such that any two similar ones share a cell, a
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tierfold.llm.arrays import offsets_of, ranges, row_sums, rows_of, run_start
 from tierfold.llm.components import connected_components
 from tierfold.llm.corpus import identified, join_listed, screen, texts_of, without
 from tierfold.llm.fingerprint_exchange import Exchange, Items, Repeats, text_bytes
-from tierfold.llm.signature_tree import spanning_links
+from tierfold.llm.signature_tree import Link, find_links
 from tierfold.llm.tasks import Batches, chunks, map_batches
 from tierfold.llm.words import hashes_of, split_words
 from tierfold.operators.joins import salted_join
@@ -62,6 +63,17 @@ class Similarity:
 STANDARD_SIMILARITY = Similarity()
 
 
+class SimilarPairs(NamedTuple):
+    """A whole join, in which the smallest id stands for all documents with the same set.
+
+    ``links`` has ``doc_id``, a larger ``other_id``, and the shingles ``n_common`` to both and in ``n_either``.
+    ``copies`` has each other ``doc_id`` with the ``original_id`` that stands for it.
+    """
+
+    links: DataFrame
+    copies: DataFrame
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = STANDARD_SIMILARITY) -> DataFrame:
     """Every document's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -72,22 +84,34 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = STANDARD_SIM
     an id and all other columns are left out. An empty table gives an empty result.
     """
     texts = texts_of(docs)
-    profiles = materialise(_profiles(texts, similarity))
-    linkable = profiles.where("size(prefix) > 0")
-    sets = materialise(aggregate(linkable, _SET_KEY, doc_id="min(doc_id)", prefix="any_value(prefix)"))
-    copies = salted_join(linkable.drop("prefix"), sets.selectExpr(*_SET_KEY, "doc_id AS original"), _SET_KEY)
+    profiles, copies, members = _deal_to_cells(texts, similarity)
+
+    def connected(trees: DataFrame, known: DataFrame) -> DataFrame:
+        links = _tree_links(texts, trees, similarity, spanning=True)
+        return connected_components(links.select("doc_id", "other_id").union(known))
 
-    members = materialise(_cell_members(sets, similarity))
-    links = _tree_links(texts, _random_parts(members), similarity)
-    components = connected_components(links.union(copies.select("doc_id", "original")))
-    tiles, seen = materialise_with_metrics(_open_tiles(members, components, similarity), rows="count(*)")
+    components = connected(_random_parts(members), copies)
+    unsettled, seen = materialise_with_metrics(_unsettled_members(members, components), rows="count(*)")
     if seen["rows"]:
-        components = connected_components(_tree_links(texts, tiles, similarity).union(components))
+        components = connected(_tile_pairs(unsettled, similarity), components)
 
     labelled = profiles.join(components.hint("merge"), "doc_id", "left")
     return labelled.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = STANDARD_SIMILARITY) -> SimilarPairs:
+    """Every link between different sets, for when the pairs matter and not only the groups.
+
+    A group of near copies has links in the square of its size, which ``near_duplicate_groups`` never
+    lists. Words, ties and odd rows are treated as there, and rows with the same id have no link.
+    """
+    texts = texts_of(docs)
+    _, copies, members = _deal_to_cells(texts, similarity)
+    trees = _tile_pairs(derive(members, label="doc_id", is_joined="false"), similarity)
+    links = _tree_links(texts, trees, similarity, spanning=False)
+    return SimilarPairs(links.distinct(), copies.where("doc_id <> original_id"))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = STANDARD_SIMILARITY) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
@@ -124,6 +148,15 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[first], row_sums(first, counts)
 
 
+def _deal_to_cells(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents' profiles, the ``original_id`` of those that may have a link, and the members of all cells."""
+    profiles = materialise(_profiles(texts, similarity))
+    linkable = profiles.where("size(prefix) > 0")
+    sets = materialise(aggregate(linkable, _SET_KEY, doc_id="min(doc_id)", prefix="any_value(prefix)"))
+    copies = salted_join(linkable.drop("prefix"), sets.selectExpr(*_SET_KEY, "doc_id AS original_id"), _SET_KEY)
+    return profiles, copies.select("doc_id", "original_id"), materialise(_cell_members(sets, similarity))
+
+
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set's size, 128-bit digest and prefix, from which the shingles that no other set has are left out."""
     threshold = similarity.threshold
@@ -171,28 +204,33 @@ def _random_parts(members: DataFrame) -> DataFrame:
     return divided.selectExpr(tree, "doc_id", "doc_id AS label")
 
 
-def _open_tiles(members: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """A ``tree`` for each pair of tiles of a divided cell, unless both lie in its largest component."""
+def _unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of divided cells with several components: their ``label``, and ``is_joined`` in the largest."""
     labelled = members.where("parts > 1").join(components.hint("merge"), "doc_id", "left")
     labelled = materialise(derive(labelled, label="coalesce(component_id, doc_id)"))
     groups = aggregate(labelled, ["cell", "label"], members="count(*)")
     cells = aggregate(groups, ["cell"], main="max_by(label, struct(members, label))", groups="count(*)")
-    unsettled = materialise(salted_join(labelled, cells.where("groups > 1"), ["cell"]))
+    return derive(salted_join(labelled, cells.where("groups > 1"), ["cell"]), is_joined="label = main")
+
+
+def _tile_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """A ``tree`` for each pair of tiles of a cell, unless both hold only members that are joined already."""
     counts = aggregate(
-        unsettled,
+        members,
         ["cell"],
-        loose=_parts_needed(similarity, "label <> main", TILE_PARTS),
-        joined=_parts_needed(similarity, "label = main", TILE_PARTS),
+        loose=_parts_needed(similarity, "NOT is_joined", TILE_PARTS),
+        joined=_parts_needed(similarity, "is_joined", TILE_PARTS),
     )
     tiled = derive(
-        salted_join(unsettled, counts, ["cell"]),
-        tile="IF(label = main, loose + pmod(xxhash64(doc_id), joined), pmod(xxhash64(doc_id), loose))",
-        other="explode(sequence(0L, IF(label = main, loose, loose + joined) - 1))",
+        salted_join(members, counts, ["cell"]),
+        tile="IF(is_joined, loose + pmod(xxhash64(doc_id), joined), pmod(xxhash64(doc_id), loose))",
+        other="explode(sequence(0L, IF(is_joined, loose, loose + joined) - 1))",
     )
-    return tiled.selectExpr("concat_ws('/', cell, least(tile, other), greatest(tile, other)) AS tree", "doc_id", "label")
+    tree = "concat_ws('/', cell, least(tile, other), greatest(tile, other)) AS tree"
+    return materialise(tiled.selectExpr(tree, "doc_id", "label"))
 
 
-def _tree_links(texts: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
+def _tree_links(texts: DataFrame, placed: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """Bring the texts of each ``tree`` together, and return links between the ``label``s of similar ones."""
 
     def shingled(batches: Batches) -> Iterator[tuple[str, int, np.ndarray]]:
@@ -201,12 +239,14 @@ def _tree_links(texts: DataFrame, placed: DataFrame, similarity: Similarity) ->
             sets = np.split(shingles, offsets_of(sizes)[1:-1])
             yield from zip(chunk["tree"].to_pylist(), chunk["label"].to_pylist(), sets, strict=True)
 
-    def traverse(batches: Batches) -> Batches:
-        links = []
+    def links(batches: Batches) -> Iterator[Link]:
         for _, rows in groupby(shingled(batches), itemgetter(0)):
             _, labels, sets = zip(*rows, strict=True)
-            links += spanning_links(sets, np.array(labels), similarity.threshold)
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["one", "other"])
+            yield from find_links(sets, np.array(labels), similarity.threshold, spanning)
+
+    def traverse(batches: Batches) -> Batches:
+        return (pa.record_batch([*np.array(some).T], names=Link._fields) for some in batched(links(batches), 10_000))
 
     gathered = join_listed(texts, placed).select("tree", "label", "text").repartition("tree")
-    return map_batches(gathered.sortWithinPartitions("tree"), traverse, "one long, other long")
+    schema = ", ".join(f"{name} long" for name in Link._fields)
+    return map_batches(gathered.sortWithinPartitions("tree"), traverse, schema)

@@ -3,7 +3,8 @@
 Each source's documents are put in a random order and, repeated once per epoch, form a stream of
 words. The mix takes as many words of that stream as the source's target and cuts them into blocks.
 A hypergeometric splitting tree deals each source's number of blocks to the shards, a permutation says
-which blocks those are, and every shard is shuffled on its own. Texts are read only to count words.
+which blocks those are, and every shard is shuffled on its own.
+Planning reads the texts only to count their words.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,20 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierfold.frames import aggregate, derive, require_columns
-from tierfold.llm.corpus import texts_of
+from tierfold.llm.corpus import VERSION, texts_of
 from tierfold.llm.splitting_tree import split_quotas
 from tierfold.workspace import materialise, materialise_with_metrics
 
 # The table of sources is broadcast, and a node of the splitting tree holds an entry for each.
 MAX_SOURCES = 100_000
 
+_WORD = r"r'[^\x20\x09-\x0D]+'"
+
 # A prime above any number of blocks, so that multiplying by it permutes their numbers.
 _PRIME = 7_046_029_254_386_353_139
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """The sources share ``volume`` times the corpus's words by weight, but none gives over ``max_epochs`` times its own.
+    """Sources share ``volume`` times the corpus's words by weight, and give at most ``max_epochs`` times their own.
 
     ``weights`` either maps sources to weights, with 0 for those it leaves out, or is repeated over the
     sources in code-point order, null last. What a source cannot give is shared by the others.
@@ -54,7 +57,7 @@ class Mix(NamedTuple):
 
     ``documents`` has ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, all in words, and ``source``.
     ``layout`` has a row per document and block: the block's ``shard`` and ``position`` in that, the ``offset``
-    in the block, and ``doc_id``, ``epoch``, ``first_word`` and ``n_words`` of what lies there.
+    in the block, and ``doc_id``, ``version``, ``epoch``, ``first_word`` and ``n_words`` of what lies there.
     """
 
     documents: DataFrame
@@ -74,8 +77,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
         texts_of(docs, "string(source) AS source").selectExpr(
             "monotonically_increasing_id() AS row",
             "doc_id",
+            VERSION,
             "source",
-            r"bigint(regexp_count(text, r'[^\x20\x09-\x0D]+')) AS size",
+            f"bigint(regexp_count(text, {_WORD})) AS size",
         ),
         rows="count(*)",
     )
@@ -91,8 +95,27 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
         sourced.join(taken.hint("merge"), "row", "left").selectExpr(
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
         ),
-        layout.select("shard", "position", "offset", "doc_id", "epoch", "first_word", "n_words"),
+        layout.select("shard", "position", "offset", "doc_id", "version", "epoch", "first_word", "n_words"),
+    )
+
+
+def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
+    """What a trainer reads: each block's ``shard``, ``position`` and ``texts``, the parts of documents that fill it.
+
+    ``mix`` must have been planned from ``docs``. Rows come shard by shard, in the order of their positions.
+    A part keeps the white space that follows each of its words.
+    """
+    key = ["doc_id", "version"]
+    wanted = aggregate(mix.layout, key, parts="collect_list(struct(shard, position, offset, first_word, n_words))")
+    # Equal rows are interchangeable, so one of them gives the parts of all.
+    texts = texts_of(docs).selectExpr("*", VERSION).dropDuplicates(key).join(wanted.hint("merge"), key)
+    split = texts.selectExpr(rf"regexp_extract_all(text, {_WORD} || r'[\x20\x09-\x0D]*', 0) AS words", "parts")
+    parts = split.selectExpr("words", "inline(parts)").selectExpr(
+        "shard", "position", "offset", "array_join(slice(words, int(first_word) + 1, int(n_words)), '') AS text"
     )
+    in_order = "sort_array(collect_list(struct(offset, text))).text"
+    blocks = aggregate(parts.repartition("shard"), ["shard", "position"], texts=in_order)
+    return blocks.sortWithinPartitions("shard", "position")
 
 
 def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -108,7 +131,7 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per source, with its ``source_no``, ``source_size``, ``target``, and that in whole ``words`` and ``blocks``."""
+    """Each source's ``source_no``, ``source_size`` and ``target``, and the latter in ``words`` and ``blocks``."""
     sizes, seen = materialise_with_metrics(aggregate(sized, ["source"], source_size="sum(size)"), sources="count(*)")
     if seen["sources"] > MAX_SOURCES:
         raise ValueError(f"{seen['sources']} sources are too many to weigh; group them into at most {MAX_SOURCES}")
@@ -170,9 +193,10 @@ def _placed_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     """The ``shard`` and ``position`` of each ``block`` of each ``source_no``."""
     shares = split_quotas(sources, shards, seed).repartition("shard")
     slots = shares.selectExpr("shard", "source_no", "explode(sequence(first_slot, first_slot + blocks - 1)) AS slot")
+    shuffled = f"PARTITION BY shard ORDER BY xxhash64({seed}L, source_no, slot), source_no"
     return slots.join(F.broadcast(sources.select("source_no", "blocks")), "source_no").selectExpr(
         "source_no",
         f"bigint(pmod(CAST(slot AS decimal(18)) * {_PRIME}BD + xxhash64({seed}L, source_no), blocks)) AS block",
         "shard",
-        f"row_number() OVER (PARTITION BY shard ORDER BY xxhash64({seed}L, source_no, slot), source_no) - 1 AS position",
+        f"row_number() OVER ({shuffled}) - 1 AS position",
     )

@@ -105,13 +105,14 @@ def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a self-attention model of subwords, and under a unigram model of words."""
+    """Each document's log10 probability under a self-attention model of subwords and a unigram model of words."""
     docs, encoder = table(spark, data_dir, "documents"), SubwordEncoder.from_file(tokenizer_file(VOCABULARY))
     texts = texts_of(docs, f"{LIKELIHOOD_HELD_OUT} AS held_out").selectExpr("*", VERSION)
     encoded = materialise(with_subwords(texts, encoder).drop("text"))
     scored = score_with_attention(encoded, train_attention_model(encoded.where("NOT held_out"), encoder))
     baseline = unigram_scores(docs, f"NOT {LIKELIHOOD_HELD_OUT}")
-    both = baseline.join(scored.drop("subwords").dropDuplicates(["doc_id", "version"]).hint("merge"), ["doc_id", "version"])
+    key = ["doc_id", "version"]
+    both = baseline.join(scored.drop("subwords").dropDuplicates(key).hint("merge"), key)
     return both.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
 
 
@@ -128,6 +129,25 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
+NEAR_COPIES_SQL = rf"""
+WITH RECURSIVE
+    split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+    shingles AS MATERIALIZED (
+        SELECT DISTINCT doc_id, unnest(
+            [array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        FROM split WHERE len(words) > 0),
+    sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+    sized AS (FROM shingles JOIN sizes USING (doc_id)),
+    links AS MATERIALIZED (
+        SELECT a.doc_id, b.doc_id AS other_id FROM sized a JOIN sized b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+        HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))),
+    reach(doc_id, other_id) AS (
+        SELECT doc_id, doc_id FROM documents
+        UNION SELECT reach.doc_id, links.other_id FROM reach JOIN links ON links.doc_id = reach.other_id)
+SELECT doc_id, n_shingles, min(other_id) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+"""
+
 EXACT_COPIES_SQL = f"""
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
        doc_id = max(doc_id) OVER same AS kept, sha256(lowered) AS text_sha256

@@ -20,6 +20,15 @@ MAX_BITMAP_WORDS = 512
 BATCH_PAIRS = 512
 
 
+class Link(NamedTuple):
+    """The labels of two similar sets, the smaller first, and the sizes of their intersection and union."""
+
+    doc_id: int
+    other_id: int
+    n_common: int
+    n_either: int
+
+
 class Level(NamedTuple):
     """The nodes at one height. Node ``i`` has the children ``FANOUT * i`` onwards in the level below.
 
@@ -68,32 +77,40 @@ def build_tree(sets: Sequence[np.ndarray]) -> list[Level]:
     return levels
 
 
-def spanning_links(sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Pairs of labels that join the same components as all pairs of similar sets would.
+def find_links(sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction, spanning: bool) -> Iterator[Link]:
+    """The links between similar sets of different labels. A set is its distinct tokens, ascending.
 
-    Sets are ascending, distinct tokens, and those with one label are known to be connected. A pair
-    of nodes is also dropped once everything below both is connected, so a group of near copies takes
-    about one exact comparison per member.
+    With ``spanning``, each link makes its two labels one, and only enough links are returned to join the
+    same components. A group of near copies then takes about one exact comparison per member.
     """
     order = np.lexsort(([len(tokens) for tokens in sets], -_group_sizes(labels)))
     sets, labels = [sets[at] for at in order], labels[order]
-    levels = build_tree(sets)
+    components = labels.copy()
+    for one, other in _candidate_pairs(build_tree(sets), components, threshold):
+        overlap = _overlap(sets[one], sets[other])
+        union = len(sets[one]) + len(sets[other]) - overlap
+        if _reaches(overlap, union, threshold):
+            yield Link(*sorted(labels[[one, other]].tolist()), overlap, union)
+            if spanning:
+                components[components == components[other]] = components[one]
+
+
+def _candidate_pairs(levels: Sequence[Level], components: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, int]]:
+    """The dual traversal: pairs of leaves that no bound rules out, unless ``components`` has joined them by then."""
     pending = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while pending:
         height, left, right = pending.pop()
-        firsts = np.arange(0, len(labels), FANOUT**height)
-        low, high = np.minimum.reduceat(labels, firsts), np.maximum.reduceat(labels, firsts)
+        firsts = np.arange(0, len(components), FANOUT**height)
+        low, high = np.minimum.reduceat(components, firsts), np.maximum.reduceat(components, firsts)
         apart = np.minimum(low[left], low[right]) != np.maximum(high[left], high[right])
         left, right = left[apart], right[apart]
         possible = levels[height].may_link(left, right, threshold)
         left, right = left[possible], right[possible]
         if height:
             pending += [(height - 1, *pairs) for pairs in _child_pairs(left, right, len(levels[height - 1].bitmaps))]
-            continue
-        for one, other in zip(left.tolist(), right.tolist(), strict=True):
-            if labels[one] != labels[other] and _similar(sets[one], sets[other], threshold):
-                yield int(labels[one]), int(labels[other])
-                labels[labels == labels[other]] = labels[one]
+        else:
+            leaves = zip(left.tolist(), right.tolist(), strict=True)
+            yield from ((one, other) for one, other in leaves if components[one] != components[other])
 
 
 def _group_sizes(labels: np.ndarray) -> np.ndarray:
@@ -110,9 +127,8 @@ def _child_pairs(left: np.ndarray, right: np.ndarray, nodes: int) -> Iterator[tu
     return ((left[at : at + BATCH_PAIRS], right[at : at + BATCH_PAIRS]) for at in range(0, len(left), BATCH_PAIRS))
 
 
-def _similar(one: np.ndarray, other: np.ndarray, threshold: Fraction) -> bool:
-    overlap = len(np.intersect1d(one, other, assume_unique=True))
-    return _reaches(overlap, len(one) + len(other) - overlap, threshold)
+def _overlap(one: np.ndarray, other: np.ndarray) -> int:
+    return len(np.intersect1d(one, other, assume_unique=True))
 
 
 def _reaches(part: np.ndarray | int, whole: np.ndarray | int, threshold: Fraction) -> np.ndarray | bool:

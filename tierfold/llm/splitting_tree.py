@@ -39,7 +39,8 @@ def hypergeometric(population: str, marked: str, draws: str, lot: str) -> str:
     probability plus Gumbel noise is highest. By Hoeffding's bound, the outcomes too far from the mean
     to be visited have a probability under 1e-21 in all.
     """
-    mean, reach = f"bigint(double({draws}) * {marked} / {population})", f"bigint(5 * sqrt(least({draws}, {marked})) + 2)"
+    mean = f"bigint(double({draws}) * {marked} / {population})"
+    reach = f"bigint(5 * sqrt(least({draws}, {marked})) + 2)"
     lowest = f"greatest(0L, {draws} + {marked} - {population}, {mean} - {reach})"
     highest = f"least({draws}, {marked}, {mean} + {reach})"
     ratio = f"try_divide(({marked} - k + 1D) * ({draws} - k + 1), double(k) * ({population} - {marked} - {draws} + k))"
@@ -56,7 +57,8 @@ def hypergeometric(population: str, marked: str, draws: str, lot: str) -> str:
 def _halve(nodes: DataFrame, seed: int) -> DataFrame:
     """The children of each node. The left one draws from one source after another, given the earlier draws."""
     draw = hypergeometric("urn.population", "quota.blocks", "urn.draws", f"{seed}L, shard, shards, quota.source_no")
-    halved = derive(nodes, left_shards="shards DIV 2", left_total="CAST(total AS decimal(19)) * (shards DIV 2) DIV shards")
+    left_total = "CAST(total AS decimal(19)) * (shards DIV 2) DIV shards"
+    halved = derive(nodes, left_shards="shards DIV 2", left_total=left_total)
     # The inner ``transform`` only gives the draw a name, so that it is made once.
     drawn = derive(
         halved,

@@ -154,4 +154,5 @@ def _read_file(location: str, name: str, start: int, wanted: list[int] | None) -
             rows = chosen[part]
             content = b"".join(map(reader.frame, ranges(first_frames[rows], frames[rows]).tolist()))
             ids = binary_rows(np.frombuffer(content, f"<u{id_bytes}").astype("<u4"), offsets_of(lengths[rows]))
-            yield pa.record_batch({"doc_id": doc_ids[rows], "start": starts[rows], "n_tokens": lengths[rows], "ids": ids})
+            columns = [doc_ids[rows], starts[rows], lengths[rows], ids]
+            yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfold.frames import aggregate, derive
+from tierfold.frames import aggregate
 from tierfold.llm.arrays import binary_rows, distinct, flat_bytes, offsets_of, ranges, row_sums, rows_of
 from tierfold.llm.corpus import labelled_sample, readable_text
 from tierfold.llm.string_kernel import Landmarks, subsequences
@@ -73,7 +73,7 @@ class ToxicityModel:
         return verdicts(np.maximum.reduceat(sums, offsets_of(sentences.counts)[:-1]) + self.bias)
 
     def worst_sentences(self, texts: pa.Array) -> pa.RecordBatch:
-        """Each text's few worst sentences: its ``row``, their ``place`` and ``margin``, and ``words``, the worst first."""
+        """Each text's worst sentences: its ``row``, and their ``place``, ``margin`` and ``words``, the worst first."""
         sentences = split_sentences(texts)
         weights, rows, places = self._weights(sentences), rows_of(sentences.counts), ranges(0, sentences.counts)
         margins = row_sums(weights, sentences.lengths) + self.bias

@@ -20,10 +20,10 @@ _SCHEMA = "doc_id long, version long, learned boolean, words long, known long, l
 def unigram_scores(docs: DataFrame, learn_from: str) -> DataFrame:
     """Count the words of the rows for which the SQL ``learn_from`` holds, and score all rows by those counts.
 
-    Returns ``doc_id``, ``version`` (a hash of the text), ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``,
-    a log10 probability. Tokens are the words between ASCII white space, with A to Z lower-cased, and
-    one end. The vocabulary is never gathered: each chunk of text asks the owners of its words' 62-bit
-    fingerprints for their totals, so the commonest word costs no more than a rare one.
+    Returns ``doc_id``, ``version`` (a hash of the text), ``n_tokens``, ``n_known``, ``train_tokens`` and
+    ``base_score``, a log10 probability. Tokens are the words between ASCII white space, with A to Z
+    lower-cased, and one end. The vocabulary is never gathered: each chunk of text asks the owners of
+    its words' 62-bit fingerprints for their totals, so the commonest word costs no more than a rare one.
 
     A null text is an end alone, and texts of any length count whole. Repeated rows count and
     appear each time. If no row is learned from, every score is 0. Rows without an id and all other
@@ -55,7 +55,8 @@ def _learned_counts(ids: np.ndarray, lengths: np.ndarray, learned: np.ndarray) -
 
 def _word_counts(chunk: pa.RecordBatch) -> Items:
     words = split_words(pc.ascii_lower(chunk["text"]))
-    doc_ids, versions, learned = (chunk[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "version", "learned"))
+    doc_ids, versions = chunk["doc_id"].to_numpy(), chunk["version"].to_numpy()
+    learned = chunk["learned"].to_numpy(zero_copy_only=False)
     counts = _learned_counts(words.ids, words.counts, learned)
     kept = doc_ids, versions, learned, words.counts, words.ids
     return Items(hashes_of(words.vocabulary), np.arange(len(counts), dtype=np.uint32), counts, kept)
