@@ -13,7 +13,8 @@ TICK = 0.000001
 
 
 def test_a_summary_is_stale_from_its_start_until_just_before_its_end(strained):
-    minutes, hour, untouched = summary("room", at(300), 1), summary("room", MIDNIGHT, 2, None), summary("Room", at(300), 1)
+    minutes, hour = summary("room", at(300), 1), summary("room", MIDNIGHT, 2, None)
+    untouched = summary("Room", at(300), 1)
     # The extremes of the 5-minute summary are 17 and 23.
     edges = [(300 - TICK, 99.0), (300, 17.0), (450, None), (451, 23.01), (600 - TICK, 16.99), (600, 99.0), (3600, 0.0)]
     late = [reading("room", at(second), value) for second, value in edges]
@@ -82,10 +83,12 @@ def test_each_invariant_of_a_summary_at_its_limit(spark):
 
 
 def test_a_clock_offset_is_the_median_lead_with_halves_away_from_zero(spark):
-    leads = {"half ahead": [449, 451], "half behind": [-450], "under half": [450, 450 - TICK], "stray": [3600, 3590, 9e6]}
+    leads = {"ahead": [449, 451], "behind": [-450], "under half": [450, 450 - TICK], "stray": [3600, 3590, 9e6]}
     rows = [
-        (*reading(series, at(1000 * poll + lead)), poll) for series, own in leads.items() for poll, lead in enumerate(own)
+        (*reading(series, at(1000 * poll + lead)), poll)
+        for series, own in leads.items()
+        for poll, lead in enumerate(own)
     ]
     log = frame(spark, [(poll, poll, "gateway", at(1000 * poll)) for poll in range(3)], POLL_LOG)
-    expected = {"half ahead": 15, "half behind": -15, "under half": 0, "stray": 60}
+    expected = {"ahead": 15, "behind": -15, "under half": 0, "stray": 60}
     assert_same_rows(clock_offsets(frame(spark, rows, ARRIVALS), log), expected.items())

@@ -63,7 +63,8 @@ def test_hundreds_of_commits_leave_a_store_no_larger_than_a_few(spark, store):
 
     seen = []
     for step in range(200):
-        store.begin().append("log", spark.range(step, step + 1, 1, 1)).replace("state", spark.range(0, 1, 1, 1)).commit()
+        row = spark.range(step, step + 1, numPartitions=1)
+        store.begin().append("log", row).replace("state", row).commit()
         seen.append(footprint())
     commits, folders, commit_bytes = map(max, zip(*seen, strict=True))
     assert commits == KEPT_VERSIONS and folders <= 2 * KEPT_VERSIONS + 3 * MERGED_FOLDERS and commit_bytes < 2_000
@@ -147,7 +148,8 @@ def test_text_times_must_fit_a_format_wholly_in_any_session_zone(strained):
         "0001-01-01 00:00:00.0": datetime.min,
         "29/02/2024T23:59": datetime(2024, 2, 29, 23, 59),
     }
-    odd = [None, "", "29/02/2023T00:00", "1/02/2024T00:00", "01/01/0000T00:00", "01/01/2024T24:00", "01/01/2024T00:0\u0663"]
+    odd = [None, "", "29/02/2023T00:00", "1/02/2024T00:00", "01/01/0000T00:00"]
+    odd += ["01/01/2024T24:00", "01/01/2024T00:0\u0663"]
     odd += ["2024-01-01 00:00:00", "2024-01-01 00:00:00.12", "2024-01-01 00:00:60.0", "2024-01-01 00:00:00.0\n"]
     table = strained.createDataFrame([(text,) for text in [*fitting, *odd]], ["a.b"])
     parsed = parse_time(table, "a.b", ["yyyy-MM-dd HH:mm:ss.S", "dd/MM/yyyy'T'HH:mm"], into="time")

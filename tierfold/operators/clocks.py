@@ -29,7 +29,8 @@ def clock_offsets(arrivals: DataFrame, poll_log: DataFrame, step_minutes: int =
     """
     newest = aggregate(usable(first_deliveries(arrivals)), ["id", "poll"], newest="max(datetime)")
     timed = attach(newest, poll_times(poll_log, arrivals), ["poll"])
-    leads = aggregate(timed, ["id"], leads=f"sort_array(collect_list({periods_between('delivered_at', 'newest', MICROSECOND)}))")
+    lead = periods_between("delivered_at", "newest", MICROSECOND)
+    leads = aggregate(timed, ["id"], leads=f"sort_array(collect_list({lead}))")
     # Twice the median is a whole number of microseconds, so the rounding is exact.
     doubled = derive(leads, doubled="leads[(size(leads) - 1) DIV 2] + leads[size(leads) DIV 2]")
     step = step_minutes * MINUTE // MICROSECOND

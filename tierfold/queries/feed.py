@@ -73,7 +73,8 @@ def align_sensor_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALIGN_SENSOR_CLOCKS_SQL = f"""
     WITH leads AS (
-        SELECT id, epoch_us(newest) - (SELECT epoch_us(max(delivered_at)) FROM poll_log l WHERE l.poll <= a.poll) AS micros
+        SELECT id,
+               epoch_us(newest) - (SELECT epoch_us(max(delivered_at)) FROM poll_log l WHERE l.poll <= a.poll) AS micros
         FROM (SELECT id, poll, max(datetime) AS newest FROM {sql.FIRST_DELIVERIES} GROUP BY ALL) a),
     offsets AS (SELECT id, 15 * round(median(micros) / 900e6)::BIGINT AS offset_minutes FROM leads GROUP BY id)
     SELECT readings.*, offset_minutes, datetime - to_minutes(offset_minutes) AS server_time

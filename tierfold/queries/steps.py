@@ -55,7 +55,7 @@ SLICE_TIER_SQL = f"SELECT * FROM ({SLICE_SUMMARIES_SQL}) WHERE type = 1"
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time field of each three-field logger line, typed by the loggers' standard format; null if it does not fit."""
+    """The time field of each logger line with three fields, typed by the standard format; null if it does not fit."""
     fields = split_lines(Tables(spark, data_dir).reading_lines)
     return parse_time(fields, "time_text", into="datetime").select("line_id", "time_text", "datetime")
 

@@ -140,8 +140,36 @@ STREAM_ACTIVITY_SESSIONS_SQL = f"""
     GROUP BY id, spell"""
 
 
+def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One warning each time a series sends nothing for ten minutes, by the times at which the polls were delivered."""
+    tables, location = Tables(spark, data_dir), new_folder(spark, "silences")
+    replay = Replay.by_poll(activity.with_logged_clock(tables.arrivals, tables.poll_log))
+
+    def alerts(received: DataFrame) -> DataFrame:
+        return activity.silence_alerts(received).select("id", "last_poll", "last_reading", "readings")
+
+    replay.play(lambda received: start_appending(alerts(received), location, WITHOUT_PAUSE))
+    return read_table(spark, location, alerts(replay.stream).schema)
+
+
+# Spark keeps a watermark in whole milliseconds.
+STREAM_SILENCE_ALERTS_SQL = """
+    WITH timed AS MATERIALIZED (
+        SELECT *, coalesce(
+            (SELECT max(delivered_at) FROM poll_log l WHERE l.poll <= a.poll),
+            (SELECT min(delivered_at) FROM poll_log)) AS received
+        FROM arrivals a),
+    marked AS (
+        SELECT *, received > lag(received) OVER (PARTITION BY id ORDER BY received) + to_minutes(10) AS begins
+        FROM timed WHERE id IS NOT NULL)
+    SELECT id, max(poll) AS last_poll, max(datetime) AS last_reading, count(*) AS readings
+    FROM (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY id ORDER BY received) AS spell FROM marked)
+    GROUP BY id, spell
+    HAVING max(received) + to_minutes(10) <= (SELECT date_trunc('millisecond', max(received)) FROM timed)"""
+
+
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger per file after the lines have landed in two deliveries that split every file, with a restart between."""
+    """The ledger per file after its lines have landed in two deliveries, with a restart between them."""
     replay = Replay(Tables(spark, data_dir).reading_lines, "IF(xxhash64(line_id) < 0, 1, 2)")
     return ingest.file_ledger(_play_with_restart(replay, new_store(spark, "ingested"), ingest.start_ingestion))
 

@@ -92,7 +92,8 @@ def outdated_summaries(summaries: DataFrame, arrivals: DataFrame, policy: Policy
     below = ranked.selectExpr(*SUMMARY_KEY, "temperature AS minimum", "up_to - copies AS below_minimum")
     up_to = ranked.selectExpr(*SUMMARY_KEY, "temperature AS maximum", "up_to AS up_to_maximum")
     within = "greatest(coalesce(up_to_maximum, valued) - coalesce(below_minimum, 0L), 0L)"
-    counted = attach(attach(outdated, below, [*SUMMARY_KEY, "minimum"], "left"), up_to, [*SUMMARY_KEY, "maximum"], "left")
+    counted = attach(outdated, below, [*SUMMARY_KEY, "minimum"], "left")
+    counted = attach(counted, up_to, [*SUMMARY_KEY, "maximum"], "left")
     beyond = f"valued - {within} AS beyond_extremes"
     return counted.selectExpr("reference", *SUMMARY_KEY, "late_rows", "first_poll", beyond)
 

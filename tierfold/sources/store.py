@@ -172,8 +172,9 @@ class Change:
 
     def write(self) -> Change:
         """Run the outstanding writes side by side. Readers do not see them yet."""
+        spark = self._store.spark
         with ThreadPoolExecutor() as pool:
-            jobs = [pool.submit(inheritable_thread_target(self._store.spark)(self._write), name) for name in self._unwritten]
+            jobs = [pool.submit(inheritable_thread_target(spark)(self._write), name) for name in self._unwritten]
         for job in jobs:
             job.result()
         self._unwritten.clear()
@@ -186,7 +187,9 @@ class Change:
             self.write()
         self._store._publish(self._state, self._version, self._written)
 
-    def _stage(self, table: str, part: str, rows: DataFrame, partition_by: Sequence[str], generation: int | None) -> None:
+    def _stage(
+        self, table: str, part: str, rows: DataFrame, partition_by: Sequence[str], generation: int | None
+    ) -> None:
         schema = StructType([field for field in rows.schema if field.name not in partition_by])
         folders = self._state["tables"].setdefault(table, _empty_table(schema))["parts"].setdefault(part, [])
         name = f"{table}/{part}/{self._version:010d}-{uuid.uuid4().hex[:8]}"

@@ -41,13 +41,16 @@ def write_table(frame: DataFrame, location: str, partition_by: Sequence[str] = (
     return read_table(frame.sparkSession, location, frame.schema).select(*frame.columns)
 
 
-def parse_time(table: DataFrame, column: str, formats: str | Sequence[str] = TIME_FORMAT, into: str | None = None) -> DataFrame:
+def parse_time(
+    table: DataFrame, column: str, formats: str | Sequence[str] = TIME_FORMAT, into: str | None = None
+) -> DataFrame:
     """Type a text column as zoneless times, in place or ``into`` another, by the first of ``formats`` that fits.
 
     Text that fits none becomes null, so its row is retained by every pass and never ends a job.
     """
     require_columns(table, [column], "the table")
-    attempts = [parsed_time(_quoted(column), pattern) for pattern in ([formats] if isinstance(formats, str) else formats)]
+    patterns = [formats] if isinstance(formats, str) else formats
+    attempts = [parsed_time(_quoted(column), pattern) for pattern in patterns]
     return derive(table, **{into or column: f"coalesce({', '.join(attempts)})"})
 
 

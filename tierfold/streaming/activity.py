@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from tierfold.frames import derive
-from tierfold.functions.time import duration_text, interval
+from tierfold.functions.time import duration_text, epoch_micros, interval
+from tierfold.operators.clocks import poll_times
+from tierfold.operators.joins import attach
 from tierfold.operators.sequences import merge_spans, sessions
 from tierfold.schemas import schema_of
 from tierfold.sources.store import Change, TableStore
@@ -74,6 +76,14 @@ def with_wall_clock(arrivals: DataFrame) -> DataFrame:
     return derive(arrivals.unionByName(ticks, allowMissingColumns=True), received="current_timestamp()")
 
 
+def with_logged_clock(arrivals: DataFrame, poll_log: DataFrame) -> DataFrame:
+    """Stamp a recorded feed with the time its polls were ``received``. Polls before the log get its first time."""
+    timed = attach(arrivals, poll_times(poll_log, arrivals), ["poll"], "left")
+    first_logged = poll_log.selectExpr("min(delivered_at)").scalar()
+    timed = timed.withColumn("delivered_at", F.coalesce("delivered_at", first_logged))
+    return timed.selectExpr(*arrivals.columns, f"timestamp_micros({epoch_micros('delivered_at')}) AS received")
+
+
 def silence_alerts(received: DataFrame, silence: timedelta = timedelta(minutes=10)) -> DataFrame:
     """A stream, for append mode, of one warning each time a series has sent nothing for ``silence``.
 
