@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import Document, awkward_documents, frame, identified, lowered, prose, sorted_rows, words_of
-from tierfold.llm.attention import Network, linear_exp2
+from tierfold.llm.attention import Network, bit_pattern, linear_exp2
 from tierfold.llm.language_model import (
     AttentionModel,
     TokenClasses,
@@ -35,8 +35,9 @@ def next_token_probability(model, context, token):
     weights = model.network._weights(model.parameters)
     inputs = [weights.embeddings[model.tokens.rows[earlier]] for earlier in reversed(context)]
     scores = [inputs[0] @ weights.query @ key + weights.distance[back] for back, key in enumerate(inputs)]
-    attended = np.average(inputs, axis=0, weights=linear_exp2(np.array(scores, np.float32)))
-    odds = linear_exp2(np.maximum(attended @ weights.value + inputs[0], 0) @ weights.output + weights.prior)
+    attended = np.average(inputs, axis=0, weights=linear_exp2(bit_pattern(np.array(scores))))
+    hidden = np.maximum(attended @ weights.value + inputs[0], 0)
+    odds = linear_exp2(bit_pattern(hidden @ weights.output + weights.prior))
     return odds[model.tokens.classes[token]] / odds.sum() * 10 ** model.tokens.log_shares[token]
 
 
@@ -59,7 +60,7 @@ def test_probabilities_add_up_to_one():
 
 
 def test_the_gradient_equals_finite_differences():
-    network, chance = replace(TINY, exp2=np.exp2), np.random.default_rng(15)
+    network, chance = replace(TINY, exp2=lambda pattern: np.exp2(pattern / 2**23 - 127)), np.random.default_rng(15)
     parameters, batch = network.initial().astype(float), (chance.integers(0, 9, (3, 6)), chance.integers(-1, 4, (3, 4)))
 
     def loss(moved):
@@ -87,7 +88,8 @@ def test_training_learns_what_only_attention_can_see(spark):
     assert all(-np.inf < row.score < 0 for row in rows)
     scores = {row.doc_id: row.score for row in rows}
     assert scores[9000] == scores[9001] == scores[9002]
-    assert min(scores[at] for at in range(200, 220)) > max(-40 * log10(4) * 1.3, *(scores[at] for at in range(220, 240)))
+    regular, shuffled = ([scores[at] for at in range(first, first + 20)] for first in (200, 220))
+    assert min(regular) > max(-40 * log10(4) * 1.3, *shuffled)
 
 
 def test_an_empty_table_trains_an_untrained_model(spark):
@@ -106,8 +108,12 @@ def test_unigram_scores_equal_brute_force(spark, learned_below):
     tokens = [(document.doc_id, [*words_of(lowered(document.text)), None]) for document in identified(documents)]
     counts = Counter(token for doc_id, own in tokens if doc_id < learned_below for token in own)
     total = counts.total()
+
+    def log_probability(token):
+        return log10((counts[token] + 1) / (total + len(counts) + 1))
+
     expected = [
-        (doc_id, len(own), sum(counts[t] > 0 for t in own), total, sum(log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
+        (doc_id, len(own), sum(counts[token] > 0 for token in own), total, sum(map(log_probability, own)))
         for doc_id, own in tokens
     ]
     scores = unigram_scores(frame(spark, documents), f"doc_id < {learned_below}")

@@ -20,7 +20,8 @@ from tierfold.llm.subwords import SubwordEncoder, tokenizer_file
 from tierfold.llm.token_files import FRAME_TOKENS, read_token_files, write_token_files
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-FRAGMENTS = [*" \n\t\x0b\x1c\x00.,'!aAsSzIJ1éÉΣİ̌̇ 😀", "'ll", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+CHARACTERS = " \n\t\x0b\x1c\x00\xa0.,'!-/<aAsSzIJ1éÉß×÷ÞÿΣİ\u030c\u0307😀"
+FRAGMENTS = [*CHARACTERS, "'ll", "'S", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module", params=VOCABULARIES)

@@ -8,26 +8,31 @@ with one head a key matrix folds into the query matrix.
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate, pairwise
 from math import log, prod
 from typing import NamedTuple
 
 import numpy as np
 
-from tierfold.llm.arrays import offsets_of
+# A float's bits for 1, and for a doubling.
+_ONE, _DOUBLING = np.float32(127 * 2**23), np.float32(2**23)
 
 # Within this limit, powers of two and their sums neither overflow nor vanish, so no maximum has to be subtracted.
-_LOGIT_LIMIT = 60.0
+_LOGIT_LIMIT = 60
 
 
-def linear_exp2(bits: np.ndarray) -> np.ndarray:
-    """``2 ** bits``, interpolated linearly between whole exponents by writing them into a float (Schraudolph, 1999).
+def linear_exp2(pattern: np.ndarray) -> np.ndarray:
+    """``2 ** bits``, given ``bit_pattern(bits)``, interpolated linearly between whole exponents (Schraudolph, 1999).
 
-    It is several times faster than ``np.exp2``. The network is trained and normalised with the same
-    function, so its probabilities still add up to 1. ``bits`` is overwritten.
+    It is many times faster than ``np.exp2``. The network is trained and normalised with the same
+    function, so its probabilities still add up to 1.
     """
-    bits += np.float32(127)
-    bits *= np.float32(2**23)
-    return bits.astype(np.int32).view(np.float32)
+    return pattern.astype(np.int32).view(np.float32)
+
+
+def bit_pattern(bits: np.ndarray | int) -> np.ndarray:
+    """The number that, read as a float, is about ``2 ** bits``. The map is affine, so it folds into the weights."""
+    return _ONE + _DOUBLING * bits
 
 
 class Weights(NamedTuple):
@@ -74,17 +79,17 @@ class Network:
     def probabilities(self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The probability of the class in ``targets``, of shape ``(windows, stride)``, at each scored position."""
         odds = self._forward(self._weights(parameters), windows).odds
-        return (odds[np.arange(targets.size), targets.ravel()] / _sums(odds)).reshape(targets.shape)
+        return (odds.take(self._cells(targets)) / _sums(odds)).reshape(targets.shape)
 
     def gradient(self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed loss in bits. Positions whose target is -1 do not count."""
-        weights, flat = self._weights(parameters), np.empty_like(parameters)
+        weights, flat = self._weights(parameters), np.zeros_like(parameters)
         slopes, seen = self._weights(flat), self._forward(weights, windows)
-        batch, wanted = (len(windows), self.stride, -1), targets.ravel()
+        batch, counted = (len(windows), self.stride, -1), (targets.ravel() >= 0).astype(parameters.dtype)
 
         d_logits = seen.odds
-        d_logits *= ((wanted >= 0) / _sums(d_logits))[:, None]
-        d_logits[np.arange(len(wanted)), wanted] -= wanted >= 0
+        d_logits *= (counted / _sums(d_logits))[:, None]
+        d_logits.ravel()[self._cells(targets)] -= counted
         slopes.output[:] = seen.hidden.T @ d_logits
         slopes.prior[:] = _sums(d_logits.T)
         d_hidden = d_logits @ weights.output.T
@@ -92,47 +97,52 @@ class Network:
         slopes.value[:] = seen.context.T @ d_hidden
 
         d_context = d_hidden @ weights.value.T
-        per_bit = d_context * log(2)
-        d_scores = per_bit.reshape(batch) @ seen.inputs.mT
-        d_scores -= _sums(per_bit * seen.context).reshape(batch)
+        # The scores, and so the queries, are in units of bit patterns.
+        per_unit = d_context * (log(2) / float(_DOUBLING))
+        d_scores = per_unit.reshape(batch) @ seen.inputs.mT
+        d_scores -= _sums(per_unit * seen.context).reshape(batch)
         d_scores *= seen.attention
         per_place = _sums(d_scores.reshape(len(windows), -1).T)
-        slopes.distance[:] = np.bincount(self._distances.clip(0).ravel(), per_place, self.window)
+        slopes.distance[:] = _DOUBLING * np.bincount(self._distances.clip(0).ravel(), per_place, self.window)
         d_queries = (d_scores @ seen.inputs).reshape(-1, self.width)
-        slopes.query[:] = seen.current.T @ d_queries
+        slopes.query[:] = _DOUBLING * (seen.current.T @ d_queries)
 
         d_inputs = seen.attention.mT @ d_context.reshape(batch)
         d_inputs += d_scores.mT @ seen.queries
-        d_hidden += d_queries @ weights.query.T
+        d_hidden += d_queries @ (_DOUBLING * weights.query.T)
         d_inputs[:, -self.stride :] += d_hidden.reshape(batch)
-        for column, values in enumerate(d_inputs.reshape(-1, self.width).T):
-            slopes.embeddings[:, column] = np.bincount(windows.ravel(), values, self.rows)
+        _add_rows(slopes.embeddings, windows.ravel(), d_inputs.reshape(-1, self.width))
         return flat
 
     def _forward(self, weights: Weights, windows: np.ndarray) -> _Activations:
         inputs = weights.embeddings.take(windows, axis=0)
         current = inputs[:, -self.stride :].reshape(-1, self.width)
-        queries = (current @ weights.query).reshape(len(windows), self.stride, -1)
+        queries = (current @ (_DOUBLING * weights.query)).reshape(len(windows), self.stride, -1)
         scores = queries @ inputs.mT
-        visible = self._distances >= 0
-        scores += weights.distance[self._distances]
-        np.clip(scores, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=scores)
-        attention = self.exp2(scores)
-        attention *= visible.astype(attention.dtype)
-        attention /= _sums(attention.reshape(-1, self.window)).reshape(len(windows), -1, 1)
+        scores += bit_pattern(weights.distance)[self._distances]
+        attention = self._powers(scores)
+        attention *= (self._distances >= 0).astype(attention.dtype)
+        attention *= 1 / _sums(attention.reshape(-1, self.window)).reshape(len(windows), -1, 1)
         context = (attention @ inputs).reshape(-1, self.width)
 
         hidden = context @ weights.value
         hidden += current
         np.maximum(hidden, 0, out=hidden)
-        logits = hidden @ weights.output
-        logits += weights.prior
-        np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-        return _Activations(inputs, current, queries, attention, context, hidden, self.exp2(logits))
+        logits = hidden @ (_DOUBLING * weights.output)
+        # Long rows make NumPy's inner loops long.
+        logits.reshape(len(windows), -1)[:] += np.tile(bit_pattern(weights.prior), self.stride)
+        return _Activations(inputs, current, queries, attention, context, hidden, self._powers(logits))
+
+    def _powers(self, patterns: np.ndarray) -> np.ndarray:
+        return self.exp2(patterns.clip(bit_pattern(-_LOGIT_LIMIT), bit_pattern(_LOGIT_LIMIT), out=patterns))
 
     def _weights(self, flat: np.ndarray) -> Weights:
-        parts = np.split(flat, offsets_of([prod(shape) for shape in self._shapes])[1:-1])
-        return Weights(*map(np.reshape, parts, self._shapes))
+        parts = pairwise(accumulate(map(prod, self._shapes), initial=0))
+        return Weights(*(flat[slice(*part)].reshape(shape) for part, shape in zip(parts, self._shapes, strict=True)))
+
+    def _cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where each position's target lies in the flattened odds."""
+        return np.arange(0, targets.size * self.classes, self.classes) + np.maximum(targets.ravel(), 0)
 
     @cached_property
     def _shapes(self) -> list[tuple[int, ...]]:
@@ -161,6 +171,13 @@ class Adam:
         self.parameters -= unbiased_rate * self._mean / (np.sqrt(self._square) + 1e-3)
 
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at`` for whole rows, by its fast path for flat arrays. Complex numbers carry two columns at once."""
+    paired = np.result_type(table, 1j) if table.shape[1] % 2 == 0 else table.dtype
+    table, values = table.view(paired), values.view(paired)
+    np.add.at(table.ravel(), np.arange(table.size).reshape(table.shape).take(rows, axis=0).ravel(), values.ravel())
+
+
 def _sums(matrix: np.ndarray) -> np.ndarray:
     """Row sums. For short rows, a product with ones is much faster than ``sum``."""
     return matrix @ np.ones(matrix.shape[1], matrix.dtype)

@@ -8,45 +8,52 @@ its *class* from the context, and corpus counts give its share of that class.
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched, cycle, islice
+from itertools import cycle, islice
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierfold.frames import aggregate
-from tierfold.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges, row_sums, rows_of
+from tierfold.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges, row_sums
 from tierfold.llm.attention import Adam, Network
 from tierfold.llm.corpus import bounded_sample, readable_text
 from tierfold.llm.subwords import Encoded, SubwordEncoder
 from tierfold.llm.tasks import Batches, chunks, map_batches, share, with_computed
 
-# Few enough windows for a batch's arrays to stay in the processor's cache.
-BATCH_WINDOWS = 256
+# The windows in one step of the pass over all texts, or scored at once; and that pass's learning rate.
+BATCH_WINDOWS, PASS_RATE = 1024, 0.005
 
-# The batches whose gradients make one step of the pass over all texts.
-STEP_BATCHES = 4
-
-WARM_UP_DOCUMENTS, WARM_UP_BYTES, WARM_UP_RATE, PASS_RATE = 2_000, 8_192, 0.03, 0.005
+# The warm-up takes smaller, bolder steps on so many texts of at most so many bytes of ids.
+WARM_UP_WINDOWS, WARM_UP_RATE = 256, 0.03
+WARM_UP_DOCUMENTS, WARM_UP_BYTES = 2_000, 8_192
 
 STANDARD_NETWORK = Network()
 
 
 class Windows(NamedTuple):
-    """Rows of token ids for the network to read, and the ids that follow their scored positions, or -1."""
+    """Rows of embedding numbers for the network to read, the classes that follow, or -1, and the rows per text."""
 
     inputs: np.ndarray
     targets: np.ndarray
     per_text: np.ndarray
 
+    def batches(self, size: int, shuffler: np.random.Generator | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+        """The inputs and targets, ``size`` windows at a time; in order unless there is a ``shuffler``."""
+        order = shuffler.permutation(len(self.inputs)) if shuffler else np.arange(len(self.inputs))
+        for at in range(0, len(order), size):
+            chosen = order[at : at + size]
+            yield self.inputs.take(chosen, axis=0), self.targets.take(chosen, axis=0)
+
 
 @dataclass(frozen=True)
 class TokenClasses:
     """For every id, its embedding row, its class and the log10 of its share of that class.
 
-    The id after the vocabulary's last marks both ends of a text. One more entry serves for -1.
+    The id after the vocabulary's last marks both ends of a text.
     """
 
     rows: np.ndarray
@@ -66,7 +73,7 @@ class TokenClasses:
         own_rows = network.classes + np.arange(len(order))
         columns = np.where(own_rows < network.rows, own_rows, ranked), ranked, mass / np.bincount(ranked, mass)[ranked]
         rows, classes, shares = (column[np.argsort(order)] for column in columns)
-        return cls(rows, np.append(classes, -1), np.append(np.log10(shares), 0))
+        return cls(rows.astype(np.min_scalar_type(network.rows)), classes.astype(np.int16), np.log10(shares))
 
     @property
     def boundary(self) -> int:
@@ -88,29 +95,28 @@ class AttentionModel:
         ids, counts = _decoded(encoded, self.id_type)
         window, stride = self.network.window, self.network.stride
         per_text = counts // stride + 1
-        # A text follows a window of boundary ids. Whatever follows its end is hidden by the causal mask.
-        starts = offsets_of(counts + window)[:-1] + window
-        stream = np.full(len(ids) + (len(counts) + 2) * window, self.tokens.boundary, np.int32)
-        stream[ranges(starts, counts)] = ids
-        text, scored = rows_of(per_text), ranges(0, per_text) * stride
-        spans = np.lib.stride_tricks.sliding_window_view(stream, window + 1)[starts[text] + scored + stride - window - 1]
-        in_text = np.arange(stride) <= (counts[text] - scored)[:, None]
-        return Windows(spans[:, :-1], np.where(in_text, spans[:, -stride:], -1), per_text)
-
-    def batches(self, windows: Windows, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The embedding rows and target classes of ``windows``, a batch at a time."""
-        for at in range(0, len(order), BATCH_WINDOWS):
-            chosen = order[at : at + BATCH_WINDOWS]
-            yield self.tokens.rows.take(windows.inputs[chosen]), self.tokens.classes.take(windows.targets[chosen])
+        # Each text starts a row of ``stride`` places, after enough rows of boundary ids to fill a window.
+        lead = -(-(window - stride + 1) // stride)
+        first_rows = offsets_of(per_text + lead) + lead
+        stream = np.full(first_rows[-1] * stride, self.tokens.boundary)
+        stream[ranges(first_rows[:-1] * stride, counts)] = ids
+        scored = ranges(first_rows[:-1], per_text)
+        rows = np.pad(self.tokens.rows.take(stream), (window - stride + 1, window))
+        targets = self.tokens.classes.take(stream).reshape(-1, stride).take(scored, axis=0)
+        beyond_end = stride - 1 - counts % stride
+        targets.ravel()[ranges(np.cumsum(per_text) * stride - beyond_end, beyond_end)] = -1
+        return Windows(sliding_window_view(rows, window)[scored * stride], targets, per_text)
 
     def score(self, encoded: pa.Array) -> pa.RecordBatch:
         """The log10 probability of each text, and the number of tokens scored."""
-        windows = self.windows(encoded)
-        batches = self.batches(windows, np.arange(len(windows.inputs)))
-        predicted = np.concatenate([self.network.probabilities(self.parameters, *batch) for batch in batches])
-        scored, lengths = windows.targets >= 0, windows.per_text * self.network.stride
-        logs = np.log10(predicted) * scored + self.tokens.log_shares.take(windows.targets)
-        return pa.record_batch({"score": row_sums(logs.ravel(), lengths), "n_subwords": row_sums(scored.ravel(), lengths)})
+        windows, (ids, counts) = self.windows(encoded), _decoded(encoded, self.id_type)
+        batches = windows.batches(BATCH_WINDOWS)
+        logs = [np.log10(self.network.probabilities(self.parameters, *batch)) for batch in batches]
+        scored, lengths = windows.targets.ravel() >= 0, windows.per_text * self.network.stride
+        of_classes = row_sums(np.concatenate(logs, axis=None) * scored, lengths)
+        shares = self.tokens.log_shares
+        within_classes = row_sums(shares.take(ids), counts) + shares[self.tokens.boundary]
+        return pa.record_batch({"score": of_classes + within_classes, "n_subwords": row_sums(scored, lengths)})
 
 
 def with_subwords(docs: DataFrame, encoder: SubwordEncoder) -> DataFrame:
@@ -137,8 +143,8 @@ def train_attention_model(
         optimiser, shuffler = Adam(start.parameters), np.random.default_rng(0)
         for texts in (batch["subwords"][part] for batch in batches for part in chunks(batch["subwords"])):
             windows = start.windows(texts)
-            for step in batched(start.batches(windows, shuffler.permutation(len(windows.inputs))), STEP_BATCHES):
-                optimiser.step(sum(network.gradient(optimiser.parameters, *batch) for batch in step), PASS_RATE)
+            for batch in windows.batches(BATCH_WINDOWS, shuffler):
+                optimiser.step(network.gradient(optimiser.parameters, *batch), PASS_RATE)
             seen += np.count_nonzero(windows.targets >= 0)
         if seen:
             yield pa.record_batch({"seen": [seen], "parameters": [optimiser.parameters]})
@@ -190,8 +196,8 @@ def _warmed_up(model: AttentionModel, encoded: DataFrame, steps: int) -> np.ndar
     """Averaging only helps among models that lie close together, which random parameters do not ensure."""
     short = encoded.select("doc_id", "subwords").where(f"length(subwords) <= {WARM_UP_BYTES}")
     windows = model.windows(bounded_sample(short, WARM_UP_DOCUMENTS).toArrow()["subwords"])
-    order, optimiser = np.random.default_rng(0).permutation(len(windows.inputs)), Adam(model.parameters)
-    for batch in islice(cycle(model.batches(windows, order)), steps):
+    optimiser = Adam(model.parameters)
+    for batch in islice(cycle(windows.batches(WARM_UP_WINDOWS, np.random.default_rng(0))), steps):
         rate = WARM_UP_RATE * (1 - optimiser.steps / steps)
         optimiser.step(model.network.gradient(optimiser.parameters, *batch), rate)
     return optimiser.parameters

@@ -1,6 +1,8 @@
 """Subword ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
+import string
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -14,8 +16,16 @@ from tokenizers import Tokenizer
 from tierfold.llm.arrays import binary_rows, flat_bytes, offsets_of
 from tierfold.llm.words import WordMemo, as_bytes, split_words
 
-# A tokenizer is run word by word only if that changes nothing on these texts.
-_PROBES = ("The cat, The Dog.\nIt's  3.14\tor 'A'... Élan vital, x.y,z\r\n", " lead and trail ", "<|endoftext|>A b")
+# The small letters of ASCII and Latin-1. In UTF-8 the latter begin with 0xC3, and bit 0x20 tells both from capitals.
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(f"[{_SMALL_LETTERS}]+")
+
+# A tokenizer is run word by word only if that changes nothing on these texts and on its special tokens.
+_PROBES = (
+    "The cat, The Dog.\nIt's  3.14\tor 'A'... Élan vital\r\n",
+    f" {_SMALL_LETTERS} {_SMALL_LETTERS.upper()} ",
+    "x".join(string.punctuation),
+)
 
 
 class Encoded(NamedTuple):
@@ -73,14 +83,20 @@ class SubwordEncoder:
     def _memo(self) -> WordMemo[bytes]:
         return WordMemo()
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How the tokenizer's model writes each small letter."""
+        cutter = self._tokenizer.pre_tokenizer
+        letters = "" if cutter is None else _SMALL_LETTERS
+        return {ord(letter): cutter.pre_tokenize_str(letter)[0][0] for letter in letters}
+
     @cached_property
     def _words_stand_alone(self) -> bool:
         probes = pa.array([*_PROBES, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
         return all(map(np.array_equal, self._by_word(probes), self._whole(probes)))
 
     def _whole(self, texts: pa.Array) -> Encoded:
-        rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return Encoded(np.fromiter(chain.from_iterable(rows), self.id_type), np.fromiter(map(len, rows), np.int64))
+        return self._flat([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()])
 
     def _by_word(self, texts: pa.Array) -> Encoded:
         words = split_words(_with_fewer_forms(texts))
@@ -89,16 +105,34 @@ class SubwordEncoder:
         return Encoded(data.view(self.id_type), np.diff(bounds[offsets_of(words.counts)]) // self.id_type.itemsize)
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoding = self._tokenizer.encode([*map(bytes.decode, words)], is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return as_bytes(binary_rows(np.array(encoding.ids, self.id_type), offsets_of(counts)))
+        """A run of small Latin letters is one piece, so it can go straight to the tokenizer's model."""
+        tokenizer, spelling = self._tokenizer, self._spelling
+        tokenize = tokenizer.model.tokenize
+        rows = [
+            [token.id for token in tokenize(word if word.isascii() else word.translate(spelling))]
+            if _PLAIN_WORD.fullmatch(word)
+            else tokenizer.encode(word, add_special_tokens=False).ids
+            for word in map(bytes.decode, words)
+        ]
+        ids, counts = self._flat(rows)
+        return as_bytes(binary_rows(ids, offsets_of(counts)))
+
+    def _flat(self, rows: list[list[int]]) -> Encoded:
+        return Encoded(np.fromiter(chain.from_iterable(rows), self.id_type), np.fromiter(map(len, rows), np.int64))
 
 
 def _with_fewer_forms(texts: pa.Array) -> pa.Array:
-    """Lower-case the initial of plain words and part them from a following stop or comma."""
+    """Lower-case Latin letters and part them from the punctuation that follows.
+
+    A capital stays if it might combine with the next character, or if its text might hold a special token.
+    """
     data, offsets = flat_bytes(texts)
-    small, capital = data - np.uint8(ord("a")) < 26, data - np.uint8(ord("A")) < 26
+    accented = np.append(False, data == 0xC3)[:-1] & ((data | 0x20) != 0xB7)
+    letter = accented | ((data | 0x20) - np.uint8(ord("a")) < 26)
+    capitals = np.flatnonzero(letter[:-1] & (data[:-1] & 0x20 == 0) & (data[:-1] != 0x9F) & (data[1:] <= 0xC3))
+    guarded = np.searchsorted(offsets, np.flatnonzero((data == ord("<")) | (data == ord("["))), "right")
     plain = data.copy()
-    plain[1:-1][capital[1:-1] & (data[:-2] <= ord(" ")) & small[2:]] += ord("a") - ord("A")
-    marks = 1 + np.flatnonzero(small[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(","))))
+    plain[capitals[~np.isin(np.searchsorted(offsets, capitals, "right"), guarded)]] |= 0x20
+
+    marks = 1 + np.flatnonzero(letter[:-1] & (data[1:] - np.uint8(ord("!")) < 15) & (data[1:] != ord("'")))
     return binary_rows(np.insert(plain, marks, ord(" ")), offsets + np.searchsorted(marks, offsets), pa.string())

@@ -1,7 +1,8 @@
 """Cutting a batch of texts into words, so that costly work is done once per distinct word."""
 
 from collections.abc import Callable, Iterable
-from itertools import batched
+from itertools import batched, compress, count, repeat
+from operator import is_
 from typing import NamedTuple
 
 import numpy as np
@@ -45,7 +46,7 @@ class WordMemo[T]:
     LONGEST_WORD = 64
     BATCH_WORDS = 4096
 
-    def __init__(self, capacity: int = 690_000) -> None:
+    def __init__(self, capacity: int = 1_000_000) -> None:
         self._capacity = capacity
         self._known: dict[bytes, T] = {}
 
@@ -53,7 +54,7 @@ class WordMemo[T]:
         """The value of each word. New words are passed to ``compute`` in batches."""
         words = as_bytes(vocabulary)
         values = list(map(self._known.get, words))
-        for missing in batched([at for at, value in enumerate(values) if value is None], self.BATCH_WORDS):
+        for missing in batched([*compress(count(), map(is_, values, repeat(None)))], self.BATCH_WORDS):
             if len(self._known) + len(missing) > self._capacity:
                 self._known.clear()
             for at, value in zip(missing, compute([words[at] for at in missing]), strict=True):
