@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import SYLLABLES, Document, awkward_documents, frame, prose
 from tierfold.llm import string_kernel
@@ -74,6 +75,12 @@ def test_one_insult_at_the_end_of_a_very_long_text_is_caught(toxicity):
     assert verdicts(toxicity[0], text, text.replace(".", ""), f"{text} idiot") == [0, 0, 1]
 
 
+def test_a_line_in_most_clean_texts_does_not_crowd_out_their_other_sentences(spark):
+    docs, labels, truth = labelled(spark, lambda chance, text: with_word(chance, text, chance.choice(INSULTS)), True)
+    docs = docs.withColumn("text", F.expr("IF(doc_id BETWEEN 0 AND 599, text || '. idiom morons worth', text)"))
+    assert_accurate(score_toxicity(docs, train_toxicity_model(docs, labels, sentences=200)), docs, truth)
+
+
 def test_the_kernel_equals_its_definition_and_nystroem_features_reproduce_it():
     def features(word):
         marked, weights = string_kernel.OPENING + word + string_kernel.CLOSING, Counter()

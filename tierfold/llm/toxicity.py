@@ -20,20 +20,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfold.frames import aggregate
+from tierfold.frames import aggregate, derive
 from tierfold.llm.arrays import binary_rows, distinct, flat_bytes, offsets_of, ranges, row_sums, rows_of
 from tierfold.llm.corpus import labelled_sample, readable_text
 from tierfold.llm.string_kernel import Landmarks, subsequences
 from tierfold.llm.svm import VERDICT_SCHEMA, Example, fit_hyperplane, verdicts
 from tierfold.llm.tasks import map_chunks, share, with_computed
 from tierfold.llm.words import WordMemo, as_bytes, split_words
-from tierfold.workspace import materialise_with_metrics
+from tierfold.workspace import materialise, materialise_with_metrics
 
-# Longer sentences are cut into several.
-SENTENCE_WORDS = 32
+# Longer sentences are cut into several, so that many slightly suspect words cannot add up to an insult.
+SENTENCE_WORDS = 12
 
 # The most sentences of one text that a round learns from.
 WITNESSES = 4
@@ -116,7 +116,7 @@ def train_toxicity_model(
     sample_rows: int = 12_000,
     sentences: int = 2_000,
     landmarks: int = 512,
-    rounds: int = 4,
+    rounds: int = 3,
     cost: float = 3.0,
 ) -> ToxicityModel:
     """Learn from a sample of at most ``sample_rows`` of the texts in ``labels``, which has ``doc_id`` and ``label``.
@@ -139,7 +139,7 @@ def fit_sentences(toxic: list[list[bytes]], clean: list[list[bytes]], landmarks:
     """Fit the machine on sentences whose most suspect word comes first. The commonest of those are the landmarks.
 
     Each toxic sentence is also shown with a letter inserted into that word, so that the margin
-    leaves room for such disguises.
+    leaves room for such disguises. Empty sentences are shown as clean, so that only words can make one toxic.
     """
     suspects = [word for word, _ in Counter(words[0] for words in toxic if words).most_common(landmarks // 2)]
     lookalikes = [word for word, _ in Counter(words[0] for words in clean if words).most_common(landmarks)]
@@ -148,7 +148,7 @@ def fit_sentences(toxic: list[list[bytes]], clean: list[list[bytes]], landmarks:
 
     toxic = toxic + [[_with_inserted_letter(words[0], chance), *words[1:]] for words in toxic if words]
     examples = []
-    for batch in batched(toxic + clean, 256):
+    for batch in batched(toxic + clean + [[]] * (len(clean) // 4), 256):
         kernel = basis.kernel([word for words in batch for word in words])
         sums = [rows.sum(axis=0) for rows in np.split(kernel, offsets_of([len(words) for words in batch])[1:-1])]
         examples += [Example(slice(None), features) for features in np.array(sums) @ whitening]
@@ -218,11 +218,11 @@ def _suspicion_of(suspicion: np.ndarray, words: list[bytes]) -> np.ndarray:
     return np.bincount(rows, weights**2 * suspicion[codes % _SUSPICION_BINS], len(words)) ** 4
 
 
-def _training_sentences(sample: DataFrame, model: ToxicityModel, most: int) -> list[list[list[bytes]]]:
-    """The ``most`` clean sentences that look worst, and as many that seem to make their texts toxic.
+def _training_sentences(sample: DataFrame, model: ToxicityModel, most: int) -> tuple[list[list[bytes]], ...]:
+    """At most ``most`` different clean sentences, and as many that seem to make their texts toxic.
 
-    Those are a toxic text's worst sentence, and others that look worse than nearly all clean texts
-    and than a tenth of the toxic ones.
+    Half the clean ones are those that look worst, and half are taken at random. The toxic ones are a toxic
+    text's worst sentence, and others that look worse than nearly all clean texts and a tenth of the toxic ones.
     """
     shared = share(sample.sparkSession, model)
 
@@ -237,8 +237,13 @@ def _training_sentences(sample: DataFrame, model: ToxicityModel, most: int) -> l
             percentile(IF(place = 0 AND label = 0, margin, NULL), 0.99),
             percentile(IF(place = 0 AND label = 1, margin, NULL), 0.1)), 0)""",
     )
-    clean = picked.where("label = 0").orderBy(F.desc("margin"), "doc_id", "place")
-    toxic = picked.where(f"label = 1 AND (place = 0 OR margin > {seen['bar']}D)").orderBy(F.xxhash64("doc_id"), "place")
-    short_words = f"filter(words, word -> length(word) <= {WordMemo.LONGEST_WORD})"
-    chosen = (rows.limit(most).selectExpr(short_words).collect() for rows in (clean, toxic))
-    return [[[*map(bytes, words)] for (words,) in rows] for rows in chosen]
+    usable = picked.where(f"label = 0 OR place = 0 OR margin > {seen['bar']}D")
+    usable = derive(usable, words=f"filter(words, word -> length(word) <= {WordMemo.LONGEST_WORD})")
+    # A line that thousands of texts share must not crowd out all others.
+    sentences = materialise(aggregate(usable, ["label", "words"], margin="max(margin)").coalesce(1))
+
+    def first(label: int, count: int, *order: Column) -> list[list[bytes]]:
+        chosen = sentences.where(f"label = {label}").orderBy(*order, F.xxhash64("words")).limit(count)
+        return [[*map(bytes, row.words)] for row in chosen.collect()]
+
+    return first(0, most // 2, F.desc("margin")) + first(0, most // 2), first(1, most)
