@@ -105,11 +105,11 @@ class Network:
         per_place = _sums(d_scores.reshape(len(windows), -1).T)
         slopes.distance[:] = _DOUBLING * np.bincount(self._distances.clip(0).ravel(), per_place, self.window)
         d_queries = (d_scores @ seen.inputs).reshape(-1, self.width)
-        slopes.query[:] = _DOUBLING * (seen.current.T @ d_queries)
+        slopes.query[:] = self._query_scale * (seen.current.T @ d_queries)
 
         d_inputs = seen.attention.mT @ d_context.reshape(batch)
         d_inputs += d_scores.mT @ seen.queries
-        d_hidden += d_queries @ (_DOUBLING * weights.query.T)
+        d_hidden += d_queries @ (self._query_scale * weights.query.T)
         d_inputs[:, -self.stride :] += d_hidden.reshape(batch)
         _add_rows(slopes.embeddings, windows.ravel(), d_inputs.reshape(-1, self.width))
         return flat
@@ -117,7 +117,7 @@ class Network:
     def _forward(self, weights: Weights, windows: np.ndarray) -> _Activations:
         inputs = weights.embeddings.take(windows, axis=0)
         current = inputs[:, -self.stride :].reshape(-1, self.width)
-        queries = (current @ (_DOUBLING * weights.query)).reshape(len(windows), self.stride, -1)
+        queries = (current @ (self._query_scale * weights.query)).reshape(len(windows), self.stride, -1)
         scores = queries @ inputs.mT
         scores += bit_pattern(weights.distance)[self._distances]
         attention = self._powers(scores)
@@ -144,6 +144,11 @@ class Network:
         """Where each position's target lies in the flattened odds."""
         return np.arange(0, targets.size * self.classes, self.classes) + np.maximum(targets.ravel(), 0)
 
+    @cached_property
+    def _query_scale(self) -> float:
+        """Small products keep attention broad until the rest of the network has a use for the context."""
+        return float(_DOUBLING) / self.width
+
     @cached_property
     def _shapes(self) -> list[tuple[int, ...]]:
         square = (self.width, self.width)
