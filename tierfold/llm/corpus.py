@@ -16,6 +16,9 @@ BITMAP_WORDS = 2**21
 # Tells apart rows that have the same id but different texts.
 VERSION = "xxhash64(text) AS version"
 
+# A document's place in a random order, from 0 to 1.
+LOT = "pmod(xxhash64(doc_id, 'sample'), 1000000007) / 1000000007"
+
 
 class Screened(NamedTuple):
     """The documents that may be on a list of ids, and those that certainly are not."""
@@ -64,10 +67,9 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     """The ``most`` rows whose ``doc_id`` has the lowest hash: uniform, and the same however they are partitioned."""
-    lot = "pmod(xxhash64(doc_id, 'sample'), 1000000007)"
     # Thinning first keeps the rows that meet in the final sort near ``most``, whatever the number of partitions.
-    thinned = rows.where(f"{lot} / 1000000007 <= {(2 * most + 100) / max(rows.count(), 1)}D")
-    return thinned.orderBy(F.expr(lot), "doc_id").limit(most)
+    thinned = rows.where(f"{LOT} <= {(2 * most + 100) / max(rows.count(), 1)}D")
+    return thinned.orderBy(F.expr(LOT), "doc_id").limit(most)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:

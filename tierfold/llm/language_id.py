@@ -2,18 +2,21 @@
 
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierfold.frames import derive
+from tierfold.frames import aggregate
 from tierfold.llm.arrays import binary_rows, flat_bytes, offsets_of, row_sums
-from tierfold.llm.corpus import identified, readable_text
+from tierfold.llm.corpus import LOT, identified, readable_text
 from tierfold.llm.tasks import with_computed
 from tierfold.llm.words import as_bytes
+from tierfold.workspace import materialise_with_metrics
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -80,22 +83,24 @@ def build_dictionaries(docs: DataFrame, excerpts: int = 384, min_margin: float =
     language. A text will be rejected if the second-best dictionary needs less than ``min_margin``
     more bytes, as a share, than the best.
     """
-    usable = identified(docs).select("doc_id", "lang", readable_text().alias("text"))
+    known = identified(docs).where("lang IS NOT NULL").selectExpr("doc_id", "string(lang) AS lang", "text")
+    sizes, seen = materialise_with_metrics(aggregate(known, ["lang"], documents="count(*)"), languages="count(*)")
+    if seen["languages"] > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values; every text would be compressed once for each")
+
+    # Each language is thinned to about twice what it needs, so a dominant one sends no more than a rare one.
+    drawn = known.join(F.broadcast(sizes), "lang").where(f"{LOT} * documents < {2 * excerpts}")
     start = f"1 + pmod(xxhash64(doc_id, 'place'), greatest(1, length(text) - {EXCERPT_CHARS} + 1))"
-    drawn = usable.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'").selectExpr(
-        "string(lang) AS lang", "xxhash64(doc_id) AS lot", f"substring(text, int({start}), {EXCERPT_CHARS}) AS text"
+    sample = drawn.withColumn("text", readable_text()).where(r"text RLIKE r'\p{L}'").selectExpr(
+        "lang", f"{LOT} AS lot", f"substring(text, int({start}), {EXCERPT_CHARS}) AS text"
     )
-    # Spark applies this limit in every partition before the shuffle, so a dominant language stays small.
-    ranked = derive(drawn, place="row_number() OVER (PARTITION BY lang ORDER BY lot, text)")
-    sample = ranked.where(f"place <= {excerpts}").limit(MAX_LANGUAGES * excerpts + 1).toArrow()
-    sample = sample.sort_by([("lang", "ascending"), ("place", "ascending")])
+    ordered = sample.toArrow().sort_by([(name, "ascending") for name in sample.columns])
 
     by_language = defaultdict(dict)
-    for language, excerpt in zip(sample["lang"].to_pylist(), _letters_only(sample["text"]), strict=True):
+    for language, excerpt in zip(ordered["lang"].to_pylist(), _letters_only(ordered["text"]), strict=True):
         by_language[language][excerpt] = None
-    if len(by_language) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values; every text would be compressed once for each")
-    return LanguageDictionaries({language: b" ".join(found) for language, found in by_language.items()}, min_margin)
+    dictionaries = {language: b" ".join(islice(found, excerpts)) for language, found in by_language.items()}
+    return LanguageDictionaries(dictionaries, min_margin)
 
 
 def identify_languages(docs: DataFrame, model: LanguageDictionaries) -> DataFrame:
