@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import Document, awkward_documents, edited, frame, identified, prose
+from tierfold.llm import substring_dedup
 from tierfold.llm.difference_cover import suffix_order, suffix_slots
 from tierfold.llm.substring_dedup import anchor_reach, find_anchors, remove_repeated_substrings
 
@@ -52,12 +53,13 @@ def test_the_cluster_sorts_suffixes_as_well(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("abé", max_size=90), max_size=5), st.integers(8, 50))
-def test_every_window_has_an_anchor_that_depends_only_on_its_bytes(texts, width):
-    anchors = find_anchors(pa.array(texts * 2, pa.string()), width)
+@given(st.lists(st.text("abé", max_size=90), max_size=5), st.integers(8, 50), st.booleans())
+def test_every_window_has_an_anchor_that_depends_only_on_its_bytes(texts, width, is_dense):
+    reach = 1 if is_dense else anchor_reach(width)
+    anchors = find_anchors(pa.array(texts * 2, pa.string()), width, reach)
     encoded = [text.encode() for text in texts * 2]
     windows = [text[at : at + width] for text in encoded for at in range(len(text) - width + 1)]
-    assert anchors.windows.max(initial=0) <= anchor_reach(width)
+    assert anchors.windows.max(initial=0) <= reach
     assert len(set(zip(windows, np.repeat(anchors.hashes, anchors.windows), strict=True))) == len(set(windows))
 
 
@@ -75,10 +77,27 @@ def test_long_repeats_go_and_shorter_ones_stay(spark):
     assert_equals_brute_force(spark, [Document(*row) for row in enumerate(texts)] + awkward_documents(), 200)
 
 
-def test_families_too_large_for_a_task_give_the_same_result(strained):
+def calls_of(monkeypatch, name):
+    calls, function = [], getattr(substring_dedup, name)
+    monkeypatch.setattr(substring_dedup, name, lambda *arguments: calls.append(1) or function(*arguments))
+    return calls
+
+
+def test_a_passage_in_most_documents_is_divided_among_tasks(spark, monkeypatch):
+    chance = random.Random(18)
+    divisions, cluster_sorts = (calls_of(monkeypatch, name) for name in ("_divide_again", "_compare_across_cluster"))
+    passage = prose(chance, 50, "east")
+    texts = [f"{prose(chance, 20)} {passage} {prose(chance, 20)}" for _ in range(300)]
+    assert_equals_brute_force(spark, [Document(*row) for row in enumerate(texts + texts[:9])], 200, task_bytes=20_000)
+    assert divisions and not cluster_sorts
+
+
+def test_families_that_stay_too_large_are_sorted_across_the_cluster(strained, monkeypatch):
+    cluster_sorts = calls_of(monkeypatch, "_compare_across_cluster")
     chance = random.Random(4)
     texts = [f"{prose(chance, 3)} a passage that most share {prose(chance, 3)}" for _ in range(60)] + ["twice over"] * 2
     assert_equals_brute_force(strained, [Document(*row) for row in enumerate(texts)], 9, task_bytes=60)
+    assert cluster_sorts
 
 
 @pytest.mark.parametrize("documents", [[], [Document(1, None)], [Document(1, "short")]], ids=["empty", "null", "short"])

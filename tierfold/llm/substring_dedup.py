@@ -9,7 +9,8 @@ bytes of shuffle per byte of text. Instead the suffixes are partitioned so that
 2. A fingerprint exchange drops the anchors that occur once, and names a *family* for every other: the
    lowest tag of a document that holds it. Runs of windows with one family travel as one *piece* of text.
 3. The suffixes of each family's pieces are sorted, and adjacent ones compared byte by byte. Small families
-   share a task. Those too large for one are sorted by the same algorithm across the cluster.
+   share a task. A large one, as of a passage in a great many documents, is divided again with an anchor
+   at every position. What is still too large is sorted by the same algorithm across the cluster.
 
 Fingerprints only route the windows. That two are equal is always decided on their bytes.
 """
@@ -26,14 +27,17 @@ from tierfold.frames import aggregate, derive
 from tierfold.llm.arrays import flat_bytes, offsets_of, ranges, rows_of, run_lengths, run_starts, scramble
 from tierfold.llm.corpus import VERSION, join_listed, screen, texts_of
 from tierfold.llm.difference_cover import suffix_order, suffix_slots
-from tierfold.llm.fingerprint_exchange import Exchange, Items, Repeats, text_bytes
-from tierfold.operators.joins import salted_join
-from tierfold.workspace import materialise, materialise_with_metrics
+from tierfold.llm.fingerprint_exchange import SENDER_BYTES, Exchange, Items, Repeats, text_bytes
+from tierfold.operators.joins import attach, salted_join
+from tierfold.workspace import materialise, materialise_with_metrics, measure
 
 # The most windows in a piece, and the bytes of small families that are sorted together.
 PIECE_WINDOWS = 2**15
 BUNDLE_BYTES = 2**18
 
+# The text behind one sender when every position is an anchor.
+DENSE_SENDER_BYTES = 2**19
+
 # The adjacent suffixes that are compared at once.
 COMPARED_ROWS = 2**14
 
@@ -54,8 +58,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, task_bytes
 
     Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as ``start`` and exclusive ``stop``, and the
     ``kept`` bytes, which may end within a character. Texts are UTF-8, and matches never cross
-    documents. Every occurrence goes, also overlapping ones and those within one document. A family of
-    more than ``task_bytes`` is sorted across the cluster, which changes the plan but not the result.
+    documents. Every occurrence goes, also overlapping ones and those within one document. No task sorts
+    a family of more than ``task_bytes``, which changes the plan but not the result.
 
     A null text is empty, a text shorter than ``min_bytes`` stays as it is, and long ones are searched
     whole. Repeated rows repeat one another, and each gets its row. Rows without an id and all other
@@ -64,14 +68,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, task_bytes
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     texts = texts_of(docs).selectExpr("doc_id", VERSION, "binary(text) AS text")
-    cut = join_listed(texts, materialise(_routes(texts, min_bytes).distinct()), _DOCUMENT_KEY)
-    cut = derive(cut, content=f"substring(text, int(start) + 1, int(windows) + {min_bytes - 1})")
-    pieces = materialise(derive(cut.drop("text"), piece="unhex(sha2(content, 256))"))
-
-    runs = materialise(_repeated_runs(pieces, min_bytes, task_bytes))
-    covered = salted_join(pieces.select("piece", *_DOCUMENT_KEY, "start"), runs, ["piece"])
-    covered = covered.selectExpr(*_DOCUMENT_KEY, "start + first AS start", f"start + last + {min_bytes} AS stop")
-    spans = materialise(_merged_spans(covered))
+    runs = _repeated_windows(texts, min_bytes, anchor_reach(min_bytes), task_bytes)
+    spans = materialise(_merged_spans(derive(runs, start="first", stop=f"last + {min_bytes}")))
 
     possible, unlisted = screen(texts, spans)
     marked = possible.join(spans.hint("merge"), list(_DOCUMENT_KEY), "left")
@@ -89,14 +87,14 @@ def anchor_reach(min_bytes: int) -> int:
     return 2 ** ((min(min_bytes // 3, min_bytes - 7)).bit_length() - 1)
 
 
-def find_anchors(texts: pa.Array, min_bytes: int) -> Anchors:
+def find_anchors(texts: pa.Array, min_bytes: int, reach: int) -> Anchors:
     """The anchors of all windows of ``texts``, in order.
 
     They are closed syncmers: of the ``reach + 1`` four-byte hashes from an anchor on, the first or the
     last is the lowest. Any ``reach`` consecutive positions hold one.
     """
     data, offsets = flat_bytes(texts)
-    reach, padded = anchor_reach(min_bytes), np.concatenate([data, np.zeros(min_bytes, np.uint8)])
+    padded = np.concatenate([data, np.zeros(min_bytes, np.uint8)])
     grams = np.ndarray(len(padded) - _GRAM_BYTES + 1, "<u4", padded, strides=1) * np.uint32(0x9E3779B1)
     lowest = grams
     for step in 2 ** np.arange(reach.bit_length() - 1):
@@ -114,11 +112,11 @@ def find_anchors(texts: pa.Array, min_bytes: int) -> Anchors:
     return Anchors(rows[used], windows[used], scramble(hashes))
 
 
-def _routes(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _routes(texts: DataFrame, min_bytes: int, reach: int) -> DataFrame:
     """The ``start``, number of ``windows`` and ``family`` of every piece."""
 
     def send(chunk: pa.RecordBatch) -> Items:
-        anchors, versions = find_anchors(chunk["text"], min_bytes), chunk["version"].to_numpy()
+        anchors, versions = find_anchors(chunk["text"], min_bytes, reach), chunk["version"].to_numpy()
         per_text = np.bincount(anchors.rows, minlength=len(chunk))
         kept = chunk["doc_id"].to_numpy(), versions, per_text, anchors.windows.astype(np.uint32)
         tags = versions.astype(np.uint32)[anchors.rows]
@@ -141,34 +139,60 @@ def _routes(texts: DataFrame, min_bytes: int) -> DataFrame:
             }
         )
 
-    exchange = Exchange.sized(2 * text_bytes(texts) // anchor_reach(min_bytes), spare_bits=10, combine=np.minimum)
-    return exchange.run(texts, send, receive, "doc_id long, version long, start long, windows long, family long")
+    exchange = Exchange.sized(2 * text_bytes(texts) // (reach + 1), spare_bits=10, combine=np.minimum)
+    schema = "doc_id long, version long, start long, windows long, family long"
+    return exchange.run(texts, send, receive, schema, min(SENDER_BYTES, reach * DENSE_SENDER_BYTES))
+
+
+def _repeated_windows(texts: DataFrame, min_bytes: int, reach: int, task_bytes: int) -> DataFrame:
+    """The ``first`` and ``last`` offset of runs of repeated windows in each document."""
+    routes = materialise(_routes(texts, min_bytes, reach).distinct())
+    content = f"substring(text, int(start) + 1, int(windows) + {min_bytes - 1})"
+    cut = derive(join_listed(texts, routes, _DOCUMENT_KEY), content=content).drop("text")
+    pieces = materialise(derive(cut, piece="unhex(sha2(content, 256))"))
+    runs = materialise(_runs_in_pieces(pieces, min_bytes, reach, task_bytes))
+    found = salted_join(pieces.select("piece", *_DOCUMENT_KEY, "start"), runs, ["piece"])
+    return found.selectExpr(*_DOCUMENT_KEY, "start + first AS first", "start + last AS last")
 
 
-def _repeated_runs(pieces: DataFrame, min_bytes: int, task_bytes: int) -> DataFrame:
-    """The ``first`` and ``last`` offset of each run of repeated windows in each distinct ``piece``.
+def _runs_in_pieces(pieces: DataFrame, min_bytes: int, reach: int, task_bytes: int) -> DataFrame:
+    """The ``first`` and ``last`` offset of runs of repeated windows in each distinct ``piece``.
 
     Equal pieces have the same family. They are sorted once, with the number of their ``copies``.
     """
     sizes = pieces.selectExpr("family", "piece", "length(content) AS size").distinct()
     families, seen = materialise_with_metrics(
-        aggregate(sizes, ["family"], size="sum(size)"), total="sum(size)", largest="max(size)"
+        aggregate(sizes, ["family"], size="sum(size)"), total="coalesce(sum(size), 0)", largest="coalesce(max(size), 0)"
     )
-    bundles = (seen["total"] or 0) // BUNDLE_BYTES + 1
     distinct = aggregate(pieces, ["family", "piece", "content"], copies="count(*)")
 
     def sort_in_tasks(rows: DataFrame) -> DataFrame:
         def compare(bundle: pa.Table) -> pa.Table:
             return _compare_in_task(bundle, min_bytes)
 
-        bundled = derive(rows, bundle=f"pmod(xxhash64(family), {bundles})")
+        bundled = derive(rows, bundle=f"pmod(xxhash64(family), {seen['total'] // BUNDLE_BYTES + 1})")
         return bundled.groupBy("bundle").applyInArrow(compare, "piece binary, first long, last long")
 
-    if (seen["largest"] or 0) <= task_bytes:
+    # Dividing a family is cheap, so it is also done to one that would merely keep the other tasks waiting.
+    even_share = seen["total"] // int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = min(task_bytes, max(even_share, 2 * BUNDLE_BYTES)) if reach > 1 else task_bytes
+    if seen["largest"] <= limit:
         return sort_in_tasks(distinct)
-    sized = materialise(salted_join(materialise(distinct), families, ["family"]))
-    large = _compare_across_cluster(sized.where(f"size > {task_bytes}"), min_bytes)
-    return sort_in_tasks(sized.where(f"size <= {task_bytes}")).unionByName(large)
+    oversized = measure(families.where(f"size > {limit}").select("family"))
+    small, large = (attach(distinct, oversized, ["family"], how) for how in ("left_anti", "left_semi"))
+    large, volume = materialise_with_metrics(
+        derive(large, doc_id="monotonically_increasing_id()"), size="sum(length(content))"
+    )
+    large = large.coalesce(volume["size"] // DENSE_SENDER_BYTES + 1)
+    rest = _divide_again(large, min_bytes, task_bytes) if reach > 1 else _compare_across_cluster(large, min_bytes)
+    return sort_in_tasks(small).unionByName(rest)
+
+
+def _divide_again(pieces: DataFrame, min_bytes: int, task_bytes: int) -> DataFrame:
+    """Treat pieces as documents in which each window finds its own family. Two copies stand for any more."""
+    copied = derive(pieces, text="explode(array_repeat(content, int(least(copies, 2))))")
+    runs = _repeated_windows(copied.selectExpr("doc_id", VERSION, "text"), min_bytes, 1, task_bytes)
+    return runs.join(pieces.hint("merge"), "doc_id").select("piece", "first", "last")
 
 
 def _compare_in_task(pieces: pa.Table, min_bytes: int) -> pa.Table:
