@@ -15,6 +15,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import Document, awkward_documents, frame, identified, prose
+from tierfold.llm import words
 from tierfold.llm.seekable import CorruptFileError, SeekableReader, SeekableWriter
 from tierfold.llm.subwords import SubwordEncoder, tokenizer_file
 from tierfold.llm.token_files import FRAME_TOKENS, read_token_files, write_token_files
@@ -49,6 +50,15 @@ def test_encoding_equals_the_library(both_ways, texts):
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), [len(row) for row in expected])
 
 
+def test_the_memo_is_right_when_it_overflows_and_when_hashes_collide(monkeypatch):
+    monkeypatch.setattr(words, "hashes_of", lambda column: np.array([*map(len, column.to_pylist())], np.uint64))
+    memo, chance = words.WordMemo(pa.binary(), capacity=900), random.Random(19)
+    for _ in range(30):
+        asked = [word.encode() for word in set(prose(chance, chance.randrange(30)).split())]
+        found = memo.look_up(pa.array(asked, pa.binary()), lambda new: pa.array([word.upper() for word in new]))
+        assert found.to_pylist() == [word.upper() for word in asked]
+
+
 def test_files_round_trip_in_order_and_are_plain_zstandard(spark, both_ways, tmp_path):
     ours, library = both_ways
     chance, folder = random.Random(7), tmp_path / "with space"

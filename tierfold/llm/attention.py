@@ -104,20 +104,22 @@ class Network:
         d_scores *= seen.attention
         per_place = _sums(d_scores.reshape(len(windows), -1).T)
         slopes.distance[:] = _DOUBLING * np.bincount(self._distances.clip(0).ravel(), per_place, self.window)
-        d_queries = (d_scores @ seen.inputs).reshape(-1, self.width)
-        slopes.query[:] = self._query_scale * (seen.current.T @ d_queries)
+        d_queries = np.zeros_like(weights.embeddings)
+        _add_rows(d_queries, windows[:, -self.stride :], d_scores @ seen.inputs)
+        slopes.query[:] = self._query_scale * (weights.embeddings.T @ d_queries)
+        slopes.embeddings[:] = d_queries @ (self._query_scale * weights.query.T)
 
         d_inputs = seen.attention.mT @ d_context.reshape(batch)
         d_inputs += d_scores.mT @ seen.queries
-        d_hidden += d_queries @ (self._query_scale * weights.query.T)
         d_inputs[:, -self.stride :] += d_hidden.reshape(batch)
-        _add_rows(slopes.embeddings, windows.ravel(), d_inputs.reshape(-1, self.width))
+        _add_rows(slopes.embeddings, windows, d_inputs)
         return flat
 
     def _forward(self, weights: Weights, windows: np.ndarray) -> _Activations:
         inputs = weights.embeddings.take(windows, axis=0)
         current = inputs[:, -self.stride :].reshape(-1, self.width)
-        queries = (current @ (self._query_scale * weights.query)).reshape(len(windows), self.stride, -1)
+        # A query depends only on its token, so it is computed per embedding row rather than per position.
+        queries = (weights.embeddings @ (self._query_scale * weights.query)).take(windows[:, -self.stride :], axis=0)
         scores = queries @ inputs.mT
         scores += bit_pattern(weights.distance)[self._distances]
         attention = self._powers(scores)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tierfold.llm.arrays import binary_rows, flat_bytes, offsets_of
-from tierfold.llm.words import WordMemo, as_bytes, split_words
+from tierfold.llm.words import WordMemo, split_words
 
 # The small letters of ASCII and Latin-1. In UTF-8 the latter begin with 0xC3, and bit 0x20 tells both from capitals.
 _SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -80,8 +80,8 @@ class SubwordEncoder:
         return tokenizer
 
     @cached_property
-    def _memo(self) -> WordMemo[bytes]:
-        return WordMemo()
+    def _memo(self) -> WordMemo:
+        return WordMemo(pa.binary())
 
     @cached_property
     def _spelling(self) -> dict[int, str]:
@@ -100,11 +100,11 @@ class SubwordEncoder:
 
     def _by_word(self, texts: pa.Array) -> Encoded:
         words = split_words(_with_fewer_forms(texts))
-        spelled = pa.array(self._memo.look_up(words.vocabulary, self._encode_words), pa.large_binary())
+        spelled = self._memo.look_up(words.vocabulary, self._encode_words)
         data, bounds = flat_bytes(spelled.take(words.ids))
         return Encoded(data.view(self.id_type), np.diff(bounds[offsets_of(words.counts)]) // self.id_type.itemsize)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         """A run of small Latin letters is one piece, so it can go straight to the tokenizer's model."""
         tokenizer, spelling = self._tokenizer, self._spelling
         tokenize = tokenizer.model.tokenize
@@ -115,7 +115,7 @@ class SubwordEncoder:
             for word in map(bytes.decode, words)
         ]
         ids, counts = self._flat(rows)
-        return as_bytes(binary_rows(ids, offsets_of(counts)))
+        return binary_rows(ids, offsets_of(counts))
 
     def _flat(self, rows: list[list[int]]) -> Encoded:
         return Encoded(np.fromiter(chain.from_iterable(rows), self.id_type), np.fromiter(map(len, rows), np.int64))

@@ -38,6 +38,9 @@ SENTENCE_WORDS = 12
 # The most sentences of one text that a round learns from.
 WITNESSES = 4
 
+# Longer words, in bytes, are scored like any other but are not learned from.
+LONGEST_WORD = 64
+
 _SUSPICION_BINS = 2**20
 
 
@@ -64,7 +67,7 @@ class ToxicityModel:
 
     weigh: Callable[[list[bytes]], np.ndarray]
     bias: float
-    memo: WordMemo[float] = field(default_factory=WordMemo)
+    memo: WordMemo = field(default_factory=partial(WordMemo, pa.float32()))
 
     def classify(self, texts: pa.Array) -> pa.RecordBatch:
         """``score`` and ``predicted`` of each text."""
@@ -87,8 +90,8 @@ class ToxicityModel:
         )
 
     def _weights(self, sentences: Sentences) -> np.ndarray:
-        weights = self.memo.look_up(sentences.vocabulary, lambda words: self.weigh(words).tolist())
-        return np.array(weights, np.float64)[sentences.ids]
+        weights = self.memo.look_up(sentences.vocabulary, lambda words: pa.array(self.weigh(words), pa.float32()))
+        return weights.to_numpy()[sentences.ids]
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
@@ -238,7 +241,7 @@ def _training_sentences(sample: DataFrame, model: ToxicityModel, most: int) -> t
             percentile(IF(place = 0 AND label = 1, margin, NULL), 0.1)), 0)""",
     )
     usable = picked.where(f"label = 0 OR place = 0 OR margin > {seen['bar']}D")
-    usable = derive(usable, words=f"filter(words, word -> length(word) <= {WordMemo.LONGEST_WORD})")
+    usable = derive(usable, words=f"filter(words, word -> length(word) <= {LONGEST_WORD})")
     # A line that thousands of texts share must not crowd out all others.
     sentences = materialise(aggregate(usable, ["label", "words"], margin="max(margin)").coalesce(1))
 

@@ -11,8 +11,8 @@ from tierfold.llm.fingerprint_exchange import MAX_BITS, Exchange, Items, Repeats
 from tierfold.llm.words import hashes_of, split_words
 from tierfold.workspace import materialise_with_metrics
 
-# Bytes of text for each word that is distinct within its sender.
-BYTES_PER_ITEM = 24
+# The text behind one sender, and about how much of it goes to each of its distinct words.
+SENDER_BYTES, BYTES_PER_ITEM = 2**24, 32
 
 _SCHEMA = "doc_id long, version long, learned boolean, words long, known long, log_counts double, types double"
 
@@ -32,7 +32,7 @@ def unigram_scores(docs: DataFrame, learn_from: str) -> DataFrame:
     texts = texts_of(docs, f"({learn_from}) IS TRUE AS learned").selectExpr("*", VERSION)
     exchange = Exchange.sized(text_bytes(texts) // BYTES_PER_ITEM, MAX_BITS, np.add, np.int64)
     counted, corpus = materialise_with_metrics(
-        exchange.run(texts, _word_counts, _text_sums, _SCHEMA),
+        exchange.run(texts, _word_counts, _text_sums, _SCHEMA, SENDER_BYTES),
         ends="count_if(learned)",
         tokens="coalesce(sum(IF(learned, words + 1, 0)), 0)",
         types="coalesce(bigint(round(sum(IF(learned, types, 0)))), 0)",

@@ -1,8 +1,6 @@
 """Cutting a batch of texts into words, so that costly work is done once per distinct word."""
 
-from collections.abc import Callable, Iterable
-from itertools import batched, compress, count, repeat
-from operator import is_
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -40,25 +38,42 @@ def hashes_of(column: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(column)), np.uint64, len(column))
 
 
-class WordMemo[T]:
-    """Remembers a value per word. It starts afresh when it holds ``capacity`` words, and keeps no long ones."""
+class WordMemo:
+    """Remembers a value per word, and starts afresh once words and values fill ``capacity`` bytes.
+
+    It keeps flat arrays with a sorted index of hashes, which take a quarter of the memory of a ``dict``.
+    """
 
-    LONGEST_WORD = 64
     BATCH_WORDS = 4096
 
-    def __init__(self, capacity: int = 1_000_000) -> None:
-        self._capacity = capacity
-        self._known: dict[bytes, T] = {}
+    def __init__(self, kind: pa.DataType, capacity: int = 2**25) -> None:
+        self._kind, self._capacity = kind, capacity
+        self._forget()
 
-    def look_up(self, vocabulary: pa.Array, compute: Callable[[list[bytes]], Iterable[T]]) -> list[T]:
+    def look_up(self, vocabulary: pa.BinaryArray, compute: Callable[[list[bytes]], pa.Array]) -> pa.Array:
         """The value of each word. New words are passed to ``compute`` in batches."""
-        words = as_bytes(vocabulary)
-        values = list(map(self._known.get, words))
-        for missing in batched([*compress(count(), map(is_, values, repeat(None)))], self.BATCH_WORDS):
-            if len(self._known) + len(missing) > self._capacity:
-                self._known.clear()
-            for at, value in zip(missing, compute([words[at] for at in missing]), strict=True):
-                values[at] = value
-                if len(words[at]) <= self.LONGEST_WORD:
-                    self._known[words[at]] = value
+        hashes = hashes_of(vocabulary)
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], vocabulary.take(order)
+        places = np.searchsorted(self._hashes, hashes)
+        slots = self._slots[places]
+        is_new = pc.not_equal(self._words.take(slots), words).fill_null(True).to_numpy(zero_copy_only=False)
+
+        new = words.filter(is_new)
+        slots[is_new] = len(self._words) + np.arange(len(new))
+        batches = (as_bytes(new[at : at + self.BATCH_WORDS]) for at in range(0, len(new), self.BATCH_WORDS))
+        self._values = pa.concat_arrays([self._values, *map(compute, batches)])
+        self._words = pa.concat_arrays([self._words, new])
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
+        self._slots = np.insert(self._slots, places[is_new], slots[is_new])
+
+        slots[order] = slots.copy()
+        values = self._values.take(slots)
+        if self._words.nbytes + self._values.nbytes > self._capacity:
+            self._forget()
         return values
+
+    def _forget(self) -> None:
+        """Keep only an entry without a word, under the highest hash, on which every search can land."""
+        self._words, self._values = pa.nulls(1, pa.binary()), pa.nulls(1, self._kind)
+        self._hashes, self._slots = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
