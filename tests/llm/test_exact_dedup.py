@@ -36,7 +36,9 @@ def test_a_fingerprint_costs_about_its_entropy():
     assert 8 * len(message["remainders"] + message["quotients"]) / len(values) < 30 - 14 + 1.7
 
 
-def test_owners_report_exactly_the_repeats_and_add_up_their_notes(spark):
+@pytest.mark.parametrize("hop_bits", [5, 2], ids=["directly", "through_two_relays"])
+@pytest.mark.parametrize("combine", [np.add, None], ids=["with_notes", "bitmaps_only"])
+def test_owners_report_exactly_the_repeats_and_add_up_their_notes(spark, combine, hop_bits):
     chance = random.Random(0)
     values = [7] * 300 + [chance.randrange(900) for _ in range(600)]
     texts = frame(spark, [Document(value, "") for value in chance.sample(values, len(values))]).select("doc_id", "text")
@@ -45,11 +47,15 @@ def test_owners_report_exactly_the_repeats_and_add_up_their_notes(spark):
         return Items(scramble(chunk["doc_id"].to_numpy()), chunk["doc_id"].to_numpy(), np.ones(len(chunk), np.uint32))
 
     def receive(repeats):
+        if combine is None:
+            return pa.table({"value": repeats.labels, "total": pa.nulls(len(repeats.labels), pa.int64())})
+        np.testing.assert_array_equal(repeats.fingerprints, scramble(repeats.labels) >> 14)
         return pa.table({"value": repeats.labels, "total": repeats.notes.astype(np.int64)})
 
-    found = Exchange(50, 3, np.add).run(texts, send, receive, "value long, total long", sender_bytes=4096)
+    found = Exchange(50, 5, combine, hop_bits=hop_bits).run(texts, send, receive, "value long, total long", 4096)
     totals = Counter(values)
-    assert sorted_rows(found, "value", "total") == sorted((v, totals[v]) for v in values if totals[v] > 1)
+    expected = [(value, combine and totals[value]) for value in sorted(values) if totals[value] > 1]
+    assert sorted_rows(found, "value", "total") == expected
 
 
 @pytest.mark.parametrize("spare_bits", [0, 10], ids=["fingerprints_collide", "usual"])

@@ -1,5 +1,7 @@
 """Exact deduplication that shuffles only the texts whose fingerprint occurs twice."""
 
+from dataclasses import replace
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -12,8 +14,8 @@ from tierfold.llm.words import hashes_of
 from tierfold.operators.joins import salted_join
 from tierfold.workspace import materialise
 
-# A sender holds only one hash per text, so it can stand for much more text than usual.
-SENDER_BYTES = 2**25
+# A sender holds only one hash per text, so it stands for more text than usual and sends fewer messages.
+SENDER_BYTES, HOP_BITS = 2**25, 8
 
 
 def exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
@@ -29,7 +31,7 @@ def exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
     without an id and all other columns are left out. An empty table gives an empty result.
     """
     texts = texts_of(docs)
-    exchange = Exchange.sized(texts.count(), spare_bits)
+    exchange = replace(Exchange.sized(texts.count(), spare_bits), hop_bits=HOP_BITS)
     suspect_ids = materialise(exchange.run(texts, _fingerprints, _suspects, "doc_id long", SENDER_BYTES))
     possible, unlisted = screen(texts, suspect_ids)
 

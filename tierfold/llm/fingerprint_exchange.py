@@ -9,10 +9,13 @@ The protocol is the distributed single-shot Bloom filter of Sanders, Schlag and
 
 No repeat is missed, but unequal hashes can share a fingerprint. A sender sends a fingerprint at most
 twice, so even one that fills a third of the corpus adds only two entries per sender to its owner.
+
+With very many owners a message would hold a single fingerprint and save nothing. Senders then address
+wider ranges, and *relays* merge the messages for one range and act as the senders of a further hop.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -44,6 +47,7 @@ MAX_BITS = 62
 _LIST_SCHEMA = f"owner long, slot long, {golomb.CODE_SCHEMA}, notes binary"
 _SENDER_SCHEMA = f"messages array<struct<{_LIST_SCHEMA}>>, state binary"
 _REPLY_SCHEMA = f"sender long, asked int, bitmap binary, {_LIST_SCHEMA}"
+_HEADER = ["sender", "owner", "slot", "length"]
 
 
 class Items(NamedTuple):
@@ -74,13 +78,16 @@ class Repeats(NamedTuple):
 class Exchange:
     """Fingerprints of ``bits`` bits, of which the first ``owner_bits`` name their owner.
 
-    With ``combine``, such as ``np.add``, owners also reduce the notes of equal fingerprints.
+    With ``combine``, such as ``np.add``, owners also reduce the notes of equal fingerprints. Each
+    hop resolves ``hop_bits`` more bits of the owner, and this is hop number ``hop``.
     """
 
     bits: int
     owner_bits: int
     combine: np.ufunc | None = None
     note_type: type = np.uint32
+    hop_bits: int = 13
+    hop: int = 1
 
     @classmethod
     def sized(cls, items: int, spare_bits: int, combine: np.ufunc | None = None, note_type: type = np.uint32) -> Self:
@@ -100,19 +107,45 @@ class Exchange:
 
         Senders are stored before anything is sent, so their numbers and slots outlive any executor.
         """
+        posted = map_chunks(texts, lambda chunk: self._post(send(chunk)), _SENDER_SCHEMA, sender_bytes)
+        return self._deliver(posted, receive, schema)
 
+    def _deliver(self, posted: DataFrame, receive: Callable[[Repeats], pa.Table], schema: str) -> DataFrame:
         def answer(messages: pa.Table) -> pa.Table:
             return self._answer(messages)
 
         def read_replies(sender: pa.Table, replies: pa.Table) -> pa.Table:
             return receive(self._repeats(sender["state"][0].as_py(), replies.sort_by("slot")))
 
-        posted = map_chunks(texts, lambda chunk: self._post(send(chunk)), _SENDER_SCHEMA, sender_bytes)
         senders = materialise(derive(posted, sender="monotonically_increasing_id()"))
-        replies = senders.selectExpr("sender", "inline(messages)").groupBy("owner").applyInArrow(answer, _REPLY_SCHEMA)
+        messages = senders.selectExpr("sender", "inline(messages)")
+        if self._unresolved_bits:
+            replies = self._relay(messages)
+        else:
+            replies = messages.groupBy("owner").applyInArrow(answer, _REPLY_SCHEMA)
         states = senders.selectExpr("sender AS addressee", "state").groupBy("addressee")
         return states.cogroup(replies.groupBy("sender")).applyInArrow(read_replies, schema)
 
+    def _relay(self, messages: DataFrame) -> DataFrame:
+        """The replies to ``messages``, by way of as many relays for each range as it has owners."""
+        onward = replace(self, hop=self.hop + 1)
+
+        def forward(batch: pa.Table) -> pa.Table:
+            hashes = self._fingerprints(batch).astype(np.uint64) << (64 - self.bits)
+            notes, headers = self._notes(batch) if self.combine else None, [batch[name].to_numpy() for name in _HEADER]
+            return pa.table(onward._post(Items(hashes, np.arange(len(hashes), dtype=np.uint32), notes, headers)))
+
+        def pass_back(repeats: Repeats) -> pa.Table:
+            headers, order = pa.table(list(repeats.kept), names=_HEADER), np.argsort(repeats.labels)
+            repeated = np.zeros(headers["length"].to_numpy().sum(), bool)
+            repeated[repeats.labels] = True
+            if not self.combine:
+                return self._replies(headers, repeated)
+            return self._replies(headers, repeated, repeats.fingerprints[order] % self._range, repeats.notes[order])
+
+        relays = derive(messages, relay=f"pmod(xxhash64(sender), {2**self._unresolved_bits})").groupBy("owner", "relay")
+        return onward._deliver(relays.applyInArrow(forward, _SENDER_SCHEMA), pass_back, _REPLY_SCHEMA)
+
     def _post(self, items: Items) -> pa.RecordBatch:
         """A sender's row: its messages, and what it needs to read the replies."""
         fingerprints = (items.hashes >> (64 - self.bits)).astype(np.int64)
@@ -122,7 +155,7 @@ class Exchange:
         sent[2:] = fingerprints[2:] != fingerprints[:-2]
         notes = self.combine.reduceat(items.notes[order], np.flatnonzero(sent)) if self.combine else None
 
-        owners, values = np.divmod(fingerprints[sent], self._owner_range)
+        owners, values = np.divmod(fingerprints[sent], self._range)
         starts = run_starts(owners)
         lists = self._lists(values, run_lengths(starts), notes)
         messages = pa.record_batch({"owner": owners[starts], "slot": np.flatnonzero(starts), **lists})
@@ -134,21 +167,29 @@ class Exchange:
         )
 
     def _answer(self, messages: pa.Table) -> pa.Table:
-        """An owner's replies. A message without repeats gets none."""
+        """An owner's replies."""
         values, lengths = golomb.decode(messages), messages["length"].to_numpy()
         order = np.argsort(values, kind="stable")
         starts = run_starts(values[order])
         group = np.empty(len(values), np.int64)
         group[order] = np.cumsum(starts) - 1
         repeated = (run_lengths(starts) > 1)[group]
-
+        if not self.combine:
+            return self._replies(messages, repeated)
+        notes = self.combine.reduceat(self._notes(messages)[order], np.flatnonzero(starts))
+        return self._replies(messages, repeated, values[repeated], notes[group[repeated]])
+
+    def _replies(
+        self, headers: pa.Table, repeated: np.ndarray, values: np.ndarray | None = None, notes: np.ndarray | None = None
+    ) -> pa.Table:
+        """A bitmap for each message that has repeats, with their ``values`` and ``notes`` if notes are combined."""
+        lengths = headers["length"].to_numpy()
         hits = row_sums(repeated, lengths)
-        answered = messages.select(["sender", "owner", "slot", "length"]).filter(hits > 0)
+        answered = headers.select(_HEADER).filter(hits > 0)
         if self.combine:
-            notes = self.combine.reduceat(self._notes(messages)[order], np.flatnonzero(starts))
-            details = self._lists(values[repeated], hits[hits > 0], notes[group[repeated]])
+            details = self._lists(values, hits[hits > 0], notes)
         else:
-            blank = self._lists(values[:0], hits[:0], None)
+            blank = self._lists(hits[:0], hits[:0], None)
             details = {name: pa.nulls(len(answered), column.type) for name, column in blank.items()}
         return pa.table(
             {
@@ -170,8 +211,7 @@ class Exchange:
         repeated_labels = labels[np.repeat(flagged, copies)]
         if not self.combine:
             return Repeats(repeated_labels, kept)
-        owners = np.repeat(replies["owner"].to_numpy(), replies["length"].to_numpy())
-        details = owners * self._owner_range + golomb.decode(replies), self._notes(replies)
+        details = self._fingerprints(replies), self._notes(replies)
         return Repeats(repeated_labels, kept, *(np.repeat(values, copies[flagged]) for values in details))
 
     def _lists(self, values: np.ndarray, lengths: np.ndarray, notes: np.ndarray | None) -> dict[str, pa.Array]:
@@ -180,12 +220,20 @@ class Exchange:
         packed = binary_rows(notes.astype(self.note_type), offsets_of(lengths))
         return golomb.encode(values, lengths) | {"notes": packed}
 
+    def _fingerprints(self, lists: pa.Table) -> np.ndarray:
+        return np.repeat(lists["owner"].to_numpy(), lists["length"].to_numpy()) * self._range + golomb.decode(lists)
+
     def _notes(self, lists: pa.Table) -> np.ndarray:
         return flat_bytes(lists["notes"])[0].view(self.note_type)
 
     @property
-    def _owner_range(self) -> int:
-        return 1 << (self.bits - self.owner_bits)
+    def _unresolved_bits(self) -> int:
+        return max(0, self.owner_bits - self.hop * self.hop_bits)
+
+    @property
+    def _range(self) -> int:
+        """The number of fingerprints that share an address in this hop."""
+        return 1 << (self.bits - self.owner_bits + self._unresolved_bits)
 
 
 def text_bytes(texts: DataFrame) -> int:
