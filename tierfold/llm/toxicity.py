@@ -15,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -226,6 +227,7 @@ def _training_sentences(sample: DataFrame, model: ToxicityModel, most: int) -> t
 
     Half the clean ones are those that look worst, and half are taken at random. The toxic ones are a toxic
     text's worst sentence, and others that look worse than nearly all clean texts and a tenth of the toxic ones.
+    A sentence that a clean text has too is never among them.
     """
     shared = share(sample.sparkSession, model)
 
@@ -234,19 +236,26 @@ def _training_sentences(sample: DataFrame, model: ToxicityModel, most: int) -> t
         owners = chunk.select(["doc_id", "label"]).take(worst["row"])
         return pa.record_batch([*owners.columns, *worst.columns], names=[*owners.column_names, *worst.column_names])
 
-    picked, seen = materialise_with_metrics(
-        map_chunks(sample, pick, "doc_id long, label int, row long, place long, margin double, words array<binary>"),
+    schema = "doc_id long, label int, row long, place long, margin double, words array<binary>"
+    picked = map_chunks(sample, pick, schema)
+    picked = materialise(derive(picked, words=f"filter(words, word -> length(word) <= {LONGEST_WORD})"))
+
+    # A line that thousands of texts share counts for more than a rare one, but must not crowd out all others.
+    totals = {"place": "min(place)", "margin": "max(margin)", "clean_texts": "count(*)"}
+    clean = aggregate(picked.where("label = 0"), ["words"], **totals)
+    unexplained = picked.where("label = 1").join(clean, "words", "left_anti")
+    toxic = unexplained.selectExpr("words", "rank() OVER (PARTITION BY doc_id ORDER BY place) - 1", "margin", "0L")
+    sentences, seen = materialise_with_metrics(
+        clean.union(toxic),
         bar="""coalesce(greatest(
-            percentile(IF(place = 0 AND label = 0, margin, NULL), 0.99),
-            percentile(IF(place = 0 AND label = 1, margin, NULL), 0.1)), 0)""",
+            percentile(IF(place = 0 AND clean_texts > 0, margin, NULL), 0.99),
+            percentile(IF(place = 0 AND clean_texts = 0, margin, NULL), 0.1)), 0)""",
     )
-    usable = picked.where(f"label = 0 OR place = 0 OR margin > {seen['bar']}D")
-    usable = derive(usable, words=f"filter(words, word -> length(word) <= {LONGEST_WORD})")
-    # A line that thousands of texts share must not crowd out all others.
-    sentences = materialise(aggregate(usable, ["label", "words"], margin="max(margin)").coalesce(1))
+    clean = sentences.where("clean_texts > 0")
+    witnesses = sentences.where(f"clean_texts = 0 AND (place = 0 OR margin > {seen['bar']}D)").dropDuplicates(["words"])
 
-    def first(label: int, count: int, *order: Column) -> list[list[bytes]]:
-        chosen = sentences.where(f"label = {label}").orderBy(*order, F.xxhash64("words")).limit(count)
-        return [[*map(bytes, row.words)] for row in chosen.collect()]
+    def first(rows: DataFrame, count: int, *order: Column) -> list[list[bytes]]:
+        chosen = rows.orderBy(*order, F.xxhash64("words")).limit(count).collect()
+        return [[*map(bytes, row.words)] for row in chosen for _ in range(isqrt(row.clean_texts) or 1)]
 
-    return first(0, most // 2, F.desc("margin")) + first(0, most // 2), first(1, most)
+    return first(clean, most // 2, F.desc("margin")) + first(clean, most // 2), first(witnesses, most)
