@@ -50,7 +50,7 @@ def assert_accurate(scored, docs, truth):
     assert np.mean([row.predicted == truth[row.doc_id] for row in rows if row.doc_id in range(TRAINING, 600)]) >= 0.98
 
 
-def verdicts(model, *texts):
+def predictions(model, *texts):
     return model.classify(pa.array(texts))["predicted"].to_pylist()
 
 
@@ -67,12 +67,12 @@ def test_toxicity_is_accurate_on_held_out_documents(toxicity):
 
 @pytest.mark.parametrize("disguise", ["I.d.i.o.t", "m o r o n", "pathxetic", "worth-less", "stuupid", "wo3rthlqess"])
 def test_disguised_insults_are_caught(toxicity, disguise):
-    assert verdicts(toxicity[0], f"ther {disguise} oning.", "ther oning.") == [1, 0]
+    assert predictions(toxicity[0], f"ther {disguise} oning.", "ther oning.") == [1, 0]
 
 
 def test_one_insult_at_the_end_of_a_very_long_text_is_caught(toxicity):
     text = prose(random.Random(12), 50_000)
-    assert verdicts(toxicity[0], text, text.replace(".", ""), f"{text} idiot") == [0, 0, 1]
+    assert predictions(toxicity[0], text, text.replace(".", ""), f"{text} idiot") == [0, 0, 1]
 
 
 def test_a_line_in_most_clean_texts_does_not_crowd_out_their_other_sentences(spark):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tierfold.frames import aggregate, derive
 from tierfold.llm.arrays import distinct, flat_bytes, offsets_of, row_sums, rows_of, run_lengths, run_starts, scramble
 from tierfold.llm.corpus import labelled_sample, readable_text
-from tierfold.llm.svm import VERDICT_SCHEMA, Example, Hyperplane, fit_hyperplane, verdicts
+from tierfold.llm.svm import PREDICTION_SCHEMA, Example, Hyperplane, fit_hyperplane, predictions
 from tierfold.llm.tasks import map_chunks, with_computed
 from tierfold.llm.words import hashes_of, split_words
 from tierfold.workspace import materialise
@@ -43,7 +43,7 @@ class QualityModel:
         """``score`` and ``predicted`` of each text."""
         features, counts = ngram_indicators(texts)
         values = _scaled(self.ratios, features, counts)
-        return verdicts(row_sums(self.plane.weights[features] * values, counts) + self.plane.bias)
+        return predictions(row_sums(self.plane.weights[features] * values, counts) + self.plane.bias)
 
 
 def ngram_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +119,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     features and get the score of the bias. Every row gets its result, repeated or without an id.
     Other columns stay, unless they have one of the new names. An empty table gives an empty result.
     """
-    return with_computed(docs, readable_text(), model.classify, VERDICT_SCHEMA)
+    return with_computed(docs, readable_text(), model.classify, PREDICTION_SCHEMA)
 
 
 def _log_count_ratios(extracted: DataFrame) -> np.ndarray:

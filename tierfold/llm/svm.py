@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-VERDICT_SCHEMA = "score double, predicted int"
+PREDICTION_SCHEMA = "score double, predicted int"
 
 # The slope of the logistic curve from margins to scores. An example on the margin scores 0.05 or 0.95.
 SCORE_SLOPE = 3.0
@@ -59,7 +59,7 @@ def fit_hyperplane(
     return Hyperplane(weights, bias)
 
 
-def verdicts(margins: np.ndarray) -> pa.RecordBatch:
-    """The columns of ``VERDICT_SCHEMA``: a score from 0 to 1, and 1 if that is at least a half."""
+def predictions(margins: np.ndarray) -> pa.RecordBatch:
+    """The columns of ``PREDICTION_SCHEMA``: a score from 0 to 1, and 1 if that is at least a half."""
     scores = 0.5 + 0.5 * np.tanh(SCORE_SLOPE * margins.astype(np.float64) / 2)
     return pa.record_batch({"score": scores, "predicted": (scores >= 0.5).astype(np.int32)})

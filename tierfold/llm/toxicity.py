@@ -28,7 +28,7 @@ from tierfold.frames import aggregate, derive
 from tierfold.llm.arrays import binary_rows, distinct, flat_bytes, offsets_of, ranges, row_sums, rows_of
 from tierfold.llm.corpus import labelled_sample, readable_text
 from tierfold.llm.string_kernel import Landmarks, subsequences
-from tierfold.llm.svm import VERDICT_SCHEMA, Example, fit_hyperplane, verdicts
+from tierfold.llm.svm import PREDICTION_SCHEMA, Example, fit_hyperplane, predictions
 from tierfold.llm.tasks import map_chunks, share, with_computed
 from tierfold.llm.words import WordMemo, as_bytes, split_words
 from tierfold.workspace import materialise, materialise_with_metrics
@@ -74,7 +74,7 @@ class ToxicityModel:
         """``score`` and ``predicted`` of each text."""
         sentences = split_sentences(texts)
         sums = row_sums(self._weights(sentences), sentences.lengths)
-        return verdicts(np.maximum.reduceat(sums, offsets_of(sentences.counts)[:-1]) + self.bias)
+        return predictions(np.maximum.reduceat(sums, offsets_of(sentences.counts)[:-1]) + self.bias)
 
     def worst_sentences(self, texts: pa.Array) -> pa.RecordBatch:
         """Each text's worst sentences: its ``row``, and their ``place``, ``margin`` and ``words``, the worst first."""
@@ -167,7 +167,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     get the score of a sentence without words. Every row gets its result, repeated or without an id.
     Other columns stay, unless they have one of the new names. An empty table gives an empty result.
     """
-    return with_computed(docs, readable_text(), model.classify, VERDICT_SCHEMA)
+    return with_computed(docs, readable_text(), model.classify, PREDICTION_SCHEMA)
 
 
 def _kernel_expansion(basis: Landmarks, coefficients: np.ndarray, words: list[bytes]) -> np.ndarray:
