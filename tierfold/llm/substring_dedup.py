@@ -185,7 +185,7 @@ def _runs_in_pieces(pieces: DataFrame, min_bytes: int, reach: int, task_bytes: i
     )
     large = large.coalesce(volume["size"] // DENSE_SENDER_BYTES + 1)
     rest = _divide_again(large, min_bytes, task_bytes) if reach > 1 else _compare_across_cluster(large, min_bytes)
-    return sort_in_tasks(small).unionByName(rest)
+    return materialise(sort_in_tasks(small)).unionByName(rest)
 
 
 def _divide_again(pieces: DataFrame, min_bytes: int, task_bytes: int) -> DataFrame:
