@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 from math import log10
 
 import numpy as np
@@ -11,14 +12,9 @@ import pytest
 
 from tests.llm.corpora import Document, awkward_documents, frame, identified, lowered, prose, sorted_rows, words_of
 from tierfold.llm.attention import Network, bit_pattern, linear_exp2
-from tierfold.llm.language_model import (
-    AttentionModel,
-    TokenClasses,
-    score_with_attention,
-    train_attention_model,
-    with_subwords,
-)
+from tierfold.llm.language_model import AttentionModel, score_with_attention, train_attention_model, with_subwords
 from tierfold.llm.subwords import SubwordEncoder, tokenizer_file
+from tierfold.llm.token_classes import TokenClasses, embedding_rows, exchange_classes
 from tierfold.llm.unigram import unigram_scores
 
 TINY = Network(rows=9, width=5, classes=4, window=6, stride=4)
@@ -26,7 +22,8 @@ VOCABULARY = 11
 
 
 def tiny_model():
-    tokens = TokenClasses.from_counts(np.array([5, 0, 90, 3, 3, 40, 1, 0, 7, 2, 9, 4]), TINY)
+    pairs = np.random.default_rng(13).integers(0, 9, (TINY.rows, TINY.rows))
+    tokens = TokenClasses.from_counts(np.array([5, 0, 90, 3, 3, 40, 1, 0, 7, 2, 9, 4]), pairs, TINY)
     return AttentionModel(TINY, tokens, np.dtype("<u2"), TINY.initial())
 
 
@@ -34,7 +31,8 @@ def next_token_probability(model, context, token):
     """One token at a time, with plain loops and no mask."""
     weights = model.network._weights(model.parameters)
     inputs = [weights.embeddings[model.tokens.rows[earlier]] for earlier in reversed(context)]
-    scores = [inputs[0] @ weights.query @ key + weights.distance[back] for back, key in enumerate(inputs)]
+    query = inputs[0] @ weights.query / model.network.width
+    scores = [query @ key + weights.distance[back] for back, key in enumerate(inputs)]
     attended = np.average(inputs, axis=0, weights=linear_exp2(bit_pattern(np.array(scores))))
     hidden = np.maximum(attended @ weights.value + inputs[0], 0)
     odds = linear_exp2(bit_pattern(hidden @ weights.output + weights.prior))
@@ -50,7 +48,7 @@ def test_batched_windows_score_each_token_once_from_its_own_past():
         contexts = (padded[at - at % 4 : at + 3] for at in range(len(text) + 1))
         expected.append(sum(log10(next_token_probability(model, *pair)) for pair in zip(contexts, padded[3:])))
     scored = model.score(pa.array([np.array(text, "<u2").tobytes() for text in texts]))
-    assert scored["score"].to_pylist() == pytest.approx(expected, rel=1e-4)
+    assert scored["score"].to_pylist() == pytest.approx(expected, rel=2e-5)
     assert scored["n_subwords"].to_pylist() == [len(text) + 1 for text in texts]
 
 
@@ -70,6 +68,37 @@ def test_the_gradient_equals_finite_differences():
     assert network.gradient(parameters, *batch) == pytest.approx(numeric, abs=1e-5)
 
 
+def test_tokens_that_follow_the_same_tokens_share_a_class():
+    chance = np.random.default_rng(18)
+    kinds = chance.integers(0, 4, 60)
+    pairs = chance.poisson(30 * (kinds[:, None] == (kinds + 1) % 4))
+    classes = exchange_classes(pairs, 8)
+    assert all(len(set(kinds[classes == one])) == 1 for one in range(8))
+
+
+@pytest.mark.parametrize("count", [0, 7], ids=["unseen", "tied"])
+def test_no_class_is_emptied(count):
+    assert set(exchange_classes(np.full((12, 12), count), 4)) == {0, 1, 2, 3}
+
+
+def test_classes_come_from_the_pairs_of_all_texts(spark):
+    chance, network = random.Random(19), Network(rows=64, classes=8)
+    documents = [Document(at, prose(chance, 30)) for at in range(60)] + awkward_documents(2_000)
+    encoder = SubwordEncoder.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoded = with_subwords(frame(spark, documents), encoder).checkpoint()
+    texts = [np.frombuffer(row.subwords, encoder.id_type).tolist() for row in encoded.collect()]
+    neighbours = [pair for text in texts for pair in pairwise([encoder.size, *text, encoder.size])]
+
+    counts = np.bincount([token for _, token in neighbours])
+    rows, pairs = embedding_rows(counts, network), np.zeros((64, 64), np.int64)
+    for earlier, token in neighbours:
+        pairs[rows[token], rows[earlier]] += 1
+    expected = TokenClasses.from_counts(counts, pairs, network)
+    found = train_attention_model(encoded, encoder, network, warm_up_steps=1).tokens
+    assert np.array_equal(found.classes, expected.classes)
+    assert np.array_equal(found.log_shares, expected.log_shares)
+
+
 def test_training_learns_what_only_attention_can_see(spark):
     """The last word of each made-up clause is set by its first, two words back."""
     chance, pairs = random.Random(16), {"cat": "milk", "dog": "bone", "bird": "seed", "cow": "grass"}

@@ -5,11 +5,11 @@ network. The probability of a token is therefore factored, as by Goodman (2001):
 its *class* from the context, and corpus counts give its share of that class.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import cycle, islice
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from tierfold.llm.attention import Adam, Network
 from tierfold.llm.corpus import bounded_sample, readable_text
 from tierfold.llm.subwords import Encoded, SubwordEncoder
 from tierfold.llm.tasks import Batches, chunks, map_batches, share, with_computed
+from tierfold.llm.token_classes import TokenClasses, embedding_rows
 
 # The windows in one step of the pass over all texts, or scored at once; and that pass's learning rate.
 BATCH_WINDOWS, PASS_RATE = 1024, 0.005
@@ -49,38 +50,6 @@ class Windows(NamedTuple):
             yield self.inputs.take(chosen, axis=0), self.targets.take(chosen, axis=0)
 
 
-@dataclass(frozen=True)
-class TokenClasses:
-    """For every id, its embedding row, its class and the log10 of its share of that class.
-
-    The id after the vocabulary's last marks both ends of a text.
-    """
-
-    rows: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray, network: Network) -> Self:
-        """Classes of about equal mass, by frequency. Rare ids share the embedding of their class."""
-        order = np.argsort(-counts, kind="stable")
-        mass = counts[order] + 0.1
-        running, ranked, first = offsets_of(counts[order]), np.empty(len(order), np.int64), 0
-        for left in range(network.classes, 0, -1):
-            ranked[first:] = network.classes - left
-            fair_end = np.searchsorted(running, running[first] + (running[-1] - running[first]) / left)
-            first = min(max(fair_end, first + 1), len(order) - left + 1)
-        own_rows = network.classes + np.arange(len(order))
-        columns = np.where(own_rows < network.rows, own_rows, ranked), ranked, mass / np.bincount(ranked, mass)[ranked]
-        rows, classes, shares = (column[np.argsort(order)] for column in columns)
-        return cls(rows.astype(np.min_scalar_type(network.rows)), classes.astype(np.int16), np.log10(shares))
-
-    @property
-    def boundary(self) -> int:
-        """The id that stands before and after every text."""
-        return len(self.rows) - 1
-
-
 @dataclass(frozen=True)
 class AttentionModel:
     """A network with its parameters, for ids of ``id_type``."""
@@ -127,21 +96,20 @@ def with_subwords(docs: DataFrame, encoder: SubwordEncoder) -> DataFrame:
 def train_attention_model(
     encoded: DataFrame, encoder: SubwordEncoder, network: Network = STANDARD_NETWORK, warm_up_steps: int = 600
 ) -> AttentionModel:
-    """Train on every token of ``encoded``, a result of ``with_subwords`` that is best stored, as it is read four times.
+    """Train on every token of ``encoded``, a result of ``with_subwords`` that is best stored, as it is read five times.
 
-    The tokens are counted. A warm-up on a bounded sample then gives all tasks a common start, from
-    which each descends on the whole of its partition; their results are averaged by the tokens
-    they saw. Repeated rows count each time. Without rows, the model is the untrained one.
+    All tokens and pairs of neighbours are counted, to form the classes. A warm-up on a bounded sample then
+    gives all tasks a common start, from which each descends on the whole of its partition; their results are
+    averaged by the tokens they saw. Repeated rows count each time. Without rows, the model is the untrained one.
     """
-    tokens = TokenClasses.from_counts(_token_counts(encoded, encoder), network)
-    model = AttentionModel(network, tokens, encoder.id_type, network.initial())
+    model = AttentionModel(network, _learned_classes(encoded, encoder, network), encoder.id_type, network.initial())
     model = replace(model, parameters=_warmed_up(model, encoded, warm_up_steps))
     shared = share(encoded.sparkSession, model)
 
     def descend(batches: Batches) -> Batches:
         start, seen = shared.value, 0
         optimiser, shuffler = Adam(start.parameters), np.random.default_rng(0)
-        for texts in (batch["subwords"][part] for batch in batches for part in chunks(batch["subwords"])):
+        for texts in _chunked(batches):
             windows = start.windows(texts)
             for batch in windows.batches(BATCH_WINDOWS, shuffler):
                 optimiser.step(network.gradient(optimiser.parameters, *batch), PASS_RATE)
@@ -175,23 +143,46 @@ def _decoded(encoded: pa.Array, id_type: np.dtype) -> Encoded:
     return Encoded(data.view(id_type), np.diff(offsets) // id_type.itemsize)
 
 
-def _token_counts(encoded: DataFrame, encoder: SubwordEncoder) -> np.ndarray:
-    """How often each id occurs, and last the number of texts."""
-    size, id_type = encoder.size + 1, encoder.id_type
+def _learned_classes(encoded: DataFrame, encoder: SubwordEncoder, network: Network) -> TokenClasses:
+    """Pairs are counted by embedding row, so the network's shape bounds their table, whatever the corpus."""
+    boundary, id_type = encoder.size, encoder.id_type
+
+    def tokens(texts: pa.Array) -> np.ndarray:
+        ids, lengths = _decoded(texts, id_type)
+        return np.insert(ids.astype(np.intp), np.cumsum(lengths), boundary)
+
+    counts = _histogram(encoded, tokens, boundary + 1)
+    rows = embedding_rows(counts, network).astype(np.intp)
+
+    def neighbours(texts: pa.Array) -> np.ndarray:
+        # The last text's end comes around to stand before the first.
+        stream = rows.take(tokens(texts))
+        return stream * network.rows + np.roll(stream, 1)
+
+    pairs = _histogram(encoded, neighbours, network.rows**2).reshape(network.rows, network.rows)
+    return TokenClasses.from_counts(counts, pairs, network)
+
+
+def _histogram(encoded: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
+    """How often each key below ``size`` occurs in all texts. Every task sends a key at most once."""
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(size, np.int64)
-        for texts in (batch["subwords"][part] for batch in batches for part in chunks(batch["subwords"])):
-            counts += np.bincount(_decoded(texts, id_type).ids, minlength=size)
-            counts[-1] += len(texts)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    partial = map_batches(encoded.select("subwords"), count, "id long, count long")
-    totals, counts = aggregate(partial, ["id"], count="sum(count)").toArrow(), np.zeros(size, np.int64)
-    counts[totals["id"].to_numpy()] = totals["count"]
+        for texts in _chunked(batches):
+            np.add.at(counts, keys_of(texts), 1)
+        keys = np.flatnonzero(counts)
+        yield pa.record_batch({"key": keys, "count": counts[keys]})
+
+    per_task = map_batches(encoded.select("subwords"), count, "key long, count long")
+    totals, counts = aggregate(per_task, ["key"], count="sum(count)").toArrow(), np.zeros(size, np.int64)
+    counts[totals["key"].to_numpy()] = totals["count"]
     return counts
 
 
+def _chunked(batches: Batches) -> Iterator[pa.Array]:
+    return (batch["subwords"][part] for batch in batches for part in chunks(batch["subwords"]))
+
+
 def _warmed_up(model: AttentionModel, encoded: DataFrame, steps: int) -> np.ndarray:
     """Averaging only helps among models that lie close together, which random parameters do not ensure."""
     short = encoded.select("doc_id", "subwords").where(f"length(subwords) <= {WARM_UP_BYTES}")
