@@ -15,6 +15,9 @@ from tierfold.workspace import materialise
 
 MEASUREMENT = ("id", "datetime", "temperature")
 
+# Neighbouring keys share a block, so that a bitmap of fixed size can tell where a large feed's keys lie.
+KEY_BLOCK = "shiftright(reference, 8)"
+
 
 def last_written(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], /, **extra: str) -> DataFrame:
     """Per key, the ``columns`` of the row with the highest ``reference``, nulls included."""

@@ -100,7 +100,7 @@ def stream_revised_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     once, store = new_folder(spark, "feed"), new_store(spark, "revised")
     Replay.by_poll(Tables(spark, data_dir).arrivals).play(
         _job(deliveries.start_dropping_redeliveries, feed_folder=once),
-        lambda _: deliveries.start_revising(read_feed(spark, once, ARRIVALS), store, every=WITHOUT_PAUSE),
+        lambda feed: deliveries.start_revising(read_feed(feed.sparkSession, once, ARRIVALS), store, every=WITHOUT_PAUSE),
     )
     return deliveries.revised_summaries(store)
 

@@ -1,9 +1,15 @@
 """A Spark session tuned for the jobs. They give the same results on any other session."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tierfold.settings import SCAN_BYTES
+
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,9 +22,7 @@ RECOMMENDED_CONFIG = {
     # The services take checkpoints in every pass; Spark removes those that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the feed, so it is kept on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column costs more than planning a small pass.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,3 +33,21 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Start or fetch a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("tierfold").config(map={**RECOMMENDED_CONFIG, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def scanning_session(spark: SparkSession) -> SparkSession:
+    """A new session like ``spark`` whose tasks read at most ``SCAN_BYTES`` of files each.
+
+    A stored reading takes about five bytes, so Spark's usual split holds tens of millions of them,
+    more than a task can sort or aggregate without spilling.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set(SPLIT_BYTES, min(_bytes_of(spark.conf.get(SPLIT_BYTES)), SCAN_BYTES.of(spark)))
+    return session
+
+
+def _bytes_of(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tierfold.frames import aggregate, derive
 from tierfold.functions.time import epoch_micros, from_epoch_micros
+from tierfold.session import RECOMMENDED_CONFIG, STATE_STORE, scanning_session
 from tierfold.sources.files import Folder
 from tierfold.workspace import new_folder
 
@@ -39,18 +40,22 @@ class Replay:
 
     This is how a recorded feed is reprocessed, or a service is tried on real data before it goes
     live. ``delivery`` is an integer SQL expression; lower deliveries come first. Each is written
-    by many tasks, and only its folder is moved when its turn comes.
+    by many tasks, and only its folder is moved when its turn comes. Unless the caller's session names
+    a state store, the jobs keep their state on disk.
     """
 
     def __init__(self, rows: DataFrame, delivery: str) -> None:
         spark = rows.sparkSession
+        session = scanning_session(spark)
+        session.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, RECOMMENDED_CONFIG[STATE_STORE]))
         self._folder = Folder(spark, new_folder(spark, "replay"))
         file_rows = max(LEAST_FILE_ROWS, rows.count() // (FILES_PER_CORE * spark.sparkContext.defaultParallelism))
         writer = derive(rows, delivery=delivery).write.option("maxRecordsPerFile", file_rows)
         writer.partitionBy("delivery").parquet(self._folder.path("recorded"))
         self._pending = deque(sorted(map(int, self._folder.partition_values("recorded", "delivery"))))
         self._folder.make("feed")
-        self.stream = read_feed(_session_for(spark, self._folder.size()), self._folder.path("feed"), rows.schema)
+        session.conf.set(SHUFFLE_PARTITIONS, _state_partitions(spark, self._folder.size()))
+        self.stream = read_feed(session, self._folder.path("feed"), rows.schema)
 
     @classmethod
     def by_poll(cls, arrivals: DataFrame) -> "Replay":
@@ -85,16 +90,11 @@ class Replay:
                     query.processAllAvailable()
 
 
-def _session_for(spark: SparkSession, recorded_bytes: int) -> SparkSession:
-    """A session like ``spark`` with no more state partitions than the cluster or the recording can use.
+def _state_partitions(spark: SparkSession, recorded_bytes: int) -> int:
+    """No more state partitions than the cluster or the recording can use.
 
     A stream keeps the number that it starts with and saves every partition in every batch.
     """
-    useful = max(spark.sparkContext.defaultParallelism, recorded_bytes // RECORDED_BYTES_PER_PARTITION)
-    if int(spark.conf.get(SHUFFLE_PARTITIONS)) <= useful:
-        return spark
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    session.conf.set(SHUFFLE_PARTITIONS, useful)
-    return session
+    cores = spark.sparkContext.defaultParallelism
+    useful = max(cores, recorded_bytes // RECORDED_BYTES_PER_PARTITION)
+    return min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))

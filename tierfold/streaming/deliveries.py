@@ -1,52 +1,82 @@
 """Streaming jobs on an at-least-once feed that act on each reading exactly once, however late it is.
 
-They remember every key in Spark's state store, so a poll costs only its own rows. For a long-lived
-feed use the RocksDB state store, as ``build_session`` does.
+There is a key to remember for every reading, far too many for Spark's state store. They are kept in
+stored tables instead, and a poll is compared with only those that lie near its own.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
 from tierfold.frames import aggregate, derive
-from tierfold.operators.joins import attach
+from tierfold.functions.time import EPOCH, periods_between
+from tierfold.operators.joins import attach, possible_matches
+from tierfold.operators.repeats import KEY_BLOCK
 from tierfold.operators.rollup import as_summaries, running_summaries
 from tierfold.operators.windows import locate, of_tier, unusable, usable
 from tierfold.policy import DAY, FIVE_MINUTES, Tier
 from tierfold.schemas import ARRIVALS, SUMMARY_FIELDS, WINDOW_KEY, schema_of
 from tierfold.sources.store import Change, TableStore
 from tierfold.streaming.sinks import EVERY_SECOND, start_appending, start_committing, start_relaying
-from tierfold.workspace import materialise, measure
+from tierfold.workspace import measure
 
+SEEN = schema_of(ARRIVALS["reference"])
 ALERTS = schema_of(*ARRIVALS, baseline_day=DateType(), side=StringType(), bound=DoubleType())
 REVISED = schema_of(*SUMMARY_FIELDS, n=LongType(), last_poll=IntegerType())
 
 
-def first_arrivals(arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A stream, for update mode, of each key's first row: lowest ``poll``, then lowest ``reference``.
+class Identity(NamedTuple):
+    """The ``keys`` in which repeats agree, and SQL over them for the ``block`` that holds neighbouring ones.
 
-    ``dropDuplicates`` would let any row of a micro-batch win, and would send all copies of a key
-    to one task. An aggregate does neither. It emits a key whenever a batch touches it, and the key
-    is new exactly if all its rows so far came in one batch.
+    A scan of remembered rows skips data by the last of the keys.
     """
-    ranked = dict.fromkeys(name for name in ("poll", "reference", *arrivals.columns) if name not in keys)
-    seen = aggregate(
-        derive(arrivals, batch_time="current_timestamp()"),
-        keys,
-        first=f"min(struct({', '.join(ranked)}))",
-        is_new="min(batch_time) = max(batch_time)",
-    )
-    return seen.where("is_new").select(*keys, "first.*").select(*arrivals.columns)
+
+    keys: Sequence[str]
+    block: str
+
+
+SAME_ROW = Identity(["reference"], KEY_BLOCK)
+SAME_MEASUREMENT = Identity(
+    ["id", "datetime"], f"xxhash64(id, {periods_between(EPOCH, 'datetime', timedelta(minutes=1))})"
+)
+
+
+def first_arrivals(batch: DataFrame, seen: DataFrame, identity: Identity = SAME_ROW) -> DataFrame:
+    """The first row of each key that is in ``batch`` but not in ``seen``: lowest ``poll``, then lowest ``reference``.
+
+    ``dropDuplicates`` would let any row of the batch win, and a join would send all copies of a key
+    to one task. An aggregate does neither.
+    """
+    keys = identity.keys
+    ranked = dict.fromkeys(name for name in ("poll", "reference", *batch.columns) if name not in keys)
+    known = derive(_keys_near(seen, batch, identity), is_new="false")
+    both = derive(batch, is_new="true").unionByName(known, allowMissingColumns=True)
+    firsts = aggregate(both, keys, first=f"min(struct({', '.join(ranked)}))", is_new="every(is_new)")
+    return firsts.where("is_new").select(*keys, "first.*").select(*batch.columns)
+
+
+def _keys_near(seen: DataFrame, batch: DataFrame, identity: Identity) -> DataFrame:
+    """The keys of ``seen`` that ``batch`` repeats, and some of their neighbours. ``seen`` is not shuffled."""
+    key = identity.keys[-1]
+    bounds = aggregate(batch, [], lowest=f"string(min({key}))", highest=f"string(max({key}))").first()
+    within = F.col(key).between(*(F.lit(bound).cast(batch.schema[key].dataType) for bound in bounds))
+    candidates = derive(seen.where(within | F.isnull(key)), _block=identity.block)
+    return possible_matches(candidates, derive(batch, _block=identity.block), ["_block"]).select(*identity.keys)
 
 
 def start_deduplication(arrivals: DataFrame, store: TableStore, every: timedelta = EVERY_SECOND) -> StreamingQuery:
     """Append each measurement to ``readings`` once, whether it was redelivered or sent under a new key."""
     store.declare(readings=ARRIVALS)
-    passed = first_arrivals(usable(arrivals), ["id", "datetime"])
-    return start_committing(passed, store, lambda batch: store.begin().append("readings", batch), every, "update")
+
+    def stage(batch: DataFrame) -> Change:
+        return store.begin().append("readings", first_arrivals(batch, store.read("readings"), SAME_MEASUREMENT))
+
+    return start_committing(usable(arrivals), store, stage, every)
 
 
 def start_quarantine(arrivals: DataFrame, location: str, every: timedelta = EVERY_SECOND) -> StreamingQuery:
@@ -64,24 +94,31 @@ def latest_ranges(summaries: DataFrame) -> DataFrame:
 def start_range_alerts(
     arrivals: DataFrame, summaries: DataFrame, store: TableStore, every: timedelta = EVERY_SECOND
 ) -> StreamingQuery:
-    """Append to ``alerts`` each reading that leaves the range of its series' latest daily summary."""
-    store.declare(alerts=ALERTS)
+    """Append to ``alerts`` each reading that leaves the range of its series' latest daily summary.
+
+    The table ``seen`` remembers every ``reference``, so that only its first delivery is judged.
+    """
+    store.declare(alerts=ALERTS, seen=SEEN)
     baselines = measure(latest_ranges(summaries))
     is_low = "temperature < minimum"
 
     def stage(batch: DataFrame) -> Change:
-        outside = attach(materialise(usable(batch)), baselines, ["id"]).where(f"{is_low} OR temperature > maximum")
+        new = first_arrivals(batch, store.read("seen"))
+        outside = attach(usable(new), baselines, ["id"]).where(f"{is_low} OR temperature > maximum")
         alerts = derive(outside, side=f"IF({is_low}, 'low', 'high')", bound=f"IF({is_low}, minimum, maximum)")
-        return store.begin().append("alerts", alerts.select(*ALERTS.names))
+        return store.begin().append("alerts", alerts.select(*ALERTS.names)).append("seen", batch.select(*SEEN.names))
 
-    return start_committing(first_arrivals(arrivals, ["reference"]), store, stage, every, "update")
+    return start_committing(arrivals, store, stage, every)
 
 
 def start_dropping_redeliveries(
     arrivals: DataFrame, feed_folder: str, every: timedelta = EVERY_SECOND
 ) -> StreamingQuery:
-    """Turn an at-least-once feed into one, in ``feed_folder``, that has each ``reference`` exactly once."""
-    return start_relaying(first_arrivals(arrivals, ["reference"]), feed_folder, every, "update")
+    """Turn an at-least-once feed into one, in ``feed_folder``, that has each ``reference`` exactly once.
+
+    The files in ``feed_folder`` are also the job's memory, so they must stay there.
+    """
+    return start_relaying(arrivals, feed_folder, first_arrivals, every)
 
 
 def revisions(arrivals: DataFrame, tier: Tier = FIVE_MINUTES) -> DataFrame:
@@ -99,7 +136,7 @@ def start_revising(
     on reading, and dropped when the store merges its small appends.
 
     Every row of ``arrivals`` counts, so read them from the feed of ``start_dropping_redeliveries``.
-    The two are separate jobs because Spark cannot chain aggregates in update mode.
+    Every window stays in Spark's state store, so use the RocksDB one, as ``build_session`` does.
     """
     store.declare(revisions=REVISED)
 

@@ -62,9 +62,15 @@ def start_poll_by_poll(
 
 
 def start_relaying(
-    stream: DataFrame, feed_folder: str, every: timedelta = EVERY_SECOND, output_mode: str = "append"
+    stream: DataFrame,
+    feed_folder: str,
+    choose: Callable[[DataFrame, DataFrame], DataFrame],
+    every: timedelta = EVERY_SECOND,
 ) -> StreamingQuery:
-    """Deliver each micro-batch to ``feed_folder`` in one step, for another job to ``read_feed`` from."""
+    """Deliver rows of each micro-batch to ``feed_folder`` in one step, for another job to ``read_feed`` from.
+
+    ``choose`` picks them, given the batch and the rows that have been delivered so far.
+    """
     feed = Folder(stream.sparkSession, feed_folder)
     feed.make()
 
@@ -72,12 +78,13 @@ def start_relaying(
         if feed.exists(str(number)):
             _discard(batch)
         else:
+            delivered = stream.sparkSession.read.schema(stream.schema).parquet(feed_folder, recursiveFileLookup=True)
             # Readers skip names that begin with an underscore.
             draft = f"_draft-{uuid.uuid4().hex}"
-            batch.write.parquet(feed.path(draft))
+            choose(batch, delivered).write.parquet(feed.path(draft))
             feed.move(draft, str(number))
 
-    return _writer(stream, feed_folder, every).outputMode(output_mode).foreachBatch(apply).start()
+    return _writer(stream, feed_folder, every).foreachBatch(apply).start()
 
 
 def _discard(batch: DataFrame) -> None:
