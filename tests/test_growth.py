@@ -57,3 +57,13 @@ def test_a_replay_keeps_state_on_disk_unless_told_otherwise(session):
     assert session.conf.get(key) == on_heap
     session.conf.set(key, on_heap)
     assert feeds.Replay(session.range(3), "1").stream.sparkSession.conf.get(key) == on_heap
+
+
+def test_only_first_deliveries_alert_without_state_per_reading(spark, store, tmp_path):
+    feed, days = Feed(spark, tmp_path / "feed"), frame(spark, daily("room", [20]), SUMMARIES)
+    hot, late, normal = (reading("room", MIDNIGHT, value) for value in (30.0, 10.0, 20.0))
+    for poll, rows in enumerate([[hot, hot, normal], [hot, late, normal._replace(temperature=99.0)]]):
+        feed.deliver(poll, rows)
+        assert state_rows(deliveries.start_range_alerts(feed.stream, days, reopened(store), WITHOUT_PAUSE)) == 0
+    alerts = reopened(store).read("alerts").select("reference", "poll", "side")
+    assert_same_rows(alerts, [(hot.reference, 0, "high"), (late.reference, 1, "low")])
