@@ -67,3 +67,13 @@ def test_only_first_deliveries_alert_without_state_per_reading(spark, store, tmp
         assert state_rows(deliveries.start_range_alerts(feed.stream, days, reopened(store), WITHOUT_PAUSE)) == 0
     alerts = reopened(store).read("alerts").select("reference", "poll", "side")
     assert_same_rows(alerts, [(hot.reference, 0, "high"), (late.reference, 1, "low")])
+
+
+def test_measurements_pass_once_without_state_per_reading(spark, store, tmp_path):
+    feed = Feed(spark, tmp_path / "feed")
+    early, late, newest = (reading("room", at(second)) for second in (0.000001, 5, 86_400.999999))
+    resent = [reading("room", row.datetime, 99.0) for row in (early, late, newest)]
+    for poll, rows in enumerate([[early, newest], [*resent, late]]):
+        feed.deliver(poll, rows)
+        assert state_rows(deliveries.start_deduplication(feed.stream, reopened(store), WITHOUT_PAUSE)) == 0
+    assert_same_rows(reopened(store).read("readings"), delivered([early, newest], 0) + delivered([late], 1))
