@@ -32,6 +32,18 @@ def session(spark):
     return session
 
 
+def shuffled_rows(result):
+    """Compute ``result`` and count the rows that its plan shuffles."""
+
+    def below(step):
+        written, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def state_rows(query):
     """Let ``query`` catch up, and count the rows that it then has in Spark's state store."""
     drain(query)
@@ -77,3 +89,10 @@ def test_measurements_pass_once_without_state_per_reading(spark, store, tmp_path
         feed.deliver(poll, rows)
         assert state_rows(deliveries.start_deduplication(feed.stream, reopened(store), WITHOUT_PAUSE)) == 0
     assert_same_rows(reopened(store).read("readings"), delivered([early, newest], 0) + delivered([late], 1))
+
+
+def test_one_old_redelivery_does_not_shuffle_the_stored_readings(session):
+    stored, new = ramp("room", range(5_000)), reading("room", at(-5))
+    merged = merge_feed(frame(session, stored), frame(session, delivered([stored[0], new], 1), ARRIVALS))
+    assert shuffled_rows(merged) < 600
+    assert_same_rows(merged, [(*stored[0], None, 1), *((*row, None, 0) for row in stored[1:]), (*new, 1, 1)])

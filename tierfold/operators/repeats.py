@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tierfold.frames import aggregate, derive
-from tierfold.operators.joins import attach
+from tierfold.operators.joins import attach, mark_possible_matches
 from tierfold.operators.windows import usable
 from tierfold.schemas import READING_COLUMNS, STATISTICS, SUMMARY_COLUMNS, SUMMARY_KEY
 from tierfold.workspace import materialise
@@ -39,12 +39,16 @@ def merge_feed(readings: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Merge an at-least-once feed into ``readings`` by row key. A stored reading always wins.
 
     Adds ``first_poll``, which is null for stored readings, and ``deliveries``. Merging the same
-    feed into the result changes no reading. Keys rise with arrival, so most stored readings lie
-    below all of the feed's, and those bypass the join.
+    feed into the result changes no reading. Stored readings bypass the join unless the feed has a
+    key close to theirs, so a few old redeliveries do not draw the whole table into it.
     """
     lowest_fed = aggregate(arrivals, [], key="coalesce(min(reference), 0L)").first()["key"]
-    older = derive(readings.where(f"reference < {lowest_fed}"), first_poll="int(NULL)", deliveries="0L")
-    recent = readings.where(f"reference >= {lowest_fed}").selectExpr(*READING_COLUMNS, "true AS is_stored")
+    keyed = derive(readings.where("reference IS NOT NULL"), _block=KEY_BLOCK)
+    marked = mark_possible_matches(keyed, derive(arrivals, _block=KEY_BLOCK), ["_block"], "_is_near")
+    may_be_fed = f"reference >= {lowest_fed} AND _is_near"
+    older = marked.where(f"NOT ({may_be_fed})").select(*READING_COLUMNS)
+    older = derive(older, first_poll="int(NULL)", deliveries="0L")
+    recent = marked.where(may_be_fed).selectExpr(*READING_COLUMNS, "true AS is_stored")
     merged = recent.alias("stored").join(first_deliveries(arrivals).alias("fed"), "reference", "full")
     return merged.selectExpr(
         "reference",
