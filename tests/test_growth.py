@@ -96,3 +96,11 @@ def test_one_old_redelivery_does_not_shuffle_the_stored_readings(session):
     merged = merge_feed(frame(session, stored), frame(session, delivered([stored[0], new], 1), ARRIVALS))
     assert shuffled_rows(merged) < 600
     assert_same_rows(merged, [(*stored[0], None, 1), *((*row, None, 0) for row in stored[1:]), (*new, 1, 1)])
+
+
+def test_resampling_shuffles_readings_once_beside_an_oversized_chunk(session):
+    session.conf.set("spark.tierfold.groupRows", "200")
+    room, hot = ramp("room", range(3_000)), [reading("hot", MIDNIGHT, float(n % 2)) for n in range(3_000)]
+    slots = resample(frame(session, room + hot))
+    assert shuffled_rows(slots) < 3_300
+    assert_same_rows(slots, [*((*row[1:], True) for row in room), ("hot", MIDNIGHT, 0.5, True)])

@@ -1,11 +1,13 @@
 """Checking whether the groups of a table are small enough for one task each."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tierfold.frames import aggregate
+from tierfold.operators.joins import attach
 from tierfold.settings import GROUP_ROWS
 from tierfold.workspace import Measured, materialise_with_metrics, row_bytes
 
@@ -14,12 +16,22 @@ class Groups(NamedTuple):
     """Grouping keys, the groups that are too large with their ``_rows`` if any, and the largest of those.
 
     ``scope`` is a condition that all rows of those groups meet, and that a scan can skip data by.
+    ``total`` is the number of rows in all groups, of any size.
     """
 
     keys: Sequence[str]
     oversized: Measured | None
     largest: int | None
     scope: Column | str = "true"
+    total: int = 0
+
+    def ordinary_rows(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` of the groups that one task can hold."""
+        return attach(rows, self.oversized, self.keys, "left_anti") if self.oversized else rows
+
+    def oversized_rows(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` of the other groups, of which there must be some."""
+        return attach(rows.where(self.scope), self.oversized, self.keys, "left_semi")
 
 
 def check_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
@@ -27,15 +39,19 @@ def check_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
 
     The check reads only the key columns and is aggregated before it is shuffled.
     """
-    sizes = aggregate(rows, keys, _rows="count(*)").where(f"_rows > {GROUP_ROWS.of(rows.sparkSession)}")
+    counted = Observation()
+    sizes = aggregate(rows, keys, _rows="count(*)").observe(counted, F.sum("_rows").alias("rows"))
+    sizes = sizes.where(f"_rows > {GROUP_ROWS.of(rows.sparkSession)}")
     sizes, seen = materialise_with_metrics(sizes, size=f"sum({row_bytes(sizes.schema)})", largest="max(_rows)")
-    return Groups(keys, Measured(sizes, seen["size"]) if seen["size"] else None, seen["largest"])
+    oversized = Measured(sizes, seen["size"]) if seen["size"] else None
+    return Groups(keys, oversized, seen["largest"], total=counted.get["rows"] or 0)
 
 
-def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Prepare ``rows`` for an aggregate within each key followed by a window over the key.
+def colocate(rows: DataFrame, groups: Groups, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work``, which starts with an aggregate within each group and never combines two groups.
 
-    Partitioning by key up front lets both share one shuffle. If any group is oversized the rows
-    are left as they are, so that the aggregate can shrink that group before it is brought together.
+    Partitioning by key up front lets all its steps share one shuffle.
+    The rows of oversized groups are left as they are, so that the aggregate can shrink them first.
     """
-    return rows if check_groups(rows, keys).oversized else rows.repartition(*keys)
+    ordinary = work(groups.ordinary_rows(rows).repartition(*groups.keys))
+    return ordinary.unionByName(work(groups.oversized_rows(rows))) if groups.oversized else ordinary

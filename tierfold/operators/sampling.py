@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tierfold.frames import aggregate, derive
 from tierfold.functions.statistics import rounded
 from tierfold.functions.time import MICROSECOND, epoch_micros, from_epoch_micros, period
-from tierfold.operators.groups import colocate
+from tierfold.operators.groups import check_groups, colocate
 from tierfold.operators.windows import usable
 from tierfold.policy import FIVE_MINUTES, HOUR
 
@@ -47,9 +47,7 @@ def resample(
     # A point near a chunk's end also enters the next chunk, there only to be interpolated from.
     own, reached = f"at - pmod(at, {chunk})", f"at + {gap} - pmod(at + {gap}, {chunk})"
     chunked = timed.selectExpr("*", f"explode(sequence({own}, {reached}, {chunk}L)) AS chunk")
-    points = aggregate(colocate(chunked, ["id", "chunk"]), ["id", "chunk", "at"], value="avg(temperature)")
-    in_order = "OVER (PARTITION BY id, chunk ORDER BY at)"
-    pairs = derive(points, at_before=f"lag(at) {in_order}", value_before=f"lag(value) {in_order}").where("at >= chunk")
+    pairs = colocate(chunked, check_groups(chunked, ["id", "chunk"]), _consecutive_points)
 
     covered_from = f"IF(at - at_before <= {gap}, at_before + 1, at)"
     slots = (
@@ -64,3 +62,10 @@ def resample(
         f"{rounded(f'IF(observed, value, {interpolated})', 2)} AS temperature",
         "observed",
     )
+
+
+def _consecutive_points(chunked: DataFrame) -> DataFrame:
+    """The mean ``value`` of each of a chunk's own instants, beside that of the instant before it."""
+    points = aggregate(chunked, ["id", "chunk", "at"], value="avg(temperature)")
+    in_order = "OVER (PARTITION BY id, chunk ORDER BY at)"
+    return derive(points, at_before=f"lag(at) {in_order}", value_before=f"lag(value) {in_order}").where("at >= chunk")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tierfold.frames import aggregate, derive
 from tierfold.functions.time import interval, period
-from tierfold.operators.groups import colocate
+from tierfold.operators.groups import check_groups, colocate
 from tierfold.operators.windows import usable
 
 TIME_CHUNK = timedelta(minutes=5)
@@ -24,16 +24,19 @@ EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 def steps_between_times(rows: DataFrame) -> DataFrame:
     """One row of ``id``, ``previous`` and ``datetime`` per pair of a series' consecutive distinct times."""
     chunked = usable(rows).selectExpr("id", f"{period('datetime', TIME_CHUNK)}.start AS chunk", "datetime")
-    instants = colocate(chunked, ["id", "chunk"]).distinct()
-    within = instants.selectExpr(
-        "id", "lag(datetime) OVER (PARTITION BY id, chunk ORDER BY datetime) AS previous", "datetime"
-    )
+    within = colocate(chunked, check_groups(chunked, ["id", "chunk"]), _steps_within_chunks)
     across = spans(rows, TIME_CHUNK).selectExpr(
         "id", "lag(session_end) OVER (PARTITION BY id ORDER BY session_start) AS previous", "session_start AS datetime"
     )
     return within.unionByName(across).where("previous IS NOT NULL")
 
 
+def _steps_within_chunks(chunked: DataFrame) -> DataFrame:
+    return chunked.distinct().selectExpr(
+        "id", "lag(datetime) OVER (PARTITION BY id, chunk ORDER BY datetime) AS previous", "datetime"
+    )
+
+
 def with_earlier_maximum(rows: DataFrame, order: str, value: str) -> DataFrame:
     """Add ``earlier_maximum``: the greatest ``value`` among the id's rows with a lower ``order``.
 
