@@ -44,6 +44,10 @@ def shuffled_rows(result):
     return below(result._jdf.queryExecution().executedPlan())
 
 
+def largest_task(result):
+    return max(size for _, size in rows_of(result.groupBy(F.spark_partition_id()).count()))
+
+
 def state_rows(query):
     """Let ``query`` catch up, and count the rows that it then has in Spark's state store."""
     drain(query)
@@ -104,3 +108,10 @@ def test_resampling_shuffles_readings_once_beside_an_oversized_chunk(session):
     slots = resample(frame(session, room + hot))
     assert shuffled_rows(slots) < 3_300
     assert_same_rows(slots, [*((*row[1:], True) for row in room), ("hot", MIDNIGHT, 0.5, True)])
+
+
+def test_steps_between_times_take_more_tasks_rather_than_larger_ones(session):
+    session.conf.set("spark.tierfold.taskRows", "100")
+    rows = [row for number in range(2_000) for row in ramp(f"room {number}", range(2))]
+    steps = steps_between_times(frame(session, rows))
+    assert steps.count() == 2_000 and largest_task(steps) < 100

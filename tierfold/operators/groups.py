@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierfold.frames import aggregate
 from tierfold.operators.joins import attach
-from tierfold.settings import GROUP_ROWS
+from tierfold.settings import GROUP_ROWS, TASK_ROWS
 from tierfold.workspace import Measured, materialise_with_metrics, row_bytes
 
 
@@ -50,8 +50,10 @@ def check_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
 def colocate(rows: DataFrame, groups: Groups, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``work``, which starts with an aggregate within each group and never combines two groups.
 
-    Partitioning by key up front lets all its steps share one shuffle.
+    Partitioning by key up front lets all its steps share one shuffle, into tasks of bounded size.
     The rows of oversized groups are left as they are, so that the aggregate can shrink them first.
     """
-    ordinary = work(groups.ordinary_rows(rows).repartition(*groups.keys))
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, groups.total // TASK_ROWS.of(spark) + 1)
+    ordinary = work(groups.ordinary_rows(rows).repartition(tasks, *groups.keys))
     return ordinary.unionByName(work(groups.oversized_rows(rows))) if groups.oversized else ordinary

@@ -26,5 +26,8 @@ GROUP_ROWS = Setting("spark.tierfold.groupRows", 100_000)
 # The most bytes of readings that one task scans. They take some twenty times as much once they are sorted.
 SCAN_BYTES = Setting("spark.tierfold.scanBytes", 16 * 1024 * 1024)
 
+# The number of rows that one task receives when whole groups are brought together.
+TASK_ROWS = Setting("spark.tierfold.taskRows", 2_000_000)
+
 # The number of rows with one join key above which the key is split over several tasks.
 SHARD_ROWS = Setting("spark.tierfold.shardRows", 250_000)
