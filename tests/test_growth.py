@@ -115,3 +115,9 @@ def test_steps_between_times_take_more_tasks_rather_than_larger_ones(session):
     rows = [row for number in range(2_000) for row in ramp(f"room {number}", range(2))]
     steps = steps_between_times(frame(session, rows))
     assert steps.count() == 2_000 and largest_task(steps) < 100
+
+
+def test_repeats_are_dropped_and_summarised_in_one_shuffle_of_the_readings(session):
+    summaries = rollup_without_repeats(frame(session, ramp("room", range(3_000))))
+    assert shuffled_rows(summaries) <= 3_000 + 2 * 50
+    assert summaries.count() == 50

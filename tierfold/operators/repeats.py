@@ -24,9 +24,12 @@ def last_written(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], /
     return aggregate(rows, keys, **{name: f"max_by({name}, reference)" for name in columns}, **extra)
 
 
-def latest_measurements(readings: DataFrame) -> DataFrame:
-    """One reading per series and time: the one that was sent last."""
-    return last_written(usable(readings), ["id", "datetime"], ["temperature"])
+def latest_measurements(readings: DataFrame, groups: Sequence[str] = ("id",)) -> DataFrame:
+    """One reading per series and time: the one that was sent last.
+
+    ``groups`` may name periods of a series. If the readings are partitioned by those, nothing is shuffled.
+    """
+    return last_written(usable(readings), [*groups, "datetime"], ["temperature"])
 
 
 def first_deliveries(arrivals: DataFrame) -> DataFrame:

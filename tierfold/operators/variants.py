@@ -6,9 +6,10 @@ from tierfold.frames import aggregate, derive
 from tierfold.functions.statistics import merged_statistics, zero_if_negligible
 from tierfold.functions.text import folded
 from tierfold.functions.time import period
+from tierfold.operators.groups import colocate
 from tierfold.operators.repeats import last_written, latest_measurements
 from tierfold.operators.rollup import as_summaries, check_windows, summarise_windows
-from tierfold.operators.windows import of_tier, usable
+from tierfold.operators.windows import locate, of_tier, usable
 from tierfold.policy import DAY, FIVE_MINUTES, HOUR, Tier
 
 MONTH_TYPE = 4
@@ -16,7 +17,10 @@ MONTH_TYPE = 4
 
 def rollup_without_repeats(readings: DataFrame, tier: Tier = FIVE_MINUTES) -> DataFrame:
     """Summarise after dropping re-sent measurements, so they neither pass the gate nor add weight."""
-    windows = summarise_windows(latest_measurements(readings), tier, check_windows(readings, tier))
+    groups = check_windows(readings, tier)
+    # With its readings in one task, a window is condensed before the next shuffle.
+    latest = colocate(locate(readings, tier), groups, lambda rows: latest_measurements(rows, groups.keys))
+    windows = summarise_windows(latest.drop("window_start"), tier, groups)
     return as_summaries(windows.where("accepted"), tier.code)
 
 
