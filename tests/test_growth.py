@@ -121,3 +121,10 @@ def test_repeats_are_dropped_and_summarised_in_one_shuffle_of_the_readings(sessi
     summaries = rollup_without_repeats(frame(session, ramp("room", range(3_000))))
     assert shuffled_rows(summaries) <= 3_000 + 2 * 50
     assert summaries.count() == 50
+
+
+def test_readings_travel_with_their_windows_to_get_its_statistics(session):
+    rows = ramp("room", range(3_000))
+    described = with_window_statistics(frame(session, rows))
+    assert shuffled_rows(described) < 300
+    assert_same_rows(described.select(*READINGS.names, "n", "maximum"), [(*row, 60, 25.9) for row in rows])

@@ -7,7 +7,7 @@ values inside remain to be counted. Both scans read only the oversized groups' s
 before they shuffle, and their state is about the square root of the group's size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import isqrt
 
 from pyspark.sql import DataFrame
@@ -22,24 +22,42 @@ from tierfold.workspace import materialise
 
 MIN_SKETCH_ACCURACY = 10_000
 
+_AGGREGATES = {"n_values": "count(_value)", **moments("_value")}
+
 
 def describe(rows: DataFrame, groups: Groups, value: str, /, **extra: str) -> DataFrame:
     """One row per group with the seven statistics of the non-null ``value``, exact and unrounded.
 
     The result also has ``n_values``, their number, and any ``extra`` aggregates.
     """
-    valued = derive(rows, _value=value)
-    aggregates = {"n_values": "count(_value)", **moments("_value"), **extra}
+    valued, aggregates = derive(rows, _value=value), _AGGREGATES | extra
+    ordinary = _gather(groups.ordinary_rows(valued), groups.keys, aggregates)
+    return ordinary.unionByName(_describe_oversized(valued, groups, aggregates)) if groups.oversized else ordinary
+
+
+def describe_each(
+    rows: DataFrame, groups: Groups, value: str, refine: Callable[[DataFrame], DataFrame], /, **extra: str
+) -> DataFrame:
+    """Each of ``rows`` with the columns that ``describe`` gives its group.
+
+    ``refine`` is first applied to the groups, and may add or replace columns and drop whole groups.
+    An ordinary group's rows are gathered along with its values, so only oversized ones need a join.
+    """
+    valued, aggregates = derive(rows, _value=value), _AGGREGATES | extra
+    members = f"collect_list(struct({', '.join(f'`{name}`' for name in rows.columns if name not in groups.keys)}))"
+    gathered = _gather(groups.ordinary_rows(valued), groups.keys, aggregates | {"_members": members})
+    ordinary = refine(gathered).selectExpr("* EXCEPT (_members)", "inline(_members)")
     if groups.oversized is None:
-        return _gather(valued, groups.keys, aggregates)
+        return ordinary
+    oversized = refine(_describe_oversized(valued, groups, aggregates))
+    return ordinary.unionByName(attach(rows.where(groups.scope), oversized, groups.keys))
+
 
-    ordinary = _gather(attach(valued, groups.oversized, groups.keys, "left_anti"), groups.keys, aggregates)
-    in_scope = valued.where(groups.scope)
+def _describe_oversized(rows: DataFrame, groups: Groups, aggregates: dict[str, str]) -> DataFrame:
     accuracy, edges = _bracket_edges(groups.largest, GROUP_ROWS.of(rows.sparkSession))
     sketch = f"percentile_approx(_value, {fractions_array(edges)}, {accuracy})"
-    oversized = attach(in_scope, groups.oversized, groups.keys, "left_semi")
-    sketched = materialise(aggregate(oversized, groups.keys, **aggregates, _edges=sketch))
-    return ordinary.unionByName(_narrow(in_scope, groups.keys, sketched, list(edges)))
+    sketched = materialise(aggregate(groups.oversized_rows(rows), groups.keys, **aggregates, _edges=sketch))
+    return _narrow(rows.where(groups.scope), groups.keys, sketched, list(edges))
 
 
 def _gather(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Condensing readings into summaries, and summaries into coarser ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,11 @@ from tierfold.frames import aggregate, derive, union
 from tierfold.functions.statistics import fractions_array, merged_statistics, moments, rounded_statistics, unpacked
 from tierfold.functions.tiers import type_literal
 from tierfold.functions.time import MICROSECOND, epoch_micros, from_epoch_micros
-from tierfold.operators.distributions import describe
+from tierfold.operators.distributions import describe, describe_each
 from tierfold.operators.groups import Groups, check_groups
 from tierfold.operators.windows import WINDOW_COUNTS, close_windows, count_windows, locate
 from tierfold.policy import FIVE_MINUTES, STANDARD_POLICY, Policy, Tier
-from tierfold.schemas import QUARTILES, STATISTICS, WINDOW_KEY
+from tierfold.schemas import QUARTILES, READING_COLUMNS, STATISTICS, WINDOW_KEY
 from tierfold.workspace import materialise
 
 MEMBER_TEMPERATURE = "IF(is_member, temperature, NULL)"
@@ -47,6 +47,12 @@ def describe_windows(readings: DataFrame, tier: Tier, groups: Groups | None = No
     return describe(locate(readings, tier), groups, MEMBER_TEMPERATURE, **WINDOW_COUNTS, **extra)
 
 
+def describe_members(readings: DataFrame, tier: Tier, refine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each reading inside a window, with what ``refine`` makes of that window's ``n`` and unrounded statistics."""
+    members = locate(readings, tier).where("is_member").select(*READING_COLUMNS, "window_start")
+    return describe_each(members, check_windows(readings, tier), "temperature", refine, n="count(*)")
+
+
 def summarise_windows(readings: DataFrame, tier: Tier, groups: Groups | None = None, /, **extra: str) -> DataFrame:
     """The window table of ``readings``, with each window's statistics as a summary stores them."""
     return close_windows(derive(describe_windows(readings, tier, groups, **extra), **rounded_statistics()), tier)

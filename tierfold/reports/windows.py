@@ -11,12 +11,14 @@ from tierfold.functions.time import MICROSECOND, interval, period
 from tierfold.operators.distributions import describe
 from tierfold.operators.groups import check_groups
 from tierfold.operators.joins import attach
-from tierfold.operators.rollup import describe_windows, rollup_summaries, summarise_windows
+from tierfold.operators.retention import cutoffs_of_rows, purged
+from tierfold.operators.rollup import describe_members, rollup_summaries, summarise_windows
 from tierfold.operators.sequences import EARLIER_ROWS
-from tierfold.operators.windows import IN_SERIES_ORDER, close_windows, count_windows, locate, of_tier, usable
+from tierfold.operators.windows import IN_SERIES_ORDER, count_windows, locate, of_tier, usable
 from tierfold.plans.passes import dry_run, run_tier
 from tierfold.policy import FIVE_MINUTES, HOUR, STANDARD_POLICY, Policy, Tier, gate_for
 from tierfold.schemas import READING_COLUMNS, STATISTICS, WINDOW_KEY
+from tierfold.workspace import materialise
 
 GATE_PERCENTS = (50, 60, 70, 80, 90, 95, 100)
 COMPARED_STATISTICS = ("average", "variance", "median")
@@ -34,25 +36,24 @@ def preview_windows(readings: DataFrame, tier: Tier = FIVE_MINUTES) -> DataFrame
 
 def with_window_statistics(readings: DataFrame, tier: Tier = FIVE_MINUTES) -> DataFrame:
     """Each reading that lies inside a window, with that window's size and statistics."""
-    windows = derive(describe_windows(readings, tier), **rounded_statistics()).select(*WINDOW_KEY, "n", *STATISTICS)
-    members = locate(readings, tier).where("is_member")
-    return attach(members, windows, WINDOW_KEY).select(*READING_COLUMNS, "window_start", "n", *STATISTICS)
+    members = describe_members(readings, tier, lambda windows: derive(windows, **rounded_statistics()))
+    return members.select(*READING_COLUMNS, "window_start", "n", *STATISTICS)
 
 
 def outliers(readings: DataFrame, tier: Tier = FIVE_MINUTES, whisker: float = 1.5) -> DataFrame:
     """Readings of accepted windows that lie over ``whisker`` interquartile ranges outside the quartiles."""
     margin = f"({whisker}D * (third_quartile - first_quartile) + {FENCE_TOLERANCE}D)"
-    windows = derive(
-        close_windows(describe_windows(readings, tier), tier),
-        low=f"first_quartile - {margin}",
-        high=f"third_quartile + {margin}",
-    )
-    breached = windows.where("accepted AND (minimum < low OR maximum > high)").select(*WINDOW_KEY, "low", "high")
-    return (
-        attach(locate(readings, tier).where("is_member"), breached, WINDOW_KEY)
+
+    def breached(windows: DataFrame) -> DataFrame:
+        fenced = derive(windows, low=f"first_quartile - {margin}", high=f"third_quartile + {margin}")
+        return fenced.where(f"n >= {tier.gate} AND (minimum < low OR maximum > high)")
+
+    outside = (
+        describe_members(readings, tier, breached)
         .where("temperature < low OR temperature > high")
         .selectExpr(*READING_COLUMNS, "window_start", "IF(temperature < low, 'low', 'high') AS side")
     )
+    return purged(materialise(outside), cutoffs_of_rows(readings, tier))
 
 
 def data_loss(readings: DataFrame, tier: Tier = FIVE_MINUTES) -> DataFrame:
