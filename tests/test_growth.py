@@ -128,3 +128,11 @@ def test_readings_travel_with_their_windows_to_get_its_statistics(session):
     described = with_window_statistics(frame(session, rows))
     assert shuffled_rows(described) < 300
     assert_same_rows(described.select(*READINGS.names, "n", "maximum"), [(*row, 60, 25.9) for row in rows])
+
+
+def test_outliers_are_found_without_joining_all_readings(session):
+    spikes = [reading("room", at(300 * window + 1), 99.0) for window in range(50)]
+    found = outliers(frame(session, ramp("room", range(2_999)) + spikes))
+    assert shuffled_rows(found) < 300
+    # The last window passes the gate but is still open.
+    assert_same_rows(found.select(*READINGS.names), spikes[:-1])
