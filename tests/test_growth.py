@@ -136,3 +136,27 @@ def test_outliers_are_found_without_joining_all_readings(session):
     assert shuffled_rows(found) < 300
     # The last window passes the gate but is still open.
     assert_same_rows(found.select(*READINGS.names), spikes[:-1])
+
+
+def stored_in_row_groups(session, folder, name, rows, schema):
+    """Tables with one file that Spark by itself would give to a single task."""
+    path = write_parquet(folder / f"{name}.parquet", rows, schema)
+    pq.write_table(pq.read_table(path), path, row_group_size=100)
+    session.conf.set("spark.tierfold.scanBytes", "8000")
+    return Tables(session, str(folder))
+
+
+def test_a_task_records_a_bounded_share_of_the_feed(session, tmp_path):
+    rows = [arrival for poll in range(20) for arrival in delivered(ramp("room", range(100)), poll)]
+    arrivals = stored_in_row_groups(session, tmp_path, "arrivals", rows, ARRIVALS).arrivals
+    assert largest_task(arrivals) <= 500
+    assert feeds.Replay.by_poll(arrivals).remaining == 20
+
+
+def test_a_task_scans_a_bounded_share_of_the_readings(session, tmp_path):
+    rows = ramp("room", range(2_000))
+    tables = stored_in_row_groups(session, tmp_path, "readings", rows, READINGS)
+    settings = session.conf.getAll
+    assert largest_task(tables.readings) <= 500
+    assert tables.readings.sparkSession is session and session.conf.getAll == settings
+    assert_same_rows(tables.readings, rows)

@@ -33,6 +33,11 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The rows of ``frame`` for further work under the settings of ``spark``. Its files are split as before."""
+    return empty(spark, frame.schema).union(frame)
+
+
 def one_row(spark: SparkSession, numbers: Mapping[str, float]) -> DataFrame:
     """A table of a single row with the named finite numbers."""
     return spark.sql(f"SELECT {', '.join(f'{value}D AS {name}' for name, value in numbers.items())}")

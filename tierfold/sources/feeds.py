@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tierfold.frames import aggregate, derive
+from tierfold.frames import aggregate, derive, in_session
 from tierfold.functions.time import epoch_micros, from_epoch_micros
 from tierfold.session import RECOMMENDED_CONFIG, STATE_STORE, scanning_session
 from tierfold.sources.files import Folder
@@ -20,6 +20,10 @@ CUT_ACCURACY = 100
 FILES_PER_CORE = 8
 LEAST_FILE_ROWS = 50_000
 
+# A task records up to this many deliveries side by side. Only beyond that does it sort its rows.
+OPEN_DELIVERIES = 16
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RECORDED_BYTES_PER_PARTITION = 4 * 1024 * 1024
 
@@ -48,9 +52,10 @@ class Replay:
         spark = rows.sparkSession
         session = scanning_session(spark)
         session.conf.set(STATE_STORE, spark.conf.get(STATE_STORE, RECOMMENDED_CONFIG[STATE_STORE]))
+        session.conf.set(OPEN_FILES, OPEN_DELIVERIES)
         self._folder = Folder(spark, new_folder(spark, "replay"))
         file_rows = max(LEAST_FILE_ROWS, rows.count() // (FILES_PER_CORE * spark.sparkContext.defaultParallelism))
-        writer = derive(rows, delivery=delivery).write.option("maxRecordsPerFile", file_rows)
+        writer = in_session(session, derive(rows, delivery=delivery)).write.option("maxRecordsPerFile", file_rows)
         writer.partitionBy("delivery").parquet(self._folder.path("recorded"))
         self._pending = deque(sorted(map(int, self._folder.partition_values("recorded", "delivery"))))
         self._folder.make("feed")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierfold import schemas
-from tierfold.frames import derive, require_columns
+from tierfold.frames import derive, in_session, require_columns
 from tierfold.functions.time import parsed_time
+from tierfold.session import scanning_session
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.S"
 
@@ -21,8 +22,13 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(location)
 
 
+def scan_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Like ``read_table``, but in splits small enough for a task to sort. No setting of ``spark`` changes."""
+    return in_session(spark, read_table(scanning_session(spark), location, schema))
+
+
 def open_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Like ``read_table``, but raise ``ValueError`` if the table or one of its columns is missing.
+    """Like ``scan_table``, but raise ``ValueError`` if the table or one of its columns is missing.
 
     Spark would fill a missing column with nulls, and a pass would then delete the readings
     without having summarised their values.
@@ -32,7 +38,7 @@ def open_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     except AnalysisException as error:
         raise ValueError(f"there is no Parquet table at {location}") from error
     require_columns(found, schema.names, f"the table at {location}")
-    return read_table(spark, location, schema)
+    return scan_table(spark, location, schema)
 
 
 def write_table(frame: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -85,7 +91,7 @@ class Tables:
     @cached_property
     def readings(self) -> DataFrame:
         """Raw measurements that wait for the next pass."""
-        return read_table(self.spark, self.location("readings"), schemas.READINGS)
+        return scan_table(self.spark, self.location("readings"), schemas.READINGS)
 
     @cached_property
     def summaries(self) -> DataFrame:
@@ -95,7 +101,7 @@ class Tables:
     @cached_property
     def arrivals(self) -> DataFrame:
         """A recording of the feed: readings with the poll that delivered them, at least once."""
-        return read_table(self.spark, self.location("arrivals"), schemas.ARRIVALS)
+        return scan_table(self.spark, self.location("arrivals"), schemas.ARRIVALS)
 
     @cached_property
     def reading_lines(self) -> DataFrame:
