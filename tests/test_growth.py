@@ -160,3 +160,20 @@ def test_a_task_scans_a_bounded_share_of_the_readings(session, tmp_path):
     assert largest_task(tables.readings) <= 500
     assert tables.readings.sparkSession is session and session.conf.getAll == settings
     assert_same_rows(tables.readings, rows)
+
+
+def replayed(session, tmp_path, start):
+    """The store of a job that was restarted between two interleaved polls, which were recorded without a sort."""
+    early, late = delivered(ramp("room", range(61)), 1), delivered([reading("room", at(7))], 2)
+    replay = feeds.Replay.by_poll(frame(session, early[:30] + late + early[30:], ARRIVALS).coalesce(1))
+    assert int(replay.stream.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > replay.remaining
+    store = TableStore(session, str(tmp_path / "store"))
+    while replay.remaining:
+        replay.play(partial(start, store=reopened(store), every=WITHOUT_PAUSE), deliveries=1)
+    return reopened(store)
+
+
+def test_compaction_restarts_on_an_unsorted_recording(session, tmp_path):
+    store = replayed(session, tmp_path, compaction.start_compaction)
+    assert rows_of(store.read("summaries").select("datetime")) == [(MIDNIGHT,)]
+    assert rows_of(store.read("readings").select("datetime")) == [(at(300),)]
