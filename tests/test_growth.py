@@ -177,3 +177,8 @@ def test_compaction_restarts_on_an_unsorted_recording(session, tmp_path):
     store = replayed(session, tmp_path, compaction.start_compaction)
     assert rows_of(store.read("summaries").select("datetime")) == [(MIDNIGHT,)]
     assert rows_of(store.read("readings").select("datetime")) == [(at(300),)]
+
+
+def test_dead_letters_of_an_unsorted_recording(session, tmp_path):
+    letters = replayed(session, tmp_path, series_clock.start_dead_letters).read("dead_letters")
+    assert rows_of(letters.select("datetime", "dropped_poll", "reason")) == [(at(7), 2, "late")]
