@@ -182,3 +182,8 @@ def test_compaction_restarts_on_an_unsorted_recording(session, tmp_path):
 def test_dead_letters_of_an_unsorted_recording(session, tmp_path):
     letters = replayed(session, tmp_path, series_clock.start_dead_letters).read("dead_letters")
     assert rows_of(letters.select("datetime", "dropped_poll", "reason")) == [(at(7), 2, "late")]
+
+
+def test_summaries_released_from_an_unsorted_recording(session, tmp_path):
+    summaries = replayed(session, tmp_path, series_clock.start_series_rollup).read("summaries")
+    assert rows_of(summaries.select("poll", "datetime", "maximum")) == [(1, MIDNIGHT, 25.9)]
