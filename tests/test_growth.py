@@ -187,3 +187,8 @@ def test_dead_letters_of_an_unsorted_recording(session, tmp_path):
 def test_summaries_released_from_an_unsorted_recording(session, tmp_path):
     summaries = replayed(session, tmp_path, series_clock.start_series_rollup).read("summaries")
     assert rows_of(summaries.select("poll", "datetime", "maximum")) == [(1, MIDNIGHT, 25.9)]
+
+
+def test_audit_of_an_unsorted_recording(session, tmp_path):
+    audit = replayed(session, tmp_path, series_clock.start_closure_audit).read("audit")
+    assert_same_rows(audit.select("poll", "n", "status"), [(1, 60, "inserted"), (2, 1, "not_enough_data")])
