@@ -138,6 +138,20 @@ def test_outliers_are_found_without_joining_all_readings(session):
     assert_same_rows(found.select(*READINGS.names), spikes[:-1])
 
 
+def test_range_statistics_shuffle_no_more_once_ranges_are_too_many_to_broadcast(session):
+    def totals():
+        rows = frame(session, ramp("room", range(1_000))).selectExpr("id", "datetime", "1L AS n")
+        starts = frame(session, ramp("room", range(0, 900, 100)))
+        ranges = starts.selectExpr("id", "datetime AS range_start", "datetime + INTERVAL 50 SECONDS AS range_end")
+        return range_aggregate(rows, ranges, ["id"], {"n": "sum"}).select("n")
+
+    many = totals()
+    without_broadcast = shuffled_rows(many)
+    assert rows_of(many) == [(11,)] * 9
+    session.conf.unset("spark.tierfold.broadcastBytes")
+    assert without_broadcast <= shuffled_rows(totals())
+
+
 def stored_in_row_groups(session, folder, name, rows, schema):
     """Tables with one file that Spark by itself would give to a single task."""
     path = write_parquet(folder / f"{name}.parquet", rows, schema)

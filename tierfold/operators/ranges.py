@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierfold.frames import aggregate, derive
 from tierfold.functions.time import MICROSECOND, epoch_micros, from_epoch_micros, period, time_literal
 from tierfold.operators.joins import attach, mark_possible_matches, possible_matches, salted_join
-from tierfold.workspace import Measured, materialise_with_metrics, measure, row_bytes
+from tierfold.workspace import Measured, materialise_with_metrics, row_bytes
 
 # Buckets are powers of two of microseconds: 2**28 is about 4.5 minutes and 2**58 some 9,000 years.
 JOIN_BUCKET_BITS = (28, 33, 38, 43, 48, 53, 58)
@@ -73,24 +73,26 @@ def range_aggregate(rows: DataFrame, ranges: DataFrame, keys: Sequence[str], mer
 
     family = [*keys, "_bits", "_parent"]
     aggregates = {name: f"{function}({name})" for name, function in merges.items()}
-    wanted = measure(edges.select(*family).distinct())
+    wanted = edges.select(*family)
     candidates = derive(_node_shares(rows, wanted, keys, aggregates), _parent=_parent("_bucket"))
-    nodes = aggregate(attach(candidates, wanted, family, "left_semi"), [*family, "_bucket"], **aggregates)
+    # The few unwanted nodes that the bitmap lets through meet no range in the join below.
+    nodes = aggregate(possible_matches(candidates, wanted, family), [*family, "_bucket"], **aggregates)
 
     is_root = f"_bits = {COARSE_NODE_BITS[-1]}"
     covers = f"{_inside('_bucket', '_bits')} AND ({is_root} OR NOT {_inside('_parent', f'_bits + {TREE_STEP_BITS}')})"
     return aggregate(salted_join(edges, nodes, family).where(covers), ranges.columns, **aggregates)
 
 
-def _node_shares(rows: DataFrame, wanted: Measured, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+def _node_shares(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """What ``rows`` contribute to each level of the tree.
 
     The coarse levels are built from totals per block, the smallest coarse node. The fine levels
     need single times, but only from the blocks that hold a range's bound. One scan and one
-    aggregate give both, and series that no range asks for are dropped before it.
+    aggregate give both, and series that no range asks for are dropped before it. The levels below
+    a second are built only for the seconds that hold a bound.
     """
     block_bits = COARSE_NODE_BITS[0]
-    cut_blocks = wanted.frame.where(f"_bits = {FINE_NODE_BITS[-1]}")
+    cut_blocks = wanted.where(f"_bits = {FINE_NODE_BITS[-1]}")
     cut_blocks = cut_blocks.selectExpr(*keys, f"{from_epoch_micros(f'shiftleft(_parent, {block_bits})')} AS _block")
 
     block = period("datetime", MICROSECOND * 2**block_bits)
@@ -98,8 +100,15 @@ def _node_shares(rows: DataFrame, wanted: Measured, keys: Sequence[str], aggrega
     marked = mark_possible_matches(placed, cut_blocks, [*keys, "_block"], "_is_cut")
     marked = derive(marked, datetime="IF(_is_cut, datetime, _block)")
     totals = aggregate(marked, [*keys, "datetime", "_is_cut"], **aggregates)
-    levels = f"IF(_is_cut, {_array(FINE_NODE_BITS + COARSE_NODE_BITS)}, {_array(COARSE_NODE_BITS)})"
-    return _in_buckets(totals, keys, levels).drop("_is_cut")
+
+    seconds = derive(totals, _parent=f"shiftright({epoch_micros('datetime')}, {FINE_NODE_BITS[-1]})")
+    cut_seconds = wanted.where(f"_bits = {FINE_NODE_BITS[-2]}")
+    seconds = mark_possible_matches(seconds, cut_seconds, [*keys, "_parent"], "_at_bound")
+    levels = f"""CASE
+        WHEN NOT _is_cut THEN {_array(COARSE_NODE_BITS)}
+        WHEN NOT _at_bound THEN {_array(FINE_NODE_BITS[-1:] + COARSE_NODE_BITS)}
+        ELSE {_array(FINE_NODE_BITS + COARSE_NODE_BITS)} END"""
+    return _in_buckets(seconds, keys, levels).drop("_is_cut", "_at_bound", "_parent")
 
 
 def _array(sizes: Sequence[int]) -> str:
