@@ -117,6 +117,13 @@ def test_steps_between_times_take_more_tasks_rather_than_larger_ones(session):
     assert steps.count() == 2_000 and largest_task(steps) < 100
 
 
+def test_a_replays_state_partitions_are_bounded_by_the_cluster(session, monkeypatch):
+    monkeypatch.setattr(feeds, "RECORDED_BYTES_PER_PARTITION", 1)
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    own = feeds.Replay(session.range(5_000), "1").stream.sparkSession.conf
+    assert int(own.get("spark.sql.shuffle.partitions")) <= 4 * session.sparkContext.defaultParallelism
+
+
 def test_repeats_are_dropped_and_summarised_in_one_shuffle_of_the_readings(session):
     summaries = rollup_without_repeats(frame(session, ramp("room", range(3_000))))
     assert shuffled_rows(summaries) <= 3_000 + 2 * 50

@@ -26,6 +26,7 @@ OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RECORDED_BYTES_PER_PARTITION = 4 * 1024 * 1024
+MOST_PARTITIONS_PER_CORE = 4
 
 StreamingJob = Callable[[DataFrame], StreamingQuery]
 
@@ -98,8 +99,9 @@ class Replay:
 def _state_partitions(spark: SparkSession, recorded_bytes: int) -> int:
     """No more state partitions than the cluster or the recording can use.
 
-    A stream keeps the number that it starts with and saves every partition in every batch.
+    A stream keeps the number that it starts with and saves every partition in every batch. Each
+    task also reports a metric for every partition, so the reports grow with the square of the number.
     """
     cores = spark.sparkContext.defaultParallelism
     useful = max(cores, recorded_bytes // RECORDED_BYTES_PER_PARTITION)
-    return min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return min(useful, MOST_PARTITIONS_PER_CORE * cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
