@@ -213,3 +213,21 @@ def test_summaries_released_from_an_unsorted_recording(session, tmp_path):
 def test_audit_of_an_unsorted_recording(session, tmp_path):
     audit = replayed(session, tmp_path, series_clock.start_closure_audit).read("audit")
     assert_same_rows(audit.select("poll", "n", "status"), [(1, 60, "inserted"), (2, 1, "not_enough_data")])
+
+
+def test_only_deliveries_that_could_alert_are_compared(spark, store, tmp_path, monkeypatch):
+    compared, first_arrivals = [], deliveries.first_arrivals
+
+    def counting(batch, seen):
+        compared.append(batch.count())
+        return first_arrivals(batch, seen)
+
+    monkeypatch.setattr(deliveries, "first_arrivals", counting)
+    feed, days = Feed(spark, tmp_path / "feed"), frame(spark, daily("room", [20]), SUMMARIES)
+    normal, hot = [reading("room", at(second), 20.0) for second in range(2_000)], reading("room", MIDNIGHT, 30.0)
+    nameless, keyless = reading(None, MIDNIGHT, 30.0), hot._replace(reference=None)
+    feed.deliver(1, [*normal, hot, nameless, keyless])
+    feed.deliver(2, [normal[0]._replace(temperature=99.0), hot, nameless._replace(id="room"), keyless])
+    drain(deliveries.start_range_alerts(feed.stream, days, store, WITHOUT_PAUSE))
+    assert_same_rows(store.read("alerts").select("reference", "poll"), [(hot.reference, 1), (None, 1)])
+    assert sum(compared) < 20

@@ -23,12 +23,15 @@ from tierfold.policy import DAY, FIVE_MINUTES, Tier
 from tierfold.schemas import ARRIVALS, SUMMARY_FIELDS, WINDOW_KEY, schema_of
 from tierfold.sources.store import Change, TableStore
 from tierfold.streaming.sinks import EVERY_SECOND, start_appending, start_committing, start_relaying
-from tierfold.workspace import measure
+from tierfold.workspace import Measured, materialise, measure
 
 SEEN = schema_of(ARRIVALS["reference"])
 ALERTS = schema_of(*ARRIVALS, baseline_day=DateType(), side=StringType(), bound=DoubleType())
 REVISED = schema_of(*SUMMARY_FIELDS, n=LongType(), last_poll=IntegerType())
 
+SERIES_HASH = "xxhash64(id)"
+OUT_OF_RANGE = "temperature < minimum OR temperature > maximum"
+
 
 class Identity(NamedTuple):
     """The ``keys`` in which repeats agree, and SQL over them for the ``block`` that holds neighbouring ones.
@@ -91,20 +94,34 @@ def latest_ranges(summaries: DataFrame) -> DataFrame:
     return latest.selectExpr("id", "date(day.datetime) AS baseline_day", "day.minimum", "day.maximum")
 
 
+def suspect_deliveries(batch: DataFrame, limits: Measured) -> DataFrame:
+    """All rows of each ``reference`` that has one outside its ``range_limits``, and few others."""
+    judged = attach(derive(usable(batch), _series=SERIES_HASH), limits, ["_series"])
+    return possible_matches(batch, judged.where(OUT_OF_RANGE), ["reference"])
+
+
+def range_limits(baselines: DataFrame) -> Measured:
+    """The ranges by a hash of their series, so that more can be broadcast. Equal hashes get the tightest limits."""
+    hashed = derive(baselines, _series=SERIES_HASH)
+    return measure(aggregate(hashed, ["_series"], minimum="max(minimum)", maximum="min(maximum)"))
+
+
 def start_range_alerts(
     arrivals: DataFrame, summaries: DataFrame, store: TableStore, every: timedelta = EVERY_SECOND
 ) -> StreamingQuery:
     """Append to ``alerts`` each reading that leaves the range of its series' latest daily summary.
 
-    The table ``seen`` remembers every ``reference``, so that only its first delivery is judged.
+    The table ``seen`` remembers every ``reference``, so that only its first delivery is judged. Which
+    delivery came first matters only if one of them is out of range, so the others are not compared.
     """
     store.declare(alerts=ALERTS, seen=SEEN)
     baselines = measure(latest_ranges(summaries))
+    limits = range_limits(baselines.frame)
     is_low = "temperature < minimum"
 
     def stage(batch: DataFrame) -> Change:
-        new = first_arrivals(batch, store.read("seen"))
-        outside = attach(usable(new), baselines, ["id"]).where(f"{is_low} OR temperature > maximum")
+        new = first_arrivals(materialise(suspect_deliveries(batch, limits)), store.read("seen"))
+        outside = attach(usable(new), baselines, ["id"]).where(OUT_OF_RANGE)
         alerts = derive(outside, side=f"IF({is_low}, 'low', 'high')", bound=f"IF({is_low}, minimum, maximum)")
         return store.begin().append("alerts", alerts.select(*ALERTS.names)).append("seen", batch.select(*SEEN.names))
 
