@@ -231,3 +231,12 @@ def test_only_deliveries_that_could_alert_are_compared(spark, store, tmp_path, m
     drain(deliveries.start_range_alerts(feed.stream, days, store, WITHOUT_PAUSE))
     assert_same_rows(store.read("alerts").select("reference", "poll"), [(hot.reference, 1), (None, 1)])
     assert sum(compared) < 20
+
+
+def test_the_minutes_of_a_series_share_a_word_of_the_bitmap(session):
+    rows = [reading("room", at(60 * minute)) for minute in range(1_000)]
+    resent = [reading("room", row.datetime, 99.0) for row in rows[400:500]]
+    batch, seen = (frame(session, delivered(*poll), ARRIVALS) for poll in ((resent + rows[500:], 2), (rows[:500], 1)))
+    passed = deliveries.first_arrivals(batch, seen, deliveries.SAME_MEASUREMENT)
+    assert shuffled_rows(passed) < 600 + 100 + 100
+    assert_same_rows(passed, delivered(rows[500:], 2))

@@ -79,8 +79,12 @@ def mark_possible_matches(rows: DataFrame, facts: DataFrame, keys: Sequence[str]
 
     A bitmap of key hashes, whose size is fixed, stands in for the keys.
     """
-    key_hash = _hash_of(keys, rows)
-    word, bit = f"pmod(shiftright({key_hash}, 6), {BITMAP_WORDS})", f"shiftleft(1L, int({key_hash} & 63))"
+    return mark_shared_bits(rows, facts, _hash_of(keys, rows), mark)
+
+
+def mark_shared_bits(rows: DataFrame, facts: DataFrame, position: str, mark: str) -> DataFrame:
+    """Like ``mark_possible_matches``, given SQL for a row's ``position`` in the bitmap. A word holds 64 in a row."""
+    word, bit = f"pmod(shiftright({position}, 6), {BITMAP_WORDS})", f"shiftleft(1L, int(({position}) & 63))"
     bitmap = aggregate(derive(facts, _word=word), ["_word"], _present=f"bit_or({bit})")
     looked_up = derive(rows, _word=word).join(F.broadcast(bitmap), "_word", "left")
     return derive(looked_up, **{mark: f"coalesce((_present & {bit}) <> 0, false)"}).drop("_word", "_present")

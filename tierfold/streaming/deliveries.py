@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from tierfold.frames import aggregate, derive
 from tierfold.functions.time import EPOCH, periods_between
-from tierfold.operators.joins import attach, possible_matches
+from tierfold.operators.joins import attach, mark_shared_bits, possible_matches
 from tierfold.operators.repeats import KEY_BLOCK
 from tierfold.operators.rollup import as_summaries, running_summaries
 from tierfold.operators.windows import locate, of_tier, unusable, usable
@@ -34,18 +34,21 @@ OUT_OF_RANGE = "temperature < minimum OR temperature > maximum"
 
 
 class Identity(NamedTuple):
-    """The ``keys`` in which repeats agree, and SQL over them for the ``block`` that holds neighbouring ones.
+    """The ``keys`` in which repeats agree, and SQL over them for the ``bit`` that neighbours share in a bitmap.
 
     A scan of remembered rows skips data by the last of the keys.
     """
 
     keys: Sequence[str]
-    block: str
+    bit: str
 
 
-SAME_ROW = Identity(["reference"], KEY_BLOCK)
+SAME_ROW = Identity(["reference"], f"xxhash64({KEY_BLOCK})")
+
+# The minutes of a series lie side by side, so a poll needs about one word a series and a scan finds it cached.
+_MINUTE = f"coalesce({periods_between(EPOCH, 'datetime', timedelta(minutes=1))}, 0L)"
 SAME_MEASUREMENT = Identity(
-    ["id", "datetime"], f"xxhash64(id, {periods_between(EPOCH, 'datetime', timedelta(minutes=1))})"
+    ["id", "datetime"], f"shiftleft(xxhash64(id, shiftright({_MINUTE}, 6)), 6) | ({_MINUTE} & 63)"
 )
 
 
@@ -68,8 +71,8 @@ def _keys_near(seen: DataFrame, batch: DataFrame, identity: Identity) -> DataFra
     key = identity.keys[-1]
     bounds = aggregate(batch, [], lowest=f"string(min({key}))", highest=f"string(max({key}))").first()
     within = F.col(key).between(*(F.lit(bound).cast(batch.schema[key].dataType) for bound in bounds))
-    candidates = derive(seen.where(within | F.isnull(key)), _block=identity.block)
-    return possible_matches(candidates, derive(batch, _block=identity.block), ["_block"]).select(*identity.keys)
+    candidates = mark_shared_bits(seen.where(within | F.isnull(key)), batch, identity.bit, "_is_near")
+    return candidates.where("_is_near").select(*identity.keys)
 
 
 def start_deduplication(arrivals: DataFrame, store: TableStore, every: timedelta = EVERY_SECOND) -> StreamingQuery:
