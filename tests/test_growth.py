@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from tests.rows import MIDNIGHT, at, daily, delivered, frame, ramp, reading, write_parquet
 from tests.test_streaming import Feed, drain
-from tierfold import Tables, TableStore
+from tierfold import FIVE_MINUTES, Tables, TableStore
 from tierfold.operators.ranges import range_aggregate
 from tierfold.operators.repeats import merge_feed
+from tierfold.operators.rollup import describe_members
 from tierfold.operators.sampling import resample
 from tierfold.operators.sequences import steps_between_times
 from tierfold.operators.variants import rollup_without_repeats
@@ -34,9 +35,14 @@ def session(spark):
 
 def shuffled_rows(result):
     """Compute ``result`` and count the rows that its plan shuffles."""
+    return plan_total(result, "shuffleRecordsWritten")
+
+
+def plan_total(result, metric):
+    """Compute ``result`` and add up a metric over the steps of its plan."""
 
     def below(step):
-        written, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        written, children = step.metrics().get(metric), step.children()
         own = written.get().value() if written.isDefined() else 0
         return own + sum(below(children.apply(number)) for number in range(children.size()))
 
@@ -240,3 +246,12 @@ def test_the_minutes_of_a_series_share_a_word_of_the_bitmap(session):
     passed = deliveries.first_arrivals(batch, seen, deliveries.SAME_MEASUREMENT)
     assert shuffled_rows(passed) < 600 + 100 + 100
     assert_same_rows(passed, delivered(rows[500:], 2))
+
+
+def test_readings_are_packed_tightly_and_come_back_whole(session):
+    blank, keyless = reading("room 0", at(1), None), reading("room 1", at(2), 99.0)._replace(reference=None)
+    rows = [blank, *(row for number in range(200) for row in ramp(f"room {number}", range(60))), keyless]
+    members = describe_members(frame(session, rows), FIVE_MINUTES, lambda windows: windows)
+    assert plan_total(members, "shuffleBytesWritten") < 12 * len(rows)
+    scattered = describe_members(frame(session, rows).repartition(7), FIVE_MINUTES, lambda windows: windows)
+    assert_same_rows(scattered.select(*READINGS.names), rows)

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from math import isqrt
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tierfold.frames import aggregate, derive
 from tierfold.functions.statistics import fractions_array, moments, quantile_of_sorted, unpacked
@@ -44,7 +45,7 @@ def describe_each(
     An ordinary group's rows are gathered along with its values, so only oversized ones need a join.
     """
     valued, aggregates = derive(rows, _value=value), _AGGREGATES | extra
-    members = f"collect_list(struct({', '.join(f'`{name}`' for name in rows.columns if name not in groups.keys)}))"
+    members = _packed_rows(rows.drop(*groups.keys).schema)
     gathered = _gather(groups.ordinary_rows(valued), groups.keys, aggregates | {"_members": members})
     ordinary = refine(gathered).selectExpr("* EXCEPT (_members)", "inline(_members)")
     if groups.oversized is None:
@@ -53,6 +54,20 @@ def describe_each(
     return ordinary.unionByName(attach(rows.where(groups.scope), oversized, groups.keys))
 
 
+def _packed_rows(schema: StructType) -> str:
+    """An aggregate for a group's rows, as an array of structs with this ``schema``.
+
+    They are shuffled as one list per column, which compresses far better than structs. The lists of
+    one aggregate are filled and merged in step, but drop nulls, so a row with a null stays a struct.
+    """
+    columns = [f"`{name}`" for name in schema.names]
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+    lists = ", ".join(f"collect_list({column}) FILTER (WHERE {complete})" for column in columns)
+    others = f"collect_list(struct({', '.join(columns)})) FILTER (WHERE NOT ({complete}))"
+    fields = ", ".join(f"`{field.name}`: {field.dataType.simpleString()}" for field in schema)
+    return f"concat(CAST(arrays_zip({lists}) AS ARRAY<STRUCT<{fields}>>), {others})"
+
+
 def _describe_oversized(rows: DataFrame, groups: Groups, aggregates: dict[str, str]) -> DataFrame:
     accuracy, edges = _bracket_edges(groups.largest, GROUP_ROWS.of(rows.sparkSession))
     sketch = f"percentile_approx(_value, {fractions_array(edges)}, {accuracy})"
