@@ -1,5 +1,6 @@
 """What a job shuffles, remembers and gives to one task stays in proportion as its input grows."""
 
+import re
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from tests.test_streaming import Feed, drain
 from tierfold import FIVE_MINUTES, Tables, TableStore
 from tierfold.operators.ranges import range_aggregate
 from tierfold.operators.repeats import merge_feed
-from tierfold.operators.rollup import describe_members
+from tierfold.operators.rollup import describe_members, summarise_windows
 from tierfold.operators.sampling import resample
 from tierfold.operators.sequences import steps_between_times
 from tierfold.operators.variants import rollup_without_repeats
@@ -255,3 +256,11 @@ def test_readings_are_packed_tightly_and_come_back_whole(session):
     assert plan_total(members, "shuffleBytesWritten") < 12 * len(rows)
     scattered = describe_members(frame(session, rows).repartition(7), FIVE_MINUTES, lambda windows: windows)
     assert_same_rows(scattered.select(*READINGS.names), rows)
+
+
+def test_windows_are_not_gathered_by_sorting_the_names_of_their_series(session):
+    rows = [row for number in range(200) for row in ramp(f"building room {number}", range(60))]
+    windows = summarise_windows(frame(session, rows), FIVE_MINUTES)
+    assert_same_rows(windows.select("id", "n", "maximum"), [(row.id, 60, 25.9) for row in rows[::60]])
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"ObjectHashAggregate\(keys=\[(\w+)", plan)) == {"_order"}

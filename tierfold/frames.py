@@ -22,6 +22,16 @@ def aggregate(frame: DataFrame, keys: Sequence[str], /, **columns: str) -> DataF
     return frame.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in columns.items()))
 
 
+def aggregate_by_sorting(frame: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFrame:
+    """Like ``aggregate``, for lists, which Spark gathers by sorting the rows.
+
+    A sort is quick only while the first eight bytes of the first key tell rows apart, and the names
+    of series often begin alike. A hash of the keys therefore goes first. The groups stay the same.
+    """
+    hashed = frame.withColumn("_order", F.hash(*keys))
+    return aggregate(hashed, ["_order", *keys], **columns).drop("_order")
+
+
 def union(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, with columns matched by name and repeats kept."""
     return reduce(DataFrame.unionByName, frames)

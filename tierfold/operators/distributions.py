@@ -13,7 +13,7 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tierfold.frames import aggregate, derive
+from tierfold.frames import aggregate, aggregate_by_sorting, derive
 from tierfold.functions.statistics import fractions_array, moments, quantile_of_sorted, unpacked
 from tierfold.operators.groups import Groups
 from tierfold.operators.joins import attach
@@ -76,7 +76,7 @@ def _describe_oversized(rows: DataFrame, groups: Groups, aggregates: dict[str, s
 
 
 def _gather(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, str]) -> DataFrame:
-    gathered = aggregate(rows, keys, **aggregates, _sorted="sort_array(collect_list(_value))")
+    gathered = aggregate_by_sorting(rows, keys, **aggregates, _sorted="sort_array(collect_list(_value))")
     quartiles = (f"{quantile_of_sorted('_sorted', fraction)} AS {name}" for name, fraction in QUARTILES.items())
     return gathered.selectExpr("* EXCEPT (_sorted)", *quartiles)
 
