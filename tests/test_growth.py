@@ -17,6 +17,7 @@ from tierfold.operators.rollup import describe_members, summarise_windows
 from tierfold.operators.sampling import resample
 from tierfold.operators.sequences import steps_between_times
 from tierfold.operators.variants import rollup_without_repeats
+from tierfold.plans import passes
 from tierfold.queries.targets import reopened
 from tierfold.reports.windows import outliers, with_window_statistics
 from tierfold.schemas import ARRIVALS, READINGS, SUMMARIES
@@ -264,3 +265,30 @@ def test_windows_are_not_gathered_by_sorting_the_names_of_their_series(session):
     assert_same_rows(windows.select("id", "n", "maximum"), [(row.id, 60, 25.9) for row in rows[::60]])
     plan = windows._jdf.queryExecution().executedPlan().toString()
     assert set(re.findall(r"ObjectHashAggregate\(keys=\[(\w+)", plan)) == {"_order"}
+
+
+def largest_task_after_restart(session, tmp_path, monkeypatch, start):
+    """The most rows that a task of the first tier reads when a job restarts with 4,000 in open windows."""
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "250")
+    session.conf.set("spark.tierfold.scanBytes", "8000")
+    feed, store = Feed(session, tmp_path / "feed"), TableStore(session, str(tmp_path / "store"))
+    feed.deliver(1, [row for number in range(100) for row in ramp(f"room {number}", range(40))])
+    feed.catch_up(start, store)
+    inputs, run_tier = [], passes.run_tier
+
+    def recording(rows, *arguments):
+        inputs.append((rows.count(), largest_task(rows) if not inputs else None))
+        return run_tier(rows, *arguments)
+
+    for module in (passes, series_clock):
+        monkeypatch.setattr(module, "run_tier", recording)
+    feed.deliver(2, [reading("room 0", at(200))])
+    feed.catch_up(start, store)
+    total, largest = inputs[0]
+    assert total == 4_001
+    return largest
+
+
+def test_a_compaction_task_takes_a_bounded_share_of_the_waiting_readings(session, tmp_path, monkeypatch):
+    assert largest_task_after_restart(session, tmp_path, monkeypatch, compaction.start_compaction) <= 500

@@ -49,7 +49,7 @@ def stage_pass(
         raise ValueError(f"the store at {store.folder.location} holds other tiers: {store.progress['widths']}")
     store.declare(summaries=schemas.SUMMARIES)
     if summaries is None:
-        summaries = store.read("summaries", [part_of(child) for child, _ in policy.steps])
+        summaries = store.scan("summaries", [part_of(child) for child, _ in policy.steps])
     elif has_run(store):
         raise ValueError(f"the store at {store.folder.location} has its own summaries already")
 
@@ -91,5 +91,5 @@ def _begin(store: TableStore, readings: DataFrame) -> tuple[DataFrame, Change]:
     new = readings.select(*schemas.READING_COLUMNS)
     if not has_run(store):
         return new, store.begin()
-    left = store.read("readings", [WAITING])
+    left = store.scan("readings", [WAITING])
     return usable(left).unionByName(new), store.begin().append("readings", unusable(left), UNUSABLE)

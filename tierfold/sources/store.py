@@ -17,6 +17,7 @@ import uuid
 from collections import defaultdict, deque
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierfold.frames import empty
+from tierfold.frames import empty, in_session
+from tierfold.session import scanning_session
 from tierfold.sources.files import Folder
 
 WHOLE_TABLE = "all"
@@ -76,9 +78,11 @@ class TableStore:
 
     def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
         """A committed table, or only some of its parts."""
-        entry = self._entry(table)
-        chosen = entry["parts"] if parts is None else parts
-        return self._read_folders(entry, [name for part in chosen for name in entry["parts"].get(part, [])])
+        return self._read_parts(self.spark, table, parts)
+
+    def scan(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """Like ``read``, but in splits small enough for a task to sort."""
+        return in_session(self.spark, self._read_parts(self._scanner, table, parts))
 
     def parts(self, table: str) -> list[str]:
         """The names of the parts of a table that hold rows."""
@@ -97,11 +101,20 @@ class TableStore:
                     change.replace(table, self.read(table, [part]).hint("rebalance"), part)
         change.commit()
 
-    def _read_folders(self, entry: State, names: Sequence[str]) -> DataFrame:
+    @cached_property
+    def _scanner(self) -> SparkSession:
+        return scanning_session(self.spark)
+
+    def _read_parts(self, spark: SparkSession, table: str, parts: Sequence[str] | None) -> DataFrame:
+        entry = self._entry(table)
+        chosen = entry["parts"] if parts is None else parts
+        return self._read_folders(spark, entry, [name for part in chosen for name in entry["parts"].get(part, [])])
+
+    def _read_folders(self, spark: SparkSession, entry: State, names: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
         if not names:
-            return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self.folder.path, names), recursiveFileLookup=True)
+            return empty(spark, schema)
+        return spark.read.schema(schema).parquet(*map(self.folder.path, names), recursiveFileLookup=True)
 
     def _entry(self, table: str) -> State:
         if table not in self._state["tables"]:
@@ -217,7 +230,7 @@ class Change:
             by_generation[self._state["generations"].get(name)].append(name)
         for generation, names in by_generation.items():
             if generation is not None and len(names) >= MERGED_FOLDERS:
-                rows = self._store._read_folders(entry, names)
+                rows = self._store._read_folders(self._store.spark, entry, names)
                 entry["parts"][part] = [name for name in entry["parts"][part] if name not in names]
                 self._stage(table, part, fold(rows) if fold else rows.hint("rebalance"), (), generation + 1)
                 return True
