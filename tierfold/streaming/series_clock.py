@@ -74,7 +74,7 @@ def start_dead_letters(
     is_late = f"reached >= {window_end('window_start', tier)}"
 
     def stage(rows: DataFrame, poll: int) -> Change:
-        progress, held = store.read("progress"), store.read("held")
+        progress, held = store.scan("progress"), store.scan("held")
         delivered = usable(rows)
         run = run_tier(held.unionByName(attach(delivered, progress, ["id"], "left")), tier, count_windows)
         discarded = with_fate(run.inputs, run.windows, tier).where("fate IN ('gap', 'short')")
