@@ -99,7 +99,7 @@ def _start_holding(
     store.declare(held=ARRIVALS)
 
     def stage(rows: DataFrame, poll: int) -> Change:
-        run = run_tier(store.read("held").unionByName(usable(rows)), tier, build)
+        run = run_tier(store.scan("held").unionByName(usable(rows)), tier, build)
         return publish(store.begin().replace("held", run.retained), run, poll)
 
     return start_poll_by_poll(arrivals, store, stage, every)
