@@ -300,3 +300,7 @@ def test_a_dead_letter_task_takes_a_bounded_share_of_the_held_rows(session, tmp_
 
 def test_a_rollup_task_takes_a_bounded_share_of_the_held_rows(session, tmp_path, monkeypatch):
     assert largest_task_after_restart(session, tmp_path, monkeypatch, series_clock.start_series_rollup) <= 500
+
+
+def test_an_audit_task_takes_a_bounded_share_of_the_held_rows(session, tmp_path, monkeypatch):
+    assert largest_task_after_restart(session, tmp_path, monkeypatch, series_clock.start_closure_audit) <= 500
