@@ -15,10 +15,11 @@ from tierfold.operators.ranges import range_aggregate
 from tierfold.operators.repeats import merge_feed
 from tierfold.operators.rollup import describe_members, summarise_windows
 from tierfold.operators.sampling import resample
-from tierfold.operators.sequences import steps_between_times
+from tierfold.operators.sequences import steps_between_times, with_earlier_maximum
 from tierfold.operators.variants import rollup_without_repeats
 from tierfold.plans import passes
 from tierfold.queries.targets import reopened
+from tierfold.reports.sensors import quality_profile
 from tierfold.reports.windows import outliers, with_window_statistics
 from tierfold.schemas import ARRIVALS, READINGS, SUMMARIES
 from tierfold.sources import feeds
@@ -118,6 +119,24 @@ def test_resampling_shuffles_readings_once_beside_an_oversized_chunk(session):
     assert_same_rows(slots, [*((*row[1:], True) for row in room), ("hot", MIDNIGHT, 0.5, True)])
 
 
+def test_a_quality_profile_shuffles_readings_once_beside_a_long_series(session):
+    session.conf.set("spark.tierfold.groupRows", "500")
+    rooms = [row for number in range(10) for row in ramp(f"room {number}", range(400))]
+    hot = [reading("hot", at(5 * (number // 100))) for number in range(1_000)]
+    profile = quality_profile(frame(session, rooms + hot))
+    assert shuffled_rows(profile) < 5_200
+    assert_same_rows(profile.where("repeated_rows > 0"), [("hot", 1_000, 0, 0, 990, 0, 0, 0, 0)])
+
+
+@pytest.mark.parametrize("series", ["hot", None])
+def test_a_long_series_is_put_in_order_by_many_tasks(session, series):
+    session.conf.set("spark.tierfold.groupRows", "100")
+    session.conf.set("spark.tierfold.taskRows", "100")
+    rows = [reading(series, MIDNIGHT)._replace(reference=number * 2**13) for number in range(2_000)]
+    ordered = with_earlier_maximum(frame(session, rows), "reference", "datetime").where("earlier_maximum IS NOT NULL")
+    assert ordered.count() == 1_999 and largest_task(ordered) < 100
+
+
 def test_steps_between_times_take_more_tasks_rather_than_larger_ones(session):
     session.conf.set("spark.tierfold.taskRows", "100")
     rows = [row for number in range(2_000) for row in ramp(f"room {number}", range(2))]

@@ -1,11 +1,13 @@
 """Reports at the edges of their rules, against values worked out by hand."""
 
+import pytest
+
 from tests.comparing import assert_same_rows
-from tests.rows import MIDNIGHT, at, delivered, frame, reading, summary
+from tests.rows import MIDNIGHT, Reading, at, delivered, frame, reading, summary
 from tierfold.operators.clocks import clock_offsets
 from tierfold.reports.feed import lateness, outdated_summaries
 from tierfold.reports.lookups import requested_statistics
-from tierfold.reports.sensors import stuck_runs
+from tierfold.reports.sensors import quality_profile, stuck_runs
 from tierfold.reports.stored import violations
 from tierfold.schemas import ARRIVALS, LOOKUPS, POLL_LOG, SUMMARIES
 
@@ -92,3 +94,18 @@ def test_a_clock_offset_is_the_median_lead_with_halves_away_from_zero(spark):
     log = frame(spark, [(poll, poll, "gateway", at(1000 * poll)) for poll in range(3)], POLL_LOG)
     expected = {"ahead": 15, "behind": -15, "under half": 0, "stray": 60}
     assert_same_rows(clock_offsets(frame(spark, rows, ARRIVALS), log), expected.items())
+
+
+@pytest.mark.parametrize("group_rows", [2, 5, 100], ids=["divided", "some divided", "whole"])
+def test_a_quality_profile_counts_nulls_and_repeats_however_a_series_is_divided(spark, group_rows):
+    session = spark.newSession()
+    session.conf.set("spark.tierfold.groupRows", group_rows)
+    near, far = 2**16, 2**41
+    timed = [(-7, 0, 20.0), (1, 10, 20.0), (2, 5, 20.0), (near, 10, 21.0), *[(far, 296, None)] * 2, (far + 1, 5, None)]
+    dirty = [(key, at(second), value) for key, second, value in timed] + [(3, None, 1.0), (near + 1, None, 2.0)]
+    rows = [Reading(key, series, time, value) for series in ("room", "", None) for key, time, value in dirty]
+    # A row without a key precedes all others and is never out of order itself.
+    rows += [Reading(key, "keyless", at(second), 20.0) for key, second in [(None, 20), (5, 10), (far, 30), (None, 0)]]
+    expected = [(series, 9, 2, 3, 3, 1, 2, 2, 2) for series in ("room", "", None)]
+    assert_same_rows(quality_profile(frame(session, rows)), [*expected, ("keyless", 4, 0, 0, 0, 0, 0, 0, 1)])
+    assert quality_profile(frame(session, [])).isEmpty()

reading_quality_profile: shuffle the readings once, not twice

Symptom: Profiling 0.08 GB of readings wrote 627 MB of shuffle and read 637 MB.
Evidence: Nearly every reading crossed the network twice: 375 MB grouped by id and time to find repeats, and 224 MB ordered by reference to find disorder.
Fix: One shuffle by series now feeds both, and only times that recur get a group of their own. Series too long for one task are still divided into bounded chunks, and the number of tasks follows the row count.
Effect: at 1 GB of input CPU 977 -> 742 s, shuffle 7.48 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.45 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 504 -> 302 MB; at 6 GB of input CPU 5070 -> 2974 s, shuffle 46.11 -> 18.29 GB, spill 0.00 -> 0.00 GB, read 9.42 -> 8.69 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 995 -> 738 s, shuffle 6.66 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.73 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 504 -> 303 MB.

@@ -6,18 +6,24 @@ one row per chunk along the series to connect them.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tierfold.frames import aggregate, derive
 from tierfold.functions.time import interval, period
 from tierfold.operators.groups import check_groups, colocate
+from tierfold.operators.joins import attach
 from tierfold.operators.windows import usable
+from tierfold.settings import TASK_ROWS
 
 TIME_CHUNK = timedelta(minutes=5)
 
 # Dropping these bits in turn divides a 64-bit key into levels of at most 2**16, 2**24 and 2**24 entries.
 CHUNK_BITS = (16, 24)
 
+# A task may sort its chunks in two orders, so each of their rows counts several times towards its limit.
+SORTED_ROW_WEIGHT = 4
+
+WITHIN_CHUNK = "PARTITION BY chunk, id"
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -41,10 +47,34 @@ def with_earlier_maximum(rows: DataFrame, order: str, value: str) -> DataFrame:
     """Add ``earlier_maximum``: the greatest ``value`` among the id's rows with a lower ``order``.
 
     ``order`` is a unique, non-null integer column. Rows without an id form one group. The result
-    has ``id``, the two named columns and the new one.
+    also has ``chunk`` and ``is_whole``: a series is a single chunk unless it is too long for one task.
+    The rows are shuffled once, and a further window function ``WITHIN_CHUNK`` shares that shuffle.
     """
-    entries = rows.selectExpr("id", f"{order} AS position", f"{value} AS value")
-    return _earlier_maximum(entries, CHUNK_BITS).toDF("id", order, value, "earlier_maximum")
+    # A hash gives the rows without an id a key too. Series that share one are merely sized together.
+    keyed = derive(rows, chunk="xxhash64(id)")
+    series = check_groups(keyed, ["chunk"])
+    if series.oversized is None:
+        chunked = derive(keyed, is_whole="true", _is_carried="false")
+    else:
+        chunked = derive(
+            attach(keyed, series.oversized, series.keys, "left"),
+            chunk=f"IF(_rows IS NULL, chunk, shiftright({order}, {CHUNK_BITS[0]}))",
+            is_whole="_rows IS NULL",
+            _is_carried="false",
+        ).drop("_rows")
+        carried = _carried(chunked.where("NOT is_whole"), value, CHUNK_BITS[1:])
+        chunked = chunked.unionByName(derive(carried, _is_carried="true"), allowMissingColumns=True)
+
+    together = chunked.repartition(_sorting_tasks(rows.sparkSession, series.total), "chunk", "id")
+    running = f"max({value}) OVER ({WITHIN_CHUNK} ORDER BY {order} NULLS FIRST {EARLIER_ROWS})"
+    ordered = derive(together, earlier_maximum=f"IF({order} IS NULL, NULL, {running})")
+    return ordered.where("NOT _is_carried").drop("_is_carried")
+
+
+def _sorting_tasks(spark: SparkSession, rows: int) -> int:
+    """As many tasks as any shuffle has, and more once their shares of ``rows`` would outgrow the limit."""
+    needed = SORTED_ROW_WEIGHT * rows // TASK_ROWS.of(spark) + 1
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
 
 
 def _earlier_maximum(entries: DataFrame, chunk_bits: tuple[int, ...]) -> DataFrame:
@@ -52,13 +82,15 @@ def _earlier_maximum(entries: DataFrame, chunk_bits: tuple[int, ...]) -> DataFra
         return derive(entries, earlier=f"max(value) OVER (PARTITION BY id ORDER BY position {EARLIER_ROWS})")
 
     chunked = derive(entries, chunk=f"shiftright(position, {chunk_bits[0]})")
-    chunk_maxima = aggregate(chunked, ["id", "chunk"], value="max(value)").toDF("id", "position", "value")
-    # What precedes a chunk enters it as an extra row, which a null position sorts to the front.
-    carried = _earlier_maximum(chunk_maxima, chunk_bits[1:]).selectExpr(
-        "id", "bigint(NULL) AS position", "earlier AS value", "position AS chunk"
-    )
-    running = f"max(value) OVER (PARTITION BY id, chunk ORDER BY position NULLS FIRST {EARLIER_ROWS})"
-    return derive(chunked.unionByName(carried), earlier=running).where("position IS NOT NULL").drop("chunk")
+    together = chunked.unionByName(_carried(chunked, "value", chunk_bits[1:]), allowMissingColumns=True)
+    running = f"max(value) OVER ({WITHIN_CHUNK} ORDER BY position NULLS FIRST {EARLIER_ROWS})"
+    return derive(together, earlier=running).where("position IS NOT NULL").drop("chunk")
+
+
+def _carried(chunked: DataFrame, value: str, chunk_bits: tuple[int, ...]) -> DataFrame:
+    """What precedes each ``chunk``, to enter it as an extra row, which its lack of an order sorts to the front."""
+    maxima = aggregate(chunked, ["id", "chunk"], value=f"max({value})").toDF("id", "position", "value")
+    return _earlier_maximum(maxima, chunk_bits).selectExpr("id", "position AS chunk", f"earlier AS {value}")
 
 
 def spans(rows: DataFrame, gap: timedelta) -> DataFrame:

@@ -8,9 +8,10 @@ from tierfold.frames import aggregate, derive
 from tierfold.functions.statistics import fractions_array, unpacked
 from tierfold.functions.time import MICROSECOND, epoch_micros, interval, period, periods_between, seconds_between
 from tierfold.operators.joins import attach
-from tierfold.operators.sequences import sessions, steps_between_times, with_earlier_maximum
+from tierfold.operators.sequences import WITHIN_CHUNK, sessions, steps_between_times, with_earlier_maximum
 from tierfold.operators.windows import usable
 from tierfold.policy import FIVE_MINUTES, Tier
+from tierfold.schemas import READING_COLUMNS
 from tierfold.workspace import materialise
 
 CADENCE_PERCENTILES = {"median_interval": 0.5, "p95_interval": 0.95}
@@ -21,33 +22,26 @@ def quality_profile(readings: DataFrame, tier: Tier = FIVE_MINUTES) -> DataFrame
 
     The readings without an id are profiled as one more series.
     """
-    instants = aggregate(
-        readings,
-        ["id", "datetime"],
-        copies="count(*)",
-        valued="count(temperature)",
-        conflicts="min(temperature) < max(temperature)",
+    by_time = f"OVER ({WITHIN_CHUNK} ORDER BY datetime)"
+    # Only a time that recurs, or may recur in another chunk, needs a group of its own. The rest share one per series.
+    may_recur = f"NOT is_whole OR datetime IN (lag(datetime) {by_time}, lead(datetime) {by_time})"
+    marked = derive(
+        with_earlier_maximum(readings.select(*READING_COLUMNS), "reference", "datetime"),
+        instant=f"IF({may_recur}, datetime, NULL)",
+        into_period=f"pmod({epoch_micros('datetime')}, {tier.width // MICROSECOND})",
     )
-    into_period = f"pmod({epoch_micros('datetime')}, {tier.width // MICROSECOND})"
     counts = {
-        "n": "copies",
-        "null_datetimes": "IF(datetime IS NULL, copies, 0L)",
-        "null_temperatures": "copies - valued",
-        "repeated_rows": "IF(datetime IS NULL, 0L, copies - 1)",
-        "conflicting_times": "IF(datetime IS NOT NULL AND conflicts, 1L, 0L)",
-        "off_slot": f"IF(into_period % {tier.slot // MICROSECOND} > 0, copies, 0L)",
-        "gap_rows": f"IF(into_period > {tier.span // MICROSECOND}, copies, 0L)",
+        "n": "count(*)",
+        "null_datetimes": "count(*) - count(datetime)",
+        "null_temperatures": "count(*) - count(temperature)",
+        "repeated_rows": "IF(instant IS NULL, 0L, count(*) - 1)",
+        "conflicting_times": "IF(instant IS NOT NULL AND min(temperature) < max(temperature), 1L, 0L)",
+        "off_slot": f"count_if(into_period % {tier.slot // MICROSECOND} > 0)",
+        "gap_rows": f"count_if(into_period > {tier.span // MICROSECOND})",
+        "out_of_order": "count_if(datetime < earlier_maximum)",
     }
-    profile = aggregate(
-        derive(instants, into_period=into_period), ["id"], **{name: f"sum({rows})" for name, rows in counts.items()}
-    )
-    overtaken = with_earlier_maximum(readings, "reference", "datetime").where("datetime < earlier_maximum")
-    disorder = aggregate(overtaken.selectExpr("id AS series"), ["series"], out_of_order="count(*)")
-    return (
-        profile.join(disorder, profile["id"].eqNullSafe(disorder["series"]), "left")
-        .drop("series")
-        .fillna({"out_of_order": 0})
-    )
+    instants = aggregate(marked, ["id", "instant"], **counts)
+    return aggregate(instants, ["id"], **{name: f"sum({name})" for name in counts})
 
 
 def cadence(readings: DataFrame, tier: Tier = FIVE_MINUTES) -> DataFrame:
