@@ -12,9 +12,9 @@ from tests.brute_force import grouped, without_keys
 from tests.comparing import assert_same_rows, rows_of, table_rows
 from tests.rows import MIDNIGHT, Reading, Summary, at, children, frame, ramp, reading
 from tierfold import FIVE_MINUTES, HOUR, Policy, Tables, Tier, run_pass
-from tierfold.plans import housekeeping, resumable
+from tierfold.plans import compaction, housekeeping, resumable
 from tierfold.plans.backfill import backfill, backfill_days
-from tierfold.plans.compaction import stage_pass
+from tierfold.plans.compaction import UNUSABLE, WAITING, stage_first_tier, stage_pass
 from tierfold.plans.passes import run_tier
 from tierfold.queries.compaction import backfill_by_day
 from tierfold.queries.targets import reopened
@@ -89,6 +89,28 @@ def test_a_second_pass_changes_nothing_and_new_keys_exceed_old_ones(store, odd_d
     assert min(new_keys) > max(row.reference for row in summaries)
 
 
+def test_follow_up_passes_set_unusable_readings_aside_without_searching_for_them(store, monkeypatch):
+    dirt, waiting = [reading(None, MIDNIGHT), reading("room", None), reading(None, None, None)], ramp("room", range(3))
+    commit_pass(store, dirt + waiting)
+    commit_pass(store, dirt * 2)
+    monkeypatch.setattr(compaction, "unusable", lambda rows: pytest.fail("the waiting readings were searched"))
+    restarted = reopened(store)
+    commit_pass(restarted, dirt)
+    assert_same_rows(restarted.read("readings", [WAITING]), waiting)
+    assert_same_rows(restarted.read("readings", [UNUSABLE]), dirt * 4)
+
+
+def test_no_unusable_reading_is_lost_or_counted_again_between_jobs(spark, store):
+    dirt = [reading(None, MIDNIGHT), reading("room", None)]
+    for rows in ([], [], dirt):
+        commit_pass(store, rows)
+    stage_first_tier(store, frame(spark, dirt))[1].commit()
+    result, change = stage_pass(store, frame(spark, ramp("room", range(3))))
+    change.commit()
+    assert result.runs[0].report.first()["input_rows"] == 3
+    assert_same_rows(store.read("readings").where("id IS NULL OR datetime IS NULL"), dirt * 2)
+
+
 def test_a_store_refuses_a_second_history_and_other_tiers(spark, store):
     commit_pass(store, ramp("room"))
     readings, summaries = frame(spark, ramp("room")), frame(spark, [], SUMMARIES)

@@ -71,6 +71,19 @@ def test_hundreds_of_commits_leave_a_store_no_larger_than_a_few(spark, store):
     assert_same_rows(reopened(store).read("log"), [(step,) for step in range(200)])
 
 
+def test_a_divided_write_computes_its_rows_once_and_merges_what_it_sets_aside(spark, store):
+    computed = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize([(1,), (2,), (3,)], 1).map(lambda row: computed.add(1) or row)
+    rows = spark.createDataFrame(counted, "id bigint")
+    store.declare(numbers=rows.schema)
+    for _ in range(MERGED_FOLDERS):
+        store.begin().divide("numbers", rows, "odd", "even", "id % 2 = 0").commit()
+    assert computed.value == 3 * MERGED_FOLDERS
+    assert_same_rows(store.read("numbers", ["odd"]), [(1,), (3,)])
+    assert_same_rows(store.read("numbers", ["even"]), [(2,)] * MERGED_FOLDERS)
+    assert len({Path(name).parent for name in store.read("numbers", ["even"]).inputFiles()}) == 1
+
+
 def test_an_empty_append_leaves_nothing(spark, store):
     store.begin().append("log", spark.range(9).where("id > 9")).append("log", spark.range(0)).commit()
     assert (store.folder.names("log/all"), store.parts("log"), store.read("log").columns) == ([], [], ["id"])

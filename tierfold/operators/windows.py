@@ -27,6 +27,7 @@ from tierfold.functions.time import EPOCH, MICROSECOND, period, periods_between
 from tierfold.policy import DAY, FIVE_MINUTES, HOUR, Tier
 from tierfold.schemas import WINDOW_KEY
 
+IS_UNUSABLE = "id IS NULL OR datetime IS NULL"
 IN_SERIES_ORDER = "PARTITION BY id ORDER BY window_start"
 WINDOW_COUNTS = {"n": "count_if(is_member)", "consumed": "count(*)", "last_seen": "max(datetime)"}
 
@@ -38,7 +39,7 @@ def usable(rows: DataFrame) -> DataFrame:
 
 def unusable(rows: DataFrame) -> DataFrame:
     """The rows that lack a series or a time."""
-    return rows.where("id IS NULL OR datetime IS NULL")
+    return rows.where(IS_UNUSABLE)
 
 
 def of_tier(summaries: DataFrame, tier: Tier) -> DataFrame:

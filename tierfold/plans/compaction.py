@@ -8,7 +8,7 @@ close and never reads the permanent record.
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfold import schemas
-from tierfold.operators.windows import unusable, usable
+from tierfold.operators.windows import IS_UNUSABLE, unusable, usable
 from tierfold.plans.passes import Pass, TierRun, run_pass, run_tier
 from tierfold.policy import FIVE_MINUTES, STANDARD_POLICY, Policy, Tier
 from tierfold.sources.store import Change, TableStore
@@ -55,10 +55,14 @@ def stage_pass(
 
     inputs, change = _begin(store, readings)
     result = run_pass(inputs, summaries, policy, store.progress.get("last_key"))
-    change.replace("readings", result.readings, WAITING).append("audit", result.audit)
+    change.append("audit", result.audit)
     for child, consumer in zip(policy.tiers[:-1], result.runs[1:], strict=True):
         change.replace("summaries", consumer.retained, part_of(child))
     change.append("summaries", result.permanent.unionByName(result.runs[-1].summaries), part_of(policy.last))
+    if has_run(store):
+        change.divide("readings", result.readings, WAITING, UNUSABLE, IS_UNUSABLE).record(divided=store.version + 1)
+    else:
+        change.replace("readings", result.readings, WAITING)
     return result, change.record(last_key=result.last_key, widths=widths)
 
 
@@ -85,11 +89,14 @@ def compact(
 def _begin(store: TableStore, readings: DataFrame) -> tuple[DataFrame, Change]:
     """The first tier's input, and a change to add its results to.
 
-    Readings without an id or a time stay for ever. Those that the last pass left are set aside, or
-    every later pass would rewrite a growing heap of them.
+    Readings without an id or a time stay for ever. They are set aside, or every later pass would
+    rewrite a growing heap of them. A follow-up pass does so as it writes and records its version as
+    ``divided``, so the waiting readings are searched only after a first pass or another job's commit.
     """
     new = readings.select(*schemas.READING_COLUMNS)
     if not has_run(store):
         return new, store.begin()
-    left = store.scan("readings", [WAITING])
-    return usable(left).unionByName(new), store.begin().append("readings", unusable(left), UNUSABLE)
+    left, change = store.scan("readings", [WAITING]), store.begin()
+    if store.progress.get("divided") != store.version:
+        change.append("readings", unusable(left), UNUSABLE)
+    return usable(left).unionByName(new), change

@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierfold.frames import empty, in_session
+from tierfold.frames import derive, empty, in_session
 from tierfold.session import scanning_session
+from tierfold.sources.feeds import OPEN_FILES
 from tierfold.sources.files import Folder
 
 WHOLE_TABLE = "all"
@@ -105,6 +106,14 @@ class TableStore:
     def _scanner(self) -> SparkSession:
         return scanning_session(self.spark)
 
+    @cached_property
+    def _divider(self) -> SparkSession:
+        """A session whose tasks fill two files side by side, where Spark would sort the rows by file."""
+        session = scanning_session(self.spark)
+        # Spark starts sorting as soon as the limit is reached, so it must exceed two.
+        session.conf.set(OPEN_FILES, 3)
+        return session
+
     def _read_parts(self, spark: SparkSession, table: str, parts: Sequence[str] | None) -> DataFrame:
         entry = self._entry(table)
         chosen = entry["parts"] if parts is None else parts
@@ -178,6 +187,26 @@ class Change:
             self._state["tables"][table]["parts"][part] = []
         return self.append(table, rows, part)
 
+    def divide(self, table: str, rows: DataFrame, part: str, aside: str, condition: str) -> Change:
+        """Like ``replace`` and ``write`` on a stored table, but rows that meet ``condition`` join the part ``aside``.
+
+        One write serves both parts, so ``rows`` is computed only once.
+        """
+        root, parts = self._store.folder, self._state["tables"][table]["parts"]
+        parts[part] = []
+        marked = in_session(self._store._divider, derive(rows, aside=condition))
+        self.append(table, marked, part, partition_by=["aside"]).write()
+        if parts[part] and root.exists(share := f"{parts[part][0]}/aside=true"):
+            name = parts[part][0].replace(f"{table}/{part}/", f"{table}/{aside}/", 1)
+            root.make(f"{table}/{aside}")
+            root.move(share, name)
+            parts.setdefault(aside, []).append(name)
+            self._written.add(name)
+            self._appended.setdefault((table, aside), None)
+            if root.size(name) < LARGE_FOLDER_BYTES:
+                self._state["generations"][name] = 0
+        return self
+
     def record(self, **progress: Any) -> Change:
         """Update the job's progress. Values must be expressible in JSON."""
         self._state["progress"].update(progress)
