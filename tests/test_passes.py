@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.brute_force import grouped, without_keys
 from tests.comparing import assert_same_rows, rows_of, table_rows
-from tests.rows import MIDNIGHT, Reading, Summary, at, children, frame, ramp, reading
+from tests.rows import MIDNIGHT, Reading, Summary, at, children, frame, ramp, reading, summary
 from tierfold import FIVE_MINUTES, HOUR, Policy, Tables, Tier, run_pass
+from tierfold.operators.audit import BLOCK_WINDOWS
 from tierfold.plans import compaction, housekeeping, resumable
 from tierfold.plans.backfill import backfill, backfill_days
-from tierfold.plans.compaction import UNUSABLE, WAITING, stage_first_tier, stage_pass
+from tierfold.plans.compaction import UNUSABLE, WAITING, part_of, stage_first_tier, stage_pass
 from tierfold.plans.passes import run_tier
 from tierfold.queries.compaction import backfill_by_day
 from tierfold.queries.targets import reopened
@@ -111,6 +112,38 @@ def test_no_unusable_reading_is_lost_or_counted_again_between_jobs(spark, store)
     assert_same_rows(store.read("readings").where("id IS NULL OR datetime IS NULL"), dirt * 2)
 
 
+def test_a_pass_rewrites_only_the_tiers_that_lose_rows(spark, store):
+    def files(tier):
+        return set(store.read("summaries", [part_of(tier)]).inputFiles())
+
+    # The history has a repeated row, a row without statistics and rows that no tier can place.
+    history = children("room", FIVE_MINUTES, range(10)) + children("room", HOUR, [-3, -3])
+    history += [summary(None, MIDNIGHT, 1), summary("room", None, 2), summary("other", MIDNIGHT, 1, None)]
+    commit_pass(store, [], history)
+    minutes, hours = files(FIVE_MINUTES), files(HOUR)
+
+    result, _ = stage_pass(reopened(store), frame(spark, []))
+    assert not result.permanent.inputFiles() and hours.isdisjoint(result.runs[1].inputs.inputFiles())
+    assert_same_rows(result.summaries, history)
+
+    commit_pass(store, ramp("room", start=at(3000)))
+    assert minutes < files(FIVE_MINUTES) and hours == files(HOUR)
+    assert store.read("summaries").count() == len(history) + 1
+
+    commit_pass(store, ramp("room", start=at(3300)))
+    expected = [(None, MIDNIGHT, 1), ("room", None, 2), ("other", MIDNIGHT, 1), ("room", MIDNIGHT, 2)]
+    assert_same_rows(store.read("summaries").select("id", "datetime", "type"), expected)
+
+
+@pytest.mark.parametrize("gap", [BLOCK_WINDOWS - 1, BLOCK_WINDOWS])
+def test_an_audit_is_shuffled_only_for_long_stretches_of_empty_windows(spark, gap, capsys):
+    readings = frame(spark, [reading("room", MIDNIGHT), reading("room", at(300 * (gap + 1)))])
+    audit = run_pass(readings, frame(spark, [], SUMMARIES)).audit
+    audit.explain()
+    assert ("Exchange" in capsys.readouterr().out) == (gap == BLOCK_WINDOWS)
+    assert_same_rows(audit.select("window_start"), [(at(300 * number),) for number in range(gap + 1)])
+
+
 def test_a_store_refuses_a_second_history_and_other_tiers(spark, store):
     commit_pass(store, ramp("room"))
     readings, summaries = frame(spark, ramp("room")), frame(spark, [], SUMMARIES)

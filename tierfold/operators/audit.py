@@ -16,10 +16,11 @@ from tierfold.schemas import WINDOW_KEY
 BLOCK_WINDOWS = 10_000
 
 
-def audit_windows(window_tables: Mapping[Tier, DataFrame]) -> DataFrame:
+def audit_windows(window_tables: Mapping[Tier, DataFrame], longest_gap: int | None = None) -> DataFrame:
     """For every closed window: its rows, whether it was summarised and how many rows it deleted.
 
-    ``window_tables`` holds a materialised window table for each tier to be audited.
+    ``window_tables`` holds a materialised window table for each tier to be audited. ``longest_gap``
+    is their highest ``empty_before``, if known. A small one saves searching them for long stretches.
     """
     occupied = union(
         windows.selectExpr(
@@ -29,7 +30,7 @@ def audit_windows(window_tables: Mapping[Tier, DataFrame]) -> DataFrame:
     )
     start = f"window_start - {by_type(window_tables, lambda tier: interval(tier.width))} * back"
     rows = "IF(back = 0, n, 0L)"
-    return _with_empty_windows(occupied).selectExpr(
+    return _with_empty_windows(occupied, longest_gap).selectExpr(
         "id",
         "type",
         f"{start} AS window_start",
@@ -40,15 +41,20 @@ def audit_windows(window_tables: Mapping[Tier, DataFrame]) -> DataFrame:
     )
 
 
-def _with_empty_windows(occupied: DataFrame) -> DataFrame:
+def _with_empty_windows(occupied: DataFrame, longest_gap: int | None) -> DataFrame:
     """One row per closed window, lying ``back`` windows before an occupied one or being it."""
-    further = (
+    has_blocks = longest_gap is None or longest_gap >= BLOCK_WINDOWS
+    blocks = occupied.unionByName(_further_blocks(occupied)) if has_blocks else occupied
+    steps_back = f"explode(sequence(block, least(block + {BLOCK_WINDOWS - 1}, empty_before)))"
+    return blocks.selectExpr("*", f"{steps_back} AS back").where("closed OR back > 0")
+
+
+def _further_blocks(occupied: DataFrame) -> DataFrame:
+    return (
         occupied.where(f"empty_before >= {BLOCK_WINDOWS}")
         .selectExpr("* EXCEPT (block)", f"explode(sequence({BLOCK_WINDOWS}L, empty_before, {BLOCK_WINDOWS}L)) AS block")
         .repartition(occupied.sparkSession.sparkContext.defaultParallelism, *WINDOW_KEY, "block")
     )
-    steps_back = f"explode(sequence(block, least(block + {BLOCK_WINDOWS - 1}, empty_before)))"
-    return occupied.unionByName(further).selectExpr("*", f"{steps_back} AS back").where("closed OR back > 0")
 
 
 def log_lines(audit: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:

@@ -1,13 +1,17 @@
 """The compaction job: run a pass and publish its tables in one step.
 
 A compacted store has the tables ``readings``, ``summaries`` and ``audit``. The summaries are kept
-in one part per tier, so a later pass rewrites only the few rows that still wait for a window to
-close and never reads the permanent record.
+in one part per tier, so a later pass rewrites only the parts from which it deletes rows and never
+reads the permanent record.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfold import schemas
+from tierfold.frames import derive, empty, union
+from tierfold.functions.tiers import type_literal
 from tierfold.operators.windows import IS_UNUSABLE, unusable, usable
 from tierfold.plans.passes import Pass, TierRun, run_pass, run_tier
 from tierfold.policy import FIVE_MINUTES, STANDARD_POLICY, Policy, Tier
@@ -48,17 +52,22 @@ def stage_pass(
     if store.progress.get("widths", widths) != widths:
         raise ValueError(f"the store at {store.folder.location} holds other tiers: {store.progress['widths']}")
     store.declare(summaries=schemas.SUMMARIES)
-    if summaries is None:
-        summaries = store.scan("summaries", [part_of(child) for child, _ in policy.steps])
+    is_stored = summaries is None
+    if is_stored:
+        summaries = _waiting_summaries(store, policy)
     elif has_run(store):
         raise ValueError(f"the store at {store.folder.location} has its own summaries already")
 
     inputs, change = _begin(store, readings)
     result = run_pass(inputs, summaries, policy, store.progress.get("last_key"))
     change.append("audit", result.audit)
-    for child, consumer in zip(policy.tiers[:-1], result.runs[1:], strict=True):
-        change.replace("summaries", consumer.retained, part_of(child))
-    change.append("summaries", result.permanent.unionByName(result.runs[-1].summaries), part_of(policy.last))
+    for producer, consumer in pairwise(result.runs):
+        if consumer.deletes or not is_stored:
+            change.replace("summaries", consumer.retained, part_of(producer.tier))
+        elif producer.inserts:
+            change.append("summaries", producer.summaries, part_of(producer.tier))
+    if result.runs[-1].inserts or not is_stored:
+        change.append("summaries", result.permanent.unionByName(result.runs[-1].summaries), part_of(policy.last))
     if has_run(store):
         change.divide("readings", result.readings, WAITING, UNUSABLE, IS_UNUSABLE).record(divided=store.version + 1)
     else:
@@ -86,6 +95,14 @@ def compact(
     return store
 
 
+def _waiting_summaries(store: TableStore, policy: Policy) -> DataFrame:
+    """The stored summaries that a tier may consume. With a constant ``type``, a filter on it skips whole parts."""
+    parts = (
+        derive(store.scan("summaries", [part_of(child)]), type=type_literal(child.code)) for child, _ in policy.steps
+    )
+    return union([empty(store.spark, schemas.SUMMARIES), *parts])
+
+
 def _begin(store: TableStore, readings: DataFrame) -> tuple[DataFrame, Change]:
     """The first tier's input, and a change to add its results to.
 

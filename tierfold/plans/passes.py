@@ -28,13 +28,19 @@ WindowBuilder = Callable[[DataFrame, Tier], DataFrame]
 
 @dataclass(frozen=True)
 class TierRun:
-    """What one tier makes of its ``inputs``."""
+    """What one tier makes of its ``inputs``.
+
+    Whether it ``inserts`` and ``deletes`` any row, and its ``longest_gap`` of empty windows, are known without a job.
+    """
 
     tier: Tier
     inputs: DataFrame
     windows: DataFrame
     cutoffs: Measured
     last_key: int
+    inserts: bool
+    deletes: bool
+    longest_gap: int
 
     @cached_property
     def summaries(self) -> DataFrame:
@@ -104,7 +110,8 @@ class Pass:
     @property
     def audit(self) -> DataFrame:
         """The outcome of every closed window of every tier."""
-        return audit_windows({run.tier: run.windows for run in self.runs})
+        longest_gap = max(run.longest_gap for run in self.runs)
+        return audit_windows({run.tier: run.windows for run in self.runs}, longest_gap)
 
     @property
     def report(self) -> DataFrame:
@@ -121,9 +128,16 @@ def run_tier(
     inputs: DataFrame, tier: Tier = FIVE_MINUTES, build: WindowBuilder = summarise_windows, last_key: int = 0
 ) -> TierRun:
     """Compute and checkpoint one tier's window table. New summaries get keys above ``last_key``."""
-    windows = with_row_keys(build(inputs, tier), last_key, cutoffs=f"sum(IF(is_last, {row_bytes(CUTOFFS)}, 0))")
-    cutoffs = Measured(retention.cutoffs_of_windows(windows.frame, tier), windows.metrics["cutoffs"] or 0)
-    return TierRun(tier, inputs, windows.frame, cutoffs, windows.last_key)
+    windows, last_key, seen = with_row_keys(
+        build(inputs, tier),
+        last_key,
+        cutoffs=f"sum(IF(is_last, {row_bytes(CUTOFFS)}, 0))",
+        inserts="coalesce(max(accepted), false)",
+        deletes="coalesce(max(closed), false)",
+        longest_gap="coalesce(max(empty_before), 0L)",
+    )
+    cutoffs = Measured(retention.cutoffs_of_windows(windows, tier), seen["cutoffs"] or 0)
+    return TierRun(tier, inputs, windows, cutoffs, last_key, seen["inserts"], seen["deletes"], seen["longest_gap"])
 
 
 def run_pass(
